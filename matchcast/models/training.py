@@ -22,7 +22,7 @@ from matchcast.sources.scratch import checkpoint
 log = logging.getLogger(__name__)
 
 # Every task sends its split statistics at every level of every tree, so tasks should not be tiny.
-_LEAST_ROWS_PER_TASK = 40_000
+_LEAST_ROWS_PER_TASK = 25_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
 
@@ -57,7 +57,7 @@ class Examples:
     @cached_property
     def is_validation(self) -> Column:
         """The condition that sets training rows aside for validation."""
-        return model_data.is_validation_row(self.train, self.counts.n_train)
+        return model_data.is_validation_row(self.train)
 
     def test_result(self, model: WinModel) -> tuple[int, float | None]:
         """The number and the share of test rows that a model predicts rightly."""

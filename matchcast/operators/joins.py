@@ -1,6 +1,7 @@
 """Joins that stay balanced under a hot key and broadcast only what was measured."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,13 @@ from matchcast.sources.scratch import checkpoint
 # The most rows of ids and numbers that are ever sent to every executor: some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
+# The most such rows that one task groups and sorts in less time than a shuffle takes to set up.
+ONE_TASK_ROWS = 100_000
+
 _DIGEST = "_key_digest"
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which one key may be very common, to a ``table`` with one row per key.
 
     Adaptive execution splits a skewed join only if both inputs come straight from a shuffle, and
@@ -22,31 +26,54 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     digest = F.xxhash64(*key)
     joined = rows.withColumn(_DIGEST, digest).join(
-        table.withColumn(_DIGEST, digest), [_DIGEST, *key], "left"
+        table.withColumn(_DIGEST, digest), [_DIGEST, *key], how
     )
     return joined.drop(_DIGEST)
 
 
-def without_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key is not in a ``stored`` table that may be far larger than they are.
+def only_among(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large ``table`` that agree with some row of ``keys`` in all of its columns.
 
-    An anti join alone would shuffle every stored key. Narrowing the stored keys to those of
-    ``rows`` first lets Spark stream the table past a batch that it finds small enough.
+    An anti or outer join of a batch with the table would shuffle the whole table, however small
+    the batch. Narrowing the table first lets Spark stream it past keys that it finds small enough.
     """
-    key = list(key)
-    return rows.join(stored.select(key).join(rows.select(key), key, "left_semi"), key, "left_anti")
+    return table.join(keys.distinct(), keys.columns, "left_semi").select(table.columns)
+
+
+class Bounded(NamedTuple):
+    """Narrow rows with a proven upper bound on their number, which decides how they are moved."""
+
+    rows: DataFrame
+    at_most: int
+
+    @classmethod
+    def counted(cls, rows: DataFrame) -> "Bounded":
+        """Bound rows that are cheap to count, because they are stored or checkpointed."""
+        return cls(rows, rows.count())
+
+    def union(self, other: "Bounded") -> "Bounded":
+        """The rows of both."""
+        return Bounded(self.rows.unionByName(other.rows), self.at_most + other.at_most)
+
+    def broadcast_if_small(self) -> DataFrame:
+        """The rows, marked for broadcast if the bound allows; otherwise a join shuffles them."""
+        return F.broadcast(self.rows) if self.at_most <= BROADCAST_ROWS else self.rows
 
+    def sift(self, others: DataFrame) -> DataFrame:
+        """Shed those of ``others`` that agree with none of the rows, if that takes no shuffle."""
+        if self.at_most > BROADCAST_ROWS:
+            return others
+        return others.join(F.broadcast(self.rows), self.rows.columns, "left_semi")
 
-def broadcast_within_limit(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Mark narrow rows of a known number for broadcast, unless they are too many."""
-    return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
+    def in_one_task_if_tiny(self) -> DataFrame:
+        """The rows, in one partition if they are so few that shuffles would only add latency."""
+        return self.rows.coalesce(1) if self.at_most <= ONE_TASK_ROWS else self.rows
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def measure_for_broadcast(rows: DataFrame) -> DataFrame:
     """Compute narrow rows once, count them, and mark them for broadcast if they are few.
 
     Spark cannot foresee that an aggregate of a huge table is small. By the time adaptive
     execution finds out, the other side of the join has been shuffled for nothing.
     """
-    computed = checkpoint(rows)
-    return broadcast_within_limit(computed, computed.count())
+    return Bounded.counted(checkpoint(rows)).broadcast_if_small()

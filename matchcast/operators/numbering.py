@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from itertools import accumulate
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,35 +10,27 @@ from matchcast.session import shuffle_partitions
 from matchcast.sources.scratch import checkpoint
 
 
-class Numbered(NamedTuple):
-    """Checkpointed rows and the consecutive numbers that they were given."""
-
-    rows: DataFrame
-    numbers: range
-
-
 def running_total(
-    rows: DataFrame, amount: str, order: Sequence[str], span: range, name: str, start: int = 0
+    rows: DataFrame, amount: str, order: Sequence[str], highest: int, name: str
 ) -> tuple[DataFrame, int]:
-    """Add the running sum of ``amount`` by the ``order`` columns; also return the final sum.
+    """Checkpoint ``rows`` with the running sum of ``amount`` by ``order``; also give the total.
 
-    The leading order column must be a whole number within ``span``. The span is cut into one block
-    per shuffle partition; blocks are summed in parallel and shifted by the totals of those before.
+    The leading order column must be a whole number from 0 to ``highest``. That range is cut into
+    one block per shuffle partition, and each block is summed alone and shifted by those before it.
     """
     n_blocks = shuffle_partitions(rows.sparkSession)
-    width = (span.stop - span.start) // n_blocks + 1
     total = F.expr(f"sum({amount})")
-    rows = rows.withColumn("_block", F.expr(f"int(({order[0]} - {span.start}) div {width})"))
-    rows = checkpoint(rows.withColumn(name, total.over(Window.partitionBy("_block").orderBy(*order))))
+    within_block = total.over(Window.partitionBy("_block").orderBy(*order))
+    block = F.expr(f"int({order[0]} div {highest // n_blocks + 1})")
+    rows = checkpoint(rows.withColumn("_block", block).withColumn(name, within_block))
     totals = dict(rows.groupBy("_block").agg(total).collect())
-    offsets = list(accumulate((totals.get(block, 0) for block in range(n_blocks)), initial=start))
+    offsets = list(accumulate((totals.get(number, 0) for number in range(n_blocks)), initial=0))
     shift = f"array({', '.join(f'{offset}L' for offset in offsets)})[_block]"
     return rows.withColumn(name, F.expr(f"{shift} + {name}")).drop("_block"), offsets[-1]
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[str], span: range, name: str, first: int = 1
-) -> Numbered:
-    """Number ``rows`` from ``first`` by unique ``order`` columns; see :func:`running_total`."""
-    numbered, last = running_total(rows, "1", order, span, name, start=first - 1)
-    return Numbered(numbered, range(first, last + 1))
+    rows: DataFrame, order: Sequence[str], highest: int, name: str
+) -> tuple[DataFrame, int]:
+    """Number ``rows`` from 1 by unique ``order`` columns; see :func:`running_total`."""
+    return running_total(rows, "1", order, highest, name)

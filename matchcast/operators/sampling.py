@@ -1,6 +1,6 @@
 """Drawing an exact number of rows at random, repeatably and without sorting the table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,26 +10,31 @@ _BITS_PER_PASS = 12
 _SORTABLE_ROWS = 10_000
 
 
-def draw_exactly(rows: DataFrame, key: Sequence[str], size: int, seed: int) -> Column:
-    """A condition that holds for exactly ``size`` of ``rows``, which are unique by ``key``.
+def draw_exactly(
+    rows: DataFrame, key: Sequence[str], size: Callable[[int], int], seed: int
+) -> Column:
+    """A condition that holds for exactly ``size(n)`` of ``n`` rows that are unique by ``key``.
 
     Each row gets a lot from a seeded hash of its key and the smallest lots are drawn, so neither
     the order nor the partitioning of the rows matters. The last drawn lot is found by narrowing:
     each pass counts the remaining candidates into 4,096 ranges and keeps the range that holds it.
     """
-    if size == 0:
-        return F.lit(False)
-    lot = F.xxhash64(F.lit(seed), *key)
-    candidates, place = rows.select(lot.alias("lot"), *key), size
+    lot = F.xxhash64(F.lit(seed), *key).alias("lot")
+    candidates, place = rows.select(lot, *key), None
     for shift in range(_LOT_BITS - _BITS_PER_PASS, -1, -_BITS_PER_PASS):
         prefix = F.shiftright("lot", shift)
-        chosen, n_inside, place = _range_holding(candidates.groupBy(prefix).count().collect(), place)
+        histogram = candidates.groupBy(prefix).count().collect()
+        if place is None:
+            place = size(sum(count for _, count in histogram))
+        if place == 0:
+            return F.lit(False)
+        chosen, n_inside, place = _range_holding(histogram, place)
         candidates = candidates.where(prefix == chosen)
         if n_inside <= _SORTABLE_ROWS:
             break
     last = candidates.orderBy("lot", *key).offset(place - 1).first()
-    bound = [F.lit(last[field.name]).cast(field.dataType).alias(field.name) for field in candidates.schema]
-    return F.struct(lot.alias("lot"), *key) <= F.struct(*bound)
+    bound = [F.lit(last[name]).cast(kind).alias(name) for name, kind in candidates.dtypes]
+    return F.struct(lot, *key) <= F.struct(*bound)
 
 
 def _range_holding(histogram: list, place: int) -> tuple[int, int, int]:

@@ -13,42 +13,21 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchcast.operators.keyed import top_per_key
-from matchcast.session import shuffle_partitions
+from matchcast.operators.skew import SAMPLES_PER_SLICE
 from matchcast.sources.scratch import checkpoint
 
-# Groups below this many rows are not worth splitting, however many tasks there are.
-MIN_SLICE_SETTING = "spark.matchcast.minSliceRows"
-MIN_SLICE_ROWS = 50_000
-
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 32
+_SLICE = 32
 
 _SLICE = "_slice"
 _LAST_SLICE = "_last_slice"
 _CARRIED = "_carried"
 
 
-def sample_share(rows: DataFrame, n_rows: int) -> float:
-    """The share of ``n_rows`` rows to look at in order to find the groups that need splitting.
-
-    It yields a fixed number of rows per shuffle partition, whatever the size of the table.
-    """
-    spark = rows.sparkSession
-    fair = n_rows // (_SLICES_PER_PARTITION * shuffle_partitions(spark))
-    slice_rows = max(fair, int(spark.conf.get(MIN_SLICE_SETTING, str(MIN_SLICE_ROWS))))
-    return min(1.0, _SAMPLES_PER_SLICE / slice_rows)
-
-
-def has_hot_key(sample: DataFrame, key: str) -> bool:
-    """Whether a :func:`sample_share` of a table shows a key with too many rows for one task."""
-    return not sample.groupBy(key).count().where(f"count >= {_SAMPLES_PER_SLICE}").isEmpty()
-
-
 class Timeline:
     """The slices of every key's events, in ascending order of the ``order`` columns."""
 
-    def __init__(self, sample: DataFrame, key: str, order: Sequence[str]):
-        """Place the cuts from a :func:`sample_share` of the events.
+    def __init__(self, key: str, order: Sequence[str], sample: DataFrame | None):
+        """Place the cuts from a ``sample_share`` of the events, or none if there is no hot key.
 
         The sample decides only how the work is divided. There are a few cuts per shuffle
         partition at most, so they can be broadcast at any table size.
@@ -56,14 +35,16 @@ class Timeline:
         self.key = key
         self.order = list(order)
         self.window = Window.partitionBy(key, _SLICE, _LAST_SLICE).orderBy(*order)
-        place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-        self._cuts = checkpoint(
-            sample.select(key, *order, place.alias("place"))
-            .where(f"place % {_SAMPLES_PER_SLICE} = 0")
-            .groupBy(F.col(key).alias("_cut_key"))
-            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-        )
-        self._most_cuts = self._cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
+        self._most_cuts = 0
+        if sample is not None:
+            place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+            self._cuts = checkpoint(
+                sample.select(key, *order, place.alias("place"))
+                .where(f"place % {SAMPLES_PER_SLICE} = 0")
+                .groupBy(F.col(key).alias("_cut_key"))
+                .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+            )
+            self._most_cuts = self._cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
 
     def assign(self, events: DataFrame) -> DataFrame:
         """Give each event its slice: the number of its key's cuts at or before it."""

@@ -3,306 +3,210 @@
 A crawl visits a player, reads their latest matches and queues the players of every match that is
 new to the store. Visits are first in, first out, and stop once a budget of new matches is spent.
 Here all visits of one depth run together as a few joins, and the order of a one-by-one walk is
-recovered by numbering: a match belongs to its lowest (visit, list place) and a player to their
-lowest (match, seat).
+recovered by sorting: a player's place in the queue is the first match and seat that named them,
+and a match is found by the first player in the queue who lists it.
 """
 
-import logging
-import time
 from dataclasses import dataclass
 from functools import partial, reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.functions.times import epoch_week
-from matchcast.operators.joins import broadcast_within_limit
+from matchcast.operators.joins import Bounded, lookup
 from matchcast.operators.keyed import earliest
-from matchcast.operators.numbering import Numbered, number_rows, running_total
-from matchcast.plans import documents, ingest
+from matchcast.operators.numbering import number_rows, running_total
+from matchcast.plans import documents
 from matchcast.plans.accounts import NAME, resolve_names
 from matchcast.plans.form import LIST_LENGTH, latest_games
-from matchcast.schemas import FETCH_ORDER, INT, LONG, record
 from matchcast.session import run_together
-from matchcast.sources.literals import literal_rows
 from matchcast.sources.scratch import checkpoint, stage
-from matchcast.sources.store import Store
-from matchcast.sources.table import Table, TableSpec
 
-log = logging.getLogger(__name__)
+# No visit begins once a crawl has found this many new matches.
+BUDGET = 5000
 
-CYCLE_LOG = TableSpec(
-    record(week=LONG, n_visited=LONG, max_depth=INT, n_new=LONG, total_new=LONG), ("week",)
-)
+_QUEUE_PLACE = ("queued_by", "seat")
+_FINDING_ORDER = (*_QUEUE_PLACE, "recency")
+_FINDING = ("match_id", "game_creation", "puuid", "depth", *_FINDING_ORDER)
+_LEVELS_PER_FOLD = 8
 
-# The region of a player who is visited before any document has landed.
-UNKNOWN_REGION = "unknown"
 
-_LEVELS_PER_FOLD = 8
+@dataclass(frozen=True)
+class Lists:
+    """Every player's list of at most ``length`` matches, and those entries that lead on."""
+
+    rows: DataFrame
+    leads: Bounded
+    length: int
 
 
 @dataclass(frozen=True)
-class CrawlLimits:
-    """How many matches are read per player, and after how many new ones no visit begins."""
+class Graph:
+    """The landed matches with their players, and the players with whom a crawl begins.
+
+    A match ``leads`` on if it is ranked, complete and not stored; any other only takes up a place
+    in its players' lists.
+    """
+
+    matches: Bounded
+    most_seats: int
+    starts: Bounded
+
+    @classmethod
+    def build(
+        cls, starts: DataFrame, accounts: DataFrame, payloads: DataFrame, stored: DataFrame
+    ) -> "Graph":
+        """Materialise the graph of ``payloads``, given the start names and ``stored`` matches."""
+        jobs = [partial(_match_nodes, payloads, stored), partial(_start_players, starts, accounts)]
+        nodes, players = run_together(payloads.sparkSession, jobs)
+        return cls(*nodes, players)
+
+    def lists(self, length: int = LIST_LENGTH, nodes: DataFrame | None = None) -> Lists:
+        """Materialise every player's latest matches, of all or of the given match rows."""
+        nodes = self.matches.rows if nodes is None else nodes
+        seats = nodes.selectExpr(
+            "explode(array_distinct(puuids)) AS puuid", "match_id", "game_creation", "fetch_id", "leads"
+        )
+        rows = stage(latest_games(seats, length), "match-lists")
+        return Lists(rows, Bounded.counted(rows.where("leads")), length)
+
+    def seats_of(self, matches: Bounded) -> Bounded:
+        """The ``puuid`` in every ``seat`` of some matches, beside those matches' own columns."""
+        nodes = self.matches.in_one_task_if_tiny().select("match_id", "puuids")
+        seats = nodes.join(matches.broadcast_if_small(), "match_id").select(
+            *matches.rows.columns, F.posexplode("puuids").alias("seat", "puuid")
+        )
+        return Bounded(seats, matches.at_most * self.most_seats)
+
+
+def close_leads(nodes: DataFrame, stored: DataFrame) -> DataFrame:
+    """A graph's match rows, in which the ``stored`` matches no longer lead on."""
+    joined = nodes.join(stored.selectExpr("match_id", "true AS stored"), "match_id", "left")
+    return joined.withColumn("leads", F.expr("leads AND stored IS NULL")).drop("stored")
+
+
+def _match_nodes(payloads: DataFrame, stored: DataFrame) -> tuple[Bounded, int]:
+    storable = f"{documents.IS_RANKED} AND {documents.IS_COMPLETE} AS leads"
+    nodes = documents.first_readable(payloads, "game_creation", "puuids", storable)
+    nodes = stage(close_leads(nodes, stored), "match-graph")
+    n_matches, most_seats = nodes.selectExpr("count(*)", "zeroifnull(max(size(puuids)))").first()
+    return Bounded(nodes, n_matches), most_seats
 
-    list_length: int = LIST_LENGTH
-    budget: int = 5000
 
+def _start_players(starts: DataFrame, accounts: DataFrame) -> Bounded:
+    """The resolved start names as the head of the queue: the seats of a match number 0."""
+    names = Bounded.counted(starts)
+    asked_for = accounts.join(names.broadcast_if_small(), NAME, "left_semi")
+    players = resolve_names(starts, asked_for).dropna(subset="puuid")
+    queued = players.selectExpr("puuid", "0 AS depth", "0L AS queued_by", "start_no AS seat")
+    return Bounded(checkpoint(queued), names.at_most)
 
-class Walk(NamedTuple):
-    """One crawl: the visits made, the new matches found, and the documents it walked over."""
+
+@dataclass(frozen=True)
+class Walk:
+    """One crawl: the ``visits`` that it made and the new matches that it ``found``."""
 
     visits: DataFrame
-    found: DataFrame
-    graph: DataFrame
-    limits: CrawlLimits
     n_visited: int
+    found: DataFrame
     n_new: int
-    max_depth: int | None
-
-    def lists(self) -> DataFrame:
-        """The match list of every visited player."""
-        return _match_lists(self.graph, self.visits, self.n_visited, self.limits.list_length)
-
-
-def start_players(starts: DataFrame, accounts: DataFrame) -> Numbered:
-    """The players behind the start names, each once, as the first visits of a crawl."""
-    lowest, highest, n_starts = starts.selectExpr("min(start_no)", "max(start_no)", "count(*)").first()
-    asked_for = accounts.join(broadcast_within_limit(starts, n_starts), NAME, "left_semi")
-    players = (
-        resolve_names(starts, asked_for)
-        .dropna(subset="puuid")
-        .groupBy("puuid")
-        .agg(F.min("start_no").alias("start_no"))
-    )
-    span = range(lowest, highest + 1) if n_starts else range(0)
-    return _as_visits(number_rows(players, ["start_no"], span, "visit_no"), depth=0)
-
-
-def match_graph(payloads: DataFrame, matches: DataFrame) -> DataFrame:
-    """One row per listed match with its players, and whether it ``leads`` on: is ranked and new."""
-    storable = f"{documents.IS_RANKED} AND {documents.IS_COMPLETE} AS storable"
-    graph = (
-        documents.first_readable(payloads, "game_creation", "puuids", storable)
-        .join(matches.selectExpr("match_id", "true AS stored"), "match_id", "left")
-        .withColumn("leads", F.expr("storable AND stored IS NULL"))
-        .drop("storable", "stored")
-    )
-    return stage(graph, "match-graph")
+    lists_read: Bounded
 
+    def visit_log(self) -> DataFrame:
+        """Each visit with the length of its list, the matches it found and the total so far."""
+        listed = self.lists_read.rows.groupBy("visit_no").agg(F.expr("int(count(*)) AS n_listed"))
+        finds = self.found.groupBy("visit_no").agg(F.expr("int(count(*)) AS n_new"))
+        visits = self.visits.join(listed, "visit_no", "left").join(finds, "visit_no", "left")
+        return running_total(visits.fillna(0), "n_new", ["visit_no"], self.n_visited, "total_new")[0]
 
-def prepare_walk(
-    starts: DataFrame, accounts: DataFrame, payloads: DataFrame, matches: DataFrame
-) -> tuple[DataFrame, Numbered]:
-    """The :func:`match_graph` and the :func:`start_players` of a crawl."""
-    jobs = [partial(match_graph, payloads, matches), partial(start_players, starts, accounts)]
-    return tuple(run_together(payloads.sparkSession, jobs))
 
+def walk(graph: Graph, lists: Lists, budget: int = BUDGET) -> Walk:
+    """Crawl until ``budget`` new matches are found or the queue is empty; nothing is stored.
 
-def walk(graph: DataFrame, starts: Numbered, limits: CrawlLimits = CrawlLimits()) -> Walk:
-    """Crawl a :func:`match_graph` from :func:`start_players` without storing anything."""
-    frontier, depth = starts, 0
-    visits, found, n_new = [starts.rows], [], 0
+    The last visit reads its whole list, so a crawl can find up to a list more than its budget.
+    """
+    if budget < 1:
+        raise ValueError("the budget must be at least 1")
+    leads = lists.leads.in_one_task_if_tiny()
+    findings, n_before = _findings(graph.starts, leads), 0
     while True:
-        level = _find_matches(graph, frontier, found, n_new, limits.list_length)
-        found, n_new = _extend(found, level.rows), n_new + len(level.numbers)
-        if n_new >= limits.budget or not level.numbers:
-            break
-        queued = _queue_players(level, visits, frontier.numbers.stop, depth + 1)
-        if not queued.numbers:
+        firsts = earliest(findings, ["match_id"], _FINDING_ORDER)
+        found, n_new = number_rows(firsts, _FINDING_ORDER, budget, "found_no")
+        if n_new == n_before or n_new >= budget:
             break
-        visits, frontier, depth = _extend(visits, queued.rows), queued, depth + 1
-
-    n_visited = frontier.numbers.stop - 1
-    if n_new >= limits.budget:
-        n_visited, n_new = _spend_budget(level.rows, limits.budget)
-    made = f"visit_no <= {n_visited}"
+        queued = _queued_by(graph, Bounded(found.where("fresh"), n_new - n_before))
+        both = found.selectExpr(*_FINDING, "false AS fresh").union(_findings(queued, leads))
+        findings, n_before = Bounded(both, lists.leads.at_most + n_new).in_one_task_if_tiny(), n_new
+
+    is_visited = "true"
+    if n_new >= budget:
+        is_visited, n_new = _spend_budget(found, budget, lists.length)
+    found = found.where(is_visited)
+    queued = _queued_by(graph, Bounded(found, n_new))
+    queue = _first_places(graph.starts.union(queued)).where(is_visited)
+    visits, n_visited = number_rows(queue, _QUEUE_PLACE, n_new, "visit_no")
+    visit_numbers = Bounded(visits.select("puuid", "visit_no"), n_visited).broadcast_if_small()
     return Walk(
-        _union(visits).where(made),
-        _union(found).where(made).drop("puuids", "recency").withColumnRenamed("puuid", "found_by"),
-        graph,
-        limits,
+        visits.select("visit_no", "puuid", "depth"),
         n_visited,
+        found.join(visit_numbers, "puuid").selectExpr(
+            "match_id", "game_creation", "found_no", "puuid AS found_by", "visit_no", "depth"
+        ),
         n_new,
-        depth if n_visited else None,
-    )
-
-
-def _match_lists(graph: DataFrame, players: DataFrame, n_players: int, length: int) -> DataFrame:
-    seats = graph.withColumn("puuid", F.explode(F.array_distinct("puuids")))
-    return latest_games(seats.join(broadcast_within_limit(players, n_players), "puuid"), length)
-
-
-def _find_matches(
-    graph: DataFrame, frontier: Numbered, found: list[DataFrame], n_found: int, list_length: int
-) -> Numbered:
-    """The new matches in the frontier's lists, each credited to the first visit that reads it."""
-    leads = (
-        _match_lists(graph, frontier.rows, len(frontier.numbers), list_length)
-        .where("leads")
-        .select("match_id", "game_creation", "puuids", "puuid", "visit_no", "depth", "recency")
+        Bounded(lists.rows.join(visit_numbers, "puuid"), n_visited * lists.length),
     )
-    order = ["visit_no", "recency"]
-    new = earliest(leads, ["match_id"], order)
-    if found:
-        earlier = broadcast_within_limit(_union(found).select("match_id"), n_found)
-        new = new.join(earlier, "match_id", "left_anti")
-    return number_rows(new, order, frontier.numbers, "found_no", first=n_found + 1)
 
 
-def _queue_players(level: Numbered, visits: list[DataFrame], first: int, depth: int) -> Numbered:
-    """The unvisited players of one level's new matches, numbered in the order they were queued."""
-    order = ["found_no", "seat"]
-    seats = level.rows.select("found_no", F.posexplode("puuids").alias("seat", "puuid"))
-    visited = broadcast_within_limit(_union(visits).select("puuid"), first - 1)
-    queued = earliest(seats, ["puuid"], order).join(visited, "puuid", "left_anti")
-    return _as_visits(number_rows(queued, order, level.numbers, "visit_no", first), depth)
+def _queued_by(graph: Graph, found: Bounded) -> Bounded:
+    """The queue entries that some found matches add."""
+    matches = found.rows.selectExpr("match_id", "depth + 1 AS depth", "found_no AS queued_by")
+    seats = graph.seats_of(Bounded(matches, found.at_most))
+    return Bounded(seats.rows.drop("match_id"), seats.at_most)
 
 
-def _spend_budget(last_level: DataFrame, budget: int) -> tuple[int, int]:
-    """The visit that reaches the budget, and the matches found once its whole list is read."""
-    reaching = last_level.where(f"found_no = {budget}").select("visit_no").first()
-    if reaching is None:
-        return 0, 0
-    finds = last_level.where(f"visit_no = {reaching.visit_no}")
-    return reaching.visit_no, finds.agg(F.max("found_no")).first()[0]
+def _first_places(entries: Bounded) -> DataFrame:
+    return earliest(entries.in_one_task_if_tiny(), ["puuid"], _QUEUE_PLACE)
 
 
-def _as_visits(players: Numbered, depth: int) -> Numbered:
-    return players._replace(rows=players.rows.selectExpr("visit_no", "puuid", f"{depth} AS depth"))
+def _findings(entries: Bounded, leads: DataFrame) -> DataFrame:
+    """The leads of queued players. One who was queued before loses to their own earlier visit."""
+    players = Bounded(_first_places(entries), entries.at_most).broadcast_if_small()
+    return leads.join(players, "puuid").selectExpr(*_FINDING, "true AS fresh")
 
 
-def _union(levels: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, levels)
-
-
-def _extend(levels: list[DataFrame], level: DataFrame) -> list[DataFrame]:
-    """Add a checkpointed level, folding now and then so that deep walks keep small plans."""
-    if len(levels) >= _LEVELS_PER_FOLD:
-        levels = [checkpoint(_union(levels).hint("rebalance"))]
-    return [*levels, level]
-
+def _spend_budget(found: DataFrame, budget: int, list_length: int) -> tuple[str, int]:
+    """The queue places that are visited, and the matches found once the last list is read."""
+    one_list = found.where(f"found_no BETWEEN {budget} AND {budget + list_length}")
+    finds = sorted(one_list.select(*_QUEUE_PLACE, "found_no").collect())
+    queued_by, seat, _ = finds[0]
+    n_new = max(find.found_no for find in finds if find[:2] == (queued_by, seat))
+    return f"queued_by < {queued_by} OR queued_by = {queued_by} AND seat <= {seat}", n_new
 
-def visit_log(crawl: Walk) -> DataFrame:
-    """One row per visit: the length of the list read, the matches it found and the total so far."""
-    listed = crawl.lists().groupBy("visit_no").agg(F.expr("int(count(*)) AS n_listed"))
-    finds = crawl.found.groupBy("visit_no").agg(F.expr("int(count(*)) AS n_new"))
-    visits = crawl.visits.join(listed, "visit_no", "left").join(finds, "visit_no", "left").fillna(0)
-    span = range(1, crawl.n_visited + 1)
-    return running_total(visits, "n_new", ["visit_no"], span, "total_new")[0]
 
-
-def reach(graph: DataFrame, starts: Numbered, list_length: int = LIST_LENGTH) -> DataFrame:
+def reach(graph: Graph, lists: Lists) -> DataFrame:
     """Every player that a crawl without a budget gets to, with the fewest hops it takes.
 
-    Without a budget the order of visits is irrelevant, and most of the graph is visited. So all
-    lists are computed once, and each level is a join of the newly reached players with them.
+    Without a budget the order of visits is irrelevant, so nothing is numbered, and each level is
+    written once instead of being carried along.
     """
-    seats = graph.withColumn("puuid", F.explode(F.array_distinct("puuids")))
-    leads = latest_games(seats, list_length).where("leads").select("puuid", "match_id")
-    leads = stage(leads, "leads")
-    frontier, n_frontier = starts.rows.select("puuid", "depth"), len(starts.numbers)
-    levels, n_reached, depth = [frontier], n_frontier, 0
-    while n_frontier:
-        depth += 1
-        opened = leads.join(broadcast_within_limit(frontier, n_frontier), "puuid", "left_semi")
-        opened = broadcast_within_limit(opened.select("match_id"), n_frontier * list_length)
-        frontier = checkpoint(
-            graph.join(opened, "match_id", "left_semi")
-            .select(F.explode("puuids").alias("puuid"))
-            .distinct()
-            .join(broadcast_within_limit(_union(levels), n_reached), "puuid", "left_anti")
-            .withColumn("depth", F.lit(depth))
-        )
-        n_frontier = frontier.count()
-        levels, n_reached = _extend(levels, frontier), n_reached + n_frontier
+    leads = lists.leads.in_one_task_if_tiny()
+    frontier = Bounded(graph.starts.rows.select("puuid", "depth").distinct(), graph.starts.at_most)
+    levels = [frontier]
+    while frontier.at_most:
+        opened = leads.join(frontier.broadcast_if_small(), "puuid")
+        opened = opened.selectExpr("match_id", "depth + 1 AS depth").distinct()
+        seats = graph.seats_of(Bounded(opened, frontier.at_most * lists.length))
+        reached = reduce(Bounded.union, levels).broadcast_if_small()
+        new = seats.rows.select("puuid", "depth").distinct().join(reached, "puuid", "left_anti")
+        frontier = Bounded.counted(checkpoint(new))
+        levels = add_level(levels, frontier)
     n_leads = leads.groupBy("puuid").agg(F.expr("int(count(*)) AS n_leads"))
-    return _union(levels).join(n_leads, "puuid", "left").fillna(0)
-
-
-def crawl_cycle(
-    starts: DataFrame,
-    accounts: DataFrame,
-    payloads: DataFrame,
-    store_dir: str,
-    limits: CrawlLimits = CrawlLimits(),
-) -> Walk:
-    """Run one crawl and store every document it read and every player it visited.
-
-    The match rows decide what a crawl finds, so they are written last: a run that stops earlier
-    repeats the same walk next time and completes its writes.
-    """
-    store = Store(payloads.sparkSession, store_dir)
-    graph, first_visits = prepare_walk(starts, accounts, payloads, store.ranked_matches.read())
-    crawl = walk(graph, first_visits, limits)
-    read = _store_seats(crawl, payloads, store)
-    ingest.insert_matches(read, store.ranked_matches)
-    log.info("crawl visited %d players and stored %d new matches", crawl.n_visited, crawl.n_new)
-    return crawl
-
-
-def crawl_weekly(
-    starts: DataFrame,
-    accounts: DataFrame,
-    payloads: DataFrame,
-    store_dir: str,
-    limits: CrawlLimits = CrawlLimits(),
-) -> DataFrame:
-    """Run one cycle per week of fetches, over all that had landed by then, and return their log.
-
-    Each cycle starts afresh from the start players, with the store that the last one left. A week
-    is finished when its match rows are written, and a later call goes on with the next week.
-    """
-    spark = payloads.sparkSession
-    store = Store(spark, store_dir)
-    cycles = Table(spark, f"{store.folder}/crawl_cycles", CYCLE_LOG)
-    graph, first_visits = prepare_walk(starts, accounts, payloads, store.ranked_matches.read())
-    week_fetched = epoch_week("fetched_ts")
-    weeks = sorted(week for (week,) in payloads.select(week_fetched).distinct().collect())
-    stored, n_stored = [], 0
-    for week in weeks:
-        if store.ranked_matches.has_reached({"crawl_week": week}):
-            continue
-        landed = _closed(graph.where(week_fetched <= week), stored, n_stored)
-        crawl = walk(landed, first_visits, limits)
-        read = _store_seats(crawl, payloads.where(week_fetched <= week), store)
-        total_new = store.ranked_matches.marks.get("crawl_total", 0) + crawl.n_new
-        counts = (week, crawl.n_visited, crawl.max_depth, crawl.n_new, total_new)
-        cycles.merge(literal_rows(spark, [counts], CYCLE_LOG.schema))
-        marks = {"crawl_week": week, "crawl_total": total_new}
-        added = ingest.insert_matches(read, store.ranked_matches, marks)
-        stored, n_stored = _extend(stored, added.select("match_id")), n_stored + crawl.n_new
-        log.info("crawl of week %d stored %d new matches", week, crawl.n_new)
-    return cycles.read()
-
-
-def _closed(graph: DataFrame, stored: list[DataFrame], n_stored: int) -> DataFrame:
-    """The graph in which the matches stored since it was built no longer lead on."""
-    if not stored:
-        return graph
-    known = broadcast_within_limit(_union(stored).withColumn("stored", F.lit(True)), n_stored)
-    joined = graph.join(known, "match_id", "left")
-    return joined.withColumn("leads", F.expr("leads AND stored IS NULL")).drop("stored")
+    return reduce(Bounded.union, levels).rows.join(n_leads, "puuid", "left").fillna(0)
 
 
-def _store_seats(crawl: Walk, payloads: DataFrame, store: Store) -> DataFrame:
-    """Store the participants and players of a crawl, and return the documents that it read."""
-    most_read = crawl.n_visited * crawl.limits.list_length
-    fetches = broadcast_within_limit(crawl.lists().select("fetch_id"), most_read)
-    read = stage(payloads.join(fetches, "fetch_id", "left_semi"), "documents-read")
-    seen = ingest.seat_sightings(read).unionByName(_visit_sightings(crawl.visits, payloads))
-    writes = [
-        partial(ingest.insert_participants, read, store.participants),
-        partial(ingest.upsert_players, seen, store.players),
-    ]
-    run_together(store.spark, writes)
-    return read
-
-
-def _visit_sightings(visits: DataFrame, payloads: DataFrame) -> DataFrame:
-    """A visit happens where and when the newest document was fetched, so that replays agree."""
-    newest = payloads.agg(F.max(F.struct(*FETCH_ORDER, "region"))).first()[0]
-    fetched_ts, fetch_id, region = newest or (int(time.time()), 0, UNKNOWN_REGION)
-    stamped = visits.selectExpr("puuid", f"{fetched_ts}L AS fetched_ts", f"{fetch_id}L AS fetch_id")
-    return ingest.sightings(stamped.withColumn("region", F.lit(region)))
+def add_level(levels: list[Bounded], level: Bounded) -> list[Bounded]:
+    """Extend a list of materialised rows, folding it now and then so that plans stay small."""
+    if len(levels) >= _LEVELS_PER_FOLD:
+        rows, at_most = reduce(Bounded.union, levels)
+        levels = [Bounded(checkpoint(rows.hint("rebalance")), at_most)]
+    return [*levels, level]

@@ -50,6 +50,11 @@ def flatten(payloads: DataFrame) -> DataFrame:
     )
 
 
+def match_ids(payloads: DataFrame) -> DataFrame:
+    """The id of every document, read without touching its seats."""
+    return payloads.selectExpr("metadata.matchId AS match_id")
+
+
 def accepted(payloads: DataFrame) -> DataFrame:
     """The flat documents that the ingest applies: ranked, with an id and no nameless seat."""
     return flatten(payloads).where(IS_ACCEPTED)

@@ -14,8 +14,10 @@ from matchcast.functions.encodings import category_text, or_neutral, position_co
 from matchcast.functions.splits import SEED
 from matchcast.functions.times import MILLIS_PER_SECOND
 from matchcast.game import FORM_GAMES
+from matchcast.operators.joins import lookup
 from matchcast.operators.sides import PLAYER_STRENGTHS, Strength, compare_sides
-from matchcast.operators.timeline import Timeline, has_hot_key, last_so_far, sample_share
+from matchcast.operators.skew import hot_columns, sample_share, slice_rows
+from matchcast.operators.timeline import Timeline, last_so_far
 from matchcast.schemas import DOUBLE, INT, LONG, PLAYER_RANKS, STANDING, TEXT, record
 from matchcast.sources.dataset import History
 from matchcast.sources.literals import no_rows
@@ -48,13 +50,19 @@ class Careers:
     def __init__(self, history: History, snapshot_scale: int = MILLIS_PER_SECOND):
         """Lay out the history. ``snapshot_scale`` converts snapshot times to game times."""
         participants, matches, ranks = history
-        n_events = participants.select().union(ranks.select()).count()
-        share = sample_share(participants, n_events)
-        self._seat_sample = participants.sample(share, SEED)
-        sample = _game_events(self._seat_sample, matches).unionByName(
-            _snapshot_events(ranks.sample(share, SEED), snapshot_scale), allowMissingColumns=True
-        )
-        self._timeline = Timeline(sample, "puuid", ["at", "match_id"])
+        spark, n_events = participants.sparkSession, participants.select().union(ranks.select()).count()
+        share = sample_share(spark, n_events)
+        seats, snapshots = participants.sample(share, SEED), ranks.sample(share, SEED)
+        hot, sample = set(), None
+        if n_events > slice_rows(spark, n_events):
+            both = seats.unionByName(snapshots, allowMissingColumns=True)
+            hot = hot_columns(both, ["puuid", "match_id"])
+        if "puuid" in hot:
+            sample = _game_events(seats, matches).unionByName(
+                _snapshot_events(snapshots, snapshot_scale), allowMissingColumns=True
+            )
+        self.has_crowded_match = "match_id" in hot
+        self._timeline = Timeline("puuid", ["at", "match_id"], sample)
         self._games = self._timeline.assign(_game_events(participants, matches))
         self._snapshots = _snapshot_events(ranks, snapshot_scale)
 
@@ -85,8 +93,7 @@ class Careers:
 
     def compare_sides(self, seats: DataFrame, strengths: Sequence[Strength]) -> DataFrame:
         """Add the team and enemy means of each match, in a way that suits the largest match."""
-        crowded = has_hot_key(self._seat_sample, "match_id")
-        return compare_sides(seats, "match_id", "puuid", strengths, crowded)
+        return compare_sides(seats, "match_id", "puuid", strengths, self.has_crowded_match)
 
     def _with_rank(self, games: DataFrame) -> DataFrame:
         timeline = self._timeline
@@ -105,7 +112,7 @@ class Careers:
 
 
 def _game_events(participants: DataFrame, matches: DataFrame) -> DataFrame:
-    return participants.join(matches, "match_id", "left").selectExpr(
+    return lookup(participants, matches, ["match_id"]).selectExpr(
         *SEAT.names,
         "game_creation",
         "game_version",

@@ -15,7 +15,7 @@ from matchcast.plans import documents
 from matchcast.schemas import MATCH_LINE, PARTICIPANTS, RANKED_MATCHES
 from matchcast.session import run_together
 from matchcast.sources.store import Store, combine_sightings, first_origin_wins, origin
-from matchcast.sources.table import Marks, Table
+from matchcast.sources.table import Table
 
 
 class Ingested(NamedTuple):
@@ -65,14 +65,16 @@ def rejected_rows(payloads: DataFrame) -> DataFrame:
     return documents.rejected(payloads).select(MATCH_LINE.names).dropDuplicates(["fetch_id"])
 
 
-def insert_matches(payloads: DataFrame, matches: Table, marks: Marks | None = None) -> DataFrame:
+def insert_matches(payloads: DataFrame, matches: Table) -> DataFrame:
     """Store the ranked matches that the table lacks, and return them."""
-    return matches.insert(match_rows(payloads).select(matches.columns), marks)
+    rows = match_rows(payloads).select(matches.columns)
+    return matches.insert(rows, among=documents.match_ids(payloads))
 
 
 def insert_participants(payloads: DataFrame, participants: Table) -> DataFrame:
     """Store the seats that the table lacks, and return them."""
-    return participants.insert(participant_rows(payloads).select(participants.columns))
+    rows = participant_rows(payloads).select(participants.columns)
+    return participants.insert(rows, among=documents.match_ids(payloads))
 
 
 def upsert_players(seen: DataFrame, players: Table) -> DataFrame:

@@ -9,10 +9,11 @@ from matchcast.functions.encodings import category_text, or_neutral, rank_score
 from matchcast.functions.splits import SEED
 from matchcast.functions.times import MILLIS_PER_SECOND
 from matchcast.game import BLUE, DEFAULT_POSITION, FORM_GAMES, RED
-from matchcast.operators.joins import lookup
+from matchcast.operators.joins import Bounded, lookup
 from matchcast.operators.keyed import latest
 from matchcast.operators.sides import ALL_STRENGTHS, compare_sides, side_mean
-from matchcast.operators.timeline import Timeline, greatest_before, last_so_far, sample_share
+from matchcast.operators.skew import sample_share
+from matchcast.operators.timeline import Timeline, greatest_before, last_so_far
 from matchcast.plans import form, ranks
 from matchcast.plans.accounts import NAME, directory
 from matchcast.plans.model_data import FEATURES, with_champion_rate
@@ -70,16 +71,15 @@ def resolve_requests(requests: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def player_profiles(
-    rank_payloads: DataFrame, match_payloads: DataFrame, players: DataFrame | None = None
+    rank_payloads: DataFrame, match_payloads: DataFrame, players: Bounded | None = None
 ) -> DataFrame:
     """Each player's current ``standing`` and ``player_winrate``, as far as they are known.
 
-    ``players``, if given, is a broadcast list of ids that both inputs are narrowed to first.
+    If only some ``players`` are wanted, the others may be left out.
     """
     games = form.player_games(form.game_documents(match_payloads))
     if players is not None:
-        games = games.join(players, "puuid", "left_semi")
-        rank_payloads = rank_payloads.join(players, "puuid", "left_semi")
+        games, rank_payloads = players.sift(games), players.sift(rank_payloads)
     standings = ranks.latest_responses(rank_payloads).select("puuid", "standing")
     forms = form.recent_form(games).selectExpr("puuid", "winrate AS player_winrate")
     return standings.join(forms, "puuid", "full")
@@ -117,8 +117,8 @@ def replay_seats(
         .unionByName(answers, allowMissingColumns=True),
         "live-events",
     )
-    sample = events.sample(sample_share(events, events.count()), SEED)
-    timeline = Timeline(sample, "puuid", ["at", "seat", "fetch_id"])
+    sample = events.sample(sample_share(events.sparkSession, events.count()), SEED)
+    timeline = Timeline("puuid", ["at", "seat", "fetch_id"], sample)
     events = timeline.assign(events)
     events = (
         events.where("seat IS NOT NULL")

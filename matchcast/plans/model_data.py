@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchcast.functions.encodings import or_neutral, outcome_label
 from matchcast.functions.splits import HOLD_OUT_PERCENT, SEED, TEST, is_test_match, match_split
-from matchcast.operators.joins import broadcast_if_small
+from matchcast.operators.joins import measure_for_broadcast
 from matchcast.operators.sampling import draw_exactly
 from matchcast.operators.sides import ALL_STRENGTHS
 from matchcast.plans.features import Careers
@@ -58,16 +58,15 @@ def validation_size(n_rows: int, percent: int = HOLD_OUT_PERCENT) -> int:
     return -(-n_rows * percent // 100)
 
 
-def is_validation_row(train: DataFrame, n_train: int, seed: int = SEED) -> Column:
-    """A condition that picks the validation rows among the ``n_train`` rows of ``train``."""
-    return draw_exactly(train, ROW_KEY, validation_size(n_train), seed)
+def is_validation_row(train: DataFrame, seed: int = SEED) -> Column:
+    """A condition that picks the validation rows among the training rows."""
+    return draw_exactly(train, ROW_KEY, validation_size, seed)
 
 
 def split_validation_rows(participants: DataFrame) -> DataFrame:
     """Mark every row as ``test``, ``validation`` or ``fit``."""
     rows = participants.select(*ROW_KEY, is_test_match().alias("is_test"))
-    train = rows.where("NOT is_test")
-    chosen = is_validation_row(train, train.count())
+    chosen = is_validation_row(rows.where("NOT is_test"))
     split = F.when(F.col("is_test"), TEST).when(chosen, "validation").otherwise("fit")
     return rows.withColumn("split", split)
 
@@ -90,7 +89,7 @@ def champion_rates(seats: DataFrame) -> DataFrame:
 
 def rate_lookup(rates: DataFrame) -> DataFrame:
     """Compute champion rates once and ready them for any number of :func:`with_champion_rate`."""
-    return broadcast_if_small(rates.select("champion_id", "champ_wr"))
+    return measure_for_broadcast(rates.select("champion_id", "champ_wr"))
 
 
 def with_champion_rate(seats: DataFrame, rates: DataFrame) -> DataFrame:

@@ -74,7 +74,8 @@ def snapshot_rows(payloads: DataFrame) -> DataFrame:
 
 def append_snapshots(payloads: DataFrame, ranks: Table) -> DataFrame:
     """Store a snapshot for every successful response with a solo entry; return those added."""
-    return ranks.insert(snapshot_rows(payloads).select(ranks.columns))
+    fetched = payloads.selectExpr("puuid", "fetched_ts AS snapshot_ts")
+    return ranks.insert(snapshot_rows(payloads).select(ranks.columns), among=fetched)
 
 
 def players_missing_rank(players: DataFrame, ranks: DataFrame) -> DataFrame:

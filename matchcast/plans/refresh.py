@@ -5,12 +5,18 @@ everyone else's row in those games. So a refresh recomputes the careers of the t
 keeps the seats that came out differently, and compares the sides again in just their matches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.operators.joins import broadcast_if_small
+from matchcast.operators.joins import measure_for_broadcast
 from matchcast.operators.sides import PLAYER_STRENGTHS
-from matchcast.plans.features import PLAYER_FEATURES, TRAINING_FEATURES, Careers, training_features
+from matchcast.plans.features import (
+    PLAYER_FEATURES,
+    SIDE_FEATURES,
+    TRAINING_FEATURES,
+    Careers,
+    training_features,
+)
 from matchcast.plans.model_data import ROW_KEY
 from matchcast.sources.dataset import History
 from matchcast.sources.literals import no_rows
@@ -42,7 +48,7 @@ def refresh_features(spark: SparkSession, store_dir: str, feature_dir: str) -> D
     history = store.history()
     if not reflected:
         return features.replace(training_features(history), versions)
-    players = broadcast_if_small(_touched_players(store, history, reflected))
+    players = measure_for_broadcast(_touched_players(store, history, reflected))
     return features.merge(_changed_rows(history, players, features.read()), versions)
 
 
@@ -62,26 +68,32 @@ def _changed_rows(history: History, players: DataFrame, stored: DataFrame) -> Da
             ranks=history.ranks.join(players, "puuid", "left_semi"),
         )
     )
-    own_columns = F.struct(*PLAYER_FEATURES.names)
-    all_columns = F.struct(*TRAINING_FEATURES.names)
-    before = stored.select(*ROW_KEY, own_columns.alias("old_seat"), all_columns.alias("old_row"))
-    moved = stage(
-        careers.rated_seats()
-        .select(*ROW_KEY, own_columns.alias("new_seat"))
-        .join(before.join(players, "puuid", "left_semi"), list(ROW_KEY), "left")
-        .where("NOT new_seat <=> old_seat")
-        .select(*ROW_KEY, "new_seat"),
-        "moved-seats",
-    )
-    matches = broadcast_if_small(moved.select("match_id").distinct())
+    moved = stage(_moved_seats(careers, stored.join(players, "puuid", "left_semi")), "moved-seats")
+    matches = measure_for_broadcast(moved.select("match_id").distinct())
     seats = (
-        before.join(matches, "match_id", "left_semi")
+        stored.join(matches, "match_id", "left_semi")
+        .select(*ROW_KEY, _seat_values().alias("old"), F.struct(*SIDE_FEATURES.names).alias("sides"))
         .join(moved, list(ROW_KEY), "full")
-        .selectExpr("coalesce(new_seat, old_seat) AS seat", "old_row")
-        .select("seat.*", "old_row")
+        .selectExpr(*ROW_KEY, "coalesce(new, old) AS seat", "if(new IS NULL, sides, NULL) AS sides")
+        .select(*ROW_KEY, "seat.*", "sides")
     )
     after = careers.compare_sides(seats, PLAYER_STRENGTHS)
-    return after.where(~all_columns.eqNullSafe(F.col("old_row"))).select(TRAINING_FEATURES.names)
+    return after.where(~F.struct(*SIDE_FEATURES.names).eqNullSafe(F.col("sides")))
+
+
+def _moved_seats(careers: Careers, stored: DataFrame) -> DataFrame:
+    """The recomputed seats that the feature table lacks, or holds with other values."""
+    return (
+        careers.rated_seats()
+        .select(*ROW_KEY, _seat_values().alias("new"))
+        .join(stored.select(*ROW_KEY, _seat_values().alias("old")), list(ROW_KEY), "left")
+        .where("NOT new <=> old")
+        .drop("old")
+    )
+
+
+def _seat_values() -> Column:
+    return F.struct(*[name for name in PLAYER_FEATURES.names if name not in ROW_KEY])
 
 
 def describe_changes(before: DataFrame, written: DataFrame, tolerance: float = 1e-9) -> DataFrame:

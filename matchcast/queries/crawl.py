@@ -2,45 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchcast.operators.numbering import Numbered
-from matchcast.plans import crawl, form, ingest_reports
+from matchcast.plans import crawl, crawl_cycles, form, ingest_reports
 from matchcast.sources.dataset import Dataset
 from matchcast.sources.store import Store
 
 
-def _prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Numbered]:
-    data = Dataset(spark, data_dir)
-    return crawl.prepare_walk(
-        data.crawl_starts, data.accounts, data.match_payloads, data.ranked_matches
-    )
+def _inputs(data: Dataset) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return data.crawl_starts, data.accounts, data.match_payloads
+
+
+def _graph(data: Dataset) -> crawl.Graph:
+    return crawl.Graph.build(*_inputs(data), data.ranked_matches)
 
 
 def crawl_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches that one crawl stores, with the order and the visit in which each was found."""
     data = Dataset(spark, data_dir)
-    store = Store.trial(data)
-    walk = crawl.crawl_cycle(data.crawl_starts, data.accounts, data.match_payloads, store.folder)
-    return walk.found.select(
-        "match_id", "game_creation", "found_no", "found_by", "visit_no", "depth"
-    )
+    return crawl_cycles.crawl_cycle(*_inputs(data), Store.trial(data).folder).found
 
 
 def crawl_repeated_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of one crawl per week of fetches, each on the store that the last one left."""
     data = Dataset(spark, data_dir)
-    store = Store.trial(data)
-    return crawl.crawl_weekly(data.crawl_starts, data.accounts, data.match_payloads, store.folder)
+    return crawl_cycles.crawl_weekly(*_inputs(data), Store.trial(data).folder)
 
 
 def crawl_budget_visits(spark: SparkSession, data_dir: str, budget: int = 250) -> DataFrame:
     """A short crawl visit by visit, to show where its budget runs out. Nothing is stored."""
-    walk = crawl.walk(*_prepared(spark, data_dir), crawl.CrawlLimits(budget=budget))
-    return crawl.visit_log(walk)
+    graph = _graph(Dataset(spark, data_dir))
+    return crawl.walk(graph, graph.lists(), budget).visit_log()
 
 
 def snowball_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player whom a crawl without a budget reaches, and after how many hops."""
-    return crawl.reach(*_prepared(spark, data_dir))
+    graph = _graph(Dataset(spark, data_dir))
+    return crawl.reach(graph, graph.lists())
 
 
 def recent_matches(spark: SparkSession, data_dir: str) -> DataFrame:

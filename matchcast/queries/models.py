@@ -21,7 +21,7 @@ from matchcast.sources.scratch import scratch_path
 from matchcast.sources.store import Store
 from matchcast.sources.table import Table
 
-QUICK_FIT = Boosting(max_rounds=8)
+QUICK_FIT = Boosting(max_rounds=5)
 QUICK_TRIAL = Boosting(max_rounds=2)
 QUICK_FOREST_TREES = 20
 

@@ -10,7 +10,7 @@ from matchcast.sources.dataset import Dataset
 from matchcast.sources.scratch import scratch_path
 from matchcast.sources.store import Store
 from matchcast.streaming import serving, store_updates, views
-from matchcast.streaming.runner import Schedule, replay
+from matchcast.streaming.runner import Schedule, replay, small_state_session
 
 
 def _once(spark: SparkSession) -> Schedule:
@@ -57,8 +57,9 @@ def stream_recent_winrate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_champion_winrate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training side's champion win rates, kept from streamed participant rows."""
+    seats = replay(Dataset(small_state_session(spark), data_dir), "participants")
     view = views.ChampionRates(spark, scratch_path(spark, "champion-rates"))
-    view.follow(replay(Dataset(spark, data_dir), "participants"), _once(spark)).awaitTermination()
+    view.follow(seats, _once(spark)).awaitTermination()
     return view.read()
 
 

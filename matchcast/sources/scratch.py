@@ -2,8 +2,6 @@
 
 import functools
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,15 +42,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Their lineage stays, so a lost block is redone."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` as a scratch Parquet table and read it back.
 

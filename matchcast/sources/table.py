@@ -6,13 +6,14 @@ repeat keys; the table's combine rule folds them in when it is read. A write the
 much as its own rows, never a rewrite of the table. Each table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchcast.operators.joins import without_keys
+from matchcast.operators.joins import BROADCAST_ROWS, only_among
 from matchcast.operators.keyed import latest
 from matchcast.schemas import LONG, record
 from matchcast.sources.files import Folder, Manifests, unique_name
@@ -51,7 +52,7 @@ class Table:
 
     Writes can carry *marks*: named progress numbers, such as a stream's batch number, that
     become visible together with the rows. A restarted job reads them to see what is done, and an
-    insert or merge whose marks have been reached already is a replay and does nothing.
+    append or merge whose marks have been reached already is a replay and does nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec, base: str | None = None):
@@ -67,8 +68,8 @@ class Table:
         declared = {"schema": spec.schema.simpleString(), "key": self.key}
         if manifest is None:
             settled = [Folder(spark, base).qualified()] if base else []
-            content = {**declared, "settled": settled, "pending": [], "marks": {}}
-            self._manifests.publish(content, after=None)
+            state = {"settled": settled, "pending": {}, "marks": {}}
+            self._manifests.publish(declared | state, after=None)
         elif any(manifest.get(name) != value for name, value in declared.items()):
             raise ValueError(f"{self.folder} holds a table with other columns or another key")
 
@@ -86,39 +87,46 @@ class Table:
         """Whether a write with these marks, or with later ones, has been made."""
         return _has_reached(self._manifests.newest(), marks)
 
-    def read(self, with_changes: DataFrame | None = None) -> DataFrame:
-        """The rows as they are now, or as a merge would leave them; later writes do not show."""
-        return self._current(self._manifests.newest(), with_changes).select(self.columns)
+    def read(self) -> DataFrame:
+        """The rows as they are now, one per key. Later writes do not change the result."""
+        return self._current(self._manifests.newest()).select(self.columns)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``rows``."""
         manifest = self._manifests.newest()
-        found = self._scan_all(manifest).join(rows.select(self.key), self.key, "left_semi")
+        found = only_among(self._scan(_parts(manifest)), rows.select(self.key))
         return (self._combine(found) if manifest["pending"] else found).select(self.columns)
 
-    def absent(self, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-        """The given rows whose key, or whose given part of it, is not stored."""
-        return without_keys(rows, self._scan_all(self._manifests.newest()), key or self.key)
+    def absent(
+        self, rows: DataFrame, key: Sequence[str] | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The given rows whose key, or whose given part of it, is not stored.
+
+        ``among`` holds some key columns with at least every value that ``rows`` have in them. Only
+        the stored rows that agree with it are then shuffled.
+        """
+        stored = self._scan(_parts(self._manifests.newest())).select(self.key)
+        if among is not None:
+            stored = only_among(stored, among)
+        return rows.join(stored, list(key or self.key), "left_anti")
 
     def written_since(self, version: int) -> DataFrame:
         """Every row written after ``version``; after a compaction, the older ones too."""
-        earlier = self._manifests.numbered(version)
-        known = {*earlier["settled"], *earlier["pending"]}
-        now = self._manifests.newest()
-        parts = [part for part in now["settled"] + now["pending"] if part not in known]
+        known = set(_parts(self._manifests.numbered(version)))
+        parts = [part for part in _parts(self._manifests.newest()) if part not in known]
         return self._scan(parts).select(self.columns)
 
-    def insert(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
-        """Add those of ``rows`` (one per key) whose key is new, and return them as written."""
-        return self.append(self.absent(rows), marks)
+    def insert(self, rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
+        """Add those of ``rows`` (one per key) that are :meth:`absent`; return them as written."""
+        return self.append(self.absent(rows, among=among))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Add rows whose keys the caller knows to be new, and return them as written."""
-        return self._add("settled", rows, marks)
+        return self._add(rows, marks, pending=False)
 
     def merge(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Record changes for the combine rule to fold in, and return them as written."""
-        written = self._add("pending", rows, marks)
+        written = self._add(rows, marks, pending=True)
         manifest = self._manifests.newest()
         if len(manifest["pending"]) >= COMPACT_AT_PARTS:
             self._tidy(manifest)
@@ -128,7 +136,7 @@ class Table:
         """Make ``rows`` (one per key) the whole table, and return them as written."""
         manifest = self._manifests.newest()
         part = self._write(rows, manifest)
-        self._commit(manifest, marks, settled=[part], pending=[])
+        self._commit(manifest, marks, settled=[part], pending={})
         return self._scan([part]).select(self.columns)
 
     def compact(self) -> None:
@@ -140,49 +148,48 @@ class Table:
             self.compact()
         else:
             folded = self._write(self._combine(self._scan(manifest["pending"])), manifest)
-            self._commit(manifest, None, pending=[folded])
+            self._commit(manifest, None, pending={folded: self._scan([folded]).count()})
 
-    def _add(self, kind: str, rows: DataFrame, marks: Marks | None) -> DataFrame:
+    def _add(self, rows: DataFrame, marks: Marks | None, pending: bool) -> DataFrame:
         manifest = self._manifests.newest()
         if marks and _has_reached(manifest, marks):
             return self._scan([]).select(self.columns)
         part = self._write(rows, manifest)
         written = self._scan([part]).select(self.columns)
-        if not written.isEmpty():
-            self._commit(manifest, marks, **{kind: [*manifest[kind], part]})
+        n_rows = written.count()
+        if n_rows and pending:
+            self._commit(manifest, marks, pending={**manifest["pending"], part: n_rows})
+        elif n_rows:
+            self._commit(manifest, marks, settled=[*manifest["settled"], part])
         elif marks:
             self._commit(manifest, marks)
         return written
 
     def _write(self, rows: DataFrame, manifest: dict) -> str:
-        part = unique_name(f"{manifest['version'] + 1:06d}")
-        self._conform(rows, manifest).write.parquet(self._locate(part))
-        return part
-
-    def _conform(self, rows: DataFrame, manifest: dict) -> DataFrame:
-        """Rows in the stored layout, stamped with the version that follows ``manifest``."""
-        values = {name: "NULL" for name in self._schema.names if name not in self.columns}
-        values |= {name: f"`{name}`" for name in [*self.columns, *rows.columns]}
-        values[VERSION] = str(manifest["version"] + 1)
+        """Write a part in the stored layout, stamped with the version that follows ``manifest``."""
+        version = manifest["version"] + 1
+        values = {name: f"`{name}`" for name in [*self.columns, *rows.columns]} | {VERSION: version}
         typed = [
-            f"cast({values[field.name]} AS {field.dataType.simpleString()}) AS `{field.name}`"
+            f"cast({values.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) {field.name}"
             for field in self._schema
         ]
-        return rows.selectExpr(*typed)
+        part = unique_name(f"{version:06d}")
+        rows.selectExpr(*typed).write.parquet(self._locate(part))
+        return part
 
-    def _commit(self, manifest: dict, marks: Marks | None, **parts: list[str]) -> None:
+    def _commit(self, manifest: dict, marks: Marks | None, **parts) -> None:
         content = {**manifest, **parts, "marks": {**manifest["marks"], **(marks or {})}}
         self._manifests.publish(content, after=manifest)
 
-    def _current(self, manifest: dict, changes: DataFrame | None = None) -> DataFrame:
-        if changes is None and not manifest["pending"]:
-            return self._scan(manifest["settled"])
+    def _current(self, manifest: dict) -> DataFrame:
+        """Fold the pending parts in. While they are few, only the rows they touch are shuffled."""
+        settled, n_pending = self._scan(manifest["settled"]), sum(manifest["pending"].values())
+        if not n_pending:
+            return settled
+        if n_pending > BROADCAST_ROWS or not manifest["settled"]:
+            return self._combine(self._scan(_parts(manifest)))
         pending = self._scan(manifest["pending"])
-        if changes is not None:
-            pending = pending.unionByName(self._conform(changes, manifest))
-        if not manifest["settled"]:
-            return self._combine(pending)
-        settled, changed = self._scan(manifest["settled"]), pending.select(self.key)
+        changed = F.broadcast(pending.select(self.key).dropna())
         contested = settled.join(changed, self.key, "left_semi").unionByName(pending)
         return settled.join(changed, self.key, "left_anti").unionByName(self._combine(contested))
 
@@ -190,15 +197,12 @@ class Table:
         combined = self.spec.combine(rows, self.key)
         return combined.selectExpr(*self.spec.schema.names, f"cast(NULL AS bigint) AS {VERSION}")
 
-    def _scan_all(self, manifest: dict) -> DataFrame:
-        return self._scan(manifest["settled"] + manifest["pending"])
-
-    def _scan(self, parts: list[str]) -> DataFrame:
+    def _scan(self, parts: Collection[str]) -> DataFrame:
         if not parts:
             return no_rows(self.spark, self._schema)
         return self.spark.read.schema(self._schema).parquet(*map(self._locate, parts))
 
-    def _size(self, parts: list[str]) -> int:
+    def _size(self, parts: Collection[str]) -> int:
         return sum(Folder(self.spark, self._locate(part)).size_in_bytes() for part in parts)
 
     def _locate(self, part: str) -> str:
@@ -206,6 +210,10 @@ class Table:
         return part if "/" in part else f"{self.folder}/{part}"
 
 
+def _parts(manifest: dict) -> list[str]:
+    return [*manifest["settled"], *manifest["pending"]]
+
+
 def _has_reached(manifest: dict, marks: Marks) -> bool:
     known = manifest["marks"]
     return all(name in known and known[name] >= value for name, value in marks.items())

@@ -53,6 +53,16 @@ class Schedule:
         )
 
 
+def small_state_session(spark: SparkSession, partitions: int = 2) -> SparkSession:
+    """A session for streams with only a few hundred keys of state.
+
+    A stream opens and commits one state store per shuffle partition in every batch, used or not.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
+
+
 def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -35,7 +35,8 @@ class FeatureLog:
         profiles = stage(profiles, "profiles")
 
         def apply(batch: DataFrame, marks: Marks) -> None:
-            polls = self.table.absent(live.rosters(batch), ["fetch_id"]).dropDuplicates(["fetch_id"])
+            unseen = self.table.absent(batch, ["fetch_id"], among=batch.select("fetch_id"))
+            polls = live.rosters(unseen).dropDuplicates(["fetch_id"])
             seats = live.enrich_seats(live.roster_seats(polls), profiles)
             self.table.append(live.serving_features(seats, rates), marks)
 
@@ -100,7 +101,8 @@ class Answers:
         games = stage(live.games_by_name(responses.accounts, responses.live_games), "games-by-name")
 
         def apply(batch: DataFrame, marks: Marks) -> None:
-            resolved = live.resolve_requests(self.table.absent(batch), games)
+            unanswered = self.table.absent(batch, among=batch.select("request_id"))
+            resolved = live.resolve_requests(unanswered, games)
             self.table.append(prediction.answer_requests(resolved, scores), marks)
 
         return schedule.start(requests, apply)

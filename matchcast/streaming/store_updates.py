@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from matchcast.plans import ingest, ranks
 from matchcast.session import run_together
 from matchcast.sources.json_lines import MATCH_FEED, good_lines, quarantine
-from matchcast.sources.scratch import cached
+from matchcast.sources.scratch import checkpoint
 from matchcast.sources.store import Store, combine_sightings
 from matchcast.sources.table import Marks
 from matchcast.streaming.runner import Schedule
@@ -29,9 +29,9 @@ def stream_ingest_lines(parsed: DataFrame, store_dir: str, schedule: Schedule) -
     store = Store(parsed.sparkSession, store_dir)
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        with cached(batch):
-            quarantine(batch, MATCH_FEED, f"{store_dir}/quarantine")
-            _apply_documents(store, good_lines(batch), marks)
+        lines = checkpoint(batch)
+        quarantine(lines, MATCH_FEED, f"{store_dir}/quarantine")
+        _apply_documents(store, good_lines(lines), marks)
 
     return schedule.start(parsed, apply)
 

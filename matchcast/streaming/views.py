@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
 from matchcast.functions.times import MILLIS_PER_DAY, MILLIS_PER_SECOND, utc_date
-from matchcast.operators.joins import broadcast_within_limit, without_keys
+from matchcast.operators.joins import Bounded, only_among
 from matchcast.operators.keyed import earliest, latest
 from matchcast.plans import documents, form, model_data, ranks
 from matchcast.schemas import (
@@ -27,7 +27,7 @@ from matchcast.schemas import (
     TEXT,
     record,
 )
-from matchcast.sources.scratch import cached
+from matchcast.sources.scratch import checkpoint
 from matchcast.sources.table import Marks, Table, TableSpec
 from matchcast.streaming.runner import Schedule
 
@@ -106,14 +106,16 @@ class RecentForm:
 
     def _apply(self, batch: DataFrame, marks: Marks) -> None:
         """Write the forms first: once the games are merged, the replaced ones are out of sight."""
-        with cached(form.game_documents(batch)) as arrived:
-            named = arrived.unionByName(self.games.matching(arrived))
-            with cached(named.select(F.explode("puuids").alias("puuid")).distinct()) as players:
-                wanted = broadcast_within_limit(players, players.count())
-                games = form.player_games(self.games.read(with_changes=arrived))
-                forms = form.recent_form(games.join(wanted, "puuid", "left_semi"))
-                self.forms.merge(players.join(forms, "puuid", "left"), marks)
-            self.games.merge(arrived, marks)
+        stored = self.games.matching(documents.match_ids(batch))
+        contested = checkpoint(form.game_documents(batch).unionByName(stored))
+        n_seats = contested.selectExpr("zeroifnull(sum(size(puuids)))").first()[0]
+        players = Bounded(contested.selectExpr("explode(puuids) AS puuid").distinct(), n_seats)
+        matches = Bounded(contested.select("match_id"), n_seats)
+        winners = earliest_fetch_wins(contested, ["match_id"])
+        others = self.games.read().join(matches.broadcast_if_small(), "match_id", "left_anti")
+        games = players.sift(form.player_games(others.unionByName(winners)))
+        self.forms.merge(players.rows.join(form.recent_form(games), "puuid", "left"), marks)
+        self.games.merge(winners, marks)
 
 
 class ChampionRates:
@@ -154,17 +156,19 @@ class NewMatchCounts:
         """Count the matches of a stream of documents that the stored ``matches`` lack.
 
         A batch takes back what its matches counted before and adds what they count now, since an
-        earlier fetch can move a match to another day.
+        earlier fetch can move a match to another day. The counts are written first, while what
+        they take back can still be read.
         """
 
         def apply(batch: DataFrame, marks: Marks) -> None:
+            ids = documents.match_ids(batch)
             storable = documents.first_storable(batch, "game_creation")
-            with cached(without_keys(storable, matches, ["match_id"])) as arrived:
-                before = self.found.matching(arrived)
-                after = earliest_fetch_wins(arrived.unionByName(before), ["match_id"])
-                change = self._tally(after, 1).unionByName(self._tally(before, -1))
-                self.days.merge(_add_up(change, ["game_day"]), marks)
-                self.found.merge(arrived, marks)
+            arrived = storable.join(only_among(matches, ids), "match_id", "left_anti")
+            before = self.found.matching(ids)
+            after = earliest_fetch_wins(arrived.unionByName(before), ["match_id"])
+            change = self._tally(after, 1).unionByName(self._tally(before, -1))
+            self.days.merge(_add_up(change, ["game_day"]), marks)
+            self.found.merge(arrived, marks)
 
         return schedule.start(match_payloads, apply)
 
