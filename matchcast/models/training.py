@@ -32,6 +32,7 @@ class Examples:
 
     rows: DataFrame
     encoder: Encoder
+    validate_by_match: bool = False
 
     @property
     def train(self) -> DataFrame:
@@ -57,7 +58,7 @@ class Examples:
     @cached_property
     def is_validation(self) -> Column:
         """The condition that sets training rows aside for validation."""
-        return model_data.is_validation_row(self.train)
+        return model_data.is_validation_row(self.train, self.validate_by_match)
 
     def test_result(self, model: WinModel) -> tuple[int, float | None]:
         """The number and the share of test rows that a model predicts rightly."""

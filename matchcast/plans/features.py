@@ -47,24 +47,18 @@ _END_OF_TIME = 2**63 - 1
 class Careers:
     """Every player's stored games and rank snapshots, in time order."""
 
-    def __init__(self, history: History, snapshot_scale: int = MILLIS_PER_SECOND):
-        """Lay out the history. ``snapshot_scale`` converts snapshot times to game times."""
-        participants, matches, ranks = history
-        spark, n_events = participants.sparkSession, participants.select().union(ranks.select()).count()
-        share = sample_share(spark, n_events)
-        seats, snapshots = participants.sample(share, SEED), ranks.sample(share, SEED)
-        hot, sample = set(), None
-        if n_events > slice_rows(spark, n_events):
-            both = seats.unionByName(snapshots, allowMissingColumns=True)
-            hot = hot_columns(both, ["puuid", "match_id"])
+    def __init__(self, history: History):
+        hot, sample = _look_for_hot_keys(history)
         if "puuid" in hot:
-            sample = _game_events(seats, matches).unionByName(
-                _snapshot_events(snapshots, snapshot_scale), allowMissingColumns=True
+            events = _game_events(sample).unionByName(
+                _snapshot_events(sample), allowMissingColumns=True
             )
-        self.has_crowded_match = "match_id" in hot
-        self._timeline = Timeline("puuid", ["at", "match_id"], sample)
-        self._games = self._timeline.assign(_game_events(participants, matches))
-        self._snapshots = _snapshot_events(ranks, snapshot_scale)
+        else:
+            events = None
+        self._timeline = Timeline("puuid", ["at", "match_id"], events)
+        self._games = self._timeline.assign(_game_events(history))
+        self._snapshots = _snapshot_events(history)
+        self._has_crowded_match = "match_id" in hot
 
     def ranked_seats(self) -> DataFrame:
         """Every seat with its game's time and the player's latest snapshot at that time."""
@@ -93,7 +87,7 @@ class Careers:
 
     def compare_sides(self, seats: DataFrame, strengths: Sequence[Strength]) -> DataFrame:
         """Add the team and enemy means of each match, in a way that suits the largest match."""
-        return compare_sides(seats, "match_id", "puuid", strengths, self.has_crowded_match)
+        return compare_sides(seats, "match_id", "puuid", strengths, self._has_crowded_match)
 
     def _with_rank(self, games: DataFrame) -> DataFrame:
         timeline = self._timeline
@@ -111,8 +105,20 @@ class Careers:
         return games.withColumn("winrate", or_neutral(F.avg("win").over(previous_games)))
 
 
-def _game_events(participants: DataFrame, matches: DataFrame) -> DataFrame:
-    return lookup(participants, matches, ["match_id"]).selectExpr(
+def _look_for_hot_keys(history: History) -> tuple[set[str], History]:
+    """Whether players or matches need splitting, and the sample of the history that shows it."""
+    seats, snapshots, spark = history.participants, history.ranks, history.ranks.sparkSession
+    n_events = seats.unionByName(snapshots, allowMissingColumns=True).count()
+    if n_events <= slice_rows(spark, n_events):
+        return set(), history
+    share = sample_share(spark, n_events)
+    seats, snapshots = seats.sample(share, SEED), snapshots.sample(share, SEED)
+    hot = hot_columns(seats.unionByName(snapshots, allowMissingColumns=True), ["puuid", "match_id"])
+    return hot, history._replace(participants=seats, ranks=snapshots)
+
+
+def _game_events(history: History) -> DataFrame:
+    return lookup(history.participants, history.matches, ["match_id"]).selectExpr(
         *SEAT.names,
         "game_creation",
         "game_version",
@@ -120,25 +126,19 @@ def _game_events(participants: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def _snapshot_events(ranks: DataFrame, scale: int) -> DataFrame:
+def _snapshot_events(history: History) -> DataFrame:
     """Snapshots have no match id, which sorts them before a game of the same instant."""
-    return ranks.selectExpr(
+    return history.ranks.selectExpr(
         "puuid",
-        f"snapshot_ts * {scale} AS at",
+        f"snapshot_ts * {1 if history.latest_rank else MILLIS_PER_SECOND} AS at",
         "string(NULL) AS match_id",
         f"struct({', '.join(STANDING.names)}, snapshot_ts) AS snapshot",
     )
 
 
-def training_table(history: History, latest_rank: bool = False) -> DataFrame:
-    """Every participant with the match's time and the rank that the player held at that time.
-
-    ``latest_rank`` is for stores whose ranks were all collected after the games. It compares
-    snapshot seconds with game milliseconds as they stand, which admits every real snapshot and so
-    picks the newest. That rank can reflect the game's own result.
-    """
-    careers = Careers(history, snapshot_scale=1 if latest_rank else MILLIS_PER_SECOND)
-    return careers.ranked_seats().select(*TRAINING_COLUMNS)
+def training_table(history: History) -> DataFrame:
+    """Every participant with the match's time and the rank that the player held at that time."""
+    return Careers(history).ranked_seats().select(*TRAINING_COLUMNS)
 
 
 def rolling_winrate(
@@ -160,8 +160,10 @@ def training_features(history: History) -> DataFrame:
     return features.select(TRAINING_FEATURES.names)
 
 
-def numeric_features(history: History) -> DataFrame:
-    """The training features from complete rows only, with champion and role as numbers."""
+def numeric_features(history: History, champion_as_text: bool = False) -> DataFrame:
+    """The training features from complete rows only, with role and champion as numbers."""
     careers = Careers(history)
     features = careers.compare_sides(careers.complete_seats(), PLAYER_STRENGTHS)
+    if champion_as_text:
+        features = features.withColumn("champion_id", category_text("champion_id"))
     return features.select(TRAINING_FEATURES.names)

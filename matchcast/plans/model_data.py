@@ -58,15 +58,21 @@ def validation_size(n_rows: int, percent: int = HOLD_OUT_PERCENT) -> int:
     return -(-n_rows * percent // 100)
 
 
-def is_validation_row(train: DataFrame, seed: int = SEED) -> Column:
-    """A condition that picks the validation rows among the training rows."""
+def is_validation_row(train: DataFrame, by_match: bool = False, seed: int = SEED) -> Column:
+    """A condition that picks the validation rows among the training rows.
+
+    Rows are drawn one by one, so a match can be on both sides and flatter the validation accuracy.
+    ``by_match`` draws the same share of whole matches instead.
+    """
+    if by_match:
+        return draw_exactly(train.select("match_id").distinct(), ["match_id"], validation_size, seed)
     return draw_exactly(train, ROW_KEY, validation_size, seed)
 
 
-def split_validation_rows(participants: DataFrame) -> DataFrame:
+def split_validation_rows(participants: DataFrame, by_match: bool = False) -> DataFrame:
     """Mark every row as ``test``, ``validation`` or ``fit``."""
     rows = participants.select(*ROW_KEY, is_test_match().alias("is_test"))
-    chosen = is_validation_row(rows.where("NOT is_test"))
+    chosen = is_validation_row(rows.where("NOT is_test"), by_match)
     split = F.when(F.col("is_test"), TEST).when(chosen, "validation").otherwise("fit")
     return rows.withColumn("split", split)
 

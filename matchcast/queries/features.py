@@ -18,7 +18,7 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_table_latest_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table with each player's newest rank, even if it postdates the game."""
-    return features.training_table(Dataset(spark, data_dir).history(), latest_rank=True)
+    return features.training_table(Dataset(spark, data_dir).history()._replace(latest_rank=True))
 
 
 def rolling_winrate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,21 +9,21 @@ from matchcast.sources.json_lines import ACCOUNT_FEED, LIVE_FEED, MATCH_FEED, RA
 from matchcast.sources.scratch import scratch_path
 
 
-def land(spark: SparkSession, data_dir: str, *feeds: Feed) -> str:
+def land(data: Dataset, *feeds: Feed) -> str:
     """Write some feeds of ``landed_lines`` to a new landing folder, and return that folder."""
-    landing_dir = scratch_path(spark, "landing")
+    landing_dir = scratch_path(data.spark, "landing")
     for feed in feeds:
-        json_lines.land_lines(Dataset(spark, data_dir).landed_lines, feed, landing_dir)
+        json_lines.land_lines(data.landed_lines, feed, landing_dir)
     return landing_dir
 
 
 def _lines(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return json_lines.read_lines(spark, feed, land(spark, data_dir, feed))
+    return json_lines.read_lines(spark, feed, land(Dataset(spark, data_dir), feed))
 
 
 def _documents(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    quarantine_dir = scratch_path(spark, "quarantine")
-    return json_lines.read_documents(spark, feed, land(spark, data_dir, feed), quarantine_dir)
+    landing_dir = land(Dataset(spark, data_dir), feed)
+    return json_lines.read_documents(spark, feed, landing_dir, scratch_path(spark, "quarantine"))
 
 
 def scan_match_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,16 +43,15 @@ def _enriched(polls: str) -> str:
     )"""
 
 
-def roster_features(polls: str) -> str:
-    """The model features of every seat of ``polls``."""
+def _features(enriched: str, ids: str, game: str = "match_id") -> str:
     seats = f"""(
         SELECT enriched.*, player_winrate AS winrate, {RANK_SCORE} AS rank,
             coalesce(rates.champ_wr, 0.5) AS champ_wr
-        FROM {_enriched(polls)} enriched LEFT JOIN ({CHAMPION_WINRATE}) rates USING (champion_id)
+        FROM {enriched} enriched LEFT JOIN ({CHAMPION_WINRATE}) rates USING (champion_id)
     )"""
     return f"""
-    SELECT fetch_id, seat, match_id, puuid, team_id, {MODEL_FEATURES}
-    FROM {with_side_means(seats, "fetch_id", PLAYER_MEANS + CHAMPION_MEANS)}
+    SELECT {ids}, puuid, team_id, {MODEL_FEATURES}
+    FROM {with_side_means(seats, game, PLAYER_MEANS + CHAMPION_MEANS)}
     """
 
 
@@ -110,9 +109,9 @@ ASOF LEFT JOIN answers ON listed.puuid = answers.puuid AND listed.fetched_ts >=
 LEFT JOIN forms ON forms.puuid = listed.puuid AND forms.fetched_ts = listed.fetched_ts
 """
 
-SERVING_FEATURES = f"""
-SELECT match_id, seat, puuid, team_id, {MODEL_FEATURES} FROM ({roster_features(_ROSTERS)})
-"""
+SERVING_FEATURES = _features(f"({ENRICH_LIVE_ROSTER})", "match_id, seat")
+REPLAYED_FEATURES = _features(f"({REPLAY_LIVE_ROSTER})", "match_id, seat")
+FEATURES_OF_EVERY_POLL = _features(_enriched(POLLS), "fetch_id, seat, match_id", game="fetch_id")
 
 ALIGN_FEATURE_COLUMNS = f"""
 SELECT match_id, seat, champ_wr, rank_diff, team_position, NULL::DOUBLE AS mastery,

@@ -54,7 +54,7 @@ def ingest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new store from raw match and rank lines, and list its seats with their ranks."""
-    landing_dir = land(spark, data_dir, MATCH_FEED, RANK_FEED)
+    landing_dir = land(Dataset(spark, data_dir), MATCH_FEED, RANK_FEED)
     store = end_to_end.ingest_landed_files(spark, landing_dir, scratch_path(spark, "store"))
     players = store.players.read().join(store.player_ranks.read(), "puuid", "left")
     seats = store.participants.read().join(store.ranked_matches.read(), "match_id", "left")

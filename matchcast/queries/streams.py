@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchcast.models.boosting import Boosting
 from matchcast.plans import accounts, live, model_data
 from matchcast.plans.prediction import Responses
-from matchcast.queries.models import train_bundle
+from matchcast.queries.models import QUICK_FIT, train_bundle
 from matchcast.queries.store import seats_in_full
 from matchcast.sources.dataset import Dataset
 from matchcast.sources.scratch import scratch_path
@@ -91,20 +92,22 @@ def stream_serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read()
 
 
-def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score(spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT) -> DataFrame:
     """The prediction for each game's newest streamed roster, by a freshly trained model."""
     data = Dataset(spark, data_dir)
-    bundle_dir, _ = train_bundle(data)
+    bundle_dir, _ = train_bundle(data, settings)
     profiles = live.player_profiles(data.rank_payloads, data.match_payloads)
     scores = serving.LiveScores(spark, scratch_path(spark, "live-scores"))
     scores.follow(replay(data, "live_games"), profiles, bundle_dir, _once(spark)).awaitTermination()
     return scores.read()
 
 
-def stream_predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_predict_requests(
+    spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT
+) -> DataFrame:
     """One answer to each streamed prediction request, by a freshly trained model."""
     data = Dataset(spark, data_dir)
-    bundle_dir, _ = train_bundle(data)
+    bundle_dir, _ = train_bundle(data, settings)
     answers = serving.Answers(spark, scratch_path(spark, "answers"))
     requests = replay(data, "prediction_requests")
     answers.follow(requests, Responses.of(data), bundle_dir, _once(spark)).awaitTermination()

@@ -15,7 +15,7 @@ STREAM_UPSERT_PLAYERS = f"SELECT * EXCLUDE (is_new) FROM ({store_sql.UPSERT_PLAY
 STREAM_RANK_SNAPSHOTS = f"SELECT * EXCLUDE (is_new) FROM ({store_sql.APPEND_RANK_SNAPSHOTS})"
 STREAM_RECENT_WINRATE = f"SELECT * EXCLUDE (n_wins) FROM {latest_form(PLAYER_GAMES)}"
 STREAM_CHAMPION_WINRATE = features_sql.CHAMPION_WINRATE
-STREAM_SERVING_FEATURES = serving_sql.roster_features(serving_sql.POLLS)
+STREAM_SERVING_FEATURES = serving_sql.FEATURES_OF_EVERY_POLL
 
 STREAM_CURRENT_RANK = f"""
 SELECT puuid, fetched_ts, {SOLO_OR_DEFAULT}, solo IS NULL AS is_default FROM {LATEST_RANK_RESPONSES}

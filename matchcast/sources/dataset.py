@@ -9,11 +9,17 @@ from matchcast import schemas
 
 
 class History(NamedTuple):
-    """The three stored tables that the training features are made from."""
+    """The three stored tables that the training features are made from.
+
+    ``latest_rank`` is for stores whose ranks were all collected after the games. It compares
+    snapshot seconds with game milliseconds as they stand, which admits every real snapshot and so
+    picks each player's newest. That rank can reflect the game's own result.
+    """
 
     participants: DataFrame
     matches: DataFrame
     ranks: DataFrame
+    latest_rank: bool = False
 
 
 class _Input:

@@ -120,7 +120,7 @@ def test_a_store_built_from_files_holds_their_good_documents(spark, data, tmp_pa
 
 
 def test_bad_lines_are_quarantined_once_and_a_rerun_writes_nothing(spark, odd, tmp_path):
-    landing = scans.land(spark, odd.folder, MATCH_FEED, RANK_FEED)
+    landing = scans.land(odd, MATCH_FEED, RANK_FEED)
     tables = end_to_end.ingest_landed_files(spark, landing, str(tmp_path)).tables.values()
     versions = [table.version for table in tables]
     end_to_end.ingest_landed_files(spark, landing, str(tmp_path))
