@@ -45,7 +45,9 @@ class Boosted(NamedTuple):
     features_tried: frozenset[str]
 
 
-def fit_boosted(fit: DataFrame, held_out: DataFrame, encoder: Encoder, settings: Boosting) -> Boosted:
+def fit_boosted(
+    fit: DataFrame, held_out: DataFrame, encoder: Encoder, settings: Boosting
+) -> Boosted:
     """Boost on the ``fit`` rows until accuracy on the ``held_out`` rows stops improving.
 
     Spark's learner can neither wait out a plateau nor resume a fit. So the ensemble is grown to

@@ -1,7 +1,9 @@
-"""From named feature columns to the vectors that Spark's tree learners read, and back to a score."""
+"""From named feature columns to the vectors that tree learners read, and on to a score."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.feature import StringIndexer, StringIndexerModel
@@ -24,7 +26,7 @@ class Encoder:
     categories: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, train: DataFrame, features: Sequence[str], categorical: Sequence[str]) -> "Encoder":
+    def fit(cls, train: DataFrame, features: Sequence[str], categorical: Sequence[str]) -> Self:
         """Learn the categories from training rows. Their codes follow text order, not frequency."""
         indexer = StringIndexer(
             inputCols=list(categorical),
@@ -44,40 +46,41 @@ class Encoder:
     def with_array(self, rows: DataFrame) -> DataFrame:
         """Add ``features`` as a plain array with nulls; an unseen category gets the next code."""
         values = F.expr(f"array({', '.join(self._numbers())})")
-        return self._with_codes(rows).select(*rows.columns, values.alias("features"))
+        return self._encode(rows, values.alias("features"))
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add ``features`` as a vector whose metadata tells the learners which are categories."""
         filled = ", ".join(f"coalesce({number}, {MISSING}D)" for number in self._numbers())
-        nominal = [
-            {"idx": self.features.index(name), "num_vals": len(values) + 1}
-            for name, values in self.categories.items()
-        ]
-        numeric = [{"idx": i} for i, name in enumerate(self.features) if name not in self.categories]
-        kinds = {kind: slots for kind, slots in dict(nominal=nominal, numeric=numeric).items() if slots}
-        metadata = {"ml_attr": {"attrs": kinds, "num_attrs": len(self.features)}}
-        vector = array_to_vector(F.expr(f"array({filled})")).alias("features", metadata=metadata)
-        return self._with_codes(rows).select(*rows.columns, vector)
+        vector = array_to_vector(F.expr(f"array({filled})"))
+        return self._encode(rows, vector.alias("features", metadata={"ml_attr": self._slots()}))
 
     def examples(self, rows: DataFrame) -> DataFrame:
-        """What a learner is fitted on: the vector, and the label as 1 for a win and 0 for a loss."""
+        """What a learner is fitted on: the vector, and a label of 1 for a win, else 0."""
         return self.with_vector(rows).selectExpr("features", f"double(label = '{WIN}') AS label")
 
+    def _slots(self) -> dict:
+        kinds = defaultdict(list)
+        for slot, name in enumerate(self.features):
+            if name in self.categories:
+                kinds["nominal"].append({"idx": slot, "num_vals": len(self.categories[name]) + 1})
+            else:
+                kinds["numeric"].append({"idx": slot})
+        return {"attrs": kinds, "num_attrs": len(self.features)}
+
     def _numbers(self) -> list[str]:
-        return [
-            _code(name) if name in self.categories else f"double(`{name}`)" for name in self.features
-        ]
+        columns = [_code(name) if name in self.categories else name for name in self.features]
+        return [f"double(`{name}`)" for name in columns]
 
-    def _with_codes(self, rows: DataFrame) -> DataFrame:
+    def _encode(self, rows: DataFrame, features: Column) -> DataFrame:
         if not self.categories:
-            return rows
+            return rows.select("*", features)
         indexer = StringIndexerModel.from_arrays_of_labels(
             list(self.categories.values()),
             inputCols=list(self.categories),
             outputCols=[_code(name) for name in self.categories],
             handleInvalid="keep",
         )
-        return indexer.transform(rows)
+        return indexer.transform(rows).select("*", features).drop(*indexer.getOutputCols())
 
 
 def _code(name: str) -> str:
@@ -92,9 +95,10 @@ class WinModel:
     trees: ProbabilisticClassificationModel
 
     def score(self, rows: DataFrame, name: str = "prob") -> DataFrame:
-        """Add each row's probability of a win. Null features and unseen categories are scored too."""
+        """Add each row's probability of a win. Nulls and unseen categories are scored too."""
         scored = self.trees.transform(self.encoder.with_vector(rows))
-        return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+        scored = scored.withColumn(name, vector_to_array(F.col("probability"))[1])
+        return scored.drop("features", "rawPrediction", "probability", "prediction")
 
 
 def prediction() -> Column:

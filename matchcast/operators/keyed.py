@@ -1,6 +1,6 @@
 """Choosing rows per key. Every task reduces its own rows first, so a hot key shuffles few."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 
 def earliest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row of each key that comes first by the ``order`` columns; nulls sort first."""
-    return _pick(rows, key, order, F.min_by)
+    return _pick(rows, key, order, "min_by")
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row of each key that comes last by the ``order`` columns; nulls sort first."""
-    return _pick(rows, key, order, F.max_by)
+    return _pick(rows, key, order, "max_by")
 
 
-def _pick(rows: DataFrame, key: Sequence[str], order: Sequence[str], by: Callable) -> DataFrame:
-    others = [name for name in rows.columns if name not in key]
-    picked = rows.groupBy(*key).agg(by(F.struct(*others), F.struct(*order)).alias("picked"))
-    return picked.select([name if name in key else f"picked.{name}" for name in rows.columns])
+def _pick(rows: DataFrame, key: Sequence[str], order: Sequence[str], aggregate: str) -> DataFrame:
+    others = ", ".join(name for name in rows.columns if name not in key)
+    choice = F.expr(f"{aggregate}(struct({others}), struct({', '.join(order)})) AS picked")
+    columns = [name if name in key else f"picked.{name}" for name in rows.columns]
+    return rows.groupBy(*key).agg(choice).selectExpr(*columns)
 
 
 def top_per_key(

@@ -1,5 +1,7 @@
 """Checks of the stored data for what would distort the features."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,9 +76,10 @@ def incomplete_rows(table: DataFrame) -> DataFrame:
     is_null = {name: f"{name} IS NULL" for name in table.columns}
     n_nulls = " + ".join(f"int({test})" for test in is_null.values())
     is_null["any"] = "n_nulls > 0"
+    # Complete rows are only counted, so they share one group that shrinks before the shuffle.
     per_match = (
         table.selectExpr("*", f"{n_nulls} AS n_nulls")
-        .groupBy("match_id")
+        .groupBy(F.expr("if(n_nulls > 0, match_id, NULL)"))
         .agg(
             F.expr("count(*) AS n_rows"),
             *[F.expr(f"count_if({test}) AS null_{name}") for name, test in is_null.items()],
@@ -97,3 +100,27 @@ def incomplete_rows(table: DataFrame) -> DataFrame:
         for name in is_null
     ]
     return per_match.selectExpr(f"array({', '.join(lines)}) AS lines").selectExpr("inline(lines)")
+
+
+def feature_drift(training: DataFrame, serving: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each numeric feature's null share and mean in training rows and in serving rows.
+
+    ``shift`` is the difference of the means in training standard deviations. Serving fills in
+    missing ranks and counts every queue, so some shift is built in; a large one is a fault.
+    """
+
+    def summary(rows: DataFrame, side: str) -> DataFrame:
+        lines = [
+            f"""struct(
+                '{name}' AS feature,
+                avg(int({name} IS NULL)) AS {side}_null_share,
+                avg({name}) AS {side}_mean,
+                stddev_pop({name}) AS {side}_stddev
+            )"""
+            for name in features
+        ]
+        totals = rows.selectExpr(f"array({', '.join(lines)}) AS lines", "count(*) AS n_rows")
+        return totals.where("n_rows > 0").selectExpr("inline(lines)")
+
+    both = summary(training, "train").join(summary(serving, "serve"), "feature", "full")
+    return both.selectExpr("*", "try_divide(serve_mean - train_mean, train_stddev) AS shift")

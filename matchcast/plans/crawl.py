@@ -13,7 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.operators.joins import Bounded, lookup
+from matchcast.operators.joins import Bounded
 from matchcast.operators.keyed import earliest
 from matchcast.operators.numbering import number_rows, running_total
 from matchcast.plans import documents
@@ -64,9 +64,8 @@ class Graph:
     def lists(self, length: int = LIST_LENGTH, nodes: DataFrame | None = None) -> Lists:
         """Materialise every player's latest matches, of all or of the given match rows."""
         nodes = self.matches.rows if nodes is None else nodes
-        seats = nodes.selectExpr(
-            "explode(array_distinct(puuids)) AS puuid", "match_id", "game_creation", "fetch_id", "leads"
-        )
+        players = "explode(array_distinct(puuids)) AS puuid"
+        seats = nodes.selectExpr(players, "match_id", "game_creation", "fetch_id", "leads")
         rows = stage(latest_games(seats, length), "match-lists")
         return Lists(rows, Bounded.counted(rows.where("leads")), length)
 
@@ -117,7 +116,8 @@ class Walk:
         listed = self.lists_read.rows.groupBy("visit_no").agg(F.expr("int(count(*)) AS n_listed"))
         finds = self.found.groupBy("visit_no").agg(F.expr("int(count(*)) AS n_new"))
         visits = self.visits.join(listed, "visit_no", "left").join(finds, "visit_no", "left")
-        return running_total(visits.fillna(0), "n_new", ["visit_no"], self.n_visited, "total_new")[0]
+        log, _ = running_total(visits.fillna(0), "n_new", ["visit_no"], self.n_visited, "total_new")
+        return log
 
 
 def walk(graph: Graph, lists: Lists, budget: int = BUDGET) -> Walk:

@@ -76,14 +76,15 @@ class Careers:
         seats = self._with_rank(self._timeline.carry_last(self._games, n_games))
         seats = self._timeline.own_rows(self._with_form(seats, n_games))
         encoded = {name: category_text(name) for name in ("champion_id", "team_position")}
-        return seats.withColumns({**encoded, "rank": rank_score()}).select(PLAYER_FEATURES.names)
+        encoded["rank"] = rank_score()
+        return seats.withColumns(encoded).selectExpr(PLAYER_FEATURES.names)
 
     def complete_seats(self, n_games: int = FORM_GAMES) -> DataFrame:
         """Like :meth:`rated_seats` as if seats with any null had never been played; all numeric."""
         complete = self._with_rank(self._games).dropna(subset=TRAINING_COLUMNS)
         seats = self._with_form(self._timeline.carry_last(complete, n_games), n_games)
         encoded = {"team_position": position_code(), "rank": rank_score()}
-        return self._timeline.own_rows(seats).withColumns(encoded).select(PLAYER_FEATURES.names)
+        return self._timeline.own_rows(seats).withColumns(encoded).selectExpr(PLAYER_FEATURES.names)
 
     def compare_sides(self, seats: DataFrame, strengths: Sequence[Strength]) -> DataFrame:
         """Add the team and enemy means of each match, in a way that suits the largest match."""
@@ -97,7 +98,7 @@ class Careers:
             .withColumn("snapshot", last_so_far("snapshot", timeline.window))
             .where("match_id IS NOT NULL")
             .withColumn("snapshot", F.expr("if(game_creation IS NULL, NULL, snapshot)"))
-            .select(*games.columns, "snapshot.*")
+            .selectExpr(*games.columns, "snapshot.*")
         )
 
     def _with_form(self, games: DataFrame, n_games: int) -> DataFrame:
@@ -138,7 +139,7 @@ def _snapshot_events(history: History) -> DataFrame:
 
 def training_table(history: History) -> DataFrame:
     """Every participant with the match's time and the rank that the player held at that time."""
-    return Careers(history).ranked_seats().select(*TRAINING_COLUMNS)
+    return Careers(history).ranked_seats().selectExpr(*TRAINING_COLUMNS)
 
 
 def rolling_winrate(
@@ -157,7 +158,7 @@ def training_features(history: History) -> DataFrame:
     """Compare each player's team with the enemy on points, rank and form before every match."""
     careers = Careers(history)
     features = careers.compare_sides(careers.rated_seats(), PLAYER_STRENGTHS)
-    return features.select(TRAINING_FEATURES.names)
+    return features.selectExpr(TRAINING_FEATURES.names)
 
 
 def numeric_features(history: History, champion_as_text: bool = False) -> DataFrame:
@@ -166,4 +167,4 @@ def numeric_features(history: History, champion_as_text: bool = False) -> DataFr
     features = careers.compare_sides(careers.complete_seats(), PLAYER_STRENGTHS)
     if champion_as_text:
         features = features.withColumn("champion_id", category_text("champion_id"))
-    return features.select(TRAINING_FEATURES.names)
+    return features.selectExpr(TRAINING_FEATURES.names)

@@ -14,7 +14,7 @@ from matchcast.functions.encodings import win_flag
 from matchcast.plans import documents
 from matchcast.schemas import MATCH_LINE, PARTICIPANTS, RANKED_MATCHES
 from matchcast.session import run_together
-from matchcast.sources.store import Store, combine_sightings, first_origin_wins, origin
+from matchcast.sources.store import ORIGIN, Store, combine_sightings, first_origin_wins, origin
 from matchcast.sources.table import Table
 
 
@@ -67,13 +67,13 @@ def rejected_rows(payloads: DataFrame) -> DataFrame:
 
 def insert_matches(payloads: DataFrame, matches: Table) -> DataFrame:
     """Store the ranked matches that the table lacks, and return them."""
-    rows = match_rows(payloads).select(matches.columns)
+    rows = match_rows(payloads).drop(ORIGIN)
     return matches.insert(rows, among=documents.match_ids(payloads))
 
 
 def insert_participants(payloads: DataFrame, participants: Table) -> DataFrame:
     """Store the seats that the table lacks, and return them."""
-    rows = participant_rows(payloads).select(participants.columns)
+    rows = participant_rows(payloads).drop(ORIGIN)
     return participants.insert(rows, among=documents.match_ids(payloads))
 
 

@@ -65,9 +65,8 @@ def games_by_name(accounts: DataFrame, live_games: DataFrame) -> DataFrame:
 def resolve_requests(requests: DataFrame, games: DataFrame) -> DataFrame:
     """Give each request its player and game from :func:`games_by_name`, or else an ``error``."""
     error = F.when(F.isnull("puuid"), ACCOUNT_NOT_FOUND).when(F.isnull("match_id"), NOT_IN_GAME)
-    return lookup(requests.distinct(), games, NAME).select(
-        "request_id", *NAME, "puuid", "match_id", error.alias("error")
-    )
+    resolved = lookup(requests.distinct(), games, NAME)
+    return resolved.selectExpr("request_id", *games.columns).withColumn("error", error)
 
 
 def player_profiles(
@@ -128,9 +127,8 @@ def replay_seats(
     )
     events = greatest_before(events, "game", n_games, timeline.window, "recent")
     seats = timeline.own_rows(events).where("seat IS NOT NULL")
-    return _with_defaults(
-        seats.withColumns({"standing": F.col("answer.standing"), "player_winrate": form.win_share("recent")})
-    )
+    known = {"standing": F.col("answer.standing"), "player_winrate": form.win_share("recent")}
+    return _with_defaults(seats.withColumns(known))
 
 
 def _with_defaults(seats: DataFrame) -> DataFrame:
@@ -140,7 +138,7 @@ def _with_defaults(seats: DataFrame) -> DataFrame:
         "standing": ranks.standing_or_default(),
         "player_winrate": or_neutral("player_winrate"),
     }
-    return seats.withColumns(defaults).select(*_SEAT_COLUMNS, "standing.*", "player_winrate")
+    return seats.withColumns(defaults).selectExpr(*_SEAT_COLUMNS, "standing.*", "player_winrate")
 
 
 def serving_features(enriched: DataFrame, rates: DataFrame) -> DataFrame:
@@ -150,7 +148,7 @@ def serving_features(enriched: DataFrame, rates: DataFrame) -> DataFrame:
     """
     seats = enriched.withColumns({"winrate": F.col("player_winrate"), "rank": rank_score()})
     compared = compare_sides(with_champion_rate(seats, rates), "fetch_id", "seat", ALL_STRENGTHS)
-    return compared.select(*SEAT_IDS, *FEATURES)
+    return compared.selectExpr(*SEAT_IDS, *FEATURES)
 
 
 def align_features(rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:

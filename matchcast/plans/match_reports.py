@@ -53,7 +53,8 @@ def baseline_accuracy(dataset: DataFrame) -> DataFrame:
     """How often each single advantage predicts a model dataset's label: the bar for a model."""
     rules = {name: f"({name} > {NOISE}D) <=> true" for _, _, name in ALL_STRENGTHS}
     rules["blue_side"] = f"team_id = {BLUE}"
-    hits = [F.expr(f"count_if(({rule}) = (label = '{WIN}')) {name}") for name, rule in rules.items()]
+    won = f"label = '{WIN}'"
+    hits = [F.expr(f"count_if(({rule}) = ({won})) AS {name}") for name, rule in rules.items()]
     return (
         dataset.groupBy("split")
         .agg(F.count("*").alias("n_rows"), *hits)

@@ -64,9 +64,8 @@ def is_validation_row(train: DataFrame, by_match: bool = False, seed: int = SEED
     Rows are drawn one by one, so a match can be on both sides and flatter the validation accuracy.
     ``by_match`` draws the same share of whole matches instead.
     """
-    if by_match:
-        return draw_exactly(train.select("match_id").distinct(), ["match_id"], validation_size, seed)
-    return draw_exactly(train, ROW_KEY, validation_size, seed)
+    units = train.select("match_id").distinct() if by_match else train.select(*ROW_KEY)
+    return draw_exactly(units, units.columns, validation_size, seed)
 
 
 def split_validation_rows(participants: DataFrame, by_match: bool = False) -> DataFrame:
@@ -82,9 +81,8 @@ def champion_records(seats: DataFrame) -> DataFrame:
     return (
         seats.groupBy("champion_id")
         .agg(F.count("*").alias("n_games"), F.sum("win").alias("n_wins"))
-        .selectExpr(
-            "string(champion_id) AS champion_id", "n_games", "n_wins", "n_wins / n_games AS champ_wr"
-        )
+        .withColumn("champion_id", F.col("champion_id").cast("string"))
+        .selectExpr("*", "n_wins / n_games AS champ_wr")
     )
 
 
@@ -128,10 +126,6 @@ def numeric_model_dataset(history: History) -> DataFrame:
 
 
 def _finish(careers: Careers, seats: DataFrame, rates: DataFrame) -> DataFrame:
-    return careers.compare_sides(with_champion_rate(seats, rates), ALL_STRENGTHS).select(
-        *ROW_KEY,
-        "team_id",
-        match_split().alias("split"),
-        *FEATURES,
-        outcome_label(F.col("win") == 1).alias("label"),
-    )
+    rows = careers.compare_sides(with_champion_rate(seats, rates), ALL_STRENGTHS)
+    rows = rows.withColumns({"split": match_split(), "label": outcome_label(F.col("win") == 1)})
+    return rows.selectExpr(*ROW_KEY, "team_id", "split", *FEATURES, "label")

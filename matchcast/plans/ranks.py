@@ -11,7 +11,7 @@ from matchcast.game import DEFAULT_STANDING, SOLO_QUEUE_TYPE, STATUS_OK
 from matchcast.operators.keyed import latest
 from matchcast.schemas import FETCH_ORDER, STANDING
 from matchcast.sources.scratch import checkpoint
-from matchcast.sources.store import Store, first_origin_wins, origin
+from matchcast.sources.store import ORIGIN, Store, first_origin_wins, origin
 from matchcast.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -75,7 +75,7 @@ def snapshot_rows(payloads: DataFrame) -> DataFrame:
 def append_snapshots(payloads: DataFrame, ranks: Table) -> DataFrame:
     """Store a snapshot for every successful response with a solo entry; return those added."""
     fetched = payloads.selectExpr("puuid", "fetched_ts AS snapshot_ts")
-    return ranks.insert(snapshot_rows(payloads).select(ranks.columns), among=fetched)
+    return ranks.insert(snapshot_rows(payloads).drop(ORIGIN), among=fetched)
 
 
 def players_missing_rank(players: DataFrame, ranks: DataFrame) -> DataFrame:

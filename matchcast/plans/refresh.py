@@ -70,15 +70,16 @@ def _changed_rows(history: History, players: DataFrame, stored: DataFrame) -> Da
     )
     moved = stage(_moved_seats(careers, stored.join(players, "puuid", "left_semi")), "moved-seats")
     matches = measure_for_broadcast(moved.select("match_id").distinct())
+    sides = F.struct(*SIDE_FEATURES.names)
     seats = (
         stored.join(matches, "match_id", "left_semi")
-        .select(*ROW_KEY, _seat_values().alias("old"), F.struct(*SIDE_FEATURES.names).alias("sides"))
+        .select(*ROW_KEY, _seat_values().alias("old"), sides.alias("sides"))
         .join(moved, list(ROW_KEY), "full")
         .selectExpr(*ROW_KEY, "coalesce(new, old) AS seat", "if(new IS NULL, sides, NULL) AS sides")
         .select(*ROW_KEY, "seat.*", "sides")
     )
     after = careers.compare_sides(seats, PLAYER_STRENGTHS)
-    return after.where(~F.struct(*SIDE_FEATURES.names).eqNullSafe(F.col("sides")))
+    return after.where(~sides.eqNullSafe(F.col("sides")))
 
 
 def _moved_seats(careers: Careers, stored: DataFrame) -> DataFrame:

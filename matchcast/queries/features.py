@@ -1,10 +1,13 @@
 """Training features and model datasets of the stored matches."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.functions.encodings import WIN
 from matchcast.models.training import fit_encoder
 from matchcast.plans import end_to_end, features, ingest, model_data, refresh
+from matchcast.session import run_together
 from matchcast.sources.dataset import Dataset
 from matchcast.sources.scratch import scratch_path
 from matchcast.sources.store import Store
@@ -47,6 +50,11 @@ def split_validation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_data.split_validation_rows(Dataset(spark, data_dir).participants)
 
 
+def split_validation_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each participant as a test, validation or fit row, with every match kept on one side."""
+    return model_data.split_validation_rows(Dataset(spark, data_dir).participants, by_match=True)
+
+
 def champion_winrate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each champion's win rate in the training matches, saved for serving and read back."""
     table = Table(spark, scratch_path(spark, "champion-rates"), model_data.CHAMPION_RATES)
@@ -66,7 +74,9 @@ def numeric_model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model dataset as one list of numbers and a 0/1 label per row."""
     history = Dataset(spark, data_dir).history()
-    rows = fit_encoder(history.participants).with_array(model_data.model_dataset(history))
+    jobs = [partial(fit_encoder, history.participants), partial(model_data.model_dataset, history)]
+    encoder, dataset = run_together(spark, jobs)
+    rows = encoder.with_array(dataset)
     return rows.selectExpr(*model_data.ROW_KEY, "split", "features", f"int(label = '{WIN}') label")
 
 

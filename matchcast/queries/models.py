@@ -96,6 +96,13 @@ def label_permutation_check(
     return diagnostics.label_permutation_check(_examples(spark, data_dir), settings)
 
 
+def rank_hindsight_accuracy(
+    spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT
+) -> DataFrame:
+    """Test accuracy with the ranks at game time and with each player's newest rank."""
+    return diagnostics.rank_hindsight(Dataset(spark, data_dir).history(), settings)
+
+
 def select_features_backward(
     spark: SparkSession, data_dir: str, settings: Boosting = QUICK_TRIAL
 ) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchcast.functions.splits import TRAIN
 from matchcast.plans import audits, features, match_reports, model_data
+from matchcast.queries.serving import serving_features
 from matchcast.sources.dataset import Dataset
 
 
@@ -22,6 +24,14 @@ def incomplete_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.incomplete_rows(features.training_table(Dataset(spark, data_dir).history()))
 
 
+def train_serve_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each numeric feature of the live games lies from what the model was trained on."""
+    dataset = model_data.model_dataset(Dataset(spark, data_dir).history())
+    numeric = [name for name in model_data.FEATURES if name not in model_data.CATEGORICAL]
+    train = dataset.where(f"split = '{TRAIN}'")
+    return audits.feature_drift(train, serving_features(spark, data_dir), numeric)
+
+
 def team_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team of each match by its mean points, rank and form."""
     return match_reports.team_means(Dataset(spark, data_dir).history())

@@ -1,6 +1,8 @@
 """The results of the audits and match reports, stated in DuckDB SQL."""
 
 from matchcast.queries.features_sql import MODEL_DATASET, TRAINING_FEATURES, TRAINING_TABLE
+from matchcast.queries.serving_sql import SERVING_FEATURES
+from matchcast.queries.shared_sql import MODEL_FEATURES
 
 _DATASET_WITH_TEAMS = f"""(
     SELECT d.*, team_id, win FROM ({MODEL_DATASET}) d JOIN participants USING (match_id, puuid)
@@ -61,6 +63,25 @@ WITH counted AS (
     for name, test in _NULL_TESTS.items()
 )
 
+TRAIN_SERVE_FEATURE_DRIFT = f"""
+WITH both_sides AS (
+    SELECT true AS train, {MODEL_FEATURES} FROM ({MODEL_DATASET}) WHERE split = 'train'
+    UNION ALL SELECT false, {MODEL_FEATURES} FROM ({SERVING_FEATURES})
+)
+SELECT feature,
+    avg((value IS NULL)::INT) FILTER (train) AS train_null_share,
+    avg(value) FILTER (train) AS train_mean,
+    stddev_pop(value) FILTER (train) AS train_stddev,
+    avg((value IS NULL)::INT) FILTER (NOT train) AS serve_null_share,
+    avg(value) FILTER (NOT train) AS serve_mean,
+    stddev_pop(value) FILTER (NOT train) AS serve_stddev,
+    (serve_mean - train_mean) / nullif(train_stddev, 0) AS shift
+FROM both_sides UNPIVOT INCLUDE NULLS (
+    value FOR feature IN (COLUMNS(* EXCLUDE (train, champion_id, team_position)))
+)
+GROUP BY feature
+"""
+
 TEAM_MEANS = f"""
 SELECT match_id, team_id, count(*) AS n_players, count(rank) AS n_ranked,
     avg(league_points) AS avg_points, avg(rank) AS avg_rank, avg(winrate) AS avg_winrate

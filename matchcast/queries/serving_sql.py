@@ -58,7 +58,8 @@ def _features(enriched: str, ids: str, game: str = "match_id") -> str:
 RESOLVE_ACCOUNTS = f"""
 SELECT DISTINCT request_id, game_name, tag_line, puuid
 FROM prediction_requests LEFT JOIN (
-    SELECT * FROM accounts QUALIFY row_number() OVER (PARTITION BY game_name, tag_line {_LATEST}) = 1
+    SELECT * FROM accounts
+    QUALIFY row_number() OVER (PARTITION BY game_name, tag_line {_LATEST}) = 1
 ) USING (game_name, tag_line)
 """
 

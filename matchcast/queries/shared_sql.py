@@ -88,7 +88,8 @@ def latest_form(games: str) -> str:
         SELECT puuid, count(*)::INT AS n_games, sum(won::INT)::INT AS n_wins,
             first(match_id {NEWEST_FIRST}) AS latest_match_id, avg(won::INT) AS winrate
         FROM (
-            SELECT * FROM {games} QUALIFY row_number() OVER (PARTITION BY puuid {NEWEST_FIRST}) <= 10
+            SELECT * FROM {games}
+            QUALIFY row_number() OVER (PARTITION BY puuid {NEWEST_FIRST}) <= 10
         )
         GROUP BY puuid
     )"""
@@ -99,7 +100,8 @@ def with_side_means(seats: str, game: str, means: tuple) -> str:
     averages = ", ".join(f"avg({column}) AS {suffix}" for column, suffix, _ in means)
     columns = ", ".join(
         f"""own.{suffix} AS team_avg_{suffix}, enemy.{suffix} AS enemy_avg_{suffix},
-        if(abs(own.{suffix} - enemy.{suffix}) < 1e-12, 0, own.{suffix} - enemy.{suffix}) AS {name}"""
+        if(abs(own.{suffix} - enemy.{suffix}) < 1e-12, 0, own.{suffix} - enemy.{suffix})
+            AS {name}"""
         for _, suffix, name in means
     )
     return f"""(

@@ -17,7 +17,7 @@ from matchcast.sources.store import Store
 
 def seats_in_full(store: Store) -> DataFrame:
     """Every stored participant with its match's and its player's columns, null where absent."""
-    seats = store.participants.read().join(store.ranked_matches.read(), "match_id", "left")
+    seats = lookup(store.participants.read(), store.ranked_matches.read(), ["match_id"])
     columns = [*PARTICIPANTS.names, *RANKED_MATCHES.names[1:], *PLAYERS.names[1:]]
     return lookup(seats, store.players.read(), ["puuid"]).select(columns)
 
@@ -57,7 +57,7 @@ def ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     landing_dir = land(Dataset(spark, data_dir), MATCH_FEED, RANK_FEED)
     store = end_to_end.ingest_landed_files(spark, landing_dir, scratch_path(spark, "store"))
     players = store.players.read().join(store.player_ranks.read(), "puuid", "left")
-    seats = store.participants.read().join(store.ranked_matches.read(), "match_id", "left")
+    seats = lookup(store.participants.read(), store.ranked_matches.read(), ["match_id"])
     return lookup(seats, players, ["puuid"]).select(
         "match_id",
         "puuid",

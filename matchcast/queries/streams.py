@@ -8,10 +8,11 @@ from matchcast.plans.prediction import Responses
 from matchcast.queries.models import QUICK_FIT, train_bundle
 from matchcast.queries.store import seats_in_full
 from matchcast.sources.dataset import Dataset
+from matchcast.sources.json_lines import MATCH_FEED
 from matchcast.sources.scratch import scratch_path
 from matchcast.sources.store import Store
 from matchcast.streaming import serving, store_updates, views
-from matchcast.streaming.runner import Schedule, replay, small_state_session
+from matchcast.streaming.runner import Schedule, replay, replay_lines, small_state_session
 
 
 def _once(spark: SparkSession) -> Schedule:
@@ -26,6 +27,14 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return seats_in_full(store)
 
 
+def stream_ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All seats of a new store after the raw match lines, broken ones too, have streamed in."""
+    store = Store(spark, scratch_path(spark, "store"))
+    lines = replay_lines(Dataset(spark, data_dir), MATCH_FEED)
+    store_updates.stream_ingest_lines(lines, store.folder, _once(spark)).awaitTermination()
+    return seats_in_full(store)
+
+
 def stream_upsert_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player table after the sightings in the streamed match documents."""
     data = Dataset(spark, data_dir)
@@ -38,7 +47,7 @@ def stream_rank_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank history after the rank responses have streamed into it."""
     data = Dataset(spark, data_dir)
     store, payloads = Store.trial(data), replay(data, "rank_payloads")
-    store_updates.stream_rank_snapshots(payloads, store.folder, _once(spark)).awaitTermination()
+    store_updates.stream_ranks(payloads, store.folder, _once(spark)).awaitTermination()
     return store.player_ranks.read()
 
 

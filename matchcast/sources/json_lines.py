@@ -37,10 +37,14 @@ _STRICT_JSON = {
 }
 
 
+def feed_bodies(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The texts of one feed in a ``(feed, body)`` table."""
+    return lines.where(F.col("feed") == feed.name).select("body").dropna()
+
+
 def land_lines(lines: DataFrame, feed: Feed, landing_dir: str) -> None:
-    """Write one feed's rows of a ``(feed, body)`` table as files in the feed's landing folder."""
-    bodies = lines.where(F.col("feed") == feed.name).select("body").dropna()
-    bodies.write.mode("append").text(f"{landing_dir}/{feed.name}")
+    """Add one feed's texts to its landing folder as JSON Lines files."""
+    feed_bodies(lines, feed).write.mode("append").text(f"{landing_dir}/{feed.name}")
 
 
 def read_lines(spark: SparkSession, feed: Feed, landing_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -16,5 +16,9 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = [f"cast(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-    return spark.range(0).selectExpr(*nulls).where("false")
+    return spark.range(0).selectExpr(*[cast_to(field, "NULL") for field in schema]).where("false")
+
+
+def cast_to(field: StructField, expression: str) -> str:
+    """A SQL expression with the type and the name of a field."""
+    return f"cast({expression} AS {field.dataType.simpleString()}) AS `{field.name}`"

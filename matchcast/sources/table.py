@@ -17,12 +17,12 @@ from matchcast.operators.joins import BROADCAST_ROWS, only_among
 from matchcast.operators.keyed import latest
 from matchcast.schemas import LONG, record
 from matchcast.sources.files import Folder, Manifests, unique_name
-from matchcast.sources.literals import no_rows
+from matchcast.sources.literals import cast_to, no_rows
 
 VERSION = "_version"
 
-# Pending parts are folded into the table once they are this many and this large a share of it,
-# so that the cost of the rewrite stays proportional to the changes that caused it.
+# Parts are folded together once they are this many. Pending ones are folded into the settled rows
+# only when they are this large a share of them, so rewriting stays proportional to the changes.
 COMPACT_AT_PARTS = 32
 COMPACT_AT_SHARE = 0.25
 
@@ -89,13 +89,13 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now, one per key. Later writes do not change the result."""
-        return self._current(self._manifests.newest()).select(self.columns)
+        return self._current(self._manifests.newest()).selectExpr(self.columns)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``rows``."""
         manifest = self._manifests.newest()
         found = only_among(self._scan(_parts(manifest)), rows.select(self.key))
-        return (self._combine(found) if manifest["pending"] else found).select(self.columns)
+        return (self._combine(found) if manifest["pending"] else found).selectExpr(self.columns)
 
     def absent(
         self, rows: DataFrame, key: Sequence[str] | None = None, among: DataFrame | None = None
@@ -114,7 +114,7 @@ class Table:
         """Every row written after ``version``; after a compaction, the older ones too."""
         known = set(_parts(self._manifests.numbered(version)))
         parts = [part for part in _parts(self._manifests.newest()) if part not in known]
-        return self._scan(parts).select(self.columns)
+        return self._scan(parts).selectExpr(self.columns)
 
     def insert(self, rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
         """Add those of ``rows`` (one per key) that are :meth:`absent`; return them as written."""
@@ -126,36 +126,25 @@ class Table:
 
     def merge(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Record changes for the combine rule to fold in, and return them as written."""
-        written = self._add(rows, marks, pending=True)
-        manifest = self._manifests.newest()
-        if len(manifest["pending"]) >= COMPACT_AT_PARTS:
-            self._tidy(manifest)
-        return written
+        return self._add(rows, marks, pending=True)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Make ``rows`` (one per key) the whole table, and return them as written."""
         manifest = self._manifests.newest()
         part = self._write(rows, manifest)
         self._commit(manifest, marks, settled=[part], pending={})
-        return self._scan([part]).select(self.columns)
+        return self._scan([part]).selectExpr(self.columns)
 
     def compact(self) -> None:
         """Rewrite the table as one settled part. The old parts stay for running readers."""
         self.replace(self._current(self._manifests.newest()).hint("rebalance"))
 
-    def _tidy(self, manifest: dict) -> None:
-        if self._size(manifest["pending"]) >= COMPACT_AT_SHARE * self._size(manifest["settled"]):
-            self.compact()
-        else:
-            folded = self._write(self._combine(self._scan(manifest["pending"])), manifest)
-            self._commit(manifest, None, pending={folded: self._scan([folded]).count()})
-
     def _add(self, rows: DataFrame, marks: Marks | None, pending: bool) -> DataFrame:
         manifest = self._manifests.newest()
         if marks and _has_reached(manifest, marks):
-            return self._scan([]).select(self.columns)
+            return self._scan([]).selectExpr(self.columns)
         part = self._write(rows, manifest)
-        written = self._scan([part]).select(self.columns)
+        written = self._scan([part]).selectExpr(self.columns)
         n_rows = written.count()
         if n_rows and pending:
             self._commit(manifest, marks, pending={**manifest["pending"], part: n_rows})
@@ -163,16 +152,30 @@ class Table:
             self._commit(manifest, marks, settled=[*manifest["settled"], part])
         elif marks:
             self._commit(manifest, marks)
+        self._tidy()
         return written
 
+    def _tidy(self) -> None:
+        """Keep the number of parts bounded, however many small writes a stream makes."""
+        manifest = self._manifests.newest()
+        settled, pending = manifest["settled"], manifest["pending"]
+        if len(pending) >= COMPACT_AT_PARTS:
+            if self._size(*pending) >= COMPACT_AT_SHARE * self._size(*settled):
+                self.compact()
+            else:
+                folded = self._write(self._combine(self._scan(pending)), manifest)
+                self._commit(manifest, None, pending={folded: self._scan([folded]).count()})
+        elif len(settled) >= 2 * COMPACT_AT_PARTS:
+            by_size = sorted(settled, key=self._size)
+            smallest = self._scan(by_size[:COMPACT_AT_PARTS]).hint("rebalance")
+            folded = self._write(smallest, manifest)
+            self._commit(manifest, None, settled=[*by_size[COMPACT_AT_PARTS:], folded])
+
     def _write(self, rows: DataFrame, manifest: dict) -> str:
         """Write a part in the stored layout, stamped with the version that follows ``manifest``."""
         version = manifest["version"] + 1
         values = {name: f"`{name}`" for name in [*self.columns, *rows.columns]} | {VERSION: version}
-        typed = [
-            f"cast({values.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) {field.name}"
-            for field in self._schema
-        ]
+        typed = [cast_to(field, values.get(field.name, "NULL")) for field in self._schema]
         part = unique_name(f"{version:06d}")
         rows.selectExpr(*typed).write.parquet(self._locate(part))
         return part
@@ -202,7 +205,7 @@ class Table:
             return no_rows(self.spark, self._schema)
         return self.spark.read.schema(self._schema).parquet(*map(self._locate, parts))
 
-    def _size(self, parts: Collection[str]) -> int:
+    def _size(self, *parts: str) -> int:
         return sum(Folder(self.spark, self._locate(part)).size_in_bytes() for part in parts)
 
     def _locate(self, part: str) -> str:

@@ -16,10 +16,11 @@ from pyspark.sql.types import StructType
 
 from matchcast.sources.dataset import Dataset
 from matchcast.sources.files import Folder
-from matchcast.sources.json_lines import Feed, parse_lines
+from matchcast.sources.json_lines import Feed, feed_bodies, parse_lines
 from matchcast.sources.scratch import scratch_path
 from matchcast.sources.table import Marks
 
+_REPLAY_BATCHES = 3
 _MOST_ROWS_PER_FILE = 100_000
 
 
@@ -83,7 +84,7 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def replay(data: Dataset, name: str, n_batches: int = 3) -> DataFrame:
+def replay(data: Dataset, name: str, n_batches: int = _REPLAY_BATCHES) -> DataFrame:
     """A whole table of a dataset as a stream of about ``n_batches`` micro-batches.
 
     A table with enough files is streamed where it lies; any other is landed in pieces first.
@@ -91,7 +92,20 @@ def replay(data: Dataset, name: str, n_batches: int = 3) -> DataFrame:
     spark, rows, folder = data.spark, getattr(data, name), data.path(name)
     if Folder(spark, folder).count("*.parquet") < n_batches:
         folder = scratch_path(spark, f"{name}-landing")
-        per_file = min(_MOST_ROWS_PER_FILE, ceil(rows.count() / n_batches))
-        rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
+        rows.write.option("maxRecordsPerFile", _rows_per_file(rows, n_batches)).parquet(folder)
     n_files = Folder(spark, folder).count("*.parquet")
     return watch_parquet(spark, folder, rows.schema, ceil(n_files / n_batches))
+
+
+def replay_lines(data: Dataset, feed: Feed, n_batches: int = _REPLAY_BATCHES) -> DataFrame:
+    """All raw lines of one feed of a dataset, landed as files and read as a stream."""
+    landing_dir = scratch_path(data.spark, "landing")
+    bodies = feed_bodies(data.landed_lines, feed)
+    folder = f"{landing_dir}/{feed.name}"
+    bodies.write.option("maxRecordsPerFile", _rows_per_file(bodies, n_batches)).text(folder)
+    n_files = Folder(data.spark, folder).count("*.txt")
+    return watch_lines(data.spark, feed, landing_dir, ceil(n_files / n_batches))
+
+
+def _rows_per_file(rows: DataFrame, n_batches: int) -> int:
+    return min(_MOST_ROWS_PER_FILE, ceil(rows.count() / n_batches))

@@ -8,22 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from matchcast.models.bundle import load_bundle
+from matchcast.operators.joins import only_among
 from matchcast.plans import live, prediction
+from matchcast.plans.accounts import NAME
 from matchcast.plans.model_data import FEATURE_SCHEMA
-from matchcast.schemas import DOUBLE, FETCH, FETCH_ORDER, INT, LONG, TEXT, record
+from matchcast.schemas import DOUBLE, FETCH, INT, LONG, TEXT, record
 from matchcast.sources.scratch import stage
 from matchcast.sources.table import Marks, Table, TableSpec
 from matchcast.streaming.runner import Schedule
 from matchcast.streaming.views import latest_fetch_wins
 
 
+def _enriched(polls: DataFrame, batch: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The seats of some polls of a batch. Only the profiles that the batch needs are shuffled."""
+    needed = only_among(profiles, batch.selectExpr("explode(participants.puuid) AS puuid"))
+    return live.enrich_seats(live.roster_seats(polls), needed)
+
+
 class FeatureLog:
     """The model features of every fetched roster, also of those that were polled again later."""
 
-    SPEC = TableSpec(
-        record(record(fetch_id=LONG, seat=INT, match_id=TEXT, puuid=TEXT, team_id=INT), FEATURE_SCHEMA),
-        ("fetch_id", "seat"),
-    )
+    SEAT = record(fetch_id=LONG, seat=INT, match_id=TEXT, puuid=TEXT, team_id=INT)
+    SPEC = TableSpec(record(SEAT, FEATURE_SCHEMA), ("fetch_id", "seat"))
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = Table(spark, folder, self.SPEC)
@@ -37,7 +43,7 @@ class FeatureLog:
         def apply(batch: DataFrame, marks: Marks) -> None:
             unseen = self.table.absent(batch, ["fetch_id"], among=batch.select("fetch_id"))
             polls = live.rosters(unseen).dropDuplicates(["fetch_id"])
-            seats = live.enrich_seats(live.roster_seats(polls), profiles)
+            seats = _enriched(polls, batch, profiles)
             self.table.append(live.serving_features(seats, rates), marks)
 
         return schedule.start(live_games, apply)
@@ -68,9 +74,9 @@ class LiveScores:
 
         def apply(batch: DataFrame, marks: Marks) -> None:
             polls = live.latest_rosters(batch)
-            seats = live.enrich_seats(live.roster_seats(polls), profiles)
+            seats = _enriched(polls, batch, profiles)
             scores = prediction.score_rosters(seats, bundle).drop("match_id")
-            sizes = polls.selectExpr("match_id", *FETCH_ORDER, "array_size(participants) AS n_seats")
+            sizes = polls.selectExpr("*", "array_size(participants) AS n_seats")
             self.table.merge(sizes.join(scores, "fetch_id", "left"), marks)
 
         return schedule.start(live_games, apply)
@@ -97,13 +103,14 @@ class Answers:
         bundle = load_bundle(self.table.spark, bundle_dir)
         seats = live.roster_seats(live.latest_rosters(responses.live_games))
         profiles = live.player_profiles(responses.rank_payloads, responses.match_payloads)
-        scores = stage(prediction.score_rosters(live.enrich_seats(seats, profiles), bundle), "scores")
-        games = stage(live.games_by_name(responses.accounts, responses.live_games), "games-by-name")
+        scores = prediction.score_rosters(live.enrich_seats(seats, profiles), bundle)
+        games = live.games_by_name(responses.accounts, responses.live_games)
+        by_name = stage(prediction.with_scores(games, scores), "scores-by-name")
 
         def apply(batch: DataFrame, marks: Marks) -> None:
             unanswered = self.table.absent(batch, among=batch.select("request_id"))
-            resolved = live.resolve_requests(unanswered, games)
-            self.table.append(prediction.answer_requests(resolved, scores), marks)
+            named = only_among(by_name, batch.select(NAME))
+            self.table.append(live.resolve_requests(unanswered, named), marks)
 
         return schedule.start(requests, apply)
 

@@ -21,7 +21,8 @@ from matchcast.streaming.runner import Schedule
 
 def stream_ingest(payloads: DataFrame, store_dir: str, schedule: Schedule) -> StreamingQuery:
     """Keep matches, participants and players current from a stream of match documents."""
-    return schedule.start(payloads, partial(_apply_documents, Store(payloads.sparkSession, store_dir)))
+    store = Store(payloads.sparkSession, store_dir)
+    return schedule.start(payloads, partial(_apply_documents, store))
 
 
 def stream_ingest_lines(parsed: DataFrame, store_dir: str, schedule: Schedule) -> StreamingQuery:
@@ -38,10 +39,11 @@ def stream_ingest_lines(parsed: DataFrame, store_dir: str, schedule: Schedule) -
 
 def stream_players(payloads: DataFrame, store_dir: str, schedule: Schedule) -> StreamingQuery:
     """Keep each player's first and last sighting current from a stream of match documents."""
-    return schedule.start(payloads, partial(_apply_sightings, Store(payloads.sparkSession, store_dir)))
+    store = Store(payloads.sparkSession, store_dir)
+    return schedule.start(payloads, partial(_apply_sightings, store))
 
 
-def stream_rank_snapshots(payloads: DataFrame, store_dir: str, schedule: Schedule) -> StreamingQuery:
+def stream_ranks(payloads: DataFrame, store_dir: str, schedule: Schedule) -> StreamingQuery:
     """Grow the rank history from a stream of rank responses."""
     table = Store(payloads.sparkSession, store_dir).player_ranks
 

@@ -224,8 +224,7 @@ class LiveResults:
 
     def read(self) -> DataFrame:
         """One row per watched game."""
-        return (
-            self.table.read()
-            .where("watched_ts IS NOT NULL")
-            .selectExpr("game_id", "watched_ts", "result.fetched_ts AS result_ts", "result.blue_won")
+        watched = self.table.read().where("watched_ts IS NOT NULL")
+        return watched.selectExpr(
+            "game_id", "watched_ts", "result.fetched_ts AS result_ts", "result.blue_won"
         )

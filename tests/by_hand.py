@@ -31,7 +31,8 @@ def parse_feed(lines, feed):
 def _typed(value, kind):
     if value is None or kind == StringType():
         return value
-    if type(value) is not {StructType: dict, ArrayType: list, BooleanType: bool}.get(type(kind), int):
+    expected = {StructType: dict, ArrayType: list, BooleanType: bool}.get(type(kind), int)
+    if type(value) is not expected:
         raise ValueError(f"not {kind}")
     if isinstance(kind, StructType):
         return {field.name: _typed(value.get(field.name), field.dataType) for field in kind}

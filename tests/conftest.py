@@ -5,12 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from matchcast.operators import joins
-from matchcast.operators.skew import MIN_SLICE_SETTING
 from matchcast.session import build_session
-from matchcast.sources import table
 from matchcast.sources.dataset import Dataset
-from tests.support import settings
+from tests.support import planned_as_if_huge
 from tests.worlds import odd_world, write_world
 
 
@@ -23,7 +20,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -46,10 +43,6 @@ def odd(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Make small tables take the paths of huge ones: sliced, shuffled and hardly ever broadcast."""
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(joins, "ONE_TASK_ROWS", 0)
-    monkeypatch.setattr(table, "BROADCAST_ROWS", 0)
-    with settings(spark, {MIN_SLICE_SETTING: 1, "spark.sql.autoBroadcastJoinThreshold": -1}):
+def as_if_huge(spark):
+    with planned_as_if_huge(spark):
         yield

@@ -1,12 +1,14 @@
 """Helpers for comparing results and for interrupting jobs."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from matchcast.operators.skew import MIN_SLICE_SETTING
 from matchcast.sources.literals import literal_rows
 from matchcast.sources.table import Table
 from tests.worlds import SCHEMAS
@@ -22,6 +24,17 @@ def records(result):
     return result.toArrow().to_pylist()
 
 
+def run_all(queries, data, *arguments):
+    """Run queries side by side, since small jobs mostly wait. Returns a lookup of their rows."""
+
+    def run(query):
+        return records(query(data.spark, data.folder, *arguments))
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        runs = {query: pool.submit(run, query) for query in queries}
+    return lambda query: runs[query].result()
+
+
 def raw(data, name):
     """The rows of an input table as dicts, read without Spark."""
     return pq.read_table(data.path(name)).to_pylist()
@@ -85,6 +98,17 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def planned_as_if_huge(spark):
+    """Make small tables take the paths of huge ones: sliced, shuffled and hardly ever broadcast."""
+    huge = {MIN_SLICE_SETTING: 1, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with pytest.MonkeyPatch.context() as patch, settings(spark, huge):
+        patch.setattr("matchcast.operators.joins.BROADCAST_ROWS", 0)
+        patch.setattr("matchcast.operators.joins.ONE_TASK_ROWS", 0)
+        patch.setattr("matchcast.sources.table.BROADCAST_ROWS", 0)
+        yield
+
+
 @contextmanager
 def stopped_at(table_name, after_commits=0):
     """Expect the block to die when one table's files are written but not yet committed."""

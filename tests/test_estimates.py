@@ -50,8 +50,8 @@ def test_validation_rows_are_an_exact_repeatable_share_of_the_training_side(spar
     assert_same(model_data.split_validation_rows(data.participants.repartition(5)), rows)
 
 
-def test_validation_by_match_keeps_matches_whole(odd):
-    rows = model_data.split_validation_rows(odd.participants, by_match=True).where("NOT is_test")
+def test_validation_by_match_keeps_matches_whole(spark, odd):
+    rows = features.split_validation_matches(spark, odd.folder).where("NOT is_test")
     sides = [split for _, split in rows.select("match_id", "split").distinct().collect()]
     assert len(sides) == rows.select("match_id").distinct().count()
     assert sides.count("validation") == math.ceil(15 * len(sides) / 100)

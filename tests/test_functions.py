@@ -31,7 +31,8 @@ def test_rank_score(spark, divisions, scores):
 def test_roles_as_codes_and_as_categories(spark):
     roles = [("TOP",), ("UTILITY",), ("",), (None,)]
     assert evaluate(spark, position_code("role"), roles, role=TEXT) == [0, 4, None, None]
-    assert evaluate(spark, category_text("role"), roles, role=TEXT) == ["TOP", "UTILITY", "", "None"]
+    categories = evaluate(spark, category_text("role"), roles, role=TEXT)
+    assert categories == ["TOP", "UTILITY", "", "None"]
 
 
 def test_days_and_weeks_round_down_in_utc(spark):

@@ -49,7 +49,8 @@ def test_each_table_skips_only_its_own_incomplete_rows(store):
 
 
 def test_the_first_fetch_wins_within_a_run_and_stored_rows_win_across_runs(store):
-    fetches = [document(1, ts, "m", [seat("a", kills=ts)], region=f"r{ts}") for ts in (20, 10, 5, 30)]
+    times = (20, 10, 5, 30)
+    fetches = [document(ts, ts, "m", [seat("a", kills=ts)], region=f"r{ts}") for ts in times]
     assert run(store, *fetches[:2]).matches.count() == 1
     assert run(store, *fetches[2:]).matches.count() == 0
     columns = ("kills", "region", "first_seen_ts", "last_seen_ts")
@@ -67,7 +68,7 @@ def test_backfill_trusts_only_the_newest_response_and_never_refreshes(spark, sto
     ]
     report = ranks.backfill_ranks(frame(spark, RANK_PAYLOADS, responses), store.folder)
     assert (report.processed, report.ranked, report.unranked, report.failed) == (4, 1, 1, 2)
-    later = [rank_response(6, 9, "solo", (SOLO, "IRON")), rank_response(7, 9, "flex", (SOLO, "IRON"))]
+    later = [rank_response(n, 9, name, (SOLO, "IRON")) for n, name in [(6, "solo"), (7, "flex")]]
     ranks.backfill_ranks(frame(spark, RANK_PAYLOADS, later), store.folder)
     stored = values(store.player_ranks.read(), "puuid", "tier", "snapshot_ts")
     assert stored == [("flex", "IRON", 9), ("solo", "GOLD", 5)]

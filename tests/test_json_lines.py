@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 
 from matchcast.plans import documents, end_to_end
-from matchcast.queries import scans, store, store_sql
+from matchcast.queries import scans, store, store_sql, streams
 from matchcast.schemas import TEXT, record
 from matchcast.sources import json_lines
 from matchcast.sources.dataset import Dataset
@@ -115,8 +115,10 @@ def test_a_store_built_from_files_holds_their_good_documents(spark, data, tmp_pa
     }
     ranks = store_sql.backfilled_ranks(f"({store_sql.UPSERT_PLAYERS})")
     statement = f"FROM ({store_sql.INGEST_MATCHES}) LEFT JOIN ({ranks}) USING (puuid)"
-    expected = sql_rows(Dataset(spark, write_world(tables, tmp_path)), statement)
-    assert_rows(store.ingest_landed_files(spark, data.folder), expected)
+    parsed = Dataset(spark, write_world(tables, tmp_path))
+    assert_rows(store.ingest_landed_files(spark, data.folder), sql_rows(parsed, statement))
+    streamed = streams.stream_ingest_landed_files(spark, data.folder)
+    assert_same(streamed, sql_rows(parsed, store_sql.INGEST_MATCHES))
 
 
 def test_bad_lines_are_quarantined_once_and_a_rerun_writes_nothing(spark, odd, tmp_path):

@@ -13,9 +13,10 @@ from matchcast.models.boosting import Boosting
 from matchcast.models.encoding import Encoder, WinModel
 from matchcast.plans.model_data import FEATURES
 from matchcast.queries import features_sql, models
-from tests.support import assert_same, pick, records, sql_rows
+from tests.support import assert_same, pick, records, run_all, sql_rows
 
 SHORT = Boosting(max_rounds=2)
+SIDE_IF_BLUE = {True: "blue", False: "red"}
 
 
 @pytest.fixture(scope="module")
@@ -30,8 +31,24 @@ def held_out(dataset):
 
 
 @pytest.fixture(scope="module")
-def scores(spark, sample):
-    return records(models.train_model(spark, sample.folder, SHORT))
+def rows_of(sample):
+    queries = [
+        models.train_model,
+        models.model_bundle_round_trip,
+        models.select_best_iteration,
+        models.predict_match_winners,
+        models.probability_calibration,
+        models.evaluate_model,
+        models.overfit_gap,
+        models.label_permutation_check,
+        models.rank_hindsight_accuracy,
+    ]
+    return run_all(queries, sample, SHORT)
+
+
+@pytest.fixture(scope="module")
+def scores(rows_of):
+    return rows_of(models.train_model)
 
 
 @pytest.fixture(scope="module")
@@ -118,7 +135,8 @@ def test_backward_selection_equals_refitting_every_trial(toy):
 def test_backward_selection_tries_all_features_of_odd_tables(spark, odd):
     trials = records(models.select_features_backward(spark, odd.folder, Boosting(1, depth=1)))
     assert tuple(row["left_out"] for row in trials if row["step"] == 1) == FEATURES
-    assert all(row["n_features"] == 20 - row["step"] and 0 <= row["accuracy"] <= 1 for row in trials)
+    assert all(row["n_features"] == 20 - row["step"] for row in trials)
+    assert all(0 <= row["accuracy"] <= 1 for row in trials)
 
 
 def test_the_saved_model_scores_every_test_row_above_the_floor(scores, held_out):
@@ -128,17 +146,17 @@ def test_the_saved_model_scores_every_test_row_above_the_floor(scores, held_out)
     assert accuracy(scores) >= accuracy_floor(held_out)
 
 
-def test_the_best_traced_round_is_the_one_kept(spark, sample, scores):
-    trace = records(models.select_best_iteration(spark, sample.folder, SHORT))
+def test_the_best_traced_round_is_the_one_kept(rows_of, scores):
+    trace = rows_of(models.select_best_iteration)
     (best,) = [row for row in trace if row["is_best"]]
     assert [row["round_no"] for row in trace] == [1, 2]
     assert (best["round_no"], best["n_test"]) == (scores[0]["rounds"], len(scores))
     assert best["accuracy"] == max(row["accuracy"] for row in trace) == accuracy(scores)
 
 
-def test_a_bundle_loses_nothing(spark, odd):
-    loaded = records(models.model_bundle_round_trip(spark, odd.folder, SHORT))
-    rates = sql_rows(odd, features_sql.CHAMPION_WINRATE)
+def test_a_bundle_loses_nothing(rows_of, sample):
+    loaded = rows_of(models.model_bundle_round_trip)
+    rates = sql_rows(sample, features_sql.CHAMPION_WINRATE)
     expected = [
         *[("feature", name, place + 1.0, place < 2) for place, name in enumerate(FEATURES)],
         *[("champion", row["champion_id"], row["champ_wr"], None) for row in rates],
@@ -147,21 +165,21 @@ def test_a_bundle_loses_nothing(spark, odd):
     assert_same(loaded, [dict(zip(loaded[0], row)) for row in expected])
 
 
-def test_match_winners_follow_the_mean_scores(spark, sample, scores, held_out):
+def test_match_winners_follow_the_mean_scores(rows_of, scores, held_out):
     teams = {(row["match_id"], row["puuid"]): row["team_id"] for row in held_out}
     sides = defaultdict(list)
     for row in scores:
         sides[row["match_id"], teams[row["match_id"], row["puuid"]]].append(row)
     expected = []
-    for match_id in {match_id for match_id, team in sides if team == 100 and (match_id, 200) in sides}:
+    for match_id in {game for game, team in sides if team == 100 and (game, 200) in sides}:
         blue, red = (mean(row["prob"] for row in sides[match_id, team]) for team in (100, 200))
         blue_won = any(row["label"] == "Win" for row in sides[match_id, 100])
-        calls = {"predicted": "blue" if blue > red else "red", "winner": "blue" if blue_won else "red"}
+        calls = {"predicted": SIDE_IF_BLUE[blue > red], "winner": SIDE_IF_BLUE[blue_won]}
         expected.append({"match_id": match_id, "blue_team": blue, "red_team": red} | calls)
-    assert_same(models.predict_match_winners(spark, sample.folder, SHORT), expected)
+    assert_same(rows_of(models.predict_match_winners), expected)
 
 
-def test_calibration_bands_hold_every_score(spark, sample, scores):
+def test_calibration_bands_hold_every_score(rows_of, scores):
     totals = {"n_test": len(scores), "n_test_wins": sum(row["label"] == "Win" for row in scores)}
     expected = []
     for bucket in range(10):
@@ -172,36 +190,45 @@ def test_calibration_bands_hold_every_score(spark, sample, scores):
             "win_share": wins / len(band) if band else None,
         }
         expected.append({"bucket": bucket, "n_rows": len(band), "n_wins": wins} | shares | totals)
-    assert_same(models.probability_calibration(spark, sample.folder, SHORT), expected)
+    assert_same(rows_of(models.probability_calibration), expected)
 
 
-def test_evaluation_and_overfit_gap_describe_the_same_fit(spark, sample, dataset, held_out):
-    (report,) = records(models.evaluate_model(spark, sample.folder, SHORT))
+def test_evaluation_and_overfit_gap_describe_the_same_fit(rows_of, dataset, held_out):
+    (report,) = rows_of(models.evaluate_model)
     n_train = len(dataset) - len(held_out)
     assert report["n_validation"] == n_train - report["n_fit"] == math.ceil(15 * n_train / 100)
     assert report["n_test_wins"] == sum(row["label"] == "Win" for row in held_out)
     assert report["accuracy"] == report["n_correct"] / len(held_out) >= accuracy_floor(held_out)
 
-    sides = {row["split"]: row for row in records(models.overfit_gap(spark, sample.folder, SHORT))}
+    sides = {row["split"]: row for row in rows_of(models.overfit_gap)}
     train, test = sides["train"], sides["test"]
     assert (train["n_rows"], test["n_correct"]) == (n_train, report["n_correct"])
     assert test["n_matches"] == len({row["match_id"] for row in held_out})
     assert train["gap"] == test["gap"] == train["accuracy"] - test["accuracy"]
 
 
-def test_shuffled_labels_fall_to_chance(spark, sample, held_out):
-    original, shuffled = records(models.label_permutation_check(spark, sample.folder, SHORT))
+def test_shuffled_labels_fall_to_chance(rows_of, held_out):
+    original, shuffled = rows_of(models.label_permutation_check)
     n_train, n_wins = original["n_train"], original["n_train_wins"]
-    assert (shuffled["n_train"], shuffled["n_train_wins"], original["n_changed"]) == (n_train, n_wins, 0)
+    assert (shuffled["n_train"], shuffled["n_train_wins"]) == (n_train, n_wins)
+    assert original["n_changed"] == 0
     expected_changes = 2 * n_wins * (n_train - n_wins) / n_train
     assert shuffled["n_changed"] == pytest.approx(expected_changes, abs=3 * math.sqrt(n_train))
     assert original["accuracy"] >= accuracy_floor(held_out)
     assert shuffled["accuracy"] == pytest.approx(0.5, abs=0.08)
 
 
+def test_hindsight_is_measured_against_the_ordinary_evaluation(rows_of, held_out):
+    honest, newest = rows_of(models.rank_hindsight_accuracy)
+    assert honest["accuracy"] == rows_of(models.evaluate_model)[0]["accuracy"] != newest["accuracy"]
+    assert honest["n_test"] == newest["n_test"] == len(held_out)
+    assert newest["accuracy"] >= accuracy_floor(held_out)
+
+
 def test_the_forest_scores_every_complete_test_row_above_the_floor(spark, sample):
     scored = records(models.train_random_forest(spark, sample.folder, n_trees=8))
     rows = sql_rows(sample, f"FROM ({features_sql.NUMERIC_MODEL_DATASET}) WHERE split = 'test'")
-    assert_same(pick(scored, "match_id", "puuid", "label"), pick(rows, "match_id", "puuid", "label"))
+    identity = ("match_id", "puuid", "label")
+    assert_same(pick(scored, *identity), pick(rows, *identity))
     assert all((row["prediction"] == "Win") == (row["prob"] > 0.5) for row in scored)
     assert accuracy(scored) >= accuracy_floor(rows)

@@ -29,8 +29,8 @@ def events():
 
 
 def earlier_values(events, event):
-    before = [other for other in events if other["key"] == event["key"] and other["at"] < event["at"]]
-    return [other["value"] for other in before if other["value"] is not None]
+    before = [row for row in events if row["key"] == event["key"] and row["at"] < event["at"]]
+    return [row["value"] for row in before if row["value"] is not None]
 
 
 @pytest.fixture(params=[None, 0.3, 1.0], ids=["uncut", "few cuts", "many cuts"])

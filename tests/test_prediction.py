@@ -12,7 +12,7 @@ from matchcast.models.bundle import load_bundle, save_bundle
 from matchcast.queries import features_sql, models, serving_sql, store_sql, streams, streams_sql
 from matchcast.queries.shared_sql import SPLIT
 from matchcast.streaming.serving import FeatureLog
-from tests.support import assert_same, frame, pick, records, sql_rows
+from tests.support import assert_same, frame, pick, records, run_all, sql_rows
 
 SHORT = Boosting(max_rounds=2, depth=5)
 
@@ -22,6 +22,18 @@ def bundle(odd):
     return models.train_bundle(odd, SHORT)[1].bundle
 
 
+@pytest.fixture(scope="module")
+def rows_of(odd):
+    queries = [
+        models.predict_live,
+        models.backtest_live_predictions,
+        models.landing_to_predictions,
+        streams.stream_predict_requests,
+        streams.stream_score,
+    ]
+    return run_all(queries, odd, SHORT)
+
+
 def side_scores(data, bundle, statement):
     """Score the seats of a statement and average them per game and side, in plain Python."""
     seats = frame(data.spark, FeatureLog.SPEC.schema, sql_rows(data, statement))
@@ -53,20 +65,20 @@ def answers(odd, games):
     return pick(rows, "request_id", "match_id", "blue_team", "red_team", "error")
 
 
-def test_predict_live(spark, odd, answers):
-    assert_same(models.predict_live(spark, odd.folder, SHORT).drop("game_name", "tag_line"), answers)
+def test_predict_live(rows_of, answers):
+    assert_same(pick(rows_of(models.predict_live), *answers[0]), answers)
 
 
-def test_streamed_requests_get_the_batch_answers(spark, odd, answers):
-    assert_same(streams.stream_predict_requests(spark, odd.folder, SHORT), answers)
+def test_streamed_requests_get_the_batch_answers(rows_of, answers):
+    assert_same(rows_of(streams.stream_predict_requests), answers)
 
 
-def test_streamed_rosters_end_with_the_batch_scores(spark, odd, games):
+def test_streamed_rosters_end_with_the_batch_scores(rows_of, games):
     expected = [{"match_id": match_id} | game for match_id, game in games.items()]
-    assert_same(streams.stream_score(spark, odd.folder, SHORT).drop("fetch_id"), expected)
+    assert_same(pick(rows_of(streams.stream_score), *expected[0]), expected)
 
 
-def test_backtest_scores_the_replayed_rosters_of_ended_games(spark, odd, bundle):
+def test_backtest_scores_the_replayed_rosters_of_ended_games(rows_of, odd, bundle):
     replayed = side_scores(odd, bundle, serving_sql.REPLAYED_FEATURES)
     expected = [
         {"match_id": str(row["game_id"])} | row | replayed.get(str(row["game_id"]), {})
@@ -74,7 +86,7 @@ def test_backtest_scores_the_replayed_rosters_of_ended_games(spark, odd, bundle)
     ]
     columns = ("match_id", "blue_won", "blue_team", "red_team")
     expected = [row for row in expected if all(row.get(name) is not None for name in columns)]
-    rows = records(models.backtest_live_predictions(spark, odd.folder, SHORT))
+    rows = rows_of(models.backtest_live_predictions)
     assert_same(pick(rows, *columns), pick(expected, *columns))
     assert {row["correct"] for row in rows} == {True, False}
     for row in rows:
@@ -98,8 +110,8 @@ def test_new_matches_are_scored_with_the_earlier_champion_rates(spark, sample):
     assert mean(row["prediction"] == row["label"] for row in scored) >= guessed - margin
 
 
-def test_landing_to_predictions_trains_on_the_updated_store(spark, odd, answers):
-    rows = records(models.landing_to_predictions(spark, odd.folder, SHORT))
+def test_landing_to_predictions_trains_on_the_updated_store(rows_of, odd, answers):
+    rows = rows_of(models.landing_to_predictions)
     n_train = len(sql_rows(odd, f"FROM {store_sql.ALL_PARTICIPANTS} WHERE {SPLIT} = 'train'"))
     assert {row.pop("n_train_rows") for row in rows} == {n_train}
 

@@ -1,11 +1,12 @@
 """Every query that SQL can state gives the rows of that SQL, on ordinary and on hostile tables."""
 
+from contextlib import nullcontext
 from importlib import import_module
 
 import pytest
 
 from matchcast.sources.dataset import Dataset
-from tests.support import assert_same, sql_rows
+from tests.support import assert_same, planned_as_if_huge, run_all, sql_rows
 from tests.worlds import write_world
 
 
@@ -15,10 +16,10 @@ def stated_queries():
         for name, statement in vars(import_module(f"matchcast.queries.{area}_sql")).items():
             query = getattr(queries, name.lower(), None)
             if name.isupper() and callable(query):
-                yield pytest.param(query, statement, id=name.lower())
+                yield query, statement
 
 
-each_query = pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
+STATEMENTS = dict(stated_queries())
 
 
 @pytest.fixture(scope="module")
@@ -26,21 +27,25 @@ def empty(spark, tmp_path_factory):
     return Dataset(spark, write_world({}, tmp_path_factory.mktemp("empty")))
 
 
-@each_query
-def test_on_generated_tables(spark, sample, query, statement):
-    expected = sql_rows(sample, statement)
-    result = query(spark, sample.folder)
-    assert result.columns == list(expected[0])
-    assert_same(result, expected)
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def tables(request):
+    return request.param
 
 
-@each_query
-def test_on_odd_tables_planned_as_if_huge(spark, odd, as_if_huge, query, statement):
-    expected = sql_rows(odd, statement)
-    assert expected
-    assert_same(query(spark, odd.folder), expected)
+@pytest.fixture(scope="module")
+def data(request, tables):
+    return request.getfixturevalue(tables)
+
+
+@pytest.fixture(scope="module")
+def rows_of(spark, tables, data):
+    with planned_as_if_huge(spark) if tables == "odd" else nullcontext():
+        return run_all(STATEMENTS, data)
 
 
-@each_query
-def test_on_empty_tables(spark, empty, query, statement):
-    assert_same(query(spark, empty.folder), sql_rows(empty, statement))
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_equals_its_sql(tables, data, rows_of, query):
+    rows, expected = rows_of(query), sql_rows(data, STATEMENTS[query])
+    assert expected or tables == "empty"
+    assert [list(row) for row in rows[:1]] == [list(row) for row in expected[:1]]
+    assert_same(rows, expected)

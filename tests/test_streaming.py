@@ -1,6 +1,7 @@
 """Streams end with the batch result, whatever the arrival order and wherever they are stopped."""
 
 import json
+from functools import partial
 
 import pytest
 
@@ -54,17 +55,15 @@ def roughly(odd, deliver, monkeypatch):
 
 def test_ingest(odd, roughly, schedule):
     store = Store.trial(odd)
-    roughly("match_payloads", lambda rows: store_updates.stream_ingest(rows, store.folder, schedule), "players")
+    start = partial(store_updates.stream_ingest, store_dir=store.folder, schedule=schedule)
+    roughly("match_payloads", start, "players")
     assert_same(seats_in_full(store), sql_rows(odd, streams_sql.STREAM_INGEST))
     assert not store.rejected_documents.read().isEmpty()
 
 
 def test_rank_snapshots(odd, roughly, schedule):
     store = Store.trial(odd)
-
-    def start(rows):
-        return store_updates.stream_rank_snapshots(rows, store.folder, schedule)
-
+    start = partial(store_updates.stream_ranks, store_dir=store.folder, schedule=schedule)
     roughly("rank_payloads", start, "player_ranks")
     assert_same(store.player_ranks.read(), sql_rows(odd, streams_sql.STREAM_RANK_SNAPSHOTS))
 

@@ -5,9 +5,10 @@ import pytest
 from matchcast.schemas import INT, TEXT, record
 from matchcast.sources import table as table_module
 from matchcast.sources.files import Manifests
+from matchcast.sources.literals import literal_rows
 from matchcast.sources.scratch import scratch_path, shared_folder
 from matchcast.sources.table import Table, TableSpec
-from tests.support import frame, stopped_at
+from tests.support import stopped_at
 from tests.worlds import write_rows
 
 SPEC = TableSpec(record(name=TEXT, value=INT), ("name",))
@@ -20,7 +21,7 @@ def table(spark, tmp_path):
 
 @pytest.fixture
 def rows(spark):
-    return lambda **values: frame(spark, SPEC.schema, [dict(name=k, value=v) for k, v in values.items()])
+    return lambda **values: literal_rows(spark, values.items(), SPEC.schema)
 
 
 def contents(result):
@@ -85,6 +86,14 @@ def test_many_pending_parts_are_folded(spark, table, rows, monkeypatch, share, p
     assert (table.marks, contents(table.read())) == ({"batch": -1}, [("a", 1), ("b", 0), ("c", 0)])
 
 
+def test_many_small_appends_are_folded(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "COMPACT_AT_PARTS", 2)
+    for name in "abcde":
+        table.append(rows(**{name: 1}))
+    assert len(Manifests(spark, table.folder).newest()["settled"]) == 3
+    assert contents(table.read()) == [(name, 1) for name in "abcde"]
+
+
 def test_the_rows_that_a_table_starts_from_are_never_touched(spark, tmp_path, rows):
     base = tmp_path / "base.parquet"
     write_rows([{"name": "a", "value": 1}, {"name": "b", "value": 1}], SPEC.schema, base)

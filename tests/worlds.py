@@ -47,7 +47,8 @@ def document(fetch_id, fetched_ts, match_id, seats, region="west", **info):
 def rank_response(fetch_id, fetched_ts, puuid, *entries, status=200):
     """A rank response whose entries are given as (queue, tier)."""
     listed = [{"queueType": queue, "tier": tier, "rank": "I"} for queue, tier in entries]
-    return dict(fetch_id=fetch_id, fetched_ts=fetched_ts, puuid=puuid, status=status, entries=listed)
+    fetch = {"fetch_id": fetch_id, "fetched_ts": fetched_ts}
+    return fetch | {"puuid": puuid, "status": status, "entries": listed}
 
 
 def write_rows(rows, schema, path):
@@ -145,10 +146,11 @@ class _Draw(random.Random):
             "gameVersion": self.maybe(self.choice(["1.0", ""])),
             "participants": self.several(self.match_seat, 6),
         }
+        match_id = self.choice([self.match_id()] * 20 + ["", None])
         return {
             "region": self.choice(["west", "east"]),
             "game_id": self.maybe(self.randrange(90)),
-            "metadata": self.maybe({"matchId": self.choice([self.match_id()] * 20 + ["", None])}, 0.02),
+            "metadata": self.maybe({"matchId": match_id}, 0.02),
             "info": self.maybe(info, 0.02),
         }
 
@@ -162,7 +164,8 @@ class _Draw(random.Random):
 
     def rank_payload(self):
         status = self.maybe(self.choice([200] * 6 + [404]))
-        return {"puuid": self.player(), "status": status, "entries": self.several(self.rank_entry, 3)}
+        entries = self.several(self.rank_entry, 3)
+        return {"puuid": self.player(), "status": status, "entries": entries}
 
     def live_game(self):
         seats = self.several(self.live_seat, 10)
@@ -181,7 +184,8 @@ class _Draw(random.Random):
             return [*who, self.randrange(5, 17), None, role, role, self.randrange(2)]
 
         def match():
-            return [self.choice(games + ["crowd", "bare"]), 420, self.instant(), 9, self.choice("ab")]
+            match_id = self.choice(games + ["crowd", "bare"])
+            return [match_id, 420, self.instant(), 9, self.choice("ab")]
 
         def player():
             return [self.player(), "north", self.second(), self.second()]
@@ -203,7 +207,8 @@ class _Draw(random.Random):
         lines = []
         for feed, name in zip(["match", "rank", "live", "account"], landed):
             for row in landed[name]:
-                text = json.dumps(row, ensure_ascii=self.random() < 0.5).replace("game_id", "gameId")
+                text = json.dumps(row, ensure_ascii=self.random() < 0.5)
+                text = text.replace("game_id", "gameId")
                 broken = [
                     text[: self.randrange(len(text))],
                     text + self.choice([text, "," + text, " x", "]", "}"]),
