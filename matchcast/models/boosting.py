@@ -1,5 +1,6 @@
 """Gradient-boosted trees that stop on held-out accuracy and keep their best boosting round."""
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -24,7 +25,7 @@ class Boosting:
 
     ``patience`` is the number of rounds without better held-out accuracy after which boosting
     stops. The seats of a match share most features and mirror one result, so small leaves would
-    memorise matches; ``min_leaf_share`` is the least share of the rows that a leaf must hold.
+    memorise matches; a leaf holds at least ``leaf_factor`` times the square root of all rows.
     """
 
     max_rounds: int = 2000
@@ -32,7 +33,7 @@ class Boosting:
     learning_rate: float = 0.03
     patience: int = 200
     seed: int = SEED
-    min_leaf_share: float = 0.005
+    leaf_factor: float = 4.0
     bins: int = 32
 
 
@@ -53,11 +54,14 @@ def fit_boosted(
     Spark's learner can neither wait out a plateau nor resume a fit. So the ensemble is grown to
     the least size that could settle the matter, and refitted at twice the size while it does not.
     """
+    n_rows = fit.count()
+    if not n_rows:
+        raise ValueError("there are no training rows to fit a model on")
     learner = GBTClassifier(
         maxDepth=settings.depth,
         stepSize=settings.learning_rate,
         seed=settings.seed,
-        minWeightFractionPerNode=settings.min_leaf_share,
+        minInstancesPerNode=max(1, round(settings.leaf_factor * math.sqrt(n_rows))),
         maxBins=bins_needed(encoder, settings),
     )
     examples, watched = encoder.examples(fit), encoder.examples(held_out)

@@ -21,6 +21,7 @@ _SLICE = 32
 _SLICE = "_slice"
 _LAST_SLICE = "_last_slice"
 _CARRIED = "_carried"
+_HAS_NEXT_SLICE = f"{_LAST_SLICE} > 0 AND {_SLICE} < {_LAST_SLICE}"
 
 
 class Timeline:
@@ -46,21 +47,33 @@ class Timeline:
             )
             self._most_cuts = self._cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
 
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Note how many cuts each row's key has, which needs nothing but the key.
+
+        Carrying takes a second look at the events of the hot keys. If the events come from a
+        costly join, mark its input: Spark then narrows that second look before the join.
+        """
+        if not self._most_cuts:
+            return rows.selectExpr("*", f"0 AS {_LAST_SLICE}")
+        n_cuts = f"zeroifnull(array_size(_cuts)) AS {_LAST_SLICE}"
+        return self._beside_cuts(rows).selectExpr(*rows.columns, n_cuts)
+
     def assign(self, events: DataFrame) -> DataFrame:
         """Give each event its slice: the number of its key's cuts at or before it."""
+        if _LAST_SLICE not in events.columns:
+            events = self.mark(events)
         if not self._most_cuts:
-            return events.selectExpr("*", f"0 {_SLICE}", f"0 {_LAST_SLICE}", f"false {_CARRIED}")
-        rows = events.join(
-            F.broadcast(self._cuts), F.expr(f"{self.key} <=> _cut_key"), "left"
-        ).selectExpr(
-            "*", f"0 {_SLICE}", f"coalesce(array_size(_cuts), 0) {_LAST_SLICE}", f"false {_CARRIED}"
-        )
+            return events.selectExpr("*", f"0 AS {_SLICE}", f"false AS {_CARRIED}")
+        rows = self._beside_cuts(events).withColumn("_passed", F.lit(0))
         position = f"struct({', '.join(self.order)})"
         for bit in reversed(range(self._most_cuts.bit_length())):
-            ahead = f"{_SLICE} + {1 << bit}"
-            step = f"if(try_element_at(_cuts, {ahead}) <= {position}, {ahead}, {_SLICE})"
-            rows = rows.withColumn(_SLICE, F.expr(step))
-        return rows.drop("_cut_key", "_cuts")
+            ahead = f"_passed + {1 << bit}"
+            step = f"if(try_element_at(_cuts, {ahead}) <= {position}, {ahead}, _passed)"
+            rows = rows.withColumn("_passed", F.expr(step))
+        # Filters cannot pass a generator. Pushed through the binary search, one would triple in
+        # size at every step.
+        found = f"explode(array(_passed)) AS {_SLICE}"
+        return rows.selectExpr(*events.columns, found, f"false AS {_CARRIED}")
 
     def carry_last(self, events: DataFrame, count: int) -> DataFrame:
         """Copy into every slice the ``count`` assigned events directly before it."""
@@ -95,7 +108,7 @@ class Timeline:
             return rows
         earlier_slices = Window.partitionBy(self.key).orderBy(_SLICE)
         offsets = (
-            events.where(f"{_SLICE} < {_LAST_SLICE}")
+            events.where(_HAS_NEXT_SLICE)
             .groupBy(self.key, _SLICE, _LAST_SLICE)
             .count()
             .withColumn("_before", F.sum("count").over(earlier_slices))
@@ -110,6 +123,9 @@ class Timeline:
             .drop("_cut_key", "_to", "_before")
         )
 
+    def _beside_cuts(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self._cuts), F.expr(f"{self.key} <=> _cut_key"), "left")
+
     def _carry(
         self,
         events: DataFrame,
@@ -120,7 +136,7 @@ class Timeline:
         """Copy each slice's best rows forward, up to the slice in which they are displaced."""
         if not self._most_cuts:
             return events
-        followed = events.where(f"{_SLICE} < {_LAST_SLICE}")
+        followed = events.where(_HAS_NEXT_SLICE)
         tails = top_per_key(followed, [self.key, _SLICE], best_first, count, "_place")
         tails = with_until(tails, Window.partitionBy(self.key).orderBy(*best_first))
         copies = _copy_forward(tails).withColumn(_CARRIED, F.lit(True))

@@ -42,21 +42,18 @@ TRAINING_FEATURES = record(PLAYER_FEATURES, SIDE_FEATURES)
 
 # Games whose match row is missing have no time and come after all of a player's other games.
 _END_OF_TIME = 2**63 - 1
+_ORDER = ("at", "match_id")
 
 
 class Careers:
     """Every player's stored games and rank snapshots, in time order."""
 
     def __init__(self, history: History):
+        history = history._replace(participants=history.participants.selectExpr(SEAT.names))
         hot, sample = _look_for_hot_keys(history)
-        if "puuid" in hot:
-            events = _game_events(sample).unionByName(
-                _snapshot_events(sample), allowMissingColumns=True
-            )
-        else:
-            events = None
-        self._timeline = Timeline("puuid", ["at", "match_id"], events)
-        self._games = self._timeline.assign(_game_events(history))
+        self._timeline = Timeline("puuid", _ORDER, _positions(sample) if "puuid" in hot else None)
+        seats = self._timeline.mark(history.participants)
+        self._games = self._timeline.assign(_game_events(seats, history.matches))
         self._snapshots = _snapshot_events(history)
         self._has_crowded_match = "match_id" in hot
 
@@ -118,13 +115,14 @@ def _look_for_hot_keys(history: History) -> tuple[set[str], History]:
     return hot, history._replace(participants=seats, ranks=snapshots)
 
 
-def _game_events(history: History) -> DataFrame:
-    return lookup(history.participants, history.matches, ["match_id"]).selectExpr(
-        *SEAT.names,
-        "game_creation",
-        "game_version",
-        f"coalesce(game_creation, {_END_OF_TIME}) AS at",
-    )
+def _positions(history: History) -> DataFrame:
+    games = _game_events(history.participants, history.matches)
+    return games.select("puuid", *_ORDER).union(_snapshot_events(history).select("puuid", *_ORDER))
+
+
+def _game_events(seats: DataFrame, matches: DataFrame) -> DataFrame:
+    timed = lookup(seats, matches.select("match_id", "game_creation", "game_version"), ["match_id"])
+    return timed.selectExpr("*", f"coalesce(game_creation, {_END_OF_TIME}) AS at")
 
 
 def _snapshot_events(history: History) -> DataFrame:

@@ -5,27 +5,27 @@ everyone else's row in those games. So a refresh recomputes the careers of the t
 keeps the seats that came out differently, and compares the sides again in just their matches.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.operators.joins import measure_for_broadcast
+from matchcast.operators.joins import lookup, measure_for_broadcast
 from matchcast.operators.sides import PLAYER_STRENGTHS
-from matchcast.plans.features import (
-    PLAYER_FEATURES,
-    SIDE_FEATURES,
-    TRAINING_FEATURES,
-    Careers,
-    training_features,
-)
+from matchcast.plans.features import TRAINING_FEATURES, Careers, training_features
 from matchcast.plans.model_data import ROW_KEY
 from matchcast.sources.dataset import History
 from matchcast.sources.literals import no_rows
 from matchcast.sources.scratch import stage
 from matchcast.sources.store import Store
-from matchcast.sources.table import Marks, Table, TableSpec
+from matchcast.sources.table import Table, TableSpec
 
 FEATURE_TABLE = TableSpec(TRAINING_FEATURES, ROW_KEY)
 
+# Once the new rows are this share of the seats, nearly every career is touched and it is quicker
+# to recompute them all. Either way, only the rows that came out differently are written.
+RECOMPUTE_ALL_AT_SHARE = 0.1
+
 _SOURCES = ("participants", "ranked_matches", "player_ranks")
 
 
@@ -48,53 +48,39 @@ def refresh_features(spark: SparkSession, store_dir: str, feature_dir: str) -> D
     history = store.history()
     if not reflected:
         return features.replace(training_features(history), versions)
-    players = measure_for_broadcast(_touched_players(store, history, reflected))
-    return features.merge(_changed_rows(history, players, features.read()), versions)
+    news = History(*(store.tables[name].written_since(reflected[name]) for name in _SOURCES))
+    if news.participants.count() > RECOMPUTE_ALL_AT_SHARE * history.participants.count():
+        return features.merge(_differing(training_features(history), features.read()), versions)
+    return features.merge(_rows_changed_by(news, history, features.read()), versions)
 
 
-def _touched_players(store: Store, history: History, since: Marks) -> DataFrame:
-    """Players with a new seat, a new snapshot, or a seat in a match that has now got its time."""
-    seats, matches, ranks = (store.tables[name].written_since(since[name]) for name in _SOURCES)
-    retimed = history.participants.join(matches, "match_id", "left_semi")
-    return (
-        seats.select("puuid").union(retimed.select("puuid")).union(ranks.select("puuid")).distinct()
-    )
+def _rows_changed_by(news: History, history: History, stored: DataFrame) -> DataFrame:
+    players = measure_for_broadcast(_touched_players(news, history))
 
+    def theirs(rows: DataFrame) -> DataFrame:
+        return rows.join(players, "puuid", "left_semi")
 
-def _changed_rows(history: History, players: DataFrame, stored: DataFrame) -> DataFrame:
-    careers = Careers(
-        history._replace(
-            participants=history.participants.join(players, "puuid", "left_semi"),
-            ranks=history.ranks.join(players, "puuid", "left_semi"),
-        )
-    )
-    moved = stage(_moved_seats(careers, stored.join(players, "puuid", "left_semi")), "moved-seats")
+    careers = Careers(History(theirs(history.participants), history.matches, theirs(history.ranks)))
+    moved = stage(_differing(careers.rated_seats(), theirs(stored)), "moved-seats")
     matches = measure_for_broadcast(moved.select("match_id").distinct())
-    sides = F.struct(*SIDE_FEATURES.names)
-    seats = (
-        stored.join(matches, "match_id", "left_semi")
-        .select(*ROW_KEY, _seat_values().alias("old"), sides.alias("sides"))
-        .join(moved, list(ROW_KEY), "full")
-        .selectExpr(*ROW_KEY, "coalesce(new, old) AS seat", "if(new IS NULL, sides, NULL) AS sides")
-        .select(*ROW_KEY, "seat.*", "sides")
-    )
-    after = careers.compare_sides(seats, PLAYER_STRENGTHS)
-    return after.where(~sides.eqNullSafe(F.col("sides")))
+    before = stored.join(matches, "match_id", "left_semi")
+    unmoved = before.join(moved, list(ROW_KEY), "left_anti").selectExpr(moved.columns)
+    return _differing(careers.compare_sides(moved.union(unmoved), PLAYER_STRENGTHS), before)
 
 
-def _moved_seats(careers: Careers, stored: DataFrame) -> DataFrame:
-    """The recomputed seats that the feature table lacks, or holds with other values."""
-    return (
-        careers.rated_seats()
-        .select(*ROW_KEY, _seat_values().alias("new"))
-        .join(stored.select(*ROW_KEY, _seat_values().alias("old")), list(ROW_KEY), "left")
-        .where("NOT new <=> old")
-        .drop("old")
-    )
+def _touched_players(news: History, history: History) -> DataFrame:
+    """Players with a new seat, a new snapshot, or a seat in a match that has now got its time."""
+    retimed = history.participants.join(news.matches, "match_id", "left_semi")
+    ids = [rows.select("puuid") for rows in (news.participants, news.ranks, retimed)]
+    return reduce(DataFrame.union, ids).distinct()
 
 
-def _seat_values() -> Column:
-    return F.struct(*[name for name in PLAYER_FEATURES.names if name not in ROW_KEY])
+def _differing(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``rows`` that ``stored`` lacks, or holds with other values in the same columns."""
+    values = f"struct({', '.join(name for name in rows.columns if name not in ROW_KEY)})"
+    new = rows.selectExpr(*ROW_KEY, f"{values} AS new")
+    old = stored.selectExpr(*ROW_KEY, f"{values} AS old")
+    return lookup(new, old, ROW_KEY).where("NOT new <=> old").selectExpr(*ROW_KEY, "new.*")
 
 
 def describe_changes(before: DataFrame, written: DataFrame, tolerance: float = 1e-9) -> DataFrame:
@@ -106,7 +92,7 @@ def describe_changes(before: DataFrame, written: DataFrame, tolerance: float = 1
     )
     old = before.select(*ROW_KEY, F.struct(*watched).alias("old"))
     return (
-        written.join(old, list(ROW_KEY), "left")
+        lookup(written, old, ROW_KEY)
         .where(f"old IS NULL OR {differs}")
         .selectExpr(*ROW_KEY, "if(old IS NULL, 'added', 'updated') AS change", *watched)
     )

@@ -4,6 +4,7 @@ import pytest
 
 from matchcast.plans import end_to_end, features, ingest, ranks, refresh
 from matchcast.queries import features_sql, store_sql
+from matchcast.queries.features import refresh_training_features
 from matchcast.queries.store import seats_in_full
 from matchcast.schemas import MATCH_PAYLOADS, RANK_PAYLOADS
 from matchcast.sources.store import Store
@@ -89,6 +90,12 @@ def test_a_run_stopped_in_every_stage_is_finished_by_reruns(spark, odd, tmp_path
     assert (versions(store), refresh.feature_table(spark, feature_dir).version) == finished
 
 
+def test_a_refresh_by_touched_players_equals_a_rebuild(spark, odd, as_if_huge, monkeypatch):
+    monkeypatch.setattr(refresh, "RECOMPUTE_ALL_AT_SHARE", 1)
+    expected = sql_rows(odd, features_sql.REFRESH_TRAINING_FEATURES)
+    assert_same(refresh_training_features(spark, odd.folder), expected)
+
+
 def test_a_refresh_writes_only_what_a_late_match_or_a_new_rank_changes(spark, store, tmp_path):
     def game(number, won):
         seats = [seat("regular", win=won), seat(f"guest{number}", teamId=200, win=not won)]

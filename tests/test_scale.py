@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchcast.operators.joins import BROADCAST_ROWS, Bounded, lookup
 from matchcast.operators.skew import MIN_SLICE_SETTING
+from matchcast.operators.timeline import Timeline
 from matchcast.plans import features, form, ingest
 from matchcast.plans.documents import match_ids
 from matchcast.schemas import PLAYER_RANKS, RANKED_MATCHES
@@ -44,6 +45,16 @@ def test_a_player_with_a_third_of_all_seats_and_no_game_times_is_spread_out(spar
     assert max(rows for _, rows in tasks) < 4_500
 
 
+def test_thousands_of_slices_keep_the_plan_small_and_the_result_exact(spark):
+    events = spark.range(140_000).selectExpr("'hidden' AS key", "id AS at")
+    timeline = Timeline("key", ["at"], sample=events)
+    rows = timeline.carry_last(timeline.assign(events), 1)
+    rows = timeline.own_rows(rows.withColumn("before", F.lag("at", 1, -1).over(timeline.window)))
+    steps = rows.groupBy(F.col("at") - F.col("before")).count()
+    assert len(final_plan(steps)) < 50_000
+    assert steps.collect() == [(1, 140_000)]
+
+
 def test_lookup_lets_spark_split_a_hot_key_even_against_an_aggregate(spark):
     rows = spark.range(0, 200_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     table = spark.range(100_000).groupBy(F.expr("id div 2 AS key")).count()
