@@ -43,8 +43,18 @@ class Encoder:
             {name: values for name, values in self.categories.items() if name != feature},
         )
 
+    def with_codes(self, rows: DataFrame) -> DataFrame:
+        """Add each category's code, unless it is there; an unseen value gets the next free code."""
+        codes = [_code(name) for name in self.categories]
+        if set(codes) <= set(rows.columns):
+            return rows
+        indexer = StringIndexerModel.from_arrays_of_labels(
+            list(self.categories.values()), list(self.categories), codes, handleInvalid="keep"
+        )
+        return indexer.transform(rows)
+
     def with_array(self, rows: DataFrame) -> DataFrame:
-        """Add ``features`` as a plain array with nulls; an unseen category gets the next code."""
+        """Add ``features`` as a plain array of numbers, in which nulls stay."""
         values = F.expr(f"array({', '.join(self._numbers())})")
         return self._encode(rows, values.alias("features"))
 
@@ -72,15 +82,7 @@ class Encoder:
         return [f"double(`{name}`)" for name in columns]
 
     def _encode(self, rows: DataFrame, features: Column) -> DataFrame:
-        if not self.categories:
-            return rows.select("*", features)
-        indexer = StringIndexerModel.from_arrays_of_labels(
-            list(self.categories.values()),
-            inputCols=list(self.categories),
-            outputCols=[_code(name) for name in self.categories],
-            handleInvalid="keep",
-        )
-        return indexer.transform(rows).select("*", features).drop(*indexer.getOutputCols())
+        return self.with_codes(rows).select("*", features).selectExpr(*rows.columns, "features")
 
 
 def _code(name: str) -> str:

@@ -74,15 +74,20 @@ class Trained(NamedTuple):
     boosted: Boosted
 
 
-def prepare_examples(history: History) -> tuple[Examples, DataFrame]:
-    """The examples of a history, and the champion ``rate_lookup`` that went into them."""
+def prepare_examples(history: History, concurrent_fits: int = 1) -> tuple[Examples, DataFrame]:
+    """The examples of a history, and the champion ``rate_lookup`` that went into them.
+
+    The rows are partitioned so that ``concurrent_fits`` fits together fill the cluster.
+    """
     seats = history.participants
-    rates = model_data.rate_lookup(model_data.champion_rates(seats))
     jobs = [
-        lambda: _laid_out(model_data.model_dataset(history, rates), seats.count()),
+        partial(model_data.rate_lookup, model_data.champion_rates(seats)),
         partial(fit_encoder, seats),
+        seats.count,
     ]
-    return Examples(*run_together(seats.sparkSession, jobs)), rates
+    rates, encoder, n_rows = run_together(seats.sparkSession, jobs)
+    rows = encoder.with_codes(model_data.model_dataset(history, rates))
+    return Examples(_laid_out(rows, n_rows, concurrent_fits), encoder), rates
 
 
 def fit_encoder(participants: DataFrame) -> Encoder:
@@ -92,9 +97,9 @@ def fit_encoder(participants: DataFrame) -> Encoder:
     return Encoder.fit(texts, FEATURES, CATEGORICAL)
 
 
-def _laid_out(rows: DataFrame, n_rows: int) -> DataFrame:
+def _laid_out(rows: DataFrame, n_rows: int, concurrent_fits: int = 1) -> DataFrame:
     """Fix partitions and row order: the learners sample by position, and a seed must repeat."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism // concurrent_fits
     n_tasks = max(1, min(cores, n_rows // _LEAST_ROWS_PER_TASK), n_rows // _MOST_ROWS_PER_TASK)
     return checkpoint(rows.repartition(n_tasks, *ROW_KEY).sortWithinPartitions(*ROW_KEY))
 

@@ -18,7 +18,7 @@ def running_total(
     The leading order column must be a whole number from 0 to ``highest``. That range is cut into
     one block per shuffle partition, and each block is summed alone and shifted by those before it.
     """
-    n_blocks = shuffle_partitions(rows.sparkSession)
+    n_blocks = min(shuffle_partitions(rows.sparkSession), highest + 1)
     total = F.expr(f"sum({amount})")
     within_block = total.over(Window.partitionBy("_block").orderBy(*order))
     block = F.expr(f"int({order[0]} div {highest // n_blocks + 1})")

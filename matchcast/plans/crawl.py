@@ -45,7 +45,7 @@ class Graph:
     """The landed matches with their players, and the players with whom a crawl begins.
 
     A match ``leads`` on if it is ranked, complete and not stored; any other only takes up a place
-    in its players' lists.
+    in its players' lists. ``most_seats`` is the longest list of players in any match.
     """
 
     matches: Bounded
@@ -127,17 +127,7 @@ def walk(graph: Graph, lists: Lists, budget: int = BUDGET) -> Walk:
     """
     if budget < 1:
         raise ValueError("the budget must be at least 1")
-    leads = lists.leads.in_one_task_if_tiny()
-    findings, n_before = _findings(graph.starts, leads), 0
-    while True:
-        firsts = earliest(findings, ["match_id"], _FINDING_ORDER)
-        found, n_new = number_rows(firsts, _FINDING_ORDER, budget, "found_no")
-        if n_new == n_before or n_new >= budget:
-            break
-        queued = _queued_by(graph, Bounded(found.where("fresh"), n_new - n_before))
-        both = found.selectExpr(*_FINDING, "false AS fresh").union(_findings(queued, leads))
-        findings, n_before = Bounded(both, lists.leads.at_most + n_new).in_one_task_if_tiny(), n_new
-
+    found, n_new = _find_matches(graph, lists, budget)
     is_visited = "true"
     if n_new >= budget:
         is_visited, n_new = _spend_budget(found, budget, lists.length)
@@ -157,6 +147,24 @@ def walk(graph: Graph, lists: Lists, budget: int = BUDGET) -> Walk:
     )
 
 
+def _find_matches(graph: Graph, lists: Lists, budget: int) -> tuple[DataFrame, int]:
+    """Number the new matches level by level, up to the whole level that reaches the budget.
+
+    The matches of the newest level are ``fresh``, and only their players are visited next.
+    """
+    leads = lists.leads.in_one_task_if_tiny()
+    findings, n_before = _findings(graph.starts, leads), 0
+    while True:
+        firsts = earliest(findings, ["match_id"], _FINDING_ORDER)
+        found, n_found = number_rows(firsts, _FINDING_ORDER, budget, "found_no")
+        if n_found == n_before or n_found >= budget:
+            return found, n_found
+        queued = _queued_by(graph, Bounded(found.where("fresh"), n_found - n_before))
+        both = found.selectExpr(*_FINDING, "false AS fresh").union(_findings(queued, leads))
+        findings = Bounded(both, n_found + lists.leads.at_most).in_one_task_if_tiny()
+        n_before = n_found
+
+
 def _queued_by(graph: Graph, found: Bounded) -> Bounded:
     """The queue entries that some found matches add."""
     matches = found.rows.selectExpr("match_id", "depth + 1 AS depth", "found_no AS queued_by")

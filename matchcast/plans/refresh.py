@@ -26,8 +26,6 @@ FEATURE_TABLE = TableSpec(TRAINING_FEATURES, ROW_KEY)
 # to recompute them all. Either way, only the rows that came out differently are written.
 RECOMPUTE_ALL_AT_SHARE = 0.1
 
-_SOURCES = ("participants", "ranked_matches", "player_ranks")
-
 
 def feature_table(spark: SparkSession, feature_dir: str) -> Table:
     """Open the feature table at ``feature_dir``."""
@@ -37,18 +35,19 @@ def feature_table(spark: SparkSession, feature_dir: str) -> Table:
 def refresh_features(spark: SparkSession, store_dir: str, feature_dir: str) -> DataFrame:
     """Bring the feature table up to date with the store, and return the rows written.
 
-    The first run builds the table. Each write records which versions of the stored tables it
-    reflects, so a refresh that is repeated, or resumed after a stop, does only what is left.
+    The first run for a store builds the table. Each write records which versions of the stored
+    tables it reflects, so a refresh that is repeated or resumed does only what is left.
     """
     store, features = Store(spark, store_dir), feature_table(spark, feature_dir)
-    versions = {name: store.tables[name].version for name in _SOURCES}
+    sources = (store.participants, store.ranked_matches, store.player_ranks)
+    versions = {table.folder: table.version for table in sources}
     reflected = features.marks
     if reflected == versions:
         return no_rows(spark, TRAINING_FEATURES)
     history = store.history()
-    if not reflected:
+    if reflected.keys() != versions.keys():
         return features.replace(training_features(history), versions)
-    news = History(*(store.tables[name].written_since(reflected[name]) for name in _SOURCES))
+    news = History(*(table.written_since(reflected[table.folder]) for table in sources))
     if news.participants.count() > RECOMPUTE_ALL_AT_SHARE * history.participants.count():
         return features.merge(_differing(training_features(history), features.read()), versions)
     return features.merge(_rows_changed_by(news, history, features.read()), versions)

@@ -15,6 +15,7 @@ from matchcast.plans import accounts, end_to_end, ingest, prediction
 from matchcast.plans.model_data import ROW_KEY
 from matchcast.plans.prediction import Responses
 from matchcast.schemas import DOUBLE, FLAG, TEXT, record
+from matchcast.session import CONCURRENT_JOBS
 from matchcast.sources.dataset import Dataset
 from matchcast.sources.literals import literal_rows
 from matchcast.sources.scratch import scratch_path
@@ -32,8 +33,8 @@ def train_bundle(data: Dataset, settings: Boosting = QUICK_FIT) -> tuple[str, tr
     return bundle_dir, training.train_model(data.history(), bundle_dir, settings)
 
 
-def _examples(spark: SparkSession, data_dir: str) -> training.Examples:
-    return training.prepare_examples(Dataset(spark, data_dir).history())[0]
+def _examples(spark: SparkSession, data_dir: str, concurrent_fits: int = 1) -> training.Examples:
+    return training.prepare_examples(Dataset(spark, data_dir).history(), concurrent_fits)[0]
 
 
 def _scored_test_rows(spark: SparkSession, data_dir: str, settings: Boosting) -> DataFrame:
@@ -107,7 +108,8 @@ def select_features_backward(
     spark: SparkSession, data_dir: str, settings: Boosting = QUICK_TRIAL
 ) -> DataFrame:
     """Every trial of dropping features one by one for as long as test accuracy improves."""
-    return diagnostics.select_features_backward(_examples(spark, data_dir), settings).trials
+    examples = _examples(spark, data_dir, concurrent_fits=CONCURRENT_JOBS)
+    return diagnostics.select_features_backward(examples, settings).trials
 
 
 def predict_match_winners(

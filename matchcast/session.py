@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+CONCURRENT_JOBS = 8
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Return a session for the jobs. Sizing is left to ``spark-submit`` or to ``settings``."""
@@ -29,12 +31,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]], limit: int = 8) -> list[T]:
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions concurrently and return their results in the given order.
 
     One action seldom fills a cluster from its first stage to its last. The threads inherit the
     caller's job group, so cancelling the caller cancels them too.
     """
-    with ThreadPoolExecutor(max_workers=limit) as pool:
+    with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

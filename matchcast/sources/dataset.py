@@ -31,7 +31,9 @@ class _Input:
     def __set_name__(self, owner: type, name: str) -> None:
         self.name = name
 
-    def __get__(self, data: "Dataset", owner: type) -> DataFrame:
+    def __get__(self, data: "Dataset | None", owner: type) -> "DataFrame | _Input":
+        if data is None:
+            return self
         return data.spark.read.schema(self.schema).parquet(data.path(self.name))
 
 

@@ -27,6 +27,10 @@ class Folder:
         """The total size of everything under the path."""
         return self._fs.getContentSummary(self._root).getLength()
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._fs.exists(self._to_path(self.child(name)))
+
     def count(self, pattern: str) -> int:
         """The number of entries that match a glob pattern."""
         return len(self._glob(pattern))
@@ -76,20 +80,32 @@ class Manifests:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._files = Folder(spark, f"{folder}/_manifests")
+        name = self._files.last_name("*.json")
+        self._newest = self._files.read_json(name) if name else None
 
     def newest(self) -> dict | None:
         """The newest manifest, with its number under ``version``; ``None`` before the first."""
-        name = self._files.last_name("*.json")
-        return self._files.read_json(name) if name else None
+        manifest = self._newest
+        while self._files.has(_manifest_name(_next_version(manifest))):
+            manifest = self._newest = self.numbered(_next_version(manifest))
+        return manifest
 
     def numbered(self, version: int) -> dict:
-        """An earlier manifest."""
-        return self._files.read_json(f"{version:010d}.json")
+        """The manifest of some version."""
+        return self._files.read_json(_manifest_name(version))
 
     def publish(self, content: dict, after: dict | None) -> None:
         """Write the successor of manifest ``after``; fails if another job did so first."""
-        version = after["version"] + 1 if after else 1
-        self._files.create_json(f"{version:010d}.json", {**content, "version": version})
+        version = _next_version(after)
+        self._files.create_json(_manifest_name(version), {**content, "version": version})
+
+
+def _next_version(manifest: dict | None) -> int:
+    return manifest["version"] + 1 if manifest else 1
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
 
 
 def unique_name(label: str) -> str:

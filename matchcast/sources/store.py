@@ -89,6 +89,5 @@ class Store:
 
     def history(self) -> History:
         """The stored games and ranks."""
-        return History(
-            self.participants.read(), self.ranked_matches.read(), self.player_ranks.read()
-        )
+        tables = (self.participants, self.ranked_matches, self.player_ranks)
+        return History(*(table.read_often() for table in tables))

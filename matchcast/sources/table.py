@@ -18,6 +18,7 @@ from matchcast.operators.keyed import latest
 from matchcast.schemas import LONG, record
 from matchcast.sources.files import Folder, Manifests, unique_name
 from matchcast.sources.literals import cast_to, no_rows
+from matchcast.sources.scratch import stage
 
 VERSION = "_version"
 
@@ -91,6 +92,11 @@ class Table:
         """The rows as they are now, one per key. Later writes do not change the result."""
         return self._current(self._manifests.newest()).selectExpr(self.columns)
 
+    def read_often(self) -> DataFrame:
+        """Like :meth:`read`, but a fold that shuffles the whole table is done now and only once."""
+        rows, manifest = self.read(), self._manifests.newest()
+        return stage(rows, "table") if _n_pending(manifest) > BROADCAST_ROWS else rows
+
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``rows``."""
         manifest = self._manifests.newest()
@@ -129,15 +135,17 @@ class Table:
         return self._add(rows, marks, pending=True)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
-        """Make ``rows`` (one per key) the whole table, and return them as written."""
+        """Make ``rows`` (one per key) and ``marks`` all that the table holds; return the rows."""
         manifest = self._manifests.newest()
         part = self._write(rows, manifest)
-        self._commit(manifest, marks, settled=[part], pending={})
+        self._commit({**manifest, "marks": {}}, marks, settled=[part], pending={})
         return self._scan([part]).selectExpr(self.columns)
 
     def compact(self) -> None:
         """Rewrite the table as one settled part. The old parts stay for running readers."""
-        self.replace(self._current(self._manifests.newest()).hint("rebalance"))
+        manifest = self._manifests.newest()
+        part = self._write(self._current(manifest).hint("rebalance"), manifest)
+        self._commit(manifest, None, settled=[part], pending={})
 
     def _add(self, rows: DataFrame, marks: Marks | None, pending: bool) -> DataFrame:
         manifest = self._manifests.newest()
@@ -186,7 +194,7 @@ class Table:
 
     def _current(self, manifest: dict) -> DataFrame:
         """Fold the pending parts in. While they are few, only the rows they touch are shuffled."""
-        settled, n_pending = self._scan(manifest["settled"]), sum(manifest["pending"].values())
+        settled, n_pending = self._scan(manifest["settled"]), _n_pending(manifest)
         if not n_pending:
             return settled
         if n_pending > BROADCAST_ROWS or not manifest["settled"]:
@@ -217,6 +225,10 @@ def _parts(manifest: dict) -> list[str]:
     return [*manifest["settled"], *manifest["pending"]]
 
 
+def _n_pending(manifest: dict) -> int:
+    return sum(manifest["pending"].values())
+
+
 def _has_reached(manifest: dict, marks: Marks) -> bool:
     known = manifest["marks"]
     return all(name in known and known[name] >= value for name, value in marks.items())
