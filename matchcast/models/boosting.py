@@ -1,14 +1,13 @@
 """Gradient-boosted trees that stop on held-out accuracy and keep their best boosting round."""
 
+import json
 import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import islice
+from itertools import accumulate, islice
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
@@ -98,38 +97,39 @@ def correct_by_round(trees: GBTClassificationModel, examples: DataFrame) -> list
     """How many examples the first 1, 2, 3... trees predict rightly, in a single pass.
 
     Spark finds each example's leaf in every tree. The running sum of those leaves' weighted values
-    is the margin after each round, and a positive margin predicts a win.
+    is the margin after each round, and a positive margin predicts a win. An example reports only
+    the few trees at which it turns right, wrong, right again and so on.
     """
-    steps = _leaf_steps(trees)
-    n_trees = len(steps)
-
-    def count_hits(batches):
-        hits = np.zeros(n_trees, dtype=np.int64)
-        for batch in batches:
-            leaves = batch["leaves"].flatten().to_numpy().astype(np.intp).reshape(-1, n_trees)
-            margins = steps[np.arange(n_trees), leaves].cumsum(axis=1)
-            hits += ((margins > 0) == batch["label"].to_numpy()[:, None]).sum(axis=0)
-        yield pa.record_batch({"tree": np.arange(n_trees), "hits": hits})
-
-    totals = (
+    is_right = "(so_far.margin + step > 0) = (label = 1)"
+    was_right = "size(so_far.turns) % 2 = 1"
+    turns = f"""aggregate(
+        zip_with(steps, leaves, (values, leaf) -> values[int(leaf)]),
+        struct(0 AS tree, 0D AS margin, cast(array() AS array<int>) AS turns),
+        (so_far, step) -> struct(
+            so_far.tree + 1,
+            so_far.margin + step,
+            if(({is_right}) = ({was_right}), so_far.turns, so_far.turns || array(so_far.tree))
+        )
+    ).turns"""
+    steps = F.from_json(F.lit(json.dumps(_leaf_steps(trees))), "array<array<double>>")
+    changes = dict(
         trees.transform(examples, {trees.leafCol: "leaves"})
-        .select(vector_to_array(F.col("leaves"), "float32").alias("leaves"), "label")
-        .mapInArrow(count_hits, "tree bigint, hits bigint")
+        .withColumns({"leaves": vector_to_array(F.col("leaves")), "steps": steps})
+        .selectExpr(f"posexplode({turns}) AS (turn, tree)")
         .groupBy("tree")
-        .sum("hits")
+        .agg(F.expr("sum(if(turn % 2 = 0, 1, -1))"))
+        .collect()
     )
-    hits = dict(totals.collect())
-    return [hits.get(tree, 0) for tree in range(n_trees)]
+    return list(accumulate(changes.get(tree, 0) for tree in range(len(trees.treeWeights))))
 
 
-def _leaf_steps(trees: GBTClassificationModel) -> np.ndarray:
+def _leaf_steps(trees: GBTClassificationModel) -> list[list[float]]:
     """What each leaf adds to the margin, by tree and by the leaf's number from left to right."""
     descriptions = re.split(r"^ *Tree \d+ ", trees.toDebugString, flags=re.MULTILINE)[1:]
-    leaves = [re.findall(r"Predict: (\S+)", description) for description in descriptions]
-    steps = np.zeros((len(leaves), max(map(len, leaves))))
-    for tree, (values, weight) in enumerate(zip(leaves, trees.treeWeights, strict=True)):
-        steps[tree, : len(values)] = weight * np.array(values, dtype=float)
-    return steps
+    return [
+        [weight * float(value) for value in re.findall(r"Predict: (\S+)", description)]
+        for description, weight in zip(descriptions, trees.treeWeights, strict=True)
+    ]
 
 
 def first_trees(trees: GBTClassificationModel, count: int) -> GBTClassificationModel:
