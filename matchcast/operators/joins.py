@@ -37,7 +37,7 @@ def only_among(table: DataFrame, keys: DataFrame) -> DataFrame:
     An anti or outer join of a batch with the table would shuffle the whole table, however small
     the batch. Narrowing the table first lets Spark stream it past keys that it finds small enough.
     """
-    return table.join(keys.distinct(), keys.columns, "left_semi").select(table.columns)
+    return lookup(table, keys.distinct(), keys.columns, "left_semi").selectExpr(table.columns)
 
 
 class Bounded(NamedTuple):

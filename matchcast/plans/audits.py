@@ -51,23 +51,36 @@ def store_integrity(players: DataFrame, history: History) -> DataFrame:
 
 
 def rank_leakage(history: History) -> DataFrame:
-    """Per patch, how the rank at game time relates to the newest rank, which may be hindsight."""
+    """Per patch, how the rank at game time relates to the newest rank, which may be hindsight.
+
+    Seats are first reduced to one row per player, patch and rank held, with the ``last`` snapshot
+    that showed that rank. So even the busiest player brings few rows to the join.
+    """
+    held = ["puuid", "game_version", "tier", "division"]
+    spells = (
+        Careers(history)
+        .ranked_seats()
+        .where("game_creation IS NOT NULL")
+        .groupBy(*held, "snapshot_ts")
+        .agg(F.expr("count(*) AS n"))
+        .groupBy(*held, F.expr("snapshot_ts IS NOT NULL AS ranked"))
+        .agg(F.expr("sum(n) AS n"), F.expr("max(struct(snapshot_ts, n)) AS last"))
+    )
     newest = newest_snapshots(history.ranks.select("puuid", "snapshot_ts", "tier", "division"))
-    seats = Careers(history).ranked_seats().where("game_creation IS NOT NULL")
-    superseded = "snapshot_ts < newest.snapshot_ts"
-    cases = {
-        "n_rows": "true",
-        "n_unranked": "newest IS NULL",
-        "n_only_later": "newest IS NOT NULL AND snapshot_ts IS NULL",
-        "n_same": "snapshot_ts = newest.snapshot_ts",
-        "n_superseded": superseded,
-        "n_rank_changed": f"""{superseded}
-            AND NOT (tier <=> newest.tier AND division <=> newest.division)""",
+    n_same = "if(last.snapshot_ts = newest.snapshot_ts, last.n, 0)"
+    unchanged = "tier <=> newest.tier AND division <=> newest.division"
+    counts = {
+        "n_rows": "n",
+        "n_unranked": "if(newest IS NULL, n, 0)",
+        "n_only_later": "if(newest IS NOT NULL AND NOT ranked, n, 0)",
+        "n_same": n_same,
+        "n_superseded": f"if(ranked, n - {n_same}, 0)",
+        "n_rank_changed": f"if(ranked AND NOT ({unchanged}), n, 0)",
     }
     return (
-        lookup(seats, newest.selectExpr("puuid", "struct(*) AS newest"), ["puuid"])
+        lookup(spells, newest.selectExpr("puuid", "struct(*) AS newest"), ["puuid"])
         .groupBy("game_version")
-        .agg(*[F.expr(f"count_if({case}) AS {name}") for name, case in cases.items()])
+        .agg(*[F.expr(f"sum({count}) AS {name}") for name, count in counts.items()])
     )
 
 

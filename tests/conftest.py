@@ -1,4 +1,4 @@
-"""The Spark session and the two kinds of input that the tests share."""
+"""The Spark session, the input tables and the ways of feeding streams that the tests share."""
 
 import os
 from pathlib import Path
@@ -7,8 +7,10 @@ import pytest
 
 from matchcast.session import build_session
 from matchcast.sources.dataset import Dataset
-from tests.support import planned_as_if_huge
-from tests.worlds import odd_world, write_world
+from matchcast.streaming.runner import Schedule, watch_parquet
+from tests.by_hand import in_fetch_order
+from tests.support import planned_as_if_huge, raw, stopped_at
+from tests.worlds import SCHEMAS, odd_world, write_rows, write_world
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +48,38 @@ def odd(spark, tmp_path_factory):
 def as_if_huge(spark):
     with planned_as_if_huge(spark):
         yield
+
+
+@pytest.fixture
+def schedule(tmp_path):
+    return Schedule(tmp_path / "progress")
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Land batches of rows as one file each, and return the stream of that landing folder."""
+
+    def land(name, *batches):
+        folder = tmp_path / name
+        for rows in batches:
+            write_rows(rows, SCHEMAS[name], folder / f"{len(list(folder.glob('*')))}.parquet")
+        return watch_parquet(spark, folder, SCHEMAS[name], files_per_batch=1)
+
+    return land
+
+
+@pytest.fixture
+def roughly(odd, deliver, monkeypatch):
+    """Feed a job the newer rows first and the older ones later, stop it once, and compact often."""
+    monkeypatch.setattr("matchcast.sources.table.COMPACT_AT_PARTS", 1)
+
+    def feed(name, start, stop_at):
+        rows = raw(odd, name)
+        rows = in_fetch_order(rows) if "fetch_id" in rows[0] else rows
+        start(deliver(name, rows[len(rows) // 2 :])).awaitTermination()
+        stream = deliver(name, rows[: len(rows) // 2])
+        with stopped_at(stop_at):
+            start(stream).awaitTermination()
+        start(stream).awaitTermination()
+
+    return feed

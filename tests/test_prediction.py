@@ -3,18 +3,23 @@
 import math
 from collections import defaultdict
 from dataclasses import replace
+from functools import partial
 from statistics import mean
 
 import pytest
 
 from matchcast.models.boosting import Boosting
 from matchcast.models.bundle import load_bundle, save_bundle
+from matchcast.plans import live
+from matchcast.plans.model_data import model_dataset
+from matchcast.plans.prediction import Responses, score_seats
 from matchcast.queries import features_sql, models, serving_sql, store_sql, streams, streams_sql
 from matchcast.queries.shared_sql import SPLIT
-from matchcast.streaming.serving import FeatureLog
+from matchcast.streaming.runner import Schedule
+from matchcast.streaming.serving import Answers, FeatureLog, LiveScores
 from tests.support import assert_same, frame, pick, records, run_all, sql_rows
 
-SHORT = Boosting(max_rounds=2, depth=5)
+SHORT = Boosting(max_rounds=2, depth=5, leaf_factor=0.2)
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +83,21 @@ def test_streamed_rosters_end_with_the_batch_scores(rows_of, games):
     assert_same(pick(rows_of(streams.stream_score), *expected[0]), expected)
 
 
+def test_stopped_serving_streams_resume(spark, odd, bundle, games, answers, roughly, tmp_path):
+    saved = str(tmp_path / "bundle")
+    save_bundle(bundle, saved)
+    profiles = live.player_profiles(odd.rank_payloads, odd.match_payloads)
+    scores, scoring = LiveScores(spark, tmp_path / "scores"), Schedule(tmp_path / "scoring")
+    roughly("live_games", lambda polls: scores.follow(polls, profiles, saved, scoring), "scores")
+    expected = [{"match_id": match_id} | game for match_id, game in games.items()]
+    assert_same(scores.read().drop("fetch_id"), expected)
+
+    given, asking = Answers(spark, tmp_path / "answers"), Schedule(tmp_path / "asking")
+    start = partial(given.follow, responses=Responses.of(odd), bundle_dir=saved, schedule=asking)
+    roughly("prediction_requests", start, "answers")
+    assert_same(given.read().select(*answers[0]), answers)
+
+
 def test_backtest_scores_the_replayed_rosters_of_ended_games(rows_of, odd, bundle):
     replayed = side_scores(odd, bundle, serving_sql.REPLAYED_FEATURES)
     expected = [
@@ -110,6 +130,15 @@ def test_new_matches_are_scored_with_the_earlier_champion_rates(spark, sample):
     assert mean(row["prediction"] == row["label"] for row in scored) >= guessed - margin
 
 
+def test_scoring_a_few_seats_equals_scoring_the_whole_history(odd, bundle, tmp_path):
+    save_bundle(bundle, str(tmp_path))
+    few = "match_id LIKE 'm1_' AND team_id = 100"
+    scored = score_seats(odd.participants.where(few), odd.history(), str(tmp_path))
+    everything = bundle.model.score(model_dataset(odd.history()))
+    expected = records(everything.where(few).select("match_id", "puuid", "prob"))
+    assert_same(scored.select(*expected[0]), expected)
+
+
 def test_landing_to_predictions_trains_on_the_updated_store(rows_of, odd, answers):
     rows = rows_of(models.landing_to_predictions)
     n_train = len(sql_rows(odd, f"FROM {store_sql.ALL_PARTICIPANTS} WHERE {SPLIT} = 'train'"))

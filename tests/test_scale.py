@@ -93,4 +93,4 @@ def test_match_lists_are_cut_before_the_shuffle_and_read_only_the_ids(spark, sam
 def test_a_small_batch_does_not_shuffle_the_stored_table(sample):
     payloads, participants = sample.match_payloads, Store.trial(sample).participants
     new = participants.absent(ingest.participant_rows(payloads), among=match_ids(payloads))
-    assert re.search(r"BroadcastHashJoin (\[match_id#\d+\], ){2}LeftSemi", final_plan(new))
+    assert re.search(r"BroadcastHashJoin .* match_id#\d+\], LeftSemi", final_plan(new))

@@ -8,49 +8,13 @@ import pytest
 from matchcast.plans import live, model_data
 from matchcast.queries import streams_sql
 from matchcast.queries.store import seats_in_full
-from matchcast.sources import table
 from matchcast.sources.json_lines import MATCH_FEED, QUARANTINE
 from matchcast.sources.store import Store
+from matchcast.sources.table import Table
 from matchcast.streaming import serving, store_updates, views
-from matchcast.streaming.runner import Schedule, watch_lines, watch_parquet
-from tests.by_hand import in_fetch_order
-from tests.support import assert_same, raw, records, sql_rows, stopped_at
-from tests.worlds import SCHEMAS, document, seat, write_rows
-
-
-@pytest.fixture
-def schedule(tmp_path):
-    return Schedule(tmp_path / "progress")
-
-
-@pytest.fixture
-def deliver(spark, tmp_path):
-    """Land batches of rows as one file each, and return the stream of that landing folder."""
-
-    def land(name, *batches):
-        folder = tmp_path / name
-        for rows in batches:
-            write_rows(rows, SCHEMAS[name], folder / f"{len(list(folder.glob('*')))}.parquet")
-        return watch_parquet(spark, folder, SCHEMAS[name], files_per_batch=1)
-
-    return land
-
-
-@pytest.fixture
-def roughly(odd, deliver, monkeypatch):
-    """Feed a job the newer rows first and the older ones later, stop it once, and compact often."""
-    monkeypatch.setattr(table, "COMPACT_AT_PARTS", 1)
-
-    def feed(name, start, stop_at):
-        rows = raw(odd, name)
-        rows = in_fetch_order(rows) if "fetch_id" in rows[0] else rows
-        start(deliver(name, rows[len(rows) // 2 :])).awaitTermination()
-        stream = deliver(name, rows[: len(rows) // 2])
-        with stopped_at(stop_at):
-            start(stream).awaitTermination()
-        start(stream).awaitTermination()
-
-    return feed
+from matchcast.streaming.runner import Schedule, watch_lines
+from tests.support import assert_same, raw, records, sql_rows
+from tests.worlds import document, seat
 
 
 def test_ingest(odd, roughly, schedule):
@@ -133,4 +97,4 @@ def test_a_running_stream_picks_up_raw_lines_and_survives_broken_ones(spark, tmp
             assert store.ranked_matches.read().count() == number + 1
     finally:
         stream.stop()
-    assert table.Table(spark, f"{store.folder}/quarantine/match", QUARANTINE).read().count() == 1
+    assert Table(spark, f"{store.folder}/quarantine/match", QUARANTINE).read().count() == 1

@@ -1,5 +1,7 @@
 """Keyed tables: atomic, repeatable writes and reads that fold in pending changes."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from matchcast.schemas import INT, TEXT, record
@@ -115,3 +117,9 @@ def test_the_second_of_two_concurrent_commits_fails(spark, tmp_path):
 def test_scratch_paths_are_fresh_and_in_the_shared_folder(spark):
     first, second = scratch_path(spark, "x"), scratch_path(spark, "x")
     assert first != second and first.startswith(shared_folder(spark))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
