@@ -1,5 +1,7 @@
 """From named feature columns to the vectors that tree learners read, and on to a score."""
 
+import json
+import zlib
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -30,7 +32,7 @@ class Encoder:
         """Learn the categories from training rows. Their codes follow text order, not frequency."""
         indexer = StringIndexer(
             inputCols=list(categorical),
-            outputCols=[_code(name) for name in categorical],
+            outputCols=[f"{name}_code" for name in categorical],
             stringOrderType="alphabetAsc",
         )
         labels = map(list, indexer.fit(train).labelsArray)
@@ -45,7 +47,7 @@ class Encoder:
 
     def with_codes(self, rows: DataFrame) -> DataFrame:
         """Add each category's code, unless it is there; an unseen value gets the next free code."""
-        codes = [_code(name) for name in self.categories]
+        codes = [self._code(name) for name in self.categories]
         if set(codes) <= set(rows.columns):
             return rows
         indexer = StringIndexerModel.from_arrays_of_labels(
@@ -78,17 +80,17 @@ class Encoder:
         return {"attrs": kinds, "num_attrs": len(self.features)}
 
     def _numbers(self) -> list[str]:
-        columns = [_code(name) if name in self.categories else name for name in self.features]
+        columns = [self._code(name) if name in self.categories else name for name in self.features]
         return [f"double(`{name}`)" for name in columns]
 
+    def _code(self, name: str) -> str:
+        """A code column is named after its values, so no encoder mistakes another's for its own."""
+        return f"{name}_code_{zlib.crc32(json.dumps(self.categories[name]).encode())}"
+
     def _encode(self, rows: DataFrame, features: Column) -> DataFrame:
         return self.with_codes(rows).select("*", features).selectExpr(*rows.columns, "features")
 
 
-def _code(name: str) -> str:
-    return f"{name}_code"
-
-
 @dataclass(frozen=True)
 class WinModel:
     """A fitted tree ensemble together with the encoding that it was fitted on."""

@@ -5,6 +5,10 @@ A :class:`Timeline` cuts long histories into slices of about equal size and part
 slice instead. What a slice needs to know of the past (the last few rows, the best few rows or a
 row count) is reduced from the earlier slices and copied in, so the results are exact wherever the
 cuts fall. Keys with short histories have one slice and pay nothing.
+
+    timeline = Timeline("puuid", ["at"], sample)
+    games = timeline.carry_last(timeline.assign(games), 1)
+    games = timeline.own_rows(games.withColumn("before", F.lag("win").over(timeline.window)))
 """
 
 from collections.abc import Callable, Sequence
@@ -16,8 +20,6 @@ from matchcast.operators.keyed import top_per_key
 from matchcast.operators.skew import SAMPLES_PER_SLICE
 from matchcast.sources.scratch import checkpoint
 
-_SLICE = 32
-
 _SLICE = "_slice"
 _LAST_SLICE = "_last_slice"
 _CARRIED = "_carried"
@@ -77,16 +79,17 @@ class Timeline:
 
     def carry_last(self, events: DataFrame, count: int) -> DataFrame:
         """Copy into every slice the ``count`` assigned events directly before it."""
-        newest_first = [F.desc(name) for name in self.order]
-        return self._carry(
-            events,
-            count,
-            newest_first,
-            lambda tails, ranking: tails.withColumn("_until", F.lag(_SLICE, count).over(ranking)),
-        )
+
+        def until_displaced(tails: DataFrame, newest_first: WindowSpec) -> DataFrame:
+            return tails.withColumn("_until", F.lag(_SLICE, count).over(newest_first))
+
+        return self._carry(events, count, [F.desc(name) for name in self.order], until_displaced)
 
     def carry_greatest(self, events: DataFrame, value: str, count: int) -> DataFrame:
-        """Copy into every slice the ``count`` earlier events with the greatest ``value``."""
+        """Copy into every slice the ``count`` earlier events with the greatest ``value``.
+
+        An event is needed up to the slice by which ``count`` greater ones have appeared.
+        """
 
         def until_displaced(tails: DataFrame, ranking: WindowSpec) -> DataFrame:
             tails = tails.withColumn("_earliness", -F.col(_SLICE))

@@ -97,25 +97,8 @@ def replay_seats(
     Rank responses, game endings and seats go onto one timeline per player. A game counts from its
     end but ranks by its start, so the form is a running top ten and not the last ten rows.
     """
-    games = form.game_documents(match_payloads, "game_duration")
-    endings = form.player_games(games.dropna(subset=["game_creation", "game_duration"])).selectExpr(
-        "puuid",
-        f"game_creation + {MILLIS_PER_SECOND}L * game_duration AS at",
-        "int(NULL) AS seat",
-        "fetch_id",
-        "struct(game_creation, match_id, won) AS game",
-    )
-    fetched_at = f"fetched_ts * {MILLIS_PER_SECOND} AS at"
-    answers = ranks.responses(rank_payloads).selectExpr(
-        "puuid", fetched_at, "int(NULL) AS seat", "fetch_id", "struct(standing) AS answer"
-    )
-    events = stage(
-        roster_seats(polls)
-        .selectExpr("*", fetched_at)
-        .unionByName(endings, allowMissingColumns=True)
-        .unionByName(answers, allowMissingColumns=True),
-        "live-events",
-    )
+    seats = stage(roster_seats(polls), "live-seats")
+    events = stage(_live_events(seats, rank_payloads, match_payloads), "live-events")
     sample = events.sample(sample_share(events.sparkSession, events.count()), SEED)
     timeline = Timeline("puuid", ["at", "seat", "fetch_id"], sample)
     events = timeline.assign(events)
@@ -131,6 +114,27 @@ def replay_seats(
     return _with_defaults(seats.withColumns(known))
 
 
+def _live_events(seats: DataFrame, rank_payloads: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Seats, and their players' ``game`` endings and rank ``answer`` rows, each ``at`` a time.
+
+    Endings and answers have no seat number, which sorts them before a seat of the same instant.
+    """
+    games = form.game_documents(payloads, "game_duration")
+    endings = form.player_games(games.dropna(subset=["game_creation", "game_duration"])).selectExpr(
+        "puuid",
+        f"game_creation + {MILLIS_PER_SECOND}L * game_duration AS at",
+        "fetch_id",
+        "struct(game_creation, match_id, won) AS game",
+    )
+    fetched_at = f"fetched_ts * {MILLIS_PER_SECOND} AS at"
+    answers = ranks.responses(rank_payloads).selectExpr(
+        "puuid", fetched_at, "fetch_id", "struct(standing) AS answer"
+    )
+    players = Bounded.counted(seats.select("puuid"))
+    past = players.sift(endings.unionByName(answers, allowMissingColumns=True))
+    return seats.selectExpr("*", fetched_at).unionByName(past, allowMissingColumns=True)
+
+
 def _with_defaults(seats: DataFrame) -> DataFrame:
     defaults = {
         "champion_id": category_text("champion_id"),

@@ -16,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SETTING, None) or in_use
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError(f"set {SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="matchcast-")
     if in_use is None:
