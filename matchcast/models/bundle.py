@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from matchcast.models.encoding import Encoder, WinModel
+from matchcast.operators.joins import Bounded
 from matchcast.plans.model_data import rate_lookup
 from matchcast.schemas import DOUBLE, TEXT, record
 from matchcast.session import run_together
@@ -22,10 +23,10 @@ _RATES = record(champion_id=TEXT, champ_wr=DOUBLE)
 
 @dataclass(frozen=True)
 class Bundle:
-    """A boosted model, the champion ``rate_lookup`` it was trained with, and its round limit."""
+    """A boosted model, the champion rates that it was trained with, and its round limit."""
 
     model: WinModel
-    rates: DataFrame
+    rates: Bounded
     max_rounds: int
 
     @property
@@ -36,11 +37,11 @@ class Bundle:
 
 def save_bundle(bundle: Bundle, bundle_dir: str) -> None:
     """Write the model, its ordered feature names, its categories and the champion rates."""
-    spark = bundle.rates.sparkSession
+    spark = bundle.rates.rows.sparkSession
     files = unique_name("bundle")
     writes = [
         partial(bundle.model.trees.write().session(spark).save, f"{bundle_dir}/{files}/model"),
-        partial(bundle.rates.write.parquet, f"{bundle_dir}/{files}/champion_rates"),
+        partial(bundle.rates.rows.write.parquet, f"{bundle_dir}/{files}/champion_rates"),
     ]
     run_together(spark, writes)
     encoder = bundle.model.encoder

@@ -13,6 +13,7 @@ from matchcast.functions.splits import SEED, TEST, TRAIN, is_test_match
 from matchcast.models.boosting import Boosted, Boosting, fit_boosted
 from matchcast.models.bundle import Bundle, save_bundle
 from matchcast.models.encoding import Encoder, WinModel, count_correct
+from matchcast.operators.joins import Bounded
 from matchcast.plans import model_data
 from matchcast.plans.model_data import CATEGORICAL, FEATURES, ROW_KEY
 from matchcast.session import run_together
@@ -74,8 +75,8 @@ class Trained(NamedTuple):
     boosted: Boosted
 
 
-def prepare_examples(history: History, concurrent_fits: int = 1) -> tuple[Examples, DataFrame]:
-    """The examples of a history, and the champion ``rate_lookup`` that went into them.
+def prepare_examples(history: History, concurrent_fits: int = 1) -> tuple[Examples, Bounded]:
+    """The examples of a history, and the champion rates that went into them.
 
     The rows are partitioned so that ``concurrent_fits`` fits together fill the cluster.
     """

@@ -51,6 +51,15 @@ class Bounded(NamedTuple):
         """Bound rows that are cheap to count, because they are stored or checkpointed."""
         return cls(rows, rows.count())
 
+    @classmethod
+    def computed(cls, rows: DataFrame) -> "Bounded":
+        """Checkpoint rows and count them.
+
+        Spark cannot foresee that an aggregate of a huge table is small. By the time adaptive
+        execution finds out, the other side of a join has been shuffled for nothing.
+        """
+        return cls.counted(checkpoint(rows))
+
     def union(self, other: "Bounded") -> "Bounded":
         """The rows of both."""
         return Bounded(self.rows.unionByName(other.rows), self.at_most + other.at_most)
@@ -68,12 +77,3 @@ class Bounded(NamedTuple):
     def in_one_task_if_tiny(self) -> DataFrame:
         """The rows, in one partition if they are so few that shuffles would only add latency."""
         return self.rows.coalesce(1) if self.at_most <= ONE_TASK_ROWS else self.rows
-
-
-def measure_for_broadcast(rows: DataFrame) -> DataFrame:
-    """Compute narrow rows once, count them, and mark them for broadcast if they are few.
-
-    Spark cannot foresee that an aggregate of a huge table is small. By the time adaptive
-    execution finds out, the other side of the join has been shuffled for nothing.
-    """
-    return Bounded.counted(checkpoint(rows)).broadcast_if_small()

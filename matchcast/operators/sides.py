@@ -38,6 +38,14 @@ def side_mean(column: str, team: int) -> Column:
     return F.expr(f"avg(if(team_id = {team}, `{column}`, NULL))")
 
 
+def side_probability(team: int) -> Column:
+    """The aggregate mean ``prob`` of one team's seats; null if it has none.
+
+    The sum is decimal and so exact. Equally rated sides tie, instead of one winning by rounding.
+    """
+    return F.expr(f"double(avg(if(team_id = {team}, cast(prob AS decimal(19, 18)), NULL)))")
+
+
 def blue_result() -> Column:
     """The aggregate result of the blue side: 1 if any seat won, else 0; null without seats."""
     return F.expr(f"max(if(team_id = {BLUE}, win, NULL))")

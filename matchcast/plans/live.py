@@ -11,7 +11,7 @@ from matchcast.functions.times import MILLIS_PER_SECOND
 from matchcast.game import BLUE, DEFAULT_POSITION, FORM_GAMES, RED
 from matchcast.operators.joins import Bounded, lookup
 from matchcast.operators.keyed import latest
-from matchcast.operators.sides import ALL_STRENGTHS, compare_sides, side_mean
+from matchcast.operators.sides import ALL_STRENGTHS, compare_sides, side_probability
 from matchcast.operators.skew import sample_share
 from matchcast.operators.timeline import Timeline, greatest_before, last_so_far
 from matchcast.plans import form, ranks
@@ -145,8 +145,8 @@ def _with_defaults(seats: DataFrame) -> DataFrame:
     return seats.withColumns(defaults).selectExpr(*_SEAT_COLUMNS, "standing.*", "player_winrate")
 
 
-def serving_features(enriched: DataFrame, rates: DataFrame) -> DataFrame:
-    """The 20 features of enriched seats, in training order; ``rates`` is a ``rate_lookup``.
+def serving_features(enriched: DataFrame, rates: Bounded) -> DataFrame:
+    """The 20 features of enriched seats, in training order, given the champion ``rates``.
 
     The sides are compared within each fetch, whose seats all came from a single input row.
     """
@@ -167,6 +167,6 @@ def team_probabilities(scored: DataFrame, game: Sequence[str] = ("match_id",)) -
     return scored.groupBy(*game).agg(
         F.expr(f"int(count_if(team_id = {BLUE})) AS n_blue"),
         F.expr(f"int(count_if(team_id = {RED})) AS n_red"),
-        side_mean("prob", BLUE).alias("blue_team"),
-        side_mean("prob", RED).alias("red_team"),
+        side_probability(BLUE).alias("blue_team"),
+        side_probability(RED).alias("red_team"),
     )

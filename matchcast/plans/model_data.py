@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchcast.functions.encodings import or_neutral, outcome_label
 from matchcast.functions.splits import HOLD_OUT_PERCENT, SEED, TEST, is_test_match, match_split
-from matchcast.operators.joins import measure_for_broadcast
+from matchcast.operators.joins import Bounded
 from matchcast.operators.sampling import draw_exactly
 from matchcast.operators.sides import ALL_STRENGTHS
 from matchcast.plans.features import Careers
@@ -91,22 +91,22 @@ def champion_rates(seats: DataFrame) -> DataFrame:
     return champion_records(seats.where(~is_test_match()))
 
 
-def rate_lookup(rates: DataFrame) -> DataFrame:
-    """Compute champion rates once and ready them for any number of :func:`with_champion_rate`."""
-    return measure_for_broadcast(rates.select("champion_id", "champ_wr"))
+def rate_lookup(rates: DataFrame) -> Bounded:
+    """Compute champion rates once, for any number of :func:`with_champion_rate` joins."""
+    return Bounded.computed(rates.select("champion_id", "champ_wr"))
 
 
-def with_champion_rate(seats: DataFrame, rates: DataFrame) -> DataFrame:
+def with_champion_rate(seats: DataFrame, rates: Bounded) -> DataFrame:
     """Add ``champ_wr`` from a :func:`rate_lookup`; a champion it lacks gets even odds."""
-    rates = rates.withColumnRenamed("champion_id", "rated")
+    rated = rates.broadcast_if_small().withColumnRenamed("champion_id", "rated")
     return (
-        seats.join(rates, F.expr("string(champion_id) = rated"), "left")
+        seats.join(rated, F.expr("string(champion_id) = rated"), "left")
         .withColumn("champ_wr", or_neutral("champ_wr"))
         .drop("rated")
     )
 
 
-def model_dataset(history: History, rates: DataFrame | None = None) -> DataFrame:
+def model_dataset(history: History, rates: Bounded | None = None) -> DataFrame:
     """Every participant with the 20 features, the label, the split and the team.
 
     Champion rates are learned from the history's training side unless a :func:`rate_lookup` is
@@ -125,7 +125,7 @@ def numeric_model_dataset(history: History) -> DataFrame:
     return _finish(careers, seats, rate_lookup(champion_rates(seats)))
 
 
-def _finish(careers: Careers, seats: DataFrame, rates: DataFrame) -> DataFrame:
+def _finish(careers: Careers, seats: DataFrame, rates: Bounded) -> DataFrame:
     rows = careers.compare_sides(with_champion_rate(seats, rates), ALL_STRENGTHS)
     rows = rows.withColumns({"split": match_split(), "label": outcome_label(F.col("win") == 1)})
     return rows.selectExpr(*ROW_KEY, "team_id", "split", *FEATURES, "label")

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.operators.joins import lookup, measure_for_broadcast
+from matchcast.operators.joins import Bounded, lookup
 from matchcast.operators.sides import PLAYER_STRENGTHS
 from matchcast.plans.features import TRAINING_FEATURES, Careers, training_features
 from matchcast.plans.model_data import ROW_KEY
@@ -54,14 +54,14 @@ def refresh_features(spark: SparkSession, store_dir: str, feature_dir: str) -> D
 
 
 def _rows_changed_by(news: History, history: History, stored: DataFrame) -> DataFrame:
-    players = measure_for_broadcast(_touched_players(news, history))
+    players = Bounded.computed(_touched_players(news, history)).broadcast_if_small()
 
     def theirs(rows: DataFrame) -> DataFrame:
         return rows.join(players, "puuid", "left_semi")
 
     careers = Careers(History(theirs(history.participants), history.matches, theirs(history.ranks)))
     moved = stage(_differing(careers.rated_seats(), theirs(stored)), "moved-seats")
-    matches = measure_for_broadcast(moved.select("match_id").distinct())
+    matches = Bounded.computed(moved.select("match_id").distinct()).broadcast_if_small()
     before = stored.join(matches, "match_id", "left_semi")
     unmoved = before.join(moved, list(ROW_KEY), "left_anti").selectExpr(moved.columns)
     return _differing(careers.compare_sides(moved.union(unmoved), PLAYER_STRENGTHS), before)

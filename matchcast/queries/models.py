@@ -65,7 +65,7 @@ def model_bundle_round_trip(
     n_changed = "double(count_if(abs(prob - saved_prob) > 1e-9))"
     return (
         literal_rows(spark, features, record(kind=TEXT, name=TEXT, value=DOUBLE, categorical=FLAG))
-        .union(saved.rates.selectExpr("'champion'", "champion_id", "champ_wr", "NULL"))
+        .union(saved.rates.rows.selectExpr("'champion'", "champion_id", "champ_wr", "NULL"))
         .union(scores.selectExpr("'check'", "'changed_scores'", n_changed, "NULL"))
     )
 

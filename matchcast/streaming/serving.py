@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from matchcast.models.bundle import load_bundle
-from matchcast.operators.joins import only_among
+from matchcast.operators.joins import Bounded, only_among
 from matchcast.plans import live, prediction
 from matchcast.plans.accounts import NAME
 from matchcast.plans.model_data import FEATURE_SCHEMA
@@ -35,9 +35,9 @@ class FeatureLog:
         self.table = Table(spark, folder, self.SPEC)
 
     def follow(
-        self, live_games: DataFrame, profiles: DataFrame, rates: DataFrame, schedule: Schedule
+        self, live_games: DataFrame, profiles: DataFrame, rates: Bounded, schedule: Schedule
     ) -> StreamingQuery:
-        """Log a stream of polls, given ``player_profiles`` and a champion ``rate_lookup``."""
+        """Log a stream of polls, given ``player_profiles`` and the champion rates."""
         profiles = stage(profiles, "profiles")
 
         def apply(batch: DataFrame, marks: Marks) -> None:
