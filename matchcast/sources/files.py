@@ -49,12 +49,16 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: dict) -> None:
-        """Make a JSON file appear whole, or raise ``FileExistsError`` if the name is taken."""
+        """Write one small JSON file with :meth:`create_file`."""
+        self.create_file(name, json.dumps(content, indent=1).encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
+        """Make a file appear whole, or raise ``FileExistsError`` if the name is taken."""
         target = self._to_path(self.child(name))
         draft = self._to_path(self.child(f"{name}.{uuid.uuid4().hex}.draft"))
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
