@@ -57,8 +57,9 @@ def learn_lexicon(
 
     A word or stem weighs the probability that it is a toxic term, given the number of different
     contexts that it has in toxic and in clean examples. Counting contexts keeps copies of one
-    toxic page from incriminating its harmless words. A clean word that starts with a toxic stem
-    becomes an exception. The curve is fitted to scores that leave out each example's own vote.
+    toxic page from incriminating its harmless words. A stem needs the support of several words,
+    and a clearly clean word that starts with one becomes an exception. The curve is fitted to
+    scores that leave out each example's own vote.
 
     Null labels and ids are ignored. An id with both labels counts as toxic, and one with several
     rows counts once. Without examples of both kinds nothing is learned.
@@ -74,8 +75,8 @@ def learn_lexicon(
     if_clean = math.log((n_toxic + n_clean) / (_ENRICHMENT * n_toxic + n_clean))
     if_toxic = if_clean + math.log(_ENRICHMENT)
     evidence = F.col("toxic") * if_toxic + F.col("clean") * if_clean
-    log_odds = (evidence - math.log(_TERMS_PER_TOXIC_TERM)).alias("log_odds")
-    candidates = _with_stems(words).select("term", log_odds)
+    is_innocent = evidence < -math.log(_TERMS_PER_TOXIC_TERM)
+    candidates = _terms(words.where(~is_innocent).withColumn("evidence", evidence))
     candidates = candidates.where(F.col("log_odds") > math.log(_LEAST_WEIGHT) + if_clean)
     strongest = dict(candidates.orderBy(F.desc("log_odds"), "term").limit(max_terms).collect())
 
@@ -85,7 +86,7 @@ def learn_lexicon(
 
     stems = [term for term in weights() if term.endswith("*")]
     innocent = (
-        words.where(evidence < -math.log(_ENRICHMENT))
+        words.where(is_innocent)
         .where(F.exists(_stems(), lambda stem: stem.isin(stems)) & ~F.col("word").isin(*known_terms))
         .orderBy(F.desc("clean"), "word")
     )
@@ -153,9 +154,12 @@ def _stems() -> Column:
     return F.array_compact(F.array(*stems))
 
 
-def _with_stems(words: DataFrame) -> DataFrame:
+def _terms(words: DataFrame) -> DataFrame:
+    """The ``log_odds`` of every word and stem. A stem gets no credit for its strongest word."""
     terms = words.withColumn("term", F.explode(F.array_append(_stems(), F.col("word"))))
-    return terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    support = F.expr("sum(evidence) - if(term LIKE '%*', greatest(max(evidence), 0), 0)")
+    log_odds = F.round(support - math.log(_TERMS_PER_TOXIC_TERM), 6)
+    return terms.groupBy("term").agg(log_odds.alias("log_odds"))
 
 
 def _calibrated(lexicon: Lexicon, examples: DataFrame, left_out: Sequence[Lexicon]) -> Lexicon:
