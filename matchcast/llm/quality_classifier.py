@@ -74,21 +74,23 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id(), measure(text()).alias("features")).select("doc_id", "features.*")
 
 
-def fit_quality(measured: DataFrame, shrinkage: float = 0.5, refits: int = 2) -> QualityModel:
-    """Fit to features with a ``trusted`` flag, alternating between the risk and the prior.
+def fit_quality(measured: DataFrame, shrinkage: float = 2.0) -> QualityModel:
+    """Fit to features with a ``trusted`` flag; ``shrinkage`` is the L2 penalty in trusted documents.
 
-    ``shrinkage`` is the weight of the L2 penalty, in trusted documents.
+    A first fit only has to rank, so any prior will do. It is shown half of the trusted documents,
+    because it would flatter those it knows; the scores of the other half then give the prior.
     """
-    n_trusted, n_rows = measured.agg(F.count_if("trusted"), F.count("*")).first()
-    weights, prior = np.zeros(_N_WEIGHTS), _FIRST_PRIOR
+    trusted, is_shown = F.col("trusted"), F.xxhash64("doc_id") >= 0
+    counts = F.count_if(trusted), F.count_if(trusted & is_shown), F.count("*")
+    n_trusted, n_shown, n_rows = measured.agg(*counts).first()
+    model = QualityModel((0.0,) * _N_WEIGHTS, _FIRST_PRIOR)
+    if 0 < n_shown < n_trusted:
+        shown, unseen = (measured.withColumn("trusted", trusted & c) for c in (is_shown, ~is_shown))
+        model = _Risk(shown, n_shown, n_rows, shrinkage / n_shown).minimise(model)
+        model = model._replace(prior=estimate_prior(unseen, model.score()))
     if n_trusted:
-        risk = _Risk(measured, n_trusted, n_rows, shrinkage / n_trusted)
-        point = risk.minimise(risk.measure(weights), prior)
-        for _ in range(refits):
-            prior = estimate_prior(measured, QualityModel(point.weights.tolist(), prior).score())
-            point = risk.minimise(point, prior)
-        weights = point.weights
-    return QualityModel(tuple(weights.round(8).tolist()), prior)
+        model = _Risk(measured, n_trusted, n_rows, shrinkage / n_trusted).minimise(model)
+    return model
 
 
 def estimate_prior(measured: DataFrame, score: Column, confidence: float = 0.9) -> float:
@@ -149,15 +151,18 @@ class _Risk(NamedTuple):
         size = point.weights @ point.weights
         return prior * point.trusted_as_good.value + max(0.0, bad) + self.penalty * size / 2
 
-    def minimise(self, point: _Point, prior: float, tolerance: float = 2e-3) -> _Point:
-        """Take Newton steps, halved while they do not help, until they gain less than ``tolerance``."""
-        step = self._newton_step(point, prior)
-        while True:
+    def minimise(self, start: QualityModel, tolerance: float = 2e-3) -> QualityModel:
+        """Take Newton steps, halved while they do not help, until one gains next to nothing."""
+        point, prior = self.measure(np.array(start.weights)), start.prior
+        step, gain = self._newton_step(point, prior), math.inf
+        while abs(gain) >= tolerance:
             tried = self.measure(point.weights + step)
             gain = self.value(point, prior) - self.value(tried, prior)
-            point, step = (tried, self._newton_step(tried, prior)) if gain > 0 else (point, step / 2)
-            if not abs(gain) >= tolerance:
-                return point
+            if gain > 0:
+                point, step = tried, self._newton_step(tried, prior)
+            else:
+                step = step / 2
+        return QualityModel(tuple(point.weights.round(8).tolist()), prior)
 
     def _newton_step(self, point: _Point, prior: float) -> np.ndarray:
         """Step towards the minimum of a risk that has a kink where its bad part reaches zero.
