@@ -1,6 +1,7 @@
 """Turning batches of texts into token ids with a ``tokenizers`` vocabulary file."""
 
 import functools
+import re
 from itertools import chain
 
 import numpy as np
@@ -9,34 +10,42 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from matchcast.llm.arrays import list_column, offsets_of
-from matchcast.llm.texts import SPACE, Texts, slices_by_size
+from matchcast.llm.texts import Texts, slices_by_size
 
 # The most that a worker remembers of the pieces that it has encoded, and of their ids.
 MEMO_BYTES = 40 << 20
 
-_BYTES_PER_CALL = 32 << 10
+_BYTES_PER_CALL = 256 << 10
+_BLANKS, _MARKS = " \n", '.,:;!?")*#%$&'
+_KIND_OF_BYTE = bytes((chr(byte) in _BLANKS) + 2 * (chr(byte) in _MARKS) for byte in range(256))
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+# A byte-level vocabulary spells the unprintable bytes with the characters from U+0100 on.
+_UNPRINTABLE = sorted(set(range(256)) - set(map(ord, pre_tokenizers.ByteLevel.alphabet())))
+_BYTE_SPELLING = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
 
 
 class Encoder:
     """Gives exactly the library's ids, but asks it for each distinct word only once.
 
-    A byte-level BPE never merges across the point where a space follows a visible character. Texts
-    are cut at those points, and only pieces not seen before go to the library, which is where
-    nearly all the time is spent. Tokenizers of other kinds get whole texts.
+    A byte-level BPE never merges across the point where white space follows a visible character,
+    or punctuation a letter. Texts are cut at such points, and only pieces not seen before go to
+    the library, which is where nearly all the time is spent. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = _never_merges_across_spaces(self._tokenizer)
+        self._model = self._tokenizer.model
+        self._by_word = _splits_into_words(self._tokenizer)
         self._pieces = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
         self._uses = np.zeros(0, np.float32)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets."""
-        cuts = _word_cuts(texts) if self._cuts_at_spaces else texts.offsets
+        cuts = _word_cuts(texts) if self._by_word else texts.offsets
         pieces = Texts(texts.data, cuts).column().cast(pa.binary()).dictionary_encode()
         encoded = self._look_up(pieces.dictionary).take(pieces.indices)
         first_piece = np.searchsorted(cuts, texts.offsets)
@@ -61,11 +70,17 @@ class Encoder:
         return ids
 
     def _ask(self, pieces: pa.Array) -> pa.ListArray:
-        strings = pieces.cast(pa.string()).to_pylist()
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        ids = [self._ids_of(piece) for piece in pieces.cast(pa.string()).to_pylist()]
         flat = np.fromiter(chain.from_iterable(ids), np.uint32)
         return list_column(flat, offsets_of(list(map(len, ids))))
 
+    def _ids_of(self, piece: str) -> list[int]:
+        """A plain word needs no splitting, so it goes straight to the library's merging step."""
+        if self._by_word and _PLAIN_WORD.fullmatch(piece):
+            spelt = piece.encode().decode("latin-1").translate(_BYTE_SPELLING)
+            return [token.id for token in self._model.tokenize(spelt)]
+        return self._tokenizer.encode(piece, add_special_tokens=False).ids
+
     def _forget_rarest_quarter(self) -> None:
         staying = np.sort(np.argsort(-self._uses)[: len(self._uses) * 3 // 4])
         self._pieces, self._ids = self._pieces.take(staying), self._ids.take(staying)
@@ -78,7 +93,7 @@ def worker_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _never_merges_across_spaces(tokenizer: Tokenizer) -> bool:
+def _splits_into_words(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()
     return (
@@ -86,18 +101,23 @@ def _never_merges_across_spaces(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
-        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and set(_BLANKS + _MARKS).isdisjoint("".join(token.content for token in added))
     )
 
 
 def _word_cuts(texts: Texts) -> np.ndarray:
-    """Text borders, and the spaces that follow a character which is surely not white space."""
+    """Text borders, blanks after what is surely visible, and marks after what is surely a letter."""
+    kinds = np.frombuffer(texts.data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
+    at = np.flatnonzero(kinds != 0)
     data = np.concatenate([np.zeros(3, np.uint8), texts.data])
-    spaces = np.flatnonzero(texts.data == SPACE)
-    last, second_last, third_last = data[spaces + 2], data[spaces + 1], data[spaces]
-    # In UTF-8, all white space beyond ASCII starts with C2, E1, E2 or E3.
-    visible = (last > SPACE) & (last < 0x7F) | (second_last > 0xC2) & (second_last < 0xE0)
+    last, second_last, third_last = data[2:][at], data[1:][at], data[at]
+    letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
+    # In UTF-8, C3 starts the accented Latin letters and the signs for times and divided by.
+    letter |= (second_last == 0xC3) & (last != 0x97) & (last != 0xB7)
+    # All white space beyond ASCII starts with C2, E1, E2 or E3.
+    visible = (last > 0x20) & (last < 0x7F) | (second_last > 0xC2) & (second_last < 0xE0)
     visible |= (third_last == 0xE0) | (third_last > 0xE3) & (third_last < 0xF0)
     is_cut = np.zeros(len(texts.data) + 1, bool)
-    is_cut[spaces[visible]] = is_cut[texts.offsets] = True
+    is_cut[at[letter | visible & (kinds[at] == 1)]] = is_cut[texts.offsets] = True
     return np.flatnonzero(is_cut)
