@@ -55,7 +55,8 @@ def line_occurrences(docs: DataFrame, site: str = "source") -> DataFrame:
     """One narrow row per line that is not blank: ``row_key, site, line_no, line_hash``."""
 
     def digest(line: Column) -> Column:
-        return let(F.btrim(line, F.lit(_PADDING)), lambda bare: F.when(bare != "", F.xxhash64(bare)))
+        bare = F.btrim(line, F.lit(_PADDING))
+        return F.when(bare != "", F.xxhash64(bare))
 
     hashed = docs.select(
         row_key(),

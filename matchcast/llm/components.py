@@ -26,7 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     forest = _unite(links.toDF("node", "root"))
     while not _only_stars(forest):
         above = forest.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("higher"))
-        jumped = lookup(forest, above, ["root"]).selectExpr("node", "coalesce(higher, root) AS root")
+        highest = F.coalesce("higher", "root").alias("root")
+        jumped = lookup(forest, above, ["root"]).select("node", highest)
         forest = _unite(jumped.repartition("node").sortWithinPartitions("node"))
     return forest
 

@@ -123,7 +123,7 @@ def _slice_offsets(supply: DataFrame) -> DataFrame:
 
 
 def _demand(sources: DataFrame, schedules: DataFrame) -> DataFrame:
-    """Add each schedule's ``areas`` up to every knot, by the trapezoid rule, and mean ``weight``."""
+    """Integrate each schedule: its ``areas`` up to every knot, and its mean ``weight``."""
     given = F.col("weights").cast("array<double>")
     usable = (F.size(given) >= 2) & F.forall(given, lambda w: (w >= 0) & (w < float("inf")))
     alone = F.count("*").over(Window.partitionBy("source")) == 1

@@ -38,7 +38,9 @@ class Search(NamedTuple):
     block_bytes: int = BLOCK_BYTES
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """Give ``doc_id, n_words, n_hit, spans, item_ids`` for every row.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of ASCII letters and digits and of
@@ -54,12 +56,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = S
     return searched.select("row.doc_id", "found.*")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """The rows in which no window occurs, with all their columns."""
     return _search_all(docs, benchmark, search).where("found.n_hit = 0").select("row.*")
 
 
-def cut_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def cut_contamination(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """All rows with all their columns, but with the spans cut out of the text. Null stays null."""
     raw, spans = F.col("row.text").cast("binary"), F.col("found.spans")
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(raw))
@@ -161,9 +167,8 @@ def _recalled(texts: Texts, words: Words, spans: pa.ListArray, item_ids: pa.List
         return arrays.owners(lists.offsets.to_numpy())
 
     origin = texts.offsets[doc_of_entries(spans)]
-    starts, ends = (
-        np.searchsorted(words.starts, origin + edge.to_numpy()) for edge in spans.flatten().flatten()
-    )
+    edges = spans.flatten().flatten()
+    starts, ends = (np.searchsorted(words.starts, origin + edge.to_numpy()) for edge in edges)
     items = pa.table({"doc": doc_of_entries(item_ids), "item_id": item_ids.flatten()})
     return _Hits(starts, ends, items)
 
@@ -174,7 +179,8 @@ def _summarise(texts: Texts, words: Words, hits: list[_Hits]) -> list:
     starts, ends = np.concatenate(starts), np.concatenate(ends)
     doc, starts, ends = arrays.merge_spans(_doc_of(words, starts), starts, ends)
     offsets, origin = arrays.offsets_by_owner(doc, n_docs), texts.offsets[doc]
-    spans = arrays.span_column(words.starts[starts] - origin, words.ends[ends - 1] - origin, offsets)
+    first_bytes, end_bytes = words.starts[starts] - origin, words.ends[ends - 1] - origin
+    spans = arrays.span_column(first_bytes, end_bytes, offsets)
 
     items = pa.concat_tables(items).drop_null()
     items = _distinct(doc=items["doc"], item_id=items["item_id"])

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import ahocorasick
 
-# Lower-case Cyrillic and Greek letters that pass for Latin ones, and digits and signs typed for them.
+# Cyrillic and Greek letters that pass for Latin ones, and the digits and signs typed for them.
 LOOKALIKES = {
     "a": "аα4@",
     "b": "вβ8",

@@ -96,8 +96,8 @@ def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> Da
     groups = group_near_duplicates(docs, matching)
     kept = groups.where("kept").select(identity(F.col("text_key"))).distinct()
     rows = docs.select(identity(_text_key()), F.struct("*").alias("row"))
-    others = F.to_json(F.col("row").dropFields("text"))
-    once = rows.withColumn("copy", F.row_number().over(Window.partitionBy("identity").orderBy(others)))
+    copies = Window.partitionBy("identity").orderBy(F.to_json(F.col("row").dropFields("text")))
+    once = rows.withColumn("copy", F.row_number().over(copies))
     return attach(once.where("copy = 1"), kept, "identity", "left_semi").select("row.*")
 
 
@@ -197,7 +197,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     """Pair each block of strays with every block. A star's largest component never meets itself."""
     sizes = members.groupBy("leader", "root").count()
     largest = sizes.groupBy("leader").agg(F.expr("max(struct(count, root)).root AS main"))
-    marked = lookup(members, largest, ["leader"], "inner").withColumn("stray", F.expr("root != main"))
+    marked = lookup(members, largest, ["leader"], "inner").selectExpr("*", "root != main AS stray")
     counts = marked.groupBy("leader").agg(
         _n_blocks(F.col("stray")).alias("n_stray"), _n_blocks(~F.col("stray")).alias("n_main")
     )

@@ -39,9 +39,9 @@ class QualityModel(NamedTuple):
 
     def score(self) -> Column:
         """The probability of being good, from the columns that :func:`measure_texts` gives."""
-        slopes = iter(self.weights[1:])
+        rises = iter(self.weights[1:])
         terms = [
-            f"{next(slopes) / (high - low)!r}D * least(greatest({name} - {low}D, 0D), {high - low}D)"
+            f"{next(rises)!r}D * least(greatest(({name} - {low}D) / {high - low}D, 0D), 1D)"
             for name in FEATURES
             for low, high in zip(KNOTS, KNOTS[1:], strict=False)
         ]
@@ -69,13 +69,13 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def measure_texts(docs: DataFrame) -> DataFrame:
     """The ``doc_id`` and one column per feature."""
-    fields = ", ".join(f"{name} float" for name in FEATURES)
-    measure = text_function(docs.sparkSession, lambda texts: text_features(Texts.of(texts)).T, fields)
+    spark, fields = docs.sparkSession, ", ".join(f"{name} float" for name in FEATURES)
+    measure = text_function(spark, lambda texts: text_features(Texts.of(texts)).T, fields)
     return docs.select(doc_id(), measure(text()).alias("features")).select("doc_id", "features.*")
 
 
 def fit_quality(measured: DataFrame, shrinkage: float = 2.0) -> QualityModel:
-    """Fit to features with a ``trusted`` flag; ``shrinkage`` is the L2 penalty in trusted documents.
+    """Fit to features with a ``trusted`` flag. ``shrinkage`` scales the L2 penalty.
 
     A first fit only has to rank, so any prior will do. It is shown half of the trusted documents,
     because it would flatter those it knows; the scores of the other half then give the prior.
@@ -102,8 +102,9 @@ def estimate_prior(measured: DataFrame, score: Column, confidence: float = 0.9)
     bins = measured.groupBy(F.floor(score * _SCORE_BINS).alias("bin"))
     counts = np.array(sorted(bins.agg(F.count_if("trusted"), F.count("*")).collect(), reverse=True))
     trusted, everything = np.cumsum(counts[:, 1]), np.cumsum(counts[:, 2])
-    error = sum(math.sqrt(math.log(4 / (1 - confidence)) / (2 * n[-1])) for n in (trusted, everything))
-    of_trusted, of_all = trusted[trusted > 0] / trusted[-1], everything[trusted > 0] / everything[-1]
+    doubt = math.log(4 / (1 - confidence))
+    error = sum(math.sqrt(doubt / (2 * above[-1])) for above in (trusted, everything))
+    of_trusted, of_all = (above[trusted > 0] / above[-1] for above in (trusted, everything))
     best = np.argmin((of_all + error) / of_trusted)
     return min(1.0, float(of_all[best] / of_trusted[best]))
 
@@ -171,7 +172,8 @@ class _Risk(NamedTuple):
         the risk is convex. Bisection finds the share whose step leaves the bad part at zero.
         """
         weights, good, trusted, everything = point
-        bad = _Loss(*(whole - prior * part for whole, part in zip(everything, trusted, strict=True)))
+        both = zip(everything, trusted, strict=True)
+        bad = _Loss(*(whole - prior * part for whole, part in both))
         gradient = prior * good.gradient + self.penalty * weights
         hessian = prior * good.hessian + self.penalty * np.eye(_N_WEIGHTS)
         low, high = 0.0, 1.0

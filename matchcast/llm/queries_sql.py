@@ -2,14 +2,17 @@
 
 LINE_DEDUP = r"""
 WITH lines AS (
-    SELECT doc_id, source, line, line_no, trim(line, concat(' ', chr(9), chr(11), chr(12), chr(13))) AS bare
-    FROM (SELECT doc_id, source, string_split(text, chr(10)) AS parts FROM documents WHERE text <> ''),
+    SELECT doc_id, source, line, line_no,
+           trim(line, concat(' ', chr(9), chr(11), chr(12), chr(13))) AS bare
+    FROM (SELECT doc_id, source, string_split(text, chr(10)) AS parts
+          FROM documents WHERE text <> ''),
          unnest(parts) WITH ORDINALITY AS part(line, line_no)
 ), shared AS (
     SELECT bare FROM lines WHERE bare <> '' GROUP BY bare HAVING count(DISTINCT source) >= 10
 ), cleaned AS (
     SELECT doc_id, count(*) AS n_lines, count(shared.bare) AS n_removed,
-           coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (shared.bare IS NULL), '') AS text
+           coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (shared.bare IS NULL), '')
+               AS text
     FROM lines LEFT JOIN shared ON lines.bare = shared.bare
     GROUP BY doc_id
 )
@@ -27,8 +30,8 @@ WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 items AS (SELECT item_id::VARCHAR AS item_id, {_WORDS} AS words FROM benchmark),
 windows AS (
     SELECT item_id, least(len(words), 10) AS width,
-           unnest([array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))])
-               AS phrase
+           unnest([array_to_string(words[i:i + 9], ' ')
+                   FOR i IN range(1, greatest(len(words) - 8, 2))]) AS phrase
     FROM items WHERE len(words) > 0
 ), runs AS (
     SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS first,

@@ -128,7 +128,7 @@ def _echoes(texts: Texts, anchors: Anchors, window: int) -> np.ndarray:
     if not len(alike):
         return alike
     data, starts = texts.data[anchors.start[0] : anchors.end[-1]], anchors.start - anchors.start[0]
-    own, last = (padded_rows(data, starts[at], lengths[at], 2 * window) for at in (alike, alike - 1))
+    own, last = (padded_rows(data, starts[n], lengths[n], 2 * window) for n in (alike, alike - 1))
     return alike[(own == last).all(axis=1)]
 
 

@@ -125,11 +125,14 @@ def compare_bucket(before: pa.ChunkedArray, suffix: pa.ChunkedArray, window: int
         order = np.argsort(kind)
         rows, ahead, is_first = rows[order], ahead[order], starts_run(kind[order])
         found.repeated[distance, rows] = ~(is_first & np.roll(is_first, -1))
-        found.undecided[distance, rows] = is_first & ((ahead == classes[0]) | (ahead == classes[-1]))
+        at_boundary = (ahead == classes[0]) | (ahead == classes[-1])
+        found.undecided[distance, rows] = is_first & at_boundary
     return found
 
 
-def padded_rows(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+def padded_rows(
+    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int
+) -> np.ndarray:
     """Ranges of ``data`` as the rows of a matrix, filled up with zeros."""
     matrix = sliding_window_view(np.pad(data, (0, width)), width)[starts]
     matrix *= np.arange(width) < lengths[:, None]

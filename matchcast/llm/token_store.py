@@ -124,7 +124,7 @@ class TokenStore:
         return self.spark.read.schema(_INDEX).parquet(self.folder.child("index"))
 
     def documents(self) -> DataFrame:
-        """Read everything back: ``doc_id``, ``start`` in the whole stream, ``n_tokens`` and ``ids``.
+        """Read everything back: ``doc_id``, ``start`` in the stream, ``n_tokens`` and ``ids``.
 
         The ids are little-endian unsigned 32-bit numbers and include the end id.
         """

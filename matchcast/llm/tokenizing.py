@@ -107,7 +107,7 @@ def _splits_into_words(tokenizer: Tokenizer) -> bool:
 
 
 def _word_cuts(texts: Texts) -> np.ndarray:
-    """Text borders, blanks after what is surely visible, and marks after what is surely a letter."""
+    """Text borders, blanks after what is surely visible, and marks after a sure letter."""
     kinds = np.frombuffer(texts.data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
     at = np.flatnonzero(kinds != 0)
     data = np.concatenate([np.zeros(3, np.uint8), texts.data])

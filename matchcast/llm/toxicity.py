@@ -87,7 +87,8 @@ def learn_lexicon(
     stems = [term for term in weights() if term.endswith("*")]
     innocent = (
         words.where(is_innocent)
-        .where(F.exists(_stems(), lambda stem: stem.isin(stems)) & ~F.col("word").isin(*known_terms))
+        .where(F.exists(_stems(), lambda stem: stem.isin(stems)))
+        .where(~F.col("word").isin(*known_terms))
         .orderBy(F.desc("clean"), "word")
     )
     exceptions = (*exceptions, *(row.word for row in innocent.limit(max_terms).collect()))

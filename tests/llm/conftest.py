@@ -7,7 +7,7 @@ from matchcast.llm.corpus import Corpus
 from tests.llm.corpora import as_frame
 
 settings.register_profile(
-    "corpus", deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    "corpus", deadline=None, database=None, derandomize=True, suppress_health_check=[*HealthCheck]
 )
 settings.load_profile("corpus")
 

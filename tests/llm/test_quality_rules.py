@@ -45,7 +45,7 @@ def test_a_document_is_held_against_its_own_group(spark):
     rows = [document(n, prose(n, 60), source="news") for n in range(120)]
     rows += [document(200 + n, marked_up(n), source="code") for n in range(30)]
     rows += [document(300 + n, marked_up(n), lang=None, source=None) for n in range(12)]
-    strays = [document(400, marked_up(0), source="news"), document(401, marked_up(1), source="tiny")]
+    strays = [document(n, marked_up(n), source=name) for n, name in ((400, "news"), (401, "tiny"))]
     docs = as_frame(spark, rows + strays + odd_documents())
     verdicts = quality_rules.judge_quality(docs, min_group=10)
     judged = [row for row in records(verdicts) if not row["base_failed"]]

@@ -67,7 +67,7 @@ def test_learning_finds_stems_and_exceptions_and_ignores_copies(spark):
 
     clean = [document(n, mixed(n, "blorgan", "fine")) for n in range(200)] + odd_documents()
     toxic = [document(200 + n, mixed(n, "snerk", f"blorg{'aeiou'[n % 5]}x")) for n in range(25)]
-    toxic += [document(300 + n, mixed("copied", "bystander", "snerk", "blorgux")) for n in range(40)]
+    toxic += [document(300 + n, mixed("copy", "bystander", "snerk", "blorgux")) for n in range(40)]
     verdicts = [(row["doc_id"], int(row in toxic)) for row in clean + toxic] + [(0, None), (200, 0)]
     labels = spark.createDataFrame(verdicts, "doc_id long, toxic int")
     lexicon = learn_lexicon(as_frame(spark, clean + toxic), labels, known_terms={"idiot": 1.0})
