@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from matchcast import schemas
-from matchcast.schemas import LONG, TEXT, record
+from matchcast.schemas import TEXT, record
+from matchcast.sources.files import Folder
+from matchcast.sources.literals import no_rows
 from matchcast.sources.scratch import stage
 from matchcast.sources.table import Table, TableSpec
 
@@ -27,6 +29,7 @@ LIVE_FEED = Feed("live", schemas.LIVE_LINE, ("fetch_id", "fetched_ts", "gameId")
 ACCOUNT_FEED = Feed(
     "account", schemas.ACCOUNTS, ("fetch_id", "fetched_ts", "game_name", "tag_line")
 )
+FEEDS = (ACCOUNT_FEED, LIVE_FEED, RANK_FEED, MATCH_FEED)
 
 QUARANTINE = TableSpec(record(feed=TEXT, digest=TEXT, bad_line=TEXT), ("feed", "digest"))
 
@@ -48,7 +51,9 @@ def land_lines(lines: DataFrame, feed: Feed, landing_dir: str) -> None:
 
 
 def read_lines(spark: SparkSession, feed: Feed, landing_dir: str) -> DataFrame:
-    """Scan the files of a feed; see :func:`parse_lines` for the result."""
+    """Scan the files of a feed, if any have landed; see :func:`parse_lines` for the result."""
+    if not Folder(spark, landing_dir).has(feed.name):
+        return parse_lines(no_rows(spark, record(value=TEXT)), feed)
     return parse_lines(spark.read.text(f"{landing_dir}/{feed.name}", lineSep="\n"), feed)
 
 
@@ -60,12 +65,13 @@ def parse_lines(text: DataFrame, feed: Feed) -> DataFrame:
 
     Spark's parser stops after the first object and would accept two responses glued together.
     Each line is therefore parsed as the first element of an array whose second element is the
-    line's checksum: the parser gets there only if the line held nothing else.
+    line's checksum: the parser gets there only if the line held nothing else. The checksum is
+    declared as text, which any JSON value fits, so a line may have a field of that name itself.
     """
     wrapped = F.expr("""concat('{"pair":[', value, ',{"_checksum":', crc32(value), '}]}')""")
-    envelope = record(pair=ArrayType(record(feed.schema, _checksum=LONG)), corrupt=TEXT)
+    envelope = record(pair=ArrayType(record(feed.schema, _checksum=TEXT)), corrupt=TEXT)
     filled = " AND ".join(f"get(pair, 0).{name} IS NOT NULL" for name in feed.required)
-    is_good = f"corrupt IS NULL AND get(pair, 1)._checksum = crc32(value) AND {filled}"
+    is_good = f"corrupt IS NULL AND get(pair, 1)._checksum = string(crc32(value)) AND {filled}"
     # A generator keeps filters on the result from being pushed down and parsing each line again.
     parsed = F.inline(F.array(F.from_json(wrapped, envelope, _STRICT_JSON)))
     return (
@@ -76,6 +82,7 @@ def parse_lines(text: DataFrame, feed: Feed) -> DataFrame:
             f"if({is_good}, NULL, value) AS bad_line",
         )
         .select("document.*", "bad_line")
+        .drop("_checksum")
         .withColumnRenamed("gameId", "game_id")
     )
 

@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise ValueError(f"set {SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="matchcast-")
+        folder = _run_folder(spark, tempfile.gettempdir()).path
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder

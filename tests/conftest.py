@@ -35,6 +35,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample(spark):
     """The generated tables at a size where models have something to learn."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return Dataset(spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"))
 
 

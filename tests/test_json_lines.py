@@ -30,6 +30,8 @@ def test_only_one_well_typed_object_is_a_good_line(spark):
     # These lines are made up for the test, and most are deliberately corrupted.
     head = '{"fetch_id": 1, "fetched_ts": 2, "puuid": "a"'
     good = [head + "}", f"  {head}}}\r", head + ', "Status": "x", "corrupt": 1, "entries": [null]}']
+    stamps = ['"ab12"', "1.5", "true", "null", "[1]", '{"a": 1}']
+    good += [f'{head}, "_checksum": {stamp}}}' for stamp in stamps]
     bad = [
         head,
         head + "}}",
@@ -131,3 +133,8 @@ def test_bad_lines_are_quarantined_once_and_a_rerun_writes_nothing(spark, odd, t
         kept = Table(spark, f"{tmp_path}/quarantine/{feed.name}", json_lines.QUARANTINE).read()
         _, bad = parse_feed(raw(odd, "landed_lines"), feed)
         assert_same(pick(records(kept), "bad_line"), [{"bad_line": line} for line in set(bad)])
+
+
+def test_match_files_alone_build_a_store(spark, odd, tmp_path):
+    built = end_to_end.ingest_landed_files(spark, scans.land(odd, MATCH_FEED), str(tmp_path))
+    assert built.player_ranks.read().isEmpty() and not built.participants.read().isEmpty()
