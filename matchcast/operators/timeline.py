@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from matchcast.operators.keyed import top_per_key
 from matchcast.operators.skew import SAMPLES_PER_SLICE
-from matchcast.sources.scratch import checkpoint
+from matchcast.sources.scratch import checkpoint, stage
 
 _SLICE = "_slice"
 _LAST_SLICE = "_last_slice"
@@ -52,8 +52,8 @@ class Timeline:
     def mark(self, rows: DataFrame) -> DataFrame:
         """Note how many cuts each row's key has, which needs nothing but the key.
 
-        Carrying takes a second look at the events of the hot keys. If the events come from a
-        costly join, mark its input: Spark then narrows that second look before the join.
+        The events of the hot keys are fetched separately. If the events come from a costly join,
+        mark its input: Spark then tells the hot keys from the others before the join.
         """
         if not self._most_cuts:
             return rows.selectExpr("*", f"0 AS {_LAST_SLICE}")
@@ -61,21 +61,26 @@ class Timeline:
         return self._beside_cuts(rows).selectExpr(*rows.columns, n_cuts)
 
     def assign(self, events: DataFrame) -> DataFrame:
-        """Give each event its slice: the number of its key's cuts at or before it."""
+        """Give each event its slice: the number of its key's cuts at or before it.
+
+        The events of the hot keys are written once, because carrying reads them again.
+        """
         if _LAST_SLICE not in events.columns:
             events = self.mark(events)
+        uncut = events.selectExpr("*", f"0 AS {_SLICE}", f"false AS {_CARRIED}")
         if not self._most_cuts:
-            return events.selectExpr("*", f"0 AS {_SLICE}", f"false AS {_CARRIED}")
-        rows = self._beside_cuts(events).withColumn("_passed", F.lit(0))
+            return uncut
+        is_hot = F.col(_LAST_SLICE) > 0
+        rows = self._beside_cuts(events.where(is_hot)).withColumn("_passed", F.lit(0))
         position = f"struct({', '.join(self.order)})"
         for bit in reversed(range(self._most_cuts.bit_length())):
             ahead = f"_passed + {1 << bit}"
             step = f"if(try_element_at(_cuts, {ahead}) <= {position}, {ahead}, _passed)"
             rows = rows.withColumn("_passed", F.expr(step))
-        # Filters cannot pass a generator. Pushed through the binary search, one would triple in
-        # size at every step.
-        found = f"explode(array(_passed)) AS {_SLICE}"
-        return rows.selectExpr(*events.columns, found, f"false AS {_CARRIED}")
+        hot = rows.selectExpr(*events.columns, f"_passed AS {_SLICE}", f"false AS {_CARRIED}")
+        # With the constant, the optimizer drops this branch wherever only hot keys are wanted.
+        cold = uncut.where(~is_hot).withColumn(_LAST_SLICE, F.lit(0))
+        return cold.union(stage(hot, "hot-events"))
 
     def carry_last(self, events: DataFrame, count: int) -> DataFrame:
         """Copy into every slice the ``count`` assigned events directly before it."""

@@ -14,13 +14,14 @@ from matchcast.functions.encodings import category_text, or_neutral, position_co
 from matchcast.functions.splits import SEED
 from matchcast.functions.times import MILLIS_PER_SECOND
 from matchcast.game import FORM_GAMES
-from matchcast.operators.joins import lookup
+from matchcast.operators.joins import lookup, only_among
 from matchcast.operators.sides import PLAYER_STRENGTHS, Strength, compare_sides
 from matchcast.operators.skew import hot_columns, sample_share, slice_rows
 from matchcast.operators.timeline import Timeline, last_so_far
 from matchcast.schemas import DOUBLE, INT, LONG, PLAYER_RANKS, STANDING, TEXT, record
 from matchcast.sources.dataset import History
 from matchcast.sources.literals import no_rows
+from matchcast.sources.scratch import stage
 
 SEAT = record(
     match_id=TEXT, team_id=INT, puuid=TEXT, win=INT, champion_id=TEXT, team_position=TEXT
@@ -41,7 +42,7 @@ SIDE_FEATURES = record(
 TRAINING_FEATURES = record(PLAYER_FEATURES, SIDE_FEATURES)
 
 # Games whose match row is missing have no time and come after all of a player's other games.
-_END_OF_TIME = 2**63 - 1
+GAME_TIME = f"coalesce(game_creation, {2**63 - 1})"
 _ORDER = ("at", "match_id")
 
 
@@ -76,11 +77,16 @@ class Careers:
         encoded["rank"] = rank_score()
         return seats.withColumns(encoded).selectExpr(PLAYER_FEATURES.names)
 
-    def complete_seats(self, n_games: int = FORM_GAMES) -> DataFrame:
-        """Like :meth:`rated_seats` as if seats with any null had never been played; all numeric."""
+    def complete_seats(self, n_games: int = FORM_GAMES, categorical: bool = False) -> DataFrame:
+        """Like :meth:`rated_seats` as if seats with any null had never been played.
+
+        Champion and role are numbers, unless they are wanted as ``categorical`` text.
+        """
         complete = self._with_rank(self._games).dropna(subset=TRAINING_COLUMNS)
         seats = self._with_form(self._timeline.carry_last(complete, n_games), n_games)
-        encoded = {"team_position": position_code(), "rank": rank_score()}
+        as_text = {"champion_id": category_text("champion_id")}
+        encoded = as_text if categorical else {"team_position": position_code()}
+        encoded["rank"] = rank_score()
         return self._timeline.own_rows(seats).withColumns(encoded).selectExpr(PLAYER_FEATURES.names)
 
     def compare_sides(self, seats: DataFrame, strengths: Sequence[Strength]) -> DataFrame:
@@ -115,14 +121,15 @@ def _look_for_hot_keys(history: History) -> tuple[set[str], History]:
     return hot, history._replace(participants=seats, ranks=snapshots)
 
 
-def _positions(history: History) -> DataFrame:
-    games = _game_events(history.participants, history.matches)
-    return games.select("puuid", *_ORDER).union(_snapshot_events(history).select("puuid", *_ORDER))
+def _positions(sample: History) -> DataFrame:
+    seats = stage(sample.participants.select("puuid", "match_id"), "sampled-seats")
+    games = _game_events(seats, only_among(sample.matches, seats.select("match_id")))
+    return games.select("puuid", *_ORDER).union(_snapshot_events(sample).select("puuid", *_ORDER))
 
 
 def _game_events(seats: DataFrame, matches: DataFrame) -> DataFrame:
     timed = lookup(seats, matches.select("match_id", "game_creation", "game_version"), ["match_id"])
-    return timed.selectExpr("*", f"coalesce(game_creation, {_END_OF_TIME}) AS at")
+    return timed.selectExpr("*", f"{GAME_TIME} AS at")
 
 
 def _snapshot_events(history: History) -> DataFrame:
@@ -159,10 +166,8 @@ def training_features(history: History) -> DataFrame:
     return features.selectExpr(TRAINING_FEATURES.names)
 
 
-def numeric_features(history: History, champion_as_text: bool = False) -> DataFrame:
+def numeric_features(history: History) -> DataFrame:
     """The training features from complete rows only, with role and champion as numbers."""
     careers = Careers(history)
     features = careers.compare_sides(careers.complete_seats(), PLAYER_STRENGTHS)
-    if champion_as_text:
-        features = features.withColumn("champion_id", category_text("champion_id"))
     return features.selectExpr(TRAINING_FEATURES.names)

@@ -1,18 +1,20 @@
 """Keeping a written table of training features equal to a full rebuild, at the cost of the changes.
 
 A new or late game changes its players' form in their following games, and through the side means
-everyone else's row in those games. So a refresh recomputes the careers of the touched players,
-keeps the seats that came out differently, and compares the sides again in just their matches.
+everyone else's row in those games. So a refresh recomputes each touched player's career from the
+earliest change on, keeps the seats that came out differently, and compares the sides again in just
+their matches.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.operators.joins import Bounded, lookup
+from matchcast.functions.times import MILLIS_PER_SECOND
+from matchcast.game import FORM_GAMES
+from matchcast.operators.joins import Bounded, lookup, only_among
+from matchcast.operators.keyed import top_per_key
 from matchcast.operators.sides import PLAYER_STRENGTHS
-from matchcast.plans.features import TRAINING_FEATURES, Careers, training_features
+from matchcast.plans.features import GAME_TIME, SEAT, TRAINING_FEATURES, Careers, training_features
 from matchcast.plans.model_data import ROW_KEY
 from matchcast.sources.dataset import History
 from matchcast.sources.literals import no_rows
@@ -22,9 +24,7 @@ from matchcast.sources.table import Table, TableSpec
 
 FEATURE_TABLE = TableSpec(TRAINING_FEATURES, ROW_KEY)
 
-# Once the new rows are this share of the seats, nearly every career is touched and it is quicker
-# to recompute them all. Either way, only the rows that came out differently are written.
-RECOMPUTE_ALL_AT_SHARE = 0.1
+_TAKEN_AT = f"snapshot_ts * {MILLIS_PER_SECOND}"
 
 
 def feature_table(spark: SparkSession, feature_dir: str) -> Table:
@@ -48,30 +48,57 @@ def refresh_features(spark: SparkSession, store_dir: str, feature_dir: str) -> D
     if reflected.keys() != versions.keys():
         return features.replace(training_features(history), versions)
     news = History(*(table.written_since(reflected[table.folder]) for table in sources))
-    if news.participants.count() > RECOMPUTE_ALL_AT_SHARE * history.participants.count():
-        return features.merge(_differing(training_features(history), features.read()), versions)
     return features.merge(_rows_changed_by(news, history, features.read()), versions)
 
 
 def _rows_changed_by(news: History, history: History, stored: DataFrame) -> DataFrame:
-    players = Bounded.computed(_touched_players(news, history)).broadcast_if_small()
-
-    def theirs(rows: DataFrame) -> DataFrame:
-        return rows.join(players, "puuid", "left_semi")
-
-    careers = Careers(History(theirs(history.participants), history.matches, theirs(history.ranks)))
-    moved = stage(_differing(careers.rated_seats(), theirs(stored)), "moved-seats")
+    tails, since = career_tails(news, history, stored)
+    careers = Careers(tails)
+    rated = _from_change_on(careers.rated_seats(), since)
+    moved = stage(_differing(rated, _from_change_on(stored, since)), "moved-seats")
     matches = Bounded.computed(moved.select("match_id").distinct()).broadcast_if_small()
     before = stored.join(matches, "match_id", "left_semi")
     unmoved = before.join(moved, list(ROW_KEY), "left_anti").selectExpr(moved.columns)
     return _differing(careers.compare_sides(moved.union(unmoved), PLAYER_STRENGTHS), before)
 
 
-def _touched_players(news: History, history: History) -> DataFrame:
-    """Players with a new seat, a new snapshot, or a seat in a match that has now got its time."""
-    retimed = history.participants.join(news.matches, "match_id", "left_semi")
-    ids = [rows.select("puuid") for rows in (news.participants, news.ranks, retimed)]
-    return reduce(DataFrame.union, ids).distinct()
+def career_tails(news: History, history: History, stored: DataFrame) -> tuple[History, Bounded]:
+    """The part of the history that the ``news`` can affect, and ``since`` when for each player.
+
+    That is a player's games and snapshots from their earliest change on, and just enough before it
+    to start from: the games that make up the form, and one snapshot.
+    """
+    changed = Bounded.counted(stage(_changed_seats(news, history), "changed-seats"))
+    moments = changed.rows.selectExpr("puuid", f"{GAME_TIME} AS at")
+    moments = moments.union(news.ranks.selectExpr("puuid", _TAKEN_AT))
+    since = Bounded.computed(moments.groupBy("puuid").agg(F.min("at").alias("since")))
+
+    unchanged = stored.join(changed.broadcast_if_small(), list(ROW_KEY), "left_anti")
+    games = _tail(unchanged, since, [GAME_TIME, "match_id"], FORM_GAMES)
+    games = stage(games.select(changed.rows.columns).union(changed.rows), "career-tails")
+    ranks = stage(_tail(history.ranks, since, [_TAKEN_AT], 1), "rank-tails")
+    matches = games.selectExpr("match_id", "game_creation", "string(NULL) AS game_version")
+    return History(games, matches.distinct(), ranks), since
+
+
+def _changed_seats(news: History, history: History) -> DataFrame:
+    """The new seats, and those of matches that have only now got their time."""
+    retimed = only_among(history.participants, news.matches.select("match_id"))
+    seats = news.participants.union(retimed).select(SEAT.names).distinct().to(SEAT)
+    matches = only_among(history.matches, seats.select("match_id"))
+    return lookup(seats, matches.select("match_id", "game_creation"), ["match_id"])
+
+
+def _tail(events: DataFrame, since: Bounded, order: list[str], n_before: int) -> DataFrame:
+    theirs = lookup(events, since.broadcast_if_small(), ["puuid"], "inner")
+    is_before, newest_first = F.expr(f"{order[0]} < since"), [F.expr(by).desc() for by in order]
+    before = top_per_key(theirs.where(is_before), ["puuid"], newest_first, n_before, "place")
+    return theirs.where(~is_before).union(before.drop("place")).drop("since")
+
+
+def _from_change_on(seats: DataFrame, since: Bounded) -> DataFrame:
+    theirs = lookup(seats, since.broadcast_if_small(), ["puuid"], "inner")
+    return theirs.where(f"{GAME_TIME} >= since").select(seats.columns)
 
 
 def _differing(rows: DataFrame, stored: DataFrame) -> DataFrame:

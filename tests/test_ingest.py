@@ -7,6 +7,7 @@ from matchcast.queries import features_sql, store_sql
 from matchcast.queries.features import refresh_training_features
 from matchcast.queries.store import seats_in_full
 from matchcast.schemas import MATCH_PAYLOADS, RANK_PAYLOADS
+from matchcast.sources.dataset import History
 from matchcast.sources.store import Store
 from tests.support import assert_same, frame, sql_rows, stopped_at
 from tests.worlds import SOLO, document, rank_response, seat
@@ -90,8 +91,7 @@ def test_a_run_stopped_in_every_stage_is_finished_by_reruns(spark, odd, tmp_path
     assert (versions(store), refresh.feature_table(spark, feature_dir).version) == finished
 
 
-def test_a_refresh_by_touched_players_equals_a_rebuild(spark, odd, as_if_huge, monkeypatch):
-    monkeypatch.setattr(refresh, "RECOMPUTE_ALL_AT_SHARE", 1)
+def test_a_refresh_by_touched_players_equals_a_rebuild(spark, odd, as_if_huge):
     expected = sql_rows(odd, features_sql.REFRESH_TRAINING_FEATURES)
     assert_same(refresh_training_features(spark, odd.folder), expected)
 
@@ -116,3 +116,16 @@ def test_a_refresh_writes_only_what_a_late_match_or_a_new_rank_changes(spark, st
     assert refreshed_matches() == refreshed_matches() == []
     table = refresh.feature_table(spark, str(tmp_path / "features"))
     assert_same(table.read(), features.training_features(store.history()))
+
+
+def test_a_recent_late_match_leaves_most_of_a_long_career_alone(spark, store, tmp_path):
+    games = [document(n, 1, f"m{n}", [seat("hidden")], gameCreation=1000 * n) for n in range(200)]
+    climb = [rank_response(n, 20 * n, "hidden", (SOLO, "GOLD")) for n in range(11)]
+    run(store, *games[:195], *games[196:])
+    ranks.append_snapshots(frame(spark, RANK_PAYLOADS, climb), store.player_ranks)
+    stored = refresh.refresh_features(spark, store.folder, str(tmp_path / "features"))
+    late = run(store, games[195])
+    news = History(late.participants, late.matches, store.player_ranks.read().where("false"))
+    tails, _ = refresh.career_tails(news, store.history(), stored)
+    assert values(tails.participants, "match_id") == [(f"m{n}",) for n in range(185, 200)]
+    assert values(tails.ranks, "snapshot_ts") == [(180,), (200,)]
