@@ -82,19 +82,7 @@ def upsert_players(seen: DataFrame, players: Table) -> DataFrame:
 
     Only rows that change something are written, and they are returned.
     """
-    stored = players.matching(seen).selectExpr("puuid", "struct(*) AS stored")
-    changes = (
-        combine_sightings(seen)
-        .join(stored, "puuid", "left")
-        .where("stored IS NULL OR last_seen_ts > stored.last_seen_ts")
-        .selectExpr(
-            "puuid",
-            "coalesce(stored.region, region) AS region",
-            "coalesce(stored.first_seen_ts, first_seen_ts) AS first_seen_ts",
-            "last_seen_ts",
-        )
-    )
-    return players.merge(changes)
+    return players.merge(combine_sightings(seen).drop(ORIGIN))
 
 
 def ingest_matches(payloads: DataFrame, store_dir: str) -> Ingested:

@@ -5,6 +5,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchcast import schemas
 from matchcast.operators.keyed import earliest
@@ -15,9 +16,10 @@ from matchcast.sources.scratch import scratch_path
 from matchcast.sources.table import Table, TableSpec
 
 # A streamed row remembers the fetch it came from, so that an earlier fetch arriving late can still
-# replace it. Loaded and batch-inserted rows have no origin; null sorts first, so they always stay.
+# replace it. Loaded and batch-inserted rows have no origin, so they always stay.
 ORIGIN = "_origin"
 _WITH_ORIGIN = record(**{ORIGIN: record(fetched_ts=LONG, fetch_id=LONG, seat=INT)})
+_IS_EARLIER = f"new.{ORIGIN} < old.{ORIGIN}"
 
 
 def origin(seat: str = "0") -> Column:
@@ -40,17 +42,24 @@ def combine_sightings(rows: DataFrame, key: Sequence[str] = ("puuid",)) -> DataF
     )
 
 
+def _first_origin_stays(schema: StructType, *key: str) -> TableSpec:
+    return TableSpec(record(schema, _WITH_ORIGIN), key, when=_IS_EARLIER)
+
+
 SPECS = {
-    "players": TableSpec(record(schemas.PLAYERS, _WITH_ORIGIN), ("puuid",), combine_sightings),
-    "ranked_matches": TableSpec(
-        record(schemas.RANKED_MATCHES, _WITH_ORIGIN), ("match_id",), first_origin_wins
-    ),
-    "participants": TableSpec(
-        record(schemas.PARTICIPANTS, _WITH_ORIGIN), ("match_id", "puuid"), first_origin_wins
-    ),
-    "player_ranks": TableSpec(
-        record(schemas.PLAYER_RANKS, _WITH_ORIGIN), ("puuid", "snapshot_ts"), first_origin_wins
+    "players": TableSpec(
+        record(schemas.PLAYERS, _WITH_ORIGIN),
+        ("puuid",),
+        when=f"{_IS_EARLIER} OR new.last_seen_ts > old.last_seen_ts",
+        updates={
+            name: f"if({_IS_EARLIER}, new.{name}, old.{name})"
+            for name in ("region", "first_seen_ts", ORIGIN)
+        }
+        | {"last_seen_ts": "greatest(new.last_seen_ts, old.last_seen_ts)"},
     ),
+    "ranked_matches": _first_origin_stays(schemas.RANKED_MATCHES, "match_id"),
+    "participants": _first_origin_stays(schemas.PARTICIPANTS, "match_id", "puuid"),
+    "player_ranks": _first_origin_stays(schemas.PLAYER_RANKS, "puuid", "snapshot_ts"),
 }
 
 REJECTED_DOCUMENTS = TableSpec(schemas.MATCH_LINE, ("fetch_id",))
@@ -90,4 +99,4 @@ class Store:
     def history(self) -> History:
         """The stored games and ranks."""
         tables = (self.participants, self.ranked_matches, self.player_ranks)
-        return History(*(table.read_often() for table in tables))
+        return History(*(table.read() for table in tables))

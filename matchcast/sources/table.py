@@ -1,51 +1,44 @@
 """A keyed Parquet table whose writes are atomic and safe to repeat.
 
-Plain Parquet has no keys and no upsert, so a table is a list of immutable Parquet folders, named
-by its newest manifest. *Settled* parts never share a key. *Pending* parts hold changes that may
-repeat keys; the table's combine rule folds them in when it is read. A write therefore costs as
-much as its own rows, never a rewrite of the table. Each table has one writer at a time.
+Plain Parquet has no keys and no upsert, so a table is the list of immutable files that its newest
+manifest names. They hold each key once, and a read is a plain scan. A write adds files, and copies
+only those old ones in which a row really changes. Each table has one writer at a time.
 """
 
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchcast.operators.joins import BROADCAST_ROWS, only_among
-from matchcast.operators.keyed import latest
+from matchcast.operators.joins import Bounded, only_among
 from matchcast.schemas import LONG, record
 from matchcast.sources.files import Folder, Manifests, unique_name
 from matchcast.sources.literals import cast_to, no_rows
-from matchcast.sources.scratch import stage
+from matchcast.sources.scratch import checkpoint
 
-VERSION = "_version"
-
-# Parts are folded together once they are this many. Pending ones are folded into the settled rows
-# only when they are this large a share of them, so rewriting stays proportional to the changes.
+# Once twice this many writes have left files, those of the smaller half are joined.
 COMPACT_AT_PARTS = 32
-COMPACT_AT_SHARE = 0.25
 
 Marks = dict[str, int]
-
-
-def last_write_wins(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The combine rule under which a change replaces the row with its key."""
-    return latest(rows, key, [VERSION])
+Part = list[str]
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table holds. Columns that start with ``_`` are seen only by ``combine``.
+    """What a table holds, and how a ``new`` row is merged with the ``old`` row of its key.
 
-    ``combine`` reduces rows to one per key. It is applied to its own output again, so it must
-    give the same result however the rows are grouped.
+    As in SQL's MERGE, the row changes ``when`` a condition holds, by default when the two differ,
+    and a column takes its ``updates`` expression or else the new value. Columns that start with
+    ``_`` are seen only by these rules.
     """
 
     schema: StructType
     key: tuple[str, ...]
-    combine: Callable[[DataFrame, Sequence[str]], DataFrame] = last_write_wins
+    when: str = "new != old"
+    updates: Mapping[str, str] = field(default_factory=dict)
 
 
 class Table:
@@ -63,16 +56,15 @@ class Table:
         self.spec = spec
         self.key = list(spec.key)
         self.columns = [name for name in spec.schema.names if not name.startswith("_")]
-        self._schema = record(spec.schema, **{VERSION: LONG})
+        self._schema = record(spec.schema, _version=LONG)
         self._manifests = Manifests(spark, self.folder)
         manifest = self._manifests.newest()
-        declared = {"schema": spec.schema.simpleString(), "key": self.key}
+        declared = {"schema": spec.schema.simpleString(), "key": self.key, "format": 2}
         if manifest is None:
-            settled = [Folder(spark, base).qualified()] if base else []
-            state = {"settled": settled, "pending": {}, "marks": {}}
-            self._manifests.publish(declared | state, after=None)
+            parts = [self._list(base)] if base else []
+            self._manifests.publish(declared | {"parts": parts, "marks": {}}, after=None)
         elif any(manifest.get(name) != value for name, value in declared.items()):
-            raise ValueError(f"{self.folder} holds a table with other columns or another key")
+            raise ValueError(f"{self.folder} holds other columns, another key or an older format")
 
     @property
     def version(self) -> int:
@@ -84,24 +76,18 @@ class Table:
         """The latest value of every mark."""
         return self._manifests.newest()["marks"]
 
-    def has_reached(self, marks: Marks) -> bool:
+    def has_reached(self, marks: Marks | None) -> bool:
         """Whether a write with these marks, or with later ones, has been made."""
-        return _has_reached(self._manifests.newest(), marks)
+        known = self.marks
+        return bool(marks) and all(name in known and known[name] >= marks[name] for name in marks)
 
     def read(self) -> DataFrame:
         """The rows as they are now, one per key. Later writes do not change the result."""
-        return self._current(self._manifests.newest()).selectExpr(self.columns)
-
-    def read_often(self) -> DataFrame:
-        """Like :meth:`read`, but a fold that shuffles the whole table is done now and only once."""
-        rows, manifest = self.read(), self._manifests.newest()
-        return stage(rows, "table") if _n_pending(manifest) > BROADCAST_ROWS else rows
+        return self._scan(*self._manifests.newest()["parts"]).select(self.columns)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``rows``."""
-        manifest = self._manifests.newest()
-        found = only_among(self._scan(_parts(manifest)), rows.select(self.key))
-        return (self._combine(found) if manifest["pending"] else found).selectExpr(self.columns)
+        return only_among(self.read(), rows.select(self.key))
 
     def absent(
         self, rows: DataFrame, key: Sequence[str] | None = None, among: DataFrame | None = None
@@ -111,16 +97,15 @@ class Table:
         ``among`` holds some key columns with at least every value that ``rows`` have in them. Only
         the stored rows that agree with it are then shuffled.
         """
-        stored = self._scan(_parts(self._manifests.newest())).select(self.key)
-        if among is not None:
-            stored = only_among(stored, among)
+        stored = self.read().select(self.key)
+        stored = stored if among is None else only_among(stored, among)
         return rows.join(stored, list(key or self.key), "left_anti")
 
     def written_since(self, version: int) -> DataFrame:
-        """Every row written after ``version``; after a compaction, the older ones too."""
-        known = set(_parts(self._manifests.numbered(version)))
-        parts = [part for part in _parts(self._manifests.newest()) if part not in known]
-        return self._scan(parts).selectExpr(self.columns)
+        """The rows that were added or changed after ``version``."""
+        known = self._manifests.numbered(version)["parts"]
+        parts = [part for part in self._manifests.newest()["parts"] if part not in known]
+        return self._scan(*parts).where(f"_version > {version}").select(self.columns)
 
     def insert(self, rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
         """Add those of ``rows`` (one per key) that are :meth:`absent`; return them as written."""
@@ -128,107 +113,89 @@ class Table:
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Add rows whose keys the caller knows to be new, and return them as written."""
-        return self._add(rows, marks, pending=False)
+        manifest = self._manifests.newest()
+        if self.has_reached(marks):
+            return self._scan().select(self.columns)
+        part = self._write(self._stamped(rows, manifest))
+        self._commit(manifest, marks, [*manifest["parts"], part])
+        return self._scan(part).select(self.columns)
 
     def merge(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
-        """Record changes for the combine rule to fold in, and return them as written."""
-        return self._add(rows, marks, pending=True)
+        """Add or update ``rows`` (one per key, never null); return the rows that changed."""
+        manifest, names = self._manifests.newest(), self.spec.schema.names
+        if not manifest["parts"] or self.has_reached(marks):
+            return self.append(rows, marks)
+        new, n_new = Bounded.computed(self._stamped(rows, manifest).select(names))
+        stored = self._scan(*manifest["parts"]).select(*names, "_metadata.file_name")
+        old = Bounded(new.select(self.key), n_new).sift(stored)
+        pairs = new.select(*self.key, F.struct(names).alias("new")).join(
+            old.select(*self.key, "file_name", F.struct(names).alias("old")), self.key, "left"
+        )
+        updates = {name: f"new.{name}" for name in names} | dict(self.spec.updates)
+        merged = [f"if(file_name IS NULL, new.{name}, {updates[name]}) AS {name}" for name in names]
+        changed = pairs.where(f"file_name IS NULL OR ({self.spec.when})")
+        changed = checkpoint(changed.selectExpr("file_name", *merged))
+
+        counts = dict(changed.groupBy("file_name").count().collect())
+        stale = {path for part in manifest["parts"] for path in part if _name(path) in counts}
+        keys = Bounded(changed.select(self.key), sum(counts.values())).broadcast_if_small()
+        others = self._scan(sorted(stale)).join(keys, self.key, "left_anti")
+        copy = others.unionByName(self._stamped(changed, manifest)).hint("rebalance")
+        parts = [[path for path in part if path not in stale] for part in manifest["parts"]]
+        self._commit(manifest, marks, [*parts, self._write(copy) if counts else []])
+        return changed.select(self.columns)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Make ``rows`` (one per key) and ``marks`` all that the table holds; return the rows."""
         manifest = self._manifests.newest()
-        part = self._write(rows, manifest)
-        self._commit({**manifest, "marks": {}}, marks, settled=[part], pending={})
-        return self._scan([part]).selectExpr(self.columns)
+        part = self._write(self._stamped(rows, manifest))
+        self._commit(manifest | {"parts": None, "marks": {}}, marks, [part])
+        return self._scan(part).select(self.columns)
 
     def compact(self) -> None:
-        """Rewrite the table as one settled part. The old parts stay for running readers."""
-        manifest = self._manifests.newest()
-        part = self._write(self._current(manifest).hint("rebalance"), manifest)
-        self._commit(manifest, None, settled=[part], pending={})
-
-    def _add(self, rows: DataFrame, marks: Marks | None, pending: bool) -> DataFrame:
-        manifest = self._manifests.newest()
-        if marks and _has_reached(manifest, marks):
-            return self._scan([]).selectExpr(self.columns)
-        part = self._write(rows, manifest)
-        written = self._scan([part]).selectExpr(self.columns)
-        n_rows = written.count()
-        if n_rows and pending:
-            self._commit(manifest, marks, pending={**manifest["pending"], part: n_rows})
-        elif n_rows:
-            self._commit(manifest, marks, settled=[*manifest["settled"], part])
-        elif marks:
-            self._commit(manifest, marks)
-        self._tidy()
-        return written
-
-    def _tidy(self) -> None:
-        """Keep the number of parts bounded, however many small writes a stream makes."""
+        """Rewrite the table in files of even size. The old files stay for running readers."""
         manifest = self._manifests.newest()
-        settled, pending = manifest["settled"], manifest["pending"]
-        if len(pending) >= COMPACT_AT_PARTS:
-            if self._size(*pending) >= COMPACT_AT_SHARE * self._size(*settled):
-                self.compact()
-            else:
-                folded = self._write(self._combine(self._scan(pending)), manifest)
-                self._commit(manifest, None, pending={folded: self._scan([folded]).count()})
-        elif len(settled) >= 2 * COMPACT_AT_PARTS:
-            by_size = sorted(settled, key=self._size)
-            smallest = self._scan(by_size[:COMPACT_AT_PARTS]).hint("rebalance")
-            folded = self._write(smallest, manifest)
-            self._commit(manifest, None, settled=[*by_size[COMPACT_AT_PARTS:], folded])
-
-    def _write(self, rows: DataFrame, manifest: dict) -> str:
-        """Write a part in the stored layout, stamped with the version that follows ``manifest``."""
-        version = manifest["version"] + 1
-        values = {name: f"`{name}`" for name in [*self.columns, *rows.columns]} | {VERSION: version}
-        typed = [cast_to(field, values.get(field.name, "NULL")) for field in self._schema]
-        part = unique_name(f"{version:06d}")
-        rows.selectExpr(*typed).write.parquet(self._locate(part))
-        return part
-
-    def _commit(self, manifest: dict, marks: Marks | None, **parts) -> None:
-        content = {**manifest, **parts, "marks": {**manifest["marks"], **(marks or {})}}
-        self._manifests.publish(content, after=manifest)
-
-    def _current(self, manifest: dict) -> DataFrame:
-        """Fold the pending parts in. While they are few, only the rows they touch are shuffled."""
-        settled, n_pending = self._scan(manifest["settled"]), _n_pending(manifest)
-        if not n_pending:
-            return settled
-        if n_pending > BROADCAST_ROWS or not manifest["settled"]:
-            return self._combine(self._scan(_parts(manifest)))
-        pending = self._scan(manifest["pending"])
-        changed = F.broadcast(pending.select(self.key).dropna())
-        contested = settled.join(changed, self.key, "left_semi").unionByName(pending)
-        return settled.join(changed, self.key, "left_anti").unionByName(self._combine(contested))
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        combined = self.spec.combine(rows, self.key)
-        return combined.selectExpr(*self.spec.schema.names, f"cast(NULL AS bigint) AS {VERSION}")
-
-    def _scan(self, parts: Collection[str]) -> DataFrame:
-        if not parts:
-            return no_rows(self.spark, self._schema)
-        return self.spark.read.schema(self._schema).parquet(*map(self._locate, parts))
-
-    def _size(self, *parts: str) -> int:
-        return sum(Folder(self.spark, self._locate(part)).size_in_bytes() for part in parts)
-
-    def _locate(self, part: str) -> str:
-        """A part is a subfolder's name, or the full address of the rows the table began with."""
-        return part if "/" in part else f"{self.folder}/{part}"
-
-
-def _parts(manifest: dict) -> list[str]:
-    return [*manifest["settled"], *manifest["pending"]]
-
-
-def _n_pending(manifest: dict) -> int:
-    return sum(manifest["pending"].values())
-
-
-def _has_reached(manifest: dict, marks: Marks) -> bool:
-    known = manifest["marks"]
-    return all(name in known and known[name] >= value for name, value in marks.items())
+        part = self._write(self._scan(*manifest["parts"]).hint("rebalance"))
+        self._commit(manifest, None, [part])
+
+    def _commit(self, manifest: dict, marks: Marks | None, parts: list[Part]) -> None:
+        parts = [part for part in parts if part]
+        if len(parts) >= 2 * COMPACT_AT_PARTS:
+            parts.sort(key=lambda part: sum(self._size(path) for path in part))
+            smallest = self._scan(*parts[:COMPACT_AT_PARTS]).hint("rebalance")
+            parts[:COMPACT_AT_PARTS] = [self._write(smallest)]
+        content = manifest | {"parts": parts, "marks": manifest["marks"] | (marks or {})}
+        if content != manifest:
+            self._manifests.publish(content, after=manifest)
+
+    def _stamped(self, rows: DataFrame, manifest: dict) -> DataFrame:
+        """Rows in the stored layout, with the version that follows ``manifest``."""
+        values = {name: f"`{name}`" for name in [*self.columns, *rows.columns]}
+        values["_version"] = manifest["version"] + 1
+        return rows.selectExpr([cast_to(c, values.get(c.name, "NULL")) for c in self._schema])
+
+    def _write(self, rows: DataFrame) -> Part:
+        """Write a subfolder and list its files relative to the table, unless it has no rows."""
+        name = unique_name("part")
+        rows.write.parquet(f"{self.folder}/{name}")
+        part = [f"{name}/{_name(path)}" for path in self._list(f"{self.folder}/{name}")]
+        return [] if len(part) == 1 and self._scan(part).isEmpty() else part
+
+    def _list(self, path: str) -> Part:
+        return sorted(map(unquote, self.spark.read.schema(self._schema).parquet(path).inputFiles()))
+
+    def _scan(self, *parts: Part) -> DataFrame:
+        paths = [self._locate(path) for part in parts for path in part]
+        reader = self.spark.read.schema(self._schema)
+        return reader.parquet(*paths) if paths else no_rows(self.spark, self._schema)
+
+    def _size(self, path: str) -> int:
+        return Folder(self.spark, self._locate(path)).size_in_bytes()
+
+    def _locate(self, path: str) -> str:
+        """Only the files that the table began with have a full address."""
+        return path if ":/" in path else f"{self.folder}/{path}"
+
+
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]

@@ -1,9 +1,9 @@
 """Reading landing folders as streams and applying each micro-batch to tables.
 
 A response can arrive days late and must still count, so no stream here has a watermark. Unbounded
-state belongs in tables, not in executors: a batch is reduced and written as changes, under combine
-rules for which neither order nor repetition matters. Each write is marked with its batch number,
-which makes a batch that is replayed after a stop a no-op.
+state belongs in tables, not in executors: a batch is reduced and merged in, under rules for which
+neither order nor repetition matters. Each write is marked with its batch number, which makes a
+batch that is replayed after a stop a no-op.
 """
 
 from collections.abc import Callable

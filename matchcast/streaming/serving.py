@@ -2,6 +2,7 @@
 
 Ranks, form and the model are fixed when a stream starts and worked out once, so a batch costs only
 a few lookups. Restart the stream to pick up newer ones; it continues where it left off.
+:mod:`matchcast.streaming.fresh_scores` follows ranks and matches as they arrive instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from matchcast.schemas import DOUBLE, FETCH, INT, LONG, TEXT, record
 from matchcast.sources.scratch import stage
 from matchcast.sources.table import Marks, Table, TableSpec
 from matchcast.streaming.runner import Schedule
-from matchcast.streaming.views import latest_fetch_wins
+from matchcast.streaming.views import IS_LATER_FETCH
 
 
 def _enriched(polls: DataFrame, batch: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ class LiveScores:
     SPEC = TableSpec(
         record(record(match_id=TEXT), FETCH, n_seats=INT, blue_team=DOUBLE, red_team=DOUBLE),
         ("match_id",),
-        latest_fetch_wins,
+        IS_LATER_FETCH,
     )
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -1,8 +1,8 @@
 """Keeping the store current from streams of responses.
 
-A batch never reads the store. Its rows are written with the fetch that they came from, and the
-tables' combine rules let stored rows stay and the earliest fetch win, whenever it arrives. The
-tables therefore end as a batch ingest of the same responses would leave them.
+A batch's rows are written with the fetch that they came from. Nearly all have new keys and are
+appended; a stored row is replaced only by an earlier fetch that arrives late. The tables therefore
+end as a batch ingest of the same responses would leave them.
 """
 
 from functools import partial

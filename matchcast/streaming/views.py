@@ -4,49 +4,75 @@ Each view lives in a folder. ``follow`` starts the stream that maintains it, and
 rows at any time, from any application.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
 from matchcast.functions.times import MILLIS_PER_DAY, MILLIS_PER_SECOND, utc_date
+from matchcast.game import FORM_GAMES
 from matchcast.operators.joins import Bounded, only_among
-from matchcast.operators.keyed import earliest, latest
+from matchcast.operators.keyed import earliest
 from matchcast.plans import documents, form, model_data, ranks
-from matchcast.schemas import (
-    DATE,
-    DOUBLE,
-    FETCH,
-    FETCH_ORDER,
-    FLAG,
-    INT,
-    LONG,
-    STANDING,
-    TEXT,
-    record,
-)
+from matchcast.schemas import DATE, FETCH, FETCH_ORDER, FLAG, LONG, STANDING, TEXT, record
 from matchcast.sources.scratch import checkpoint
 from matchcast.sources.table import Marks, Table, TableSpec
 from matchcast.streaming.runner import Schedule
 
+_NEW_FETCH, _OLD_FETCH = "(new.fetched_ts, new.fetch_id)", "(old.fetched_ts, old.fetch_id)"
+IS_LATER_FETCH = f"{_NEW_FETCH} > {_OLD_FETCH}"
+IS_EARLIER_FETCH = f"{_NEW_FETCH} < {_OLD_FETCH}"
+
+
+class GameDocuments:
+    """The document that stands for each match: its first fetch, even if that arrives last."""
+
+    SPEC = TableSpec(
+        record(
+            record(match_id=TEXT),
+            FETCH,
+            game_creation=LONG,
+            puuids=ArrayType(TEXT),
+            results=ArrayType(FLAG),
+        ),
+        ("match_id",),
+        IS_EARLIER_FETCH,
+    )
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = Table(spark, folder, self.SPEC)
 
-def latest_fetch_wins(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The combine rule under which an older response arriving late replaces nothing."""
-    return latest(rows, key, FETCH_ORDER)
+    def changes(self, payloads: DataFrame) -> Bounded:
+        """The documents that a batch brings in, with ``is_new``, and those that they replace."""
+        stored = self.table.matching(documents.match_ids(payloads))
+        new, old = (
+            rows.select("match_id", F.struct(self.table.columns).alias(name))
+            for name, rows in (("new", form.game_documents(payloads)), ("old", stored))
+        )
+        return Bounded.computed(
+            new.join(old, "match_id", "left")
+            .where(f"old IS NULL OR {IS_EARLIER_FETCH}")
+            .selectExpr("stack(2, true, new, false, old) AS (is_new, document)")
+            .where("document IS NOT NULL")
+            .select("document.*", "is_new")
+        )
 
+    def after(self, changes: Bounded) -> DataFrame:
+        """All documents as they will be once the changes are applied."""
+        changed = Bounded(changes.rows.select("match_id"), changes.at_most).broadcast_if_small()
+        others = self.table.read().join(changed, "match_id", "left_anti")
+        return others.unionByName(changes.rows.where("is_new").drop("is_new"))
 
-def earliest_fetch_wins(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The combine rule under which the first fetch counts, even if it arrives last."""
-    return earliest(rows, key, FETCH_ORDER)
+    def apply(self, changes: Bounded, marks: Marks) -> None:
+        """Store the changes. Do this last: afterwards the replaced documents are out of sight."""
+        self.table.merge(changes.rows.where("is_new"), marks)
 
 
 class CurrentRanks:
     """The rank that serving would use for each player."""
 
     SPEC = TableSpec(
-        record(record(puuid=TEXT), FETCH, STANDING, is_default=FLAG), ("puuid",), latest_fetch_wins
+        record(record(puuid=TEXT), FETCH, STANDING, is_default=FLAG), ("puuid",), IS_LATER_FETCH
     )
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -72,29 +98,19 @@ class CurrentRanks:
 class RecentForm:
     """Each player's win share over their latest games of any queue.
 
-    An earlier fetch of a match can arrive late and name other players, which takes a game out of
-    somebody's latest ten. So all documents are kept, and a batch recomputes exactly the players
-    named in its own documents or in those they may replace.
+    A player's row lists their latest games, and a batch is folded into the lists of the players it
+    names. An earlier fetch of a match can arrive late and name other players, which takes a game
+    off a list, so lists hold ``reserve`` more games than the form needs. The stored documents are
+    searched only for a player whose whole reserve is used up.
     """
 
-    GAMES = TableSpec(
-        record(
-            record(match_id=TEXT),
-            FETCH,
-            game_creation=LONG,
-            puuids=ArrayType(TEXT),
-            results=ArrayType(FLAG),
-        ),
-        ("match_id",),
-        earliest_fetch_wins,
-    )
-    FORMS = TableSpec(
-        record(puuid=TEXT, n_games=INT, latest_match_id=TEXT, winrate=DOUBLE), ("puuid",)
-    )
+    GAME = record(game_creation=LONG, match_id=TEXT, won=FLAG)
+    LISTS = TableSpec(record(puuid=TEXT, latest=ArrayType(GAME), unlisted=GAME), ("puuid",))
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.games = Table(spark, f"{folder}/games", self.GAMES)
-        self.forms = Table(spark, f"{folder}/forms", self.FORMS)
+    def __init__(self, spark: SparkSession, folder: str, reserve: int = FORM_GAMES):
+        self.games = GameDocuments(spark, f"{folder}/games")
+        self.lists = Table(spark, f"{folder}/lists", self.LISTS)
+        self.length = FORM_GAMES + reserve
 
     def follow(self, match_payloads: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Apply a stream of match documents."""
@@ -102,20 +118,53 @@ class RecentForm:
 
     def read(self) -> DataFrame:
         """One row per player who is named in a document."""
-        return self.forms.read().where("n_games IS NOT NULL")
+        recent = self.lists.read().withColumn("recent", F.slice("latest", 1, FORM_GAMES))
+        return recent.where("size(recent) > 0").select(
+            "puuid",
+            F.size("recent").alias("n_games"),
+            F.expr("recent[0].match_id AS latest_match_id"),
+            form.win_share("recent").alias("winrate"),
+        )
 
     def _apply(self, batch: DataFrame, marks: Marks) -> None:
-        """Write the forms first: once the games are merged, the replaced ones are out of sight."""
-        stored = self.games.matching(documents.match_ids(batch))
-        contested = checkpoint(form.game_documents(batch).unionByName(stored))
-        n_seats = contested.selectExpr("zeroifnull(sum(size(puuids)))").first()[0]
-        players = Bounded(contested.selectExpr("explode(puuids) AS puuid").distinct(), n_seats)
-        matches = Bounded(contested.select("match_id"), n_seats)
-        winners = earliest_fetch_wins(contested, ["match_id"])
-        others = self.games.read().join(matches.broadcast_if_small(), "match_id", "left_anti")
-        games = players.sift(form.player_games(others.unionByName(winners)))
-        self.forms.merge(players.rows.join(form.recent_form(games), "puuid", "left"), marks)
-        self.games.merge(winners, marks)
+        changes = self.games.changes(batch)
+        lists = checkpoint(self._folded(form.player_games(changes.rows)))
+        is_short = f"size(latest) < {FORM_GAMES} AND unlisted IS NOT NULL"
+        short = Bounded.counted(lists.where(is_short).select("puuid"))
+        if short.at_most:
+            games = form.player_games(self.games.after(changes))
+            theirs = games.join(short.broadcast_if_small(), "puuid", "left_semi")
+            found = short.rows.join(self._newest(_listed(theirs)), "puuid", "left")
+            lists = lists.where(f"NOT ({is_short})").union(self._cut(found, "NULL"))
+        self.lists.merge(lists, marks)
+        self.games.apply(changes, marks)
+
+    def _folded(self, seats: DataFrame) -> DataFrame:
+        """The new lists of the players in some changed documents."""
+        stored = checkpoint(self.lists.matching(seats))
+        listed = stored.selectExpr("puuid", "inline(latest)")
+        staying = listed.join(seats.where("NOT is_new"), ["puuid", "match_id"], "left_anti")
+        newest = self._newest(_listed(staying).union(_listed(seats.where("is_new"))))
+        players = seats.select("puuid").distinct().join(stored.drop("latest"), "puuid", "left")
+        return self._cut(players.join(newest, "puuid", "left"), "unlisted")
+
+    def _newest(self, games: DataFrame) -> DataFrame:
+        newest = form.latest_games(games, self.length + 1).groupBy("puuid")
+        in_order = F.sort_array(F.collect_list(F.struct(self.GAME.names)), asc=False)
+        return newest.agg(in_order.alias("games"))
+
+    def _cut(self, players: DataFrame, unlisted: str) -> DataFrame:
+        """List what is newer than the newest ``unlisted`` game; beyond that there may be gaps."""
+        known = f"filter(coalesce(games, array()), game -> coalesce(game > {unlisted}, true))"
+        return players.selectExpr(
+            "puuid",
+            f"slice({known}, 1, {self.length}) AS latest",
+            f"coalesce(get({known}, {self.length}), {unlisted}) AS unlisted",
+        )
+
+
+def _listed(games: DataFrame) -> DataFrame:
+    return games.select("puuid", *RecentForm.GAME.names)
 
 
 class ChampionRates:
@@ -134,17 +183,13 @@ class ChampionRates:
         return self.table.read()
 
 
-def _add_up(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*key).agg(F.sum("n_new").alias("n_new"), F.sum("n_late").alias("n_late"))
-
-
 class NewMatchCounts:
     """Newly found ranked matches per day of play, and how many were fetched over a day later."""
 
     FOUND = TableSpec(
-        record(record(match_id=TEXT), FETCH, game_creation=LONG), ("match_id",), earliest_fetch_wins
+        record(record(match_id=TEXT), FETCH, game_creation=LONG), ("match_id",), IS_EARLIER_FETCH
     )
-    DAYS = TableSpec(record(game_day=DATE, n_new=LONG, n_late=LONG), ("game_day",), _add_up)
+    DAYS = TableSpec(record(game_day=DATE, n_new=LONG, n_late=LONG), ("game_day",))
 
     def __init__(self, spark: SparkSession, folder: str):
         self.found = Table(spark, f"{folder}/found", self.FOUND)
@@ -165,9 +210,10 @@ class NewMatchCounts:
             storable = documents.first_storable(batch, "game_creation")
             arrived = storable.join(only_among(matches, ids), "match_id", "left_anti")
             before = self.found.matching(ids)
-            after = earliest_fetch_wins(arrived.unionByName(before), ["match_id"])
-            change = self._tally(after, 1).unionByName(self._tally(before, -1))
-            self.days.merge(_add_up(change, ["game_day"]), marks)
+            after = earliest(arrived.unionByName(before), ["match_id"], FETCH_ORDER)
+            counts = self.days.read().union(self._tally(after, 1)).union(self._tally(before, -1))
+            if not self.days.has_reached(marks):
+                self.days.replace(counts.groupBy("game_day").sum().toDF(*counts.columns), marks)
             self.found.merge(arrived, marks)
 
         return schedule.start(match_payloads, apply)
@@ -186,12 +232,6 @@ class NewMatchCounts:
         )
 
 
-def _first_news(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*key).agg(
-        F.min("watched_ts").alias("watched_ts"), F.min("result").alias("result")
-    )
-
-
 class LiveResults:
     """Each watched live game, with its result once the finished match has arrived."""
 
@@ -202,7 +242,9 @@ class LiveResults:
             result=record(fetched_ts=LONG, fetch_id=LONG, blue_won=FLAG),
         ),
         ("game_id",),
-        _first_news,
+        when="(old.watched_ts, old.result) != "
+        "(least(old.watched_ts, new.watched_ts), least(old.result, new.result))",
+        updates={name: f"least(old.{name}, new.{name})" for name in ("watched_ts", "result")},
     )
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -218,7 +260,8 @@ class LiveResults:
         )
 
         def apply(batch: DataFrame, marks: Marks) -> None:
-            self.table.merge(_first_news(batch, ["game_id"]), marks)
+            firsts = (F.min(name).alias(name) for name in self.SPEC.updates)
+            self.table.merge(batch.groupBy("game_id").agg(*firsts), marks)
 
         return schedule.start(polls.unionByName(results, allowMissingColumns=True), apply)
 

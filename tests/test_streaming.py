@@ -2,6 +2,7 @@
 
 import json
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
@@ -13,7 +14,7 @@ from matchcast.sources.store import Store
 from matchcast.sources.table import Table
 from matchcast.streaming import serving, store_updates, views
 from matchcast.streaming.runner import Schedule, watch_lines
-from tests.support import assert_same, raw, records, sql_rows
+from tests.support import assert_same, final_plan, raw, records, sql_rows
 from tests.worlds import document, seat
 
 
@@ -23,6 +24,8 @@ def test_ingest(odd, roughly, schedule):
     roughly("match_payloads", start, "players")
     assert_same(seats_in_full(store), sql_rows(odd, streams_sql.STREAM_INGEST))
     assert not store.rejected_documents.read().isEmpty()
+    plan = final_plan(store.participants.read().select("puuid", "win"))
+    assert "Exchange" not in plan and "ReadSchema: struct<puuid:string,win:int>" in plan
 
 
 def test_rank_snapshots(odd, roughly, schedule):
@@ -70,8 +73,10 @@ def test_feature_log(spark, odd, roughly, schedule, tmp_path):
     assert_same(log.read(), sql_rows(odd, streams_sql.STREAM_SERVING_FEATURES))
 
 
-def test_a_late_first_fetch_takes_a_game_away_again(spark, deliver, schedule, tmp_path):
-    view = views.RecentForm(spark, tmp_path / "view")
+@pytest.mark.parametrize("reserve", [0, 1])
+def test_a_late_first_fetch_takes_a_game_away_again(spark, deliver, schedule, tmp_path, reserve):
+    view = views.RecentForm(spark, tmp_path / "view", reserve)
+    view.games.after = searched = Mock(wraps=view.games.after)
     games = [document(n, 9, f"m{n}", [seat("a", win=n == 0)], gameCreation=n) for n in range(10)]
     mistaken = document(10, 9, "newest", [seat("a", win=False), seat("ghost")])
     view.follow(deliver("match_payloads", [*games, mistaken]), schedule).awaitTermination()
@@ -79,6 +84,7 @@ def test_a_late_first_fetch_takes_a_game_away_again(spark, deliver, schedule, tm
     corrected = document(11, 1, "newest", [seat("b")])
     view.follow(deliver("match_payloads", [corrected]), schedule).awaitTermination()
     assert {row["puuid"]: row["winrate"] for row in records(view.read())} == {"a": 0.1, "b": 1}
+    assert searched.call_count == (0 if reserve else 1)
 
 
 def test_a_running_stream_picks_up_raw_lines_and_survives_broken_ones(spark, tmp_path):

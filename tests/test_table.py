@@ -1,4 +1,4 @@
-"""Keyed tables: atomic, repeatable writes and reads that fold in pending changes."""
+"""Keyed tables: atomic, repeatable writes, and reads that stay plain scans."""
 
 from types import SimpleNamespace
 
@@ -10,7 +10,7 @@ from matchcast.sources.files import Manifests
 from matchcast.sources.literals import literal_rows
 from matchcast.sources.scratch import scratch_path, shared_folder
 from matchcast.sources.table import Table, TableSpec
-from tests.support import stopped_at
+from tests.support import final_plan, stopped_at
 from tests.worlds import write_rows
 
 SPEC = TableSpec(record(name=TEXT, value=INT), ("name",))
@@ -59,7 +59,8 @@ def test_merges_replace_rows_but_not_in_earlier_reads(table, rows):
     assert contents(before) == [("a", 1), ("b", 1)]
     assert contents(table.read()) == [("a", None), ("b", 1), ("c", 9)]
     assert contents(table.matching(rows(a=0, z=0))) == [("a", None)]
-    assert table.written_since(version).count() == 3
+    table.compact()
+    assert contents(table.written_since(version)) == [("a", None), ("c", 9)]
 
 
 def test_an_uncommitted_write_is_invisible(table, rows):
@@ -76,23 +77,35 @@ def test_a_write_with_reached_marks_is_skipped(table, rows):
     assert (table.marks, contents(table.read())) == ({"batch": 1}, [("a", 1)])
 
 
-@pytest.mark.parametrize(("share", "parts_left"), [(0, 0), (1000, 1)])
-def test_many_pending_parts_are_folded(spark, table, rows, monkeypatch, share, parts_left):
-    monkeypatch.setattr(table_module, "COMPACT_AT_PARTS", 3)
-    monkeypatch.setattr(table_module, "COMPACT_AT_SHARE", share)
+def test_a_merge_copies_only_the_files_in_which_a_row_changes(spark, rows, tmp_path):
+    rising = TableSpec(SPEC.schema, SPEC.key, "new.value > old.value", {"value": "old.value + 1"})
+    table = Table(spark, tmp_path / "rising values", rising)
+    untouched = table.append(rows(a=5, b=5).coalesce(1)).inputFiles()
+    touched = table.append(rows(c=5, d=5).coalesce(1)).inputFiles()
+    assert contents(table.merge(rows(a=0, c=9, e=9))) == [("c", 6), ("e", 9)]
+    assert contents(table.read()) == [("a", 5), ("b", 5), ("c", 6), ("d", 5), ("e", 9)]
+    assert set(table.read().inputFiles()) & {*untouched, *touched} == set(untouched)
+    version = table.version
+    assert (contents(table.merge(rows(a=5))), table.version) == ([], version)
+
+
+def test_reads_stay_plain_scans_after_many_merges(table, rows, as_if_huge, monkeypatch):
+    monkeypatch.setattr(table_module, "COMPACT_AT_PARTS", 2)
     table.insert(rows(a=0, b=0))
-    for value in (3, 2, 1):
-        table.merge(rows(a=value, c=value), {"batch": -value})
-    assert len(Manifests(spark, table.folder).newest()["pending"]) == parts_left
-    table.merge(rows(c=0))
-    assert (table.marks, contents(table.read())) == ({"batch": -1}, [("a", 1), ("b", 0), ("c", 0)])
+    for batch, name in enumerate("cdefg"):
+        table.merge(rows(a=batch // 3, **{name: batch}), {"batch": batch})
+    assert dict(contents(table.read())) == dict(a=1, b=0, c=0, d=1, e=2, f=3, g=4)
+    assert table.marks == {"batch": 4}
+    plan = final_plan(table.read().select("value"))
+    assert "ReadSchema: struct<value:int>" in plan
+    assert not any(step in plan for step in ("Exchange", "Aggregate", "Join"))
 
 
 def test_many_small_appends_are_folded(spark, table, rows, monkeypatch):
     monkeypatch.setattr(table_module, "COMPACT_AT_PARTS", 2)
     for name in "abcde":
         table.append(rows(**{name: 1}))
-    assert len(Manifests(spark, table.folder).newest()["settled"]) == 3
+    assert len(Manifests(spark, table.folder).newest()["parts"]) == 3
     assert contents(table.read()) == [(name, 1) for name in "abcde"]
 
 
