@@ -1,0 +1,35 @@
+"""Rows that are written once and then looked up many times by a few keys."""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matchcast.operators.joins import Bounded
+from matchcast.sources.scratch import scratch_path
+
+_BUCKET = "key_bucket"
+
+# A bucket has this many rows for every bucket there is, so neither grows out of hand.
+_ROWS_PER_BUCKET_SQUARED = 4096
+
+
+class Bucketed:
+    """A scratch table with one folder per hash bucket of its ``key``."""
+
+    def __init__(self, rows: DataFrame, key: str, about_rows: int, label: str):
+        spark, path = rows.sparkSession, scratch_path(rows.sparkSession, label)
+        n_buckets = math.isqrt(about_rows // _ROWS_PER_BUCKET_SQUARED) + 1
+        self._key = key
+        self._bucket = F.expr(f"int(pmod(xxhash64({key}), {n_buckets}))")
+        bucketed = rows.withColumn(_BUCKET, self._bucket)
+        bucketed.repartitionById(n_buckets, _BUCKET).write.parquet(path, partitionBy=_BUCKET)
+        self._table = spark.read.schema(bucketed.schema).parquet(path)
+        self.rows = self._table.drop(_BUCKET)
+
+    def join(self, others: Bounded) -> DataFrame:
+        """The inner join on the key. If ``others`` are few, only their buckets are read."""
+        # Spark prunes partitions by a broadcast side only if that side has a filter.
+        wanted = others.rows.withColumn(_BUCKET, self._bucket).where(f"{_BUCKET} >= 0")
+        wanted = Bounded(wanted, others.at_most).broadcast_if_small()
+        return self._table.join(wanted, [_BUCKET, self._key]).drop(_BUCKET)

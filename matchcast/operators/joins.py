@@ -11,9 +11,6 @@ from matchcast.sources.scratch import checkpoint
 # The most rows of ids and numbers that are ever sent to every executor: some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
-# The most such rows that one task groups and sorts in less time than a shuffle takes to set up.
-ONE_TASK_ROWS = 100_000
-
 _DIGEST = "_key_digest"
 
 
@@ -73,7 +70,3 @@ class Bounded(NamedTuple):
         if self.at_most > BROADCAST_ROWS:
             return others
         return others.join(F.broadcast(self.rows), self.rows.columns, "left_semi")
-
-    def in_one_task_if_tiny(self) -> DataFrame:
-        """The rows, in one partition if they are so few that shuffles would only add latency."""
-        return self.rows.coalesce(1) if self.at_most <= ONE_TASK_ROWS else self.rows

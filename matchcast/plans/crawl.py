@@ -5,6 +5,8 @@ new to the store. Visits are first in, first out, and stop once a budget of new
 Here all visits of one depth run together as a few joins, and the order of a one-by-one walk is
 recovered by sorting: a player's place in the queue is the first match and seat that named them,
 and a match is found by the first player in the queue who lists it.
+
+Matches and lists are written once in buckets by key, so a level reads only its frontier's buckets.
 """
 
 from dataclasses import dataclass
@@ -13,6 +15,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchcast.operators.buckets import Bucketed
 from matchcast.operators.joins import Bounded
 from matchcast.operators.keyed import earliest
 from matchcast.operators.numbering import number_rows, running_total
@@ -20,7 +23,7 @@ from matchcast.plans import documents
 from matchcast.plans.accounts import NAME, resolve_names
 from matchcast.plans.form import LIST_LENGTH, latest_games
 from matchcast.session import run_together
-from matchcast.sources.scratch import checkpoint, stage
+from matchcast.sources.scratch import checkpoint
 
 # No visit begins once a crawl has found this many new matches.
 BUDGET = 5000
@@ -33,12 +36,15 @@ _LEVELS_PER_FOLD = 8
 
 @dataclass(frozen=True)
 class Lists:
-    """Every player's list of at most ``length`` matches, and those entries that lead on."""
+    """Every player's list of at most ``length`` matches."""
 
-    rows: DataFrame
-    leads: Bounded
+    entries: Bucketed
     length: int
 
+    def leads_of(self, players: Bounded) -> DataFrame:
+        """The entries of some players' lists that lead on, beside those players' own columns."""
+        return self.entries.join(players).where("leads")
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -48,7 +54,8 @@ class Graph:
     in its players' lists. ``most_seats`` is the longest list of players in any match.
     """
 
-    matches: Bounded
+    matches: Bucketed
+    n_seats: int
     most_seats: int
     starts: Bounded
 
@@ -61,35 +68,38 @@ class Graph:
         nodes, players = run_together(payloads.sparkSession, jobs)
         return cls(*nodes, players)
 
-    def lists(self, length: int = LIST_LENGTH, nodes: DataFrame | None = None) -> Lists:
-        """Materialise every player's latest matches, of all or of the given match rows."""
-        nodes = self.matches.rows if nodes is None else nodes
-        players = "explode(array_distinct(puuids)) AS puuid"
-        seats = nodes.selectExpr(players, "match_id", "game_creation", "fetch_id", "leads")
-        rows = stage(latest_games(seats, length), "match-lists")
-        return Lists(rows, Bounded.counted(rows.where("leads")), length)
+    def lists(self, length: int = LIST_LENGTH, entries: DataFrame | None = None) -> Lists:
+        """Materialise every player's latest matches, of all or of the given list entries."""
+        entries = list_entries(self.matches.rows) if entries is None else entries
+        latest = latest_games(entries, length)
+        return Lists(Bucketed(latest, "puuid", self.n_seats, "match-lists"), length)
 
     def seats_of(self, matches: Bounded) -> Bounded:
         """The ``puuid`` in every ``seat`` of some matches, beside those matches' own columns."""
-        nodes = self.matches.in_one_task_if_tiny().select("match_id", "puuids")
-        seats = nodes.join(matches.broadcast_if_small(), "match_id").select(
+        seats = self.matches.join(matches).select(
             *matches.rows.columns, F.posexplode("puuids").alias("seat", "puuid")
         )
-        return Bounded(seats, matches.at_most * self.most_seats)
+        return Bounded(seats, min(self.n_seats, matches.at_most * self.most_seats))
+
+
+def list_entries(nodes: DataFrame) -> DataFrame:
+    """What some of a graph's match rows offer to the lists of their players."""
+    players = "explode(array_distinct(puuids)) AS puuid"
+    return nodes.selectExpr(players, "match_id", "game_creation", "fetch_id", "leads")
 
 
-def close_leads(nodes: DataFrame, stored: DataFrame) -> DataFrame:
-    """A graph's match rows, in which the ``stored`` matches no longer lead on."""
-    joined = nodes.join(stored.selectExpr("match_id", "true AS stored"), "match_id", "left")
+def close_leads(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Match rows or list entries, in which the ``stored`` matches no longer lead on."""
+    joined = rows.join(stored.selectExpr("match_id", "true AS stored"), "match_id", "left")
     return joined.withColumn("leads", F.expr("leads AND stored IS NULL")).drop("stored")
 
 
-def _match_nodes(payloads: DataFrame, stored: DataFrame) -> tuple[Bounded, int]:
+def _match_nodes(payloads: DataFrame, stored: DataFrame) -> tuple[Bucketed, int, int]:
     storable = f"{documents.IS_RANKED} AND {documents.IS_COMPLETE} AS leads"
-    nodes = documents.first_readable(payloads, "game_creation", "puuids", storable)
-    nodes = stage(close_leads(nodes, stored), "match-graph")
-    n_matches, most_seats = nodes.selectExpr("count(*)", "zeroifnull(max(size(puuids)))").first()
-    return Bounded(nodes, n_matches), most_seats
+    firsts = documents.first_readable(payloads, "game_creation", "puuids", storable)
+    nodes = Bucketed(close_leads(firsts, stored), "match_id", payloads.count(), "match-graph")
+    sizes = (f"zeroifnull({total}(size(puuids)))" for total in ("sum", "max"))
+    return nodes, *nodes.rows.selectExpr(*sizes).first()
 
 
 def _start_players(starts: DataFrame, accounts: DataFrame) -> Bounded:
@@ -133,36 +143,39 @@ def walk(graph: Graph, lists: Lists, budget: int = BUDGET) -> Walk:
         is_visited, n_new = _spend_budget(found, budget, lists.length)
     found = found.where(is_visited)
     queued = _queued_by(graph, Bounded(found, n_new))
-    queue = _first_places(graph.starts.union(queued)).where(is_visited)
+    queue = earliest(graph.starts.union(queued).rows, ["puuid"], _QUEUE_PLACE).where(is_visited)
     visits, n_visited = number_rows(queue, _QUEUE_PLACE, n_new, "visit_no")
-    visit_numbers = Bounded(visits.select("puuid", "visit_no"), n_visited).broadcast_if_small()
+    visit_numbers = Bounded(visits.select("puuid", "visit_no"), n_visited)
     return Walk(
         visits.select("visit_no", "puuid", "depth"),
         n_visited,
-        found.join(visit_numbers, "puuid").selectExpr(
+        found.join(visit_numbers.broadcast_if_small(), "puuid").selectExpr(
             "match_id", "game_creation", "found_no", "puuid AS found_by", "visit_no", "depth"
         ),
         n_new,
-        Bounded(lists.rows.join(visit_numbers, "puuid"), n_visited * lists.length),
+        Bounded(lists.entries.join(visit_numbers), n_visited * lists.length),
     )
 
 
-def _find_matches(graph: Graph, lists: Lists, budget: int) -> tuple[DataFrame, int]:
+def _find_matches(graph: Graph, lists: Lists, budget: int) -> Bounded:
     """Number the new matches level by level, up to the whole level that reaches the budget.
 
-    The matches of the newest level are ``fresh``, and only their players are visited next.
+    Each level is numbered on from the last and written once. A player who is queued again finds
+    nothing: within a level their first place wins, and later all their leads have been found.
     """
-    leads = lists.leads.in_one_task_if_tiny()
-    findings, n_before = _findings(graph.starts, leads), 0
+    queued, levels, n_found = graph.starts, [], 0
     while True:
+        findings = lists.leads_of(queued).selectExpr(*_FINDING)
+        if levels:
+            known = reduce(Bounded.union, levels).broadcast_if_small()
+            findings = findings.join(known, "match_id", "left_anti")
         firsts = earliest(findings, ["match_id"], _FINDING_ORDER)
-        found, n_found = number_rows(firsts, _FINDING_ORDER, budget, "found_no")
-        if n_found == n_before or n_found >= budget:
-            return found, n_found
-        queued = _queued_by(graph, Bounded(found.where("fresh"), n_found - n_before))
-        both = found.selectExpr(*_FINDING, "false AS fresh").union(_findings(queued, leads))
-        findings = Bounded(both, n_found + lists.leads.at_most).in_one_task_if_tiny()
-        n_before = n_found
+        numbered, n_fresh = number_rows(firsts, _FINDING_ORDER, budget, "found_no")
+        fresh = Bounded(numbered.withColumn("found_no", F.col("found_no") + n_found), n_fresh)
+        levels, n_found = add_level(levels, fresh), n_found + n_fresh
+        if not n_fresh or n_found >= budget:
+            return reduce(Bounded.union, levels)
+        queued = _queued_by(graph, fresh)
 
 
 def _queued_by(graph: Graph, found: Bounded) -> Bounded:
@@ -172,16 +185,6 @@ def _queued_by(graph: Graph, found: Bounded) -> Bounded:
     return Bounded(seats.rows.drop("match_id"), seats.at_most)
 
 
-def _first_places(entries: Bounded) -> DataFrame:
-    return earliest(entries.in_one_task_if_tiny(), ["puuid"], _QUEUE_PLACE)
-
-
-def _findings(entries: Bounded, leads: DataFrame) -> DataFrame:
-    """The leads of queued players. One who was queued before loses to their own earlier visit."""
-    players = Bounded(_first_places(entries), entries.at_most).broadcast_if_small()
-    return leads.join(players, "puuid").selectExpr(*_FINDING, "true AS fresh")
-
-
 def _spend_budget(found: DataFrame, budget: int, list_length: int) -> tuple[str, int]:
     """The queue places that are visited, and the matches found once the last list is read."""
     one_list = found.where(f"found_no BETWEEN {budget} AND {budget + list_length}")
@@ -194,22 +197,20 @@ def _spend_budget(found: DataFrame, budget: int, list_length: int) -> tuple[str,
 def reach(graph: Graph, lists: Lists) -> DataFrame:
     """Every player that a crawl without a budget gets to, with the fewest hops it takes.
 
-    Without a budget the order of visits is irrelevant, so nothing is numbered, and each level is
-    written once instead of being carried along.
+    Without a budget the order of visits is irrelevant, so nothing is numbered.
     """
-    leads = lists.leads.in_one_task_if_tiny()
     frontier = Bounded(graph.starts.rows.select("puuid", "depth").distinct(), graph.starts.at_most)
     levels = [frontier]
     while frontier.at_most:
-        opened = leads.join(frontier.broadcast_if_small(), "puuid")
-        opened = opened.selectExpr("match_id", "depth + 1 AS depth").distinct()
+        opened = lists.leads_of(frontier).selectExpr("match_id", "depth + 1 AS depth").distinct()
         seats = graph.seats_of(Bounded(opened, frontier.at_most * lists.length))
         reached = reduce(Bounded.union, levels).broadcast_if_small()
         new = seats.rows.select("puuid", "depth").distinct().join(reached, "puuid", "left_anti")
         frontier = Bounded.counted(checkpoint(new))
         levels = add_level(levels, frontier)
-    n_leads = leads.groupBy("puuid").agg(F.expr("int(count(*)) AS n_leads"))
-    return reduce(Bounded.union, levels).rows.join(n_leads, "puuid", "left").fillna(0)
+    reached = reduce(Bounded.union, levels)
+    n_leads = lists.leads_of(reached).groupBy("puuid").agg(F.expr("int(count(*)) AS n_leads"))
+    return reached.rows.join(n_leads, "puuid", "left").fillna(0)
 
 
 def add_level(levels: list[Bounded], level: Bounded) -> list[Bounded]:

@@ -5,8 +5,8 @@ earlier repeats the same walk next time and completes its writes.
 """
 
 import logging
-import time
-from functools import partial, reduce
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from matchcast.functions.times import epoch_week
 from matchcast.operators.joins import Bounded
 from matchcast.plans import ingest
-from matchcast.plans.crawl import BUDGET, Graph, Walk, add_level, close_leads, walk
+from matchcast.plans.crawl import BUDGET, Graph, Lists, Walk, close_leads, list_entries, walk
 from matchcast.plans.form import LIST_LENGTH
 from matchcast.schemas import FETCH_ORDER, INT, LONG, RANKED_MATCHES, record
 from matchcast.session import run_together
@@ -28,10 +28,8 @@ CYCLE_LOG = TableSpec(
     record(week=LONG, n_visited=LONG, max_depth=INT, n_new=LONG, total_new=LONG), ("week",)
 )
 
-# The region of a player who is visited before any document has landed.
-UNKNOWN_REGION = "unknown"
-
-# A visit happens when and where the newest document was fetched, so that reruns agree.
+# A visit happens when and where the newest document was fetched, so that reruns agree. Before
+# any document has landed there is no such moment, and nothing is stored.
 _NEWEST_FETCH = f"max(struct({', '.join(FETCH_ORDER)}, region))"
 
 
@@ -47,8 +45,8 @@ def crawl_cycle(
     store = Store(payloads.sparkSession, store_dir)
     graph = Graph.build(starts, accounts, payloads, store.ranked_matches.read())
     crawl = walk(graph, graph.lists(list_length), budget)
-    now = payloads.selectExpr(_NEWEST_FETCH).first()[0] or (int(time.time()), 0, UNKNOWN_REGION)
-    store.ranked_matches.append(_store_all_but_matches(store, payloads, crawl, now))
+    if now := payloads.selectExpr(_NEWEST_FETCH).first()[0]:
+        store.ranked_matches.append(_store_all_but_matches(store, payloads, crawl, now))
     log.info("crawl visited %d players and stored %d new matches", crawl.n_visited, crawl.n_new)
     return crawl
 
@@ -71,23 +69,31 @@ def crawl_weekly(
     cycles = Table(store.spark, f"{store.folder}/crawl_cycles", CYCLE_LOG)
     graph = Graph.build(starts, accounts, payloads, store.ranked_matches.read())
     weeks = payloads.groupBy(epoch_week("fetched_ts")).agg(F.expr(_NEWEST_FETCH)).collect()
-    found, unstored = [], []
+    last, unstored = None, []
     for week, now in sorted(weeks):
         if store.ranked_matches.has_reached({"crawl_week": week}):
             continue
-        next_walk = partial(_walk_week, graph, week, found, budget, list_length)
-        crawl = run_together(store.spark, [next_walk, *unstored])[0]
-        found = add_level(found, Bounded(crawl.found.select("match_id"), crawl.n_new))
-        unstored = [partial(_store_week, store, cycles, payloads, crawl, week, now)]
+        next_walk = partial(_walk_week, graph, week, last, budget, list_length)
+        last = run_together(store.spark, [next_walk, *unstored])[0]
+        unstored = [partial(_store_week, store, cycles, payloads, last.crawl, week, now)]
     run_together(store.spark, unstored)
     return cycles.read()
 
 
-def _walk_week(graph: Graph, week: int, found: list[Bounded], budget: int, length: int) -> Walk:
-    landed = graph.matches.rows.where(epoch_week("fetched_ts") <= week)
-    if found:
-        landed = close_leads(landed, reduce(Bounded.union, found).broadcast_if_small())
-    return walk(graph, graph.lists(length, landed), budget)
+class _Week(NamedTuple):
+    lists: Lists
+    crawl: Walk
+
+
+def _walk_week(graph: Graph, week: int, last: _Week | None, budget: int, length: int) -> _Week:
+    """Fold the week's matches into the last week's lists, or else list all so far, and walk."""
+    landed = epoch_week("fetched_ts")
+    entries = list_entries(graph.matches.rows.where(landed == week if last else landed <= week))
+    if last:
+        found = Bounded(last.crawl.found, last.crawl.n_new).broadcast_if_small()
+        entries = entries.unionByName(close_leads(last.lists.entries.rows.drop("recency"), found))
+    lists = graph.lists(length, entries)
+    return _Week(lists, walk(graph, lists, budget))
 
 
 def _store_week(

@@ -21,6 +21,19 @@ def crawl_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_cycles.crawl_cycle(*_inputs(data), Store.trial(data).folder).found
 
 
+def crawl_cycle_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The player table after one crawl, with whom it added and whom it visited."""
+    data = Dataset(spark, data_dir)
+    store = Store.trial(data)
+    visits = crawl_cycles.crawl_cycle(*_inputs(data), store.folder).visits
+    return (
+        store.players.read()
+        .join(data.players.selectExpr("puuid", "false AS is_new"), "puuid", "left")
+        .join(visits.selectExpr("puuid", "true AS visited"), "puuid", "left")
+        .fillna({"is_new": True, "visited": False})
+    )
+
+
 def crawl_repeated_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of one crawl per week of fetches, each on the store that the last one left."""
     data = Dataset(spark, data_dir)

@@ -3,6 +3,7 @@
 import math
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from statistics import mean
 
 import duckdb
 import pyarrow.parquet as pq
@@ -76,6 +77,21 @@ def _close(got, wanted):
     return type(got) is type(wanted) and got == wanted
 
 
+def accuracy(scored):
+    """The share of scored rows whose probability points to their label."""
+    return mean((row["prob"] > 0.5) == (row["label"] == "Win") for row in scored)
+
+
+def guessed_by(lead, rows):
+    """The accuracy of guessing a win exactly where a column is positive."""
+    return mean(((row[lead] or 0) > 0) == (row["label"] == "Win") for row in rows)
+
+
+def accuracy_floor(rows):
+    """Guessing by the rank difference alone, less two standard errors."""
+    return guessed_by("rank_diff", rows) - 2 / math.sqrt(len({row["match_id"] for row in rows}))
+
+
 def final_plan(result):
     """Run a DataFrame and return the physical plan that adaptive execution ended with."""
     result.collect()
@@ -104,8 +120,7 @@ def planned_as_if_huge(spark):
     huge = {MIN_SLICE_SETTING: 1, "spark.sql.autoBroadcastJoinThreshold": -1}
     with pytest.MonkeyPatch.context() as patch, settings(spark, huge):
         patch.setattr("matchcast.operators.joins.BROADCAST_ROWS", 0)
-        patch.setattr("matchcast.operators.joins.ONE_TASK_ROWS", 0)
-        patch.setattr("matchcast.sources.table.BROADCAST_ROWS", 0)
+        patch.setattr("matchcast.operators.buckets._ROWS_PER_BUCKET_SQUARED", 100)
         yield
 
 
