@@ -9,14 +9,18 @@ TRAIN = "train"
 TEST = "test"
 
 
+def match_number(seed: int = SEED) -> Column:
+    """A number that looks random and follows from ``match_id`` alone: 32 bits of its MD5."""
+    return F.expr(f"bigint(conv(substr(md5(concat('{seed}:', match_id)), 1, 8), 16, 10))")
+
+
 def is_test_match(percent: int = HOLD_OUT_PERCENT, seed: int = SEED) -> Column:
     """Whether ``match_id`` is held out for testing.
 
     The side is a function of the id alone, through MD5, so all seats of a match share it, it
     survives new data and any other engine can reproduce it.
     """
-    digest = f"substr(md5(concat('{seed}:', match_id)), 1, 8)"
-    return F.expr(f"cast(conv({digest}, 16, 10) AS bigint) % 10000 < {percent * 100}")
+    return match_number(seed) % 10000 < percent * 100
 
 
 def match_split(percent: int = HOLD_OUT_PERCENT, seed: int = SEED) -> Column:

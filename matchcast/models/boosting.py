@@ -1,21 +1,20 @@
 """Gradient-boosted trees that stop on held-out accuracy and keep their best boosting round."""
 
-import json
-import math
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate, islice
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchcast.functions.splits import SEED
 from matchcast.models.encoding import Encoder, WinModel
+from matchcast.sources.scratch import checkpoint
+
+_LEAST_BINS = 32
+_TREES_PER_PASS = 50
 
 
 @dataclass(frozen=True)
@@ -23,8 +22,8 @@ class Boosting:
     """The settings of a fit with log loss.
 
     ``patience`` is the number of rounds without better held-out accuracy after which boosting
-    stops. The seats of a match share most features and mirror one result, so small leaves would
-    memorise matches; a leaf holds at least ``leaf_factor`` times the square root of all rows.
+    stops. The seats of a match share most features and mirror one result, so small leaves can
+    memorise matches. ``min_leaf_rows`` prevents that; ``tune_model`` can choose it.
     """
 
     max_rounds: int = 2000
@@ -32,8 +31,7 @@ class Boosting:
     learning_rate: float = 0.03
     patience: int = 200
     seed: int = SEED
-    leaf_factor: float = 4.0
-    bins: int = 32
+    min_leaf_rows: int = 1
 
 
 class Boosted(NamedTuple):
@@ -42,7 +40,6 @@ class Boosted(NamedTuple):
     model: WinModel
     best_round: int
     correct_by_round: list[int]
-    features_tried: frozenset[str]
 
 
 def fit_boosted(
@@ -50,36 +47,32 @@ def fit_boosted(
 ) -> Boosted:
     """Boost on the ``fit`` rows until accuracy on the ``held_out`` rows stops improving.
 
-    Spark's learner can neither wait out a plateau nor resume a fit. So the ensemble is grown to
-    the least size that could settle the matter, and refitted at twice the size while it does not.
+    Spark's learner can neither wait out a plateau nor resume a fit. So one short fit settles the
+    matter if accuracy peaks early, and otherwise a second one goes to the limit.
     """
-    n_rows = fit.count()
-    if not n_rows:
+    if fit.isEmpty():
         raise ValueError("there are no training rows to fit a model on")
     learner = GBTClassifier(
         maxDepth=settings.depth,
         stepSize=settings.learning_rate,
         seed=settings.seed,
-        minInstancesPerNode=max(1, round(settings.leaf_factor * math.sqrt(n_rows))),
-        maxBins=bins_needed(encoder, settings),
+        minInstancesPerNode=settings.min_leaf_rows,
+        maxBins=_bins_needed(encoder),
     )
     examples, watched = encoder.examples(fit), encoder.examples(held_out)
-    size = min(settings.max_rounds, 2 * settings.patience)
-    while True:
+    for size in (min(settings.max_rounds, 2 * settings.patience), settings.max_rounds):
         trees = learner.setMaxIter(size).fit(examples)
         correct = correct_by_round(trees, watched)
         best = best_round(correct, settings.patience)
         if size >= min(best + settings.patience, settings.max_rounds):
             break
-        size = min(settings.max_rounds, 2 * size)
-    split_on = frozenset(encoder.features[slot] for slot in trees.featureImportances.indices)
     model = WinModel(encoder, first_trees(trees, best))
-    return Boosted(model, best, correct[: best + settings.patience], split_on)
+    return Boosted(model, best, correct[: best + settings.patience])
 
 
-def bins_needed(encoder: Encoder, settings: Boosting) -> int:
+def _bins_needed(encoder: Encoder) -> int:
     """The learner needs a bin for every value of a category, and one for unseen values."""
-    return max([settings.bins, *(len(values) + 1 for values in encoder.categories.values())])
+    return max([_LEAST_BINS, *(len(values) + 1 for values in encoder.categories.values())])
 
 
 def best_round(correct: Sequence[int], patience: int) -> int:
@@ -94,42 +87,23 @@ def best_round(correct: Sequence[int], patience: int) -> int:
 
 
 def correct_by_round(trees: GBTClassificationModel, examples: DataFrame) -> list[int]:
-    """How many examples the first 1, 2, 3... trees predict rightly, in a single pass.
+    """How many examples the first 1, 2, 3... trees predict rightly.
 
-    Spark finds each example's leaf in every tree. The running sum of those leaves' weighted values
-    is the margin after each round, and a positive margin predicts a win. An example reports only
-    the few trees at which it turns right, wrong, right again and so on.
+    The running sum of the trees' weighted predictions is the margin after each round, and a
+    positive margin predicts a win. A pass applies some trees and hands the margin to the next.
     """
-    is_right = "(so_far.margin + step > 0) = (label = 1)"
-    was_right = "size(so_far.turns) % 2 = 1"
-    turns = f"""aggregate(
-        zip_with(steps, leaves, (values, leaf) -> values[int(leaf)]),
-        struct(0 AS tree, 0D AS margin, cast(array() AS array<int>) AS turns),
-        (so_far, step) -> struct(
-            so_far.tree + 1,
-            so_far.margin + step,
-            if(({is_right}) = ({was_right}), so_far.turns, so_far.turns || array(so_far.tree))
-        )
-    ).turns"""
-    steps = F.from_json(F.lit(json.dumps(_leaf_steps(trees))), "array<array<double>>")
-    changes = dict(
-        trees.transform(examples, {trees.leafCol: "leaves"})
-        .withColumns({"leaves": vector_to_array(F.col("leaves")), "steps": steps})
-        .selectExpr(f"posexplode({turns}) AS (turn, tree)")
-        .groupBy("tree")
-        .agg(F.expr("sum(if(turn % 2 = 0, 1, -1))"))
-        .collect()
-    )
-    return list(accumulate(changes.get(tree, 0) for tree in range(len(trees.treeWeights))))
-
-
-def _leaf_steps(trees: GBTClassificationModel) -> list[list[float]]:
-    """What each leaf adds to the margin, by tree and by the leaf's number from left to right."""
-    descriptions = re.split(r"^ *Tree \d+ ", trees.toDebugString, flags=re.MULTILINE)[1:]
-    return [
-        [weight * float(value) for value in re.findall(r"Predict: (\S+)", description)]
-        for description, weight in zip(descriptions, trees.treeWeights, strict=True)
-    ]
+    weighted = list(zip(trees.trees, trees.treeWeights, strict=True))
+    rows, correct = examples.selectExpr("features", "label", "0D AS margin"), []
+    for first in range(0, len(weighted), _TREES_PER_PASS):
+        if first:
+            rows = checkpoint(rows.selectExpr("features", "label", f"{rows.columns[-1]} AS margin"))
+        margin, counts = "margin", []
+        for tree, weight in weighted[first : first + _TREES_PER_PASS]:
+            step, margin = f"{margin} + {weight!r}D * prediction", f"margin_{len(counts)}"
+            rows = tree.transform(rows).selectExpr("* EXCEPT (prediction)", f"{step} AS {margin}")
+            counts.append(f"count_if(({margin} > 0) = (label = 1))")
+        correct += rows.selectExpr(*counts).first()
+    return correct
 
 
 def first_trees(trees: GBTClassificationModel, count: int) -> GBTClassificationModel:
@@ -141,4 +115,5 @@ def first_trees(trees: GBTClassificationModel, count: int) -> GBTClassificationM
     kept = trees._new_java_array(list(islice(whole.trees(), count)), tree_class)
     weights = trees._new_java_array(trees.treeWeights[:count], jvm.double)
     construct = jvm.org.apache.spark.ml.classification.GBTClassificationModel
-    return GBTClassificationModel(construct(whole.uid(), kept, weights))
+    shortened = construct(whole.uid(), kept, weights, trees.numFeatures, trees.numClasses)
+    return GBTClassificationModel(shortened).copy(trees.extractParamMap())

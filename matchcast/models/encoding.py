@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml.classification import ProbabilisticClassificationModel
-from pyspark.ml.feature import StringIndexer, StringIndexerModel
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ from matchcast.functions.encodings import WIN, outcome_label
 # of the differences, so that a single split can tell the missing from the known.
 MISSING = -1e12
 
+# Category values are held in the model, and every node of a growing tree has a bin for each.
+MOST_CATEGORY_VALUES = 10_000
+
 
 @dataclass(frozen=True)
 class Encoder:
@@ -30,13 +33,12 @@ class Encoder:
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str], categorical: Sequence[str]) -> Self:
         """Learn the categories from training rows. Their codes follow text order, not frequency."""
-        indexer = StringIndexer(
-            inputCols=list(categorical),
-            outputCols=[f"{name}_code" for name in categorical],
-            stringOrderType="alphabetAsc",
-        )
-        labels = map(list, indexer.fit(train).labelsArray)
-        return cls(tuple(features), dict(zip(categorical, labels, strict=True)))
+        values = train.unpivot([], list(categorical), "name", "value").dropna().distinct()
+        found = sorted(values.limit(MOST_CATEGORY_VALUES + 1).collect())
+        if len(found) > MOST_CATEGORY_VALUES:
+            raise ValueError(f"{', '.join(categorical)} have too many values to be categories")
+        by_name = {name: [row.value for row in found if row.name == name] for name in categorical}
+        return cls(tuple(features), by_name)
 
     def without(self, feature: str) -> "Encoder":
         """The encoder of all other features."""

@@ -1,6 +1,7 @@
 """From the stored tables to a fitted model."""
 
 import logging
+import math
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import NamedTuple
@@ -9,21 +10,23 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame, Row
 
 from matchcast.functions.encodings import WIN, category_text
-from matchcast.functions.splits import SEED, TEST, TRAIN, is_test_match
+from matchcast.functions.splits import SEED, TEST, TRAIN, is_test_match, match_split
 from matchcast.models.boosting import Boosted, Boosting, fit_boosted
 from matchcast.models.bundle import Bundle, save_bundle
 from matchcast.models.encoding import Encoder, WinModel, count_correct
 from matchcast.operators.joins import Bounded
 from matchcast.plans import model_data
+from matchcast.plans.features import Careers
 from matchcast.plans.model_data import CATEGORICAL, FEATURES, ROW_KEY
 from matchcast.session import run_together
 from matchcast.sources.dataset import History
-from matchcast.sources.scratch import checkpoint
+from matchcast.sources.scratch import checkpoint, stage
 
 log = logging.getLogger(__name__)
 
 # Every task sends its split statistics at every level of every tree, so tasks should not be tiny.
-_LEAST_ROWS_PER_TASK = 25_000
+# Their number grows with the square root of the rows, until each has as many as it should hold.
+_ROWS_PER_TASK_SQUARED = 10_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
 
@@ -75,11 +78,8 @@ class Trained(NamedTuple):
     boosted: Boosted
 
 
-def prepare_examples(history: History, concurrent_fits: int = 1) -> tuple[Examples, Bounded]:
-    """The examples of a history, and the champion rates that went into them.
-
-    The rows are partitioned so that ``concurrent_fits`` fits together fill the cluster.
-    """
+def prepare_examples(history: History) -> tuple[Examples, Bounded]:
+    """The examples of a history, and the champion rates that went into them."""
     seats = history.participants
     jobs = [
         partial(model_data.rate_lookup, model_data.champion_rates(seats)),
@@ -88,7 +88,29 @@ def prepare_examples(history: History, concurrent_fits: int = 1) -> tuple[Exampl
     ]
     rates, encoder, n_rows = run_together(seats.sparkSession, jobs)
     rows = encoder.with_codes(model_data.model_dataset(history, rates))
-    return Examples(_laid_out(rows, n_rows, concurrent_fits), encoder), rates
+    return Examples(_laid_out(rows, n_rows), encoder), rates
+
+
+def split_examples(careers: Careers, seats: DataFrame, split: Column) -> tuple[Examples, Bounded]:
+    """Like :func:`prepare_examples` for stored rated seats, whole matches of which ``split`` puts
+    on the training side, on the test side or, by a null, on neither.
+    """
+    train, seats = seats.where(split == TRAIN), seats.where(split.isNotNull())
+    jobs = [
+        partial(model_data.rate_lookup, model_data.champion_records(train)),
+        partial(Encoder.fit, train, FEATURES, CATEGORICAL),
+        seats.count,
+    ]
+    rates, encoder, n_rows = run_together(seats.sparkSession, jobs)
+    rows = encoder.with_codes(model_data.finish_dataset(careers, seats, rates, split))
+    return Examples(_laid_out(rows, n_rows), encoder), rates
+
+
+def complete_examples(history: History) -> Examples:
+    """The examples of the complete rows only, with champion and role as categories."""
+    careers = Careers(history)
+    seats = stage(careers.complete_seats(categorical=True), "complete-seats")
+    return split_examples(careers, seats, match_split())[0]
 
 
 def fit_encoder(participants: DataFrame) -> Encoder:
@@ -98,10 +120,13 @@ def fit_encoder(participants: DataFrame) -> Encoder:
     return Encoder.fit(texts, FEATURES, CATEGORICAL)
 
 
-def _laid_out(rows: DataFrame, n_rows: int, concurrent_fits: int = 1) -> DataFrame:
-    """Fix partitions and row order: the learners sample by position, and a seed must repeat."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism // concurrent_fits
-    n_tasks = max(1, min(cores, n_rows // _LEAST_ROWS_PER_TASK), n_rows // _MOST_ROWS_PER_TASK)
+def _laid_out(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Fix partitions and row order from the rows alone.
+
+    The learners sample split candidates by position, so a fit repeats on any machine only if
+    neither the cores nor any setting of the session has a say in the layout.
+    """
+    n_tasks = max(1, math.isqrt(n_rows // _ROWS_PER_TASK_SQUARED), n_rows // _MOST_ROWS_PER_TASK)
     return checkpoint(rows.repartition(n_tasks, *ROW_KEY).sortWithinPartitions(*ROW_KEY))
 
 
@@ -133,7 +158,7 @@ class Forest(NamedTuple):
 
 def train_random_forest(history: History, n_trees: int, depth: int = 8, seed: int = SEED) -> Forest:
     """Fit a random forest on the complete rows, with every feature as a number."""
-    rows = _laid_out(model_data.numeric_model_dataset(history), history.participants.count())
+    rows = _laid_out(model_data.complete_model_dataset(history), history.participants.count())
     examples = Examples(rows, Encoder(FEATURES, categories={}))
     learner = RandomForestClassifier(numTrees=n_trees, maxDepth=depth, seed=seed)
     model = WinModel(examples.encoder, learner.fit(examples.encoder.examples(examples.train)))

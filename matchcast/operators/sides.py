@@ -56,12 +56,16 @@ def lead_over(own: str, other: str) -> Column:
     return F.expr(f"if(abs({own} - {other}) < {NOISE}D, 0D, {own} - {other})")
 
 
+def side_mean_columns(strengths: Sequence[Strength]) -> list[Column]:
+    """The aggregates ``blue_<suffix>`` and ``red_<suffix>`` of each strength."""
+    return [mean.alias(name) for name, mean in _means(strengths).items()]
+
+
 def side_means(
     seats: DataFrame, game: str, strengths: Sequence[Strength], *extras: Column
 ) -> DataFrame:
     """One row per game with ``blue_<suffix>`` and ``red_<suffix>``, and any extra aggregates."""
-    means = [mean.alias(name) for name, mean in _means(strengths).items()]
-    return seats.groupBy(game).agg(*means, *extras)
+    return seats.groupBy(game).agg(*side_mean_columns(strengths), *extras)
 
 
 def compare_sides(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.functions.encodings import category_text, or_neutral, rank_score
@@ -18,7 +18,7 @@ from matchcast.plans import form, ranks
 from matchcast.plans.accounts import NAME, directory
 from matchcast.plans.model_data import FEATURES, with_champion_rate
 from matchcast.schemas import FETCH_ORDER
-from matchcast.sources.scratch import stage
+from matchcast.sources.scratch import checkpoint
 
 ACCOUNT_NOT_FOUND = "Account not found"
 NOT_IN_GAME = "Player not in a live game"
@@ -27,6 +27,9 @@ NOT_IN_GAME = "Player not in a live game"
 SEAT_IDS = ("match_id", *FETCH_ORDER, "seat", "puuid", "team_id")
 _SEAT_COLUMNS = (*SEAT_IDS, "champion_id", "team_position")
 
+# The place on a player's timeline of something that counts from the moment it was fetched.
+AT_FETCH = f"fetched_ts * {MILLIS_PER_SECOND} AS at"
+
 
 def rosters(live_games: DataFrame) -> DataFrame:
     """The polls that name their game, with its number as the text ``match_id``."""
@@ -90,15 +93,25 @@ def enrich_seats(seats: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def replay_seats(
-    polls: DataFrame, rank_payloads: DataFrame, match_payloads: DataFrame, n_games: int = FORM_GAMES
+    polls: DataFrame, rank_payloads: DataFrame, match_payloads: DataFrame
+) -> DataFrame:
+    """Like :func:`enrich_seats`, but each roster sees only the games that had ended by then."""
+    games = form.game_documents(match_payloads, "game_duration")
+    ended = games.selectExpr("*", f"game_creation + {MILLIS_PER_SECOND}L * game_duration AS at")
+    return seats_as_of(polls, ranks.responses(rank_payloads), ended.where("at IS NOT NULL"))
+
+
+def seats_as_of(
+    polls: DataFrame, answers: DataFrame, games: DataFrame, n_games: int = FORM_GAMES
 ) -> DataFrame:
-    """Like :func:`enrich_seats`, but each roster sees only what had happened when it was fetched.
+    """The seats of each roster, with the rank and form at the moment when it was fetched.
 
-    Rank responses, game endings and seats go onto one timeline per player. A game counts from its
-    end but ranks by its start, so the form is a running top ten and not the last ten rows.
+    ``answers`` are rank responses, and ``games`` are match documents that count from the time
+    ``at``. They go onto one timeline per player with the seats. A game ranks by its start and not
+    by that time, so the form is a running top ten and not the last ten rows.
     """
-    seats = stage(roster_seats(polls), "live-seats")
-    events = stage(_live_events(seats, rank_payloads, match_payloads), "live-events")
+    seats = Bounded.computed(roster_seats(polls))
+    events = checkpoint(_live_events(seats, answers, games))
     sample = events.sample(sample_share(events.sparkSession, events.count()), SEED)
     timeline = Timeline("puuid", ["at", "seat", "fetch_id"], sample)
     events = timeline.assign(events)
@@ -114,25 +127,18 @@ def replay_seats(
     return _with_defaults(seats.withColumns(known))
 
 
-def _live_events(seats: DataFrame, rank_payloads: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Seats, and their players' ``game`` endings and rank ``answer`` rows, each ``at`` a time.
+def _live_events(seats: Bounded, answers: DataFrame, games: DataFrame) -> DataFrame:
+    """Seats, and their players' ``game`` and rank ``answer`` rows, each ``at`` a time.
 
-    Endings and answers have no seat number, which sorts them before a seat of the same instant.
+    Games and answers have no seat number, which sorts them before a seat of the same instant.
     """
-    games = form.game_documents(payloads, "game_duration")
-    endings = form.player_games(games.dropna(subset=["game_creation", "game_duration"])).selectExpr(
-        "puuid",
-        f"game_creation + {MILLIS_PER_SECOND}L * game_duration AS at",
-        "fetch_id",
-        "struct(game_creation, match_id, won) AS game",
-    )
-    fetched_at = f"fetched_ts * {MILLIS_PER_SECOND} AS at"
-    answers = ranks.responses(rank_payloads).selectExpr(
-        "puuid", fetched_at, "fetch_id", "struct(standing) AS answer"
+    played = form.player_games(games).selectExpr(
+        "puuid", "at", "fetch_id", "struct(game_creation, match_id, won) AS game"
     )
-    players = Bounded.counted(seats.select("puuid"))
-    past = players.sift(endings.unionByName(answers, allowMissingColumns=True))
-    return seats.selectExpr("*", fetched_at).unionByName(past, allowMissingColumns=True)
+    answers = answers.selectExpr("puuid", AT_FETCH, "fetch_id", "struct(standing) AS answer")
+    players = Bounded(seats.rows.select("puuid"), seats.at_most)
+    past = players.sift(played.unionByName(answers, allowMissingColumns=True))
+    return seats.rows.selectExpr("*", AT_FETCH).unionByName(past, allowMissingColumns=True)
 
 
 def _with_defaults(seats: DataFrame) -> DataFrame:
@@ -151,7 +157,8 @@ def serving_features(enriched: DataFrame, rates: Bounded) -> DataFrame:
     The sides are compared within each fetch, whose seats all came from a single input row.
     """
     seats = enriched.withColumns({"winrate": F.col("player_winrate"), "rank": rank_score()})
-    compared = compare_sides(with_champion_rate(seats, rates), "fetch_id", "seat", ALL_STRENGTHS)
+    seats = seats.withColumn("poll", F.concat_ws(" ", "fetch_id", "match_id"))
+    compared = compare_sides(with_champion_rate(seats, rates), "poll", "seat", ALL_STRENGTHS)
     return compared.selectExpr(*SEAT_IDS, *FEATURES)
 
 
@@ -162,11 +169,14 @@ def align_features(rows: DataFrame, features: Sequence[str], keep: Sequence[str]
     return rows.selectExpr(*keep, *aligned)
 
 
-def team_probabilities(scored: DataFrame, game: Sequence[str] = ("match_id",)) -> DataFrame:
+def team_probabilities(
+    scored: DataFrame, game: Sequence[str] = ("match_id",), extras: Sequence[Column] = ()
+) -> DataFrame:
     """Each side's seats and mean ``prob``. The two means are not normalised to add up to 1."""
     return scored.groupBy(*game).agg(
         F.expr(f"int(count_if(team_id = {BLUE})) AS n_blue"),
         F.expr(f"int(count_if(team_id = {RED})) AS n_red"),
         side_probability(BLUE).alias("blue_team"),
         side_probability(RED).alias("red_team"),
+        *extras,
     )

@@ -115,17 +115,18 @@ def model_dataset(history: History, rates: Bounded | None = None) -> DataFrame:
     if rates is None:
         rates = rate_lookup(champion_rates(history.participants))
     careers = Careers(history)
-    return _finish(careers, careers.rated_seats(), rates)
+    return finish_dataset(careers, careers.rated_seats(), rates, match_split())
 
 
-def numeric_model_dataset(history: History) -> DataFrame:
-    """The model dataset from complete rows only, with champion and role as numbers."""
+def complete_model_dataset(history: History, categorical: bool = False) -> DataFrame:
+    """The model dataset from complete rows only; champion and role are numbers or else text."""
     careers = Careers(history)
-    seats = stage(careers.complete_seats(), "complete-seats")
-    return _finish(careers, seats, rate_lookup(champion_rates(seats)))
+    seats = stage(careers.complete_seats(categorical=categorical), "complete-seats")
+    return finish_dataset(careers, seats, rate_lookup(champion_rates(seats)), match_split())
 
 
-def _finish(careers: Careers, seats: DataFrame, rates: Bounded) -> DataFrame:
+def finish_dataset(careers: Careers, seats: DataFrame, rates: Bounded, split: Column) -> DataFrame:
+    """Give rated seats their champion's rate, the comparison of the sides, a split and a label."""
     rows = careers.compare_sides(with_champion_rate(seats, rates), ALL_STRENGTHS)
-    rows = rows.withColumns({"split": match_split(), "label": outcome_label(F.col("win") == 1)})
+    rows = rows.withColumns({"split": split, "label": outcome_label(F.col("win") == 1)})
     return rows.selectExpr(*ROW_KEY, "team_id", "split", *FEATURES, "label")

@@ -68,7 +68,13 @@ def model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-numeric model dataset of the complete rows."""
-    return model_data.numeric_model_dataset(Dataset(spark, data_dir).history()).drop("team_id")
+    return model_data.complete_model_dataset(Dataset(spark, data_dir).history()).drop("team_id")
+
+
+def complete_rows_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model dataset of the complete rows, with champion and role as categories."""
+    history = Dataset(spark, data_dir).history()
+    return model_data.complete_model_dataset(history, categorical=True).drop("team_id")
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

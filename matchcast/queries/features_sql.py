@@ -43,11 +43,12 @@ def _features(table: str, categories: str = _AS_TEXT) -> str:
     """
 
 
-def _dataset(features: str) -> str:
+def dataset(features: str, split: str = SPLIT) -> str:
+    """The model dataset of the feature rows that ``split`` puts on either side."""
     seats = f"""(
         SELECT *, coalesce(avg(win) FILTER (split = 'train') OVER (PARTITION BY champion_id), 0.5)
             AS champ_wr
-        FROM (SELECT *, {SPLIT} AS split FROM ({features}))
+        FROM (SELECT *, {split} AS split FROM ({features})) WHERE split IS NOT NULL
     )"""
     return f"""
     SELECT match_id, puuid, split, {MODEL_FEATURES}, if(win = 1, 'Win', 'Loss') AS label
@@ -58,11 +59,11 @@ def _dataset(features: str) -> str:
 TRAINING_TABLE = _table()
 TRAINING_TABLE_LATEST_RANK = _table(scale=1)
 TRAINING_FEATURES = _features(TRAINING_TABLE)
-NUMERIC_FEATURES = _features(
-    f"SELECT * FROM ({TRAINING_TABLE}) WHERE COLUMNS(*) IS NOT NULL", _AS_NUMBERS
-)
-MODEL_DATASET = _dataset(TRAINING_FEATURES)
-NUMERIC_MODEL_DATASET = _dataset(NUMERIC_FEATURES)
+_COMPLETE_ROWS = f"SELECT * FROM ({TRAINING_TABLE}) WHERE COLUMNS(*) IS NOT NULL"
+NUMERIC_FEATURES = _features(_COMPLETE_ROWS, _AS_NUMBERS)
+MODEL_DATASET = dataset(TRAINING_FEATURES)
+NUMERIC_MODEL_DATASET = dataset(NUMERIC_FEATURES)
+COMPLETE_ROWS_DATASET = dataset(_features(_COMPLETE_ROWS))
 
 ROLLING_WINRATE = f"""
 SELECT match_id, puuid, game_creation, row_number() OVER ({_CAREER}) AS game_seq,
@@ -99,13 +100,15 @@ FROM (
 """
 
 _ALL_RANKS = backfilled_ranks(f"({UPSERT_PLAYERS})")
-_AFTER_LANDING = _features(_table(ALL_PARTICIPANTS, f"({INSERT_MATCHES})", f"({_ALL_RANKS})"))
+FEATURES_AFTER_LANDING = _features(
+    _table(ALL_PARTICIPANTS, f"({INSERT_MATCHES})", f"({_ALL_RANKS})")
+)
 
 LANDING_TO_FEATURES = f"""
 SELECT match_id, puuid, team_id, win, game_creation, league_points, winrate, rank,
     team_avg_points, enemy_avg_points, lp_diff, team_avg_rank, enemy_avg_rank,
     team_avg_wr, enemy_avg_wr, rank_diff, winrate_diff
-FROM ({_AFTER_LANDING})
+FROM ({FEATURES_AFTER_LANDING})
 """
 
 _WATCHED = ("game_creation", "winrate", "rank", "lp_diff", "rank_diff", "winrate_diff")

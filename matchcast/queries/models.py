@@ -7,23 +7,27 @@ where it matters. The jobs that they call default to the full 2,000 and 1,000 ro
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.models import diagnostics, training
+from matchcast.models import diagnostics, experiments, training
 from matchcast.models.boosting import Boosting
 from matchcast.models.bundle import load_bundle, load_metadata
 from matchcast.models.encoding import prediction as predicted_label
 from matchcast.plans import accounts, end_to_end, ingest, prediction
 from matchcast.plans.model_data import ROW_KEY
 from matchcast.plans.prediction import Responses
+from matchcast.queries.scans import land
 from matchcast.schemas import DOUBLE, FLAG, TEXT, record
-from matchcast.session import CONCURRENT_JOBS
 from matchcast.sources.dataset import Dataset
+from matchcast.sources.json_lines import FEEDS
 from matchcast.sources.literals import literal_rows
 from matchcast.sources.scratch import scratch_path
 from matchcast.sources.store import Store
 from matchcast.sources.table import Table
 
-QUICK_FIT = Boosting(max_rounds=5)
-QUICK_TRIAL = Boosting(max_rounds=2)
+# Spark gives the first tree a weight of 1. By round 40, the later ones together outweigh it.
+QUICK_FIT = Boosting(max_rounds=40)
+
+# For the queries that fit a dozen models or more.
+QUICK_TRIAL = Boosting(max_rounds=10)
 QUICK_FOREST_TREES = 20
 
 
@@ -33,8 +37,8 @@ def train_bundle(data: Dataset, settings: Boosting = QUICK_FIT) -> tuple[str, tr
     return bundle_dir, training.train_model(data.history(), bundle_dir, settings)
 
 
-def _examples(spark: SparkSession, data_dir: str, concurrent_fits: int = 1) -> training.Examples:
-    return training.prepare_examples(Dataset(spark, data_dir).history(), concurrent_fits)[0]
+def _examples(spark: SparkSession, data_dir: str) -> training.Examples:
+    return training.prepare_examples(Dataset(spark, data_dir).history())[0]
 
 
 def _scored_test_rows(spark: SparkSession, data_dir: str, settings: Boosting) -> DataFrame:
@@ -108,8 +112,29 @@ def select_features_backward(
     spark: SparkSession, data_dir: str, settings: Boosting = QUICK_TRIAL
 ) -> DataFrame:
     """Every trial of dropping features one by one for as long as test accuracy improves."""
-    examples = _examples(spark, data_dir, concurrent_fits=CONCURRENT_JOBS)
-    return diagnostics.select_features_backward(examples, settings).trials
+    return diagnostics.select_features_backward(_examples(spark, data_dir), settings).trials
+
+
+def tune_model(spark: SparkSession, data_dir: str, settings: Boosting = QUICK_TRIAL) -> DataFrame:
+    """Two depths and two learning rates over three folds, and the saved winner's test accuracy."""
+    history, bundle_dir = Dataset(spark, data_dir).history(), scratch_path(spark, "bundle")
+    candidates = experiments.depth_and_rate_candidates(settings)
+    return experiments.tune_model(history, bundle_dir, candidates)
+
+
+def walk_forward_backtest(
+    spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT
+) -> DataFrame:
+    """For every patch, the accuracy of a model that was trained on earlier games only."""
+    return experiments.walk_forward_backtest(Dataset(spark, data_dir).history(), settings)
+
+
+def complete_rows_model(
+    spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT
+) -> DataFrame:
+    """Every complete row, scored by boosted trees that take champion and role as categories."""
+    examples = training.complete_examples(Dataset(spark, data_dir).history())
+    return diagnostics.score_all_rows(examples, settings)
 
 
 def predict_match_winners(
@@ -142,6 +167,21 @@ def predict_live(spark: SparkSession, data_dir: str, settings: Boosting = QUICK_
     return prediction.predict_live(data.prediction_requests, Responses.of(data), bundle_dir)
 
 
+def predict_from_landed_files(
+    spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT
+) -> DataFrame:
+    """The answers to all requests from raw account, live, rank and match lines, as written."""
+    data = Dataset(spark, data_dir)
+    answers = end_to_end.predict_from_landed_files(
+        data.prediction_requests,
+        data.accounts,
+        landing_dir=land(data, *FEEDS),
+        bundle_dir=train_bundle(data, settings)[0],
+        answer_dir=scratch_path(spark, "answers"),
+    )
+    return answers.drop(*accounts.NAME)
+
+
 def backtest_live_predictions(
     spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT
 ) -> DataFrame:

@@ -10,10 +10,12 @@ from pyspark.ml.classification import GBTClassifier
 
 from matchcast.models import boosting, diagnostics, training
 from matchcast.models.boosting import Boosting
+from matchcast.models.bundle import Bundle, load_bundle, save_bundle
 from matchcast.models.encoding import Encoder, WinModel
+from matchcast.operators.joins import Bounded
 from matchcast.plans.model_data import FEATURES
 from matchcast.queries import features_sql, models
-from tests.support import assert_same, pick, records, run_all, sql_rows
+from tests.support import accuracy, accuracy_floor, assert_same, pick, records, run_all, sql_rows
 
 SHORT = Boosting(max_rounds=2)
 SIDE_IF_BLUE = {True: "blue", False: "red"}
@@ -67,16 +69,6 @@ def toy(spark):
     return training.Examples(rows, Encoder(("signal", "trap", "noise", "constant"), {}))
 
 
-def accuracy_floor(rows):
-    """Guessing by the rank difference alone, less two standard errors."""
-    guessed = mean(((row["rank_diff"] or 0) > 0) == (row["label"] == "Win") for row in rows)
-    return guessed - 2 / math.sqrt(len({row["match_id"] for row in rows}))
-
-
-def accuracy(scored):
-    return mean((row["prob"] > 0.5) == (row["label"] == "Win") for row in scored)
-
-
 @pytest.mark.parametrize(
     ("correct", "best"), [([5], 1), ([5, 7, 7], 2), ([5, 4, 6], 3), ([5, 4, 5, 9], 1)]
 )
@@ -84,7 +76,8 @@ def test_only_strict_improvements_within_the_patience_count(correct, best):
     assert boosting.best_round(correct, patience=2) == best
 
 
-def test_accuracy_by_round_equals_that_of_the_shortened_models(toy):
+def test_accuracy_by_round_equals_that_of_the_shortened_models(toy, monkeypatch):
+    monkeypatch.setattr(boosting, "_TREES_PER_PASS", 2)
     encoder = toy.encoder.without("trap")
     trees = GBTClassifier(maxIter=5, maxDepth=4, stepSize=0.8).fit(encoder.examples(toy.train))
     shortened = [WinModel(encoder, boosting.first_trees(trees, size)) for size in range(1, 6)]
@@ -108,6 +101,29 @@ def test_boosting_grows_on_for_as_long_as_accuracy_improves(toy, monkeypatch):
     assert (fit.best_round, fit.correct_by_round) == (5, rising[:6])
 
 
+def test_a_shortened_model_keeps_its_settings_through_a_save(spark, toy, monkeypatch, tmp_path):
+    monkeypatch.setattr(boosting, "correct_by_round", lambda *_: [1, 2, 1])
+    model = boosting.fit_boosted(toy.train, toy.test, toy.encoder, Boosting(max_rounds=3)).model
+    rates = Bounded(spark.sql("SELECT '1' AS champion_id, 0.5D AS champ_wr"), 1)
+    save_bundle(Bundle(model, rates, max_rounds=3), str(tmp_path))
+    trees = load_bundle(spark, str(tmp_path)).model.trees
+    assert (trees.getMaxDepth(), trees.getStepSize(), trees.getSeed()) == (8, 0.03, 42)
+    assert (trees.numFeatures, trees.treeWeights) == (4, [1.0, 0.03])
+
+
+def test_too_many_category_values_are_refused(spark):
+    with pytest.raises(ValueError, match="too many values"):
+        Encoder.fit(spark.range(10_001).selectExpr("string(id) AS name"), ["name"], ["name"])
+
+
+def test_validation_can_keep_matches_whole(odd):
+    rows = odd.participants.selectExpr("match_id", "puuid", "'train' AS split")
+    for by_match in (False, True):
+        chosen = training.Examples(rows, Encoder((), {}), by_match).is_validation
+        divided = rows.where(chosen).join(rows.where(~chosen), "match_id", "left_semi")
+        assert divided.isEmpty() == by_match
+
+
 def test_backward_selection_equals_refitting_every_trial(toy):
     settings = replace(SHORT, depth=2)
     selection = diagnostics.select_features_backward(toy, settings)
@@ -134,6 +150,8 @@ def test_backward_selection_equals_refitting_every_trial(toy):
 
 def test_backward_selection_tries_all_features_of_odd_tables(spark, odd):
     trials = records(models.select_features_backward(spark, odd.folder, Boosting(1, depth=1)))
+    (alone,) = records(models.evaluate_model(spark, odd.folder, Boosting(1, depth=1)))
+    assert (trials[0]["step"], trials[0]["accuracy"]) == (0, alone["accuracy"])
     assert tuple(row["left_out"] for row in trials if row["step"] == 1) == FEATURES
     assert all(row["n_features"] == 20 - row["step"] for row in trials)
     assert all(0 <= row["accuracy"] <= 1 for row in trials)
@@ -178,6 +196,12 @@ def test_match_winners_follow_the_mean_scores(rows_of, scores, held_out):
         expected.append({"match_id": match_id, "blue_team": blue, "red_team": red} | calls)
     assert_same(rows_of(models.predict_match_winners), expected)
 
+    blue_seats = (row for row in held_out if row["team_id"] == 100)
+    leads = {row["match_id"]: (row["rank_diff"] or 0) > 0 for row in blue_seats}
+    guessed = mean(SIDE_IF_BLUE[leads[row["match_id"]]] == row["winner"] for row in expected)
+    called = mean(row["predicted"] == row["winner"] for row in expected)
+    assert called >= guessed - 2 / math.sqrt(len(expected))
+
 
 def test_calibration_bands_hold_every_score(rows_of, scores):
     totals = {"n_test": len(scores), "n_test_wins": sum(row["label"] == "Win" for row in scores)}
