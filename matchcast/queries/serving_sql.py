@@ -87,29 +87,38 @@ LEFT JOIN {latest_form(f"(SELECT * FROM {PLAYER_GAMES} WHERE queue_id = 420)")}
 
 ENRICH_LIVE_ROSTER = f"SELECT * EXCLUDE (fetch_id, fetched_ts) FROM {_enriched(_ROSTERS)}"
 
-REPLAY_LIVE_ROSTER = f"""
-WITH listed AS {_seats(_ROSTERS)},
-answers AS (
-    SELECT * FROM {RANK_RESPONSES}
-    QUALIFY row_number() OVER (PARTITION BY puuid, fetched_ts ORDER BY fetch_id DESC) = 1
-),
-forms AS (
-    SELECT puuid, fetched_ts, avg(won::INT) AS winrate
-    FROM (
-        SELECT * FROM (SELECT DISTINCT puuid, fetched_ts FROM listed)
-        JOIN {PLAYER_GAMES} USING (puuid)
-        WHERE game_creation + 1000 * game_duration::BIGINT <= 1000 * fetched_ts
-        QUALIFY row_number() OVER (PARTITION BY puuid, fetched_ts {NEWEST_FIRST}) <= 10
+
+def _as_of(polls: str, known_at: str) -> str:
+    return f"""
+    WITH listed AS {_seats(polls)},
+    answers AS (
+        SELECT * FROM {RANK_RESPONSES}
+        QUALIFY row_number() OVER (PARTITION BY puuid, fetched_ts ORDER BY fetch_id DESC) = 1
+    ),
+    forms AS (
+        SELECT puuid, fetched_ts, avg(won::INT) AS winrate
+        FROM (
+            SELECT * FROM (SELECT DISTINCT puuid, fetched_ts FROM listed)
+            JOIN {PLAYER_GAMES} USING (puuid)
+            WHERE {known_at} <= 1000 * fetched_ts
+            QUALIFY row_number() OVER (PARTITION BY puuid, fetched_ts {NEWEST_FIRST}) <= 10
+        )
+        GROUP BY puuid, fetched_ts
     )
-    GROUP BY puuid, fetched_ts
-)
-SELECT listed.* EXCLUDE (fetch_id, fetched_ts), {SOLO_OR_DEFAULT},
-    coalesce(winrate, 0.5) AS player_winrate
-FROM listed
-ASOF LEFT JOIN answers ON listed.puuid = answers.puuid AND listed.fetched_ts >= answers.fetched_ts
-LEFT JOIN forms ON forms.puuid = listed.puuid AND forms.fetched_ts = listed.fetched_ts
-"""
+    SELECT listed.* EXCLUDE (fetched_ts), {SOLO_OR_DEFAULT},
+        coalesce(winrate, 0.5) AS player_winrate
+    FROM listed
+    ASOF LEFT JOIN answers
+        ON listed.puuid = answers.puuid AND listed.fetched_ts >= answers.fetched_ts
+    LEFT JOIN forms ON forms.puuid = listed.puuid AND forms.fetched_ts = listed.fetched_ts
+    """
 
+
+_GAME_END = "game_creation + 1000 * game_duration::BIGINT"
+REPLAY_LIVE_ROSTER = f"SELECT * EXCLUDE (fetch_id) FROM ({_as_of(_ROSTERS, _GAME_END)})"
+FRESH_FEATURES = _features(
+    f"({_as_of(POLLS, '1000 * first_fetched_ts')})", "fetch_id, seat, match_id", game="fetch_id"
+)
 SERVING_FEATURES = _features(f"({ENRICH_LIVE_ROSTER})", "match_id, seat")
 REPLAYED_FEATURES = _features(f"({REPLAY_LIVE_ROSTER})", "match_id, seat")
 FEATURES_OF_EVERY_POLL = _features(_enriched(POLLS), "fetch_id, seat, match_id", game="fetch_id")

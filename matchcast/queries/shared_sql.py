@@ -38,7 +38,7 @@ NEW_MATCH_DOCUMENTS = f"""(
 
 PLAYER_GAMES = f"""(
     SELECT match_id, queue_id, game_creation, game_duration, s.puuid AS puuid,
-        coalesce(s.win, false) AS won
+        coalesce(s.win, false) AS won, fetched_ts AS first_fetched_ts
     FROM (
         SELECT *, unnest(seats) AS s, generate_subscripts(seats, 1) AS seat
         FROM (

@@ -12,6 +12,7 @@ from matchcast.sources.json_lines import MATCH_FEED
 from matchcast.sources.scratch import scratch_path
 from matchcast.sources.store import Store
 from matchcast.streaming import serving, store_updates, views
+from matchcast.streaming.fresh_scores import FreshScores
 from matchcast.streaming.runner import Schedule, replay, replay_lines, small_state_session
 
 
@@ -111,6 +112,18 @@ def stream_score(spark: SparkSession, data_dir: str, settings: Boosting = QUICK_
     return scores.read()
 
 
+def stream_score_fresh(
+    spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT
+) -> DataFrame:
+    """The prediction for every streamed poll, from the ranks and matches fetched by then."""
+    data = Dataset(spark, data_dir)
+    bundle_dir, _ = train_bundle(data, settings)
+    feeds = [replay(data, name) for name in ("live_games", "rank_payloads", "match_payloads")]
+    scores = FreshScores(spark, scratch_path(spark, "fresh-scores"))
+    scores.follow(*feeds, bundle_dir, _once(spark)).awaitTermination()
+    return scores.read()
+
+
 def stream_predict_requests(
     spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT
 ) -> DataFrame:

@@ -10,16 +10,40 @@ import pytest
 
 from matchcast.models.boosting import Boosting
 from matchcast.models.bundle import load_bundle, save_bundle
-from matchcast.plans import live
+from matchcast.plans import end_to_end, live
 from matchcast.plans.model_data import model_dataset
-from matchcast.plans.prediction import Responses, score_seats
-from matchcast.queries import features_sql, models, serving_sql, store_sql, streams, streams_sql
+from matchcast.plans.prediction import SIDE_FIGURES, Responses, score_seats
+from matchcast.queries import (
+    features_sql,
+    models,
+    scans,
+    serving_sql,
+    store_sql,
+    streams,
+    streams_sql,
+)
 from matchcast.queries.shared_sql import SPLIT
+from matchcast.sources.dataset import Dataset
+from matchcast.sources.json_lines import FEEDS, LIVE_FEED
+from matchcast.sources.store import Store
+from matchcast.streaming.fresh_scores import FreshScores
 from matchcast.streaming.runner import Schedule
 from matchcast.streaming.serving import Answers, FeatureLog, LiveScores
-from tests.support import assert_same, frame, pick, records, run_all, sql_rows
-
-SHORT = Boosting(max_rounds=2, depth=5, leaf_factor=0.2)
+from tests.by_hand import parse_feed
+from tests.support import (
+    accuracy_floor,
+    assert_same,
+    frame,
+    pick,
+    raw,
+    records,
+    run_all,
+    sql_rows,
+    stopped_at,
+)
+from tests.worlds import SOLO, document, rank_response, seat, write_world
+
+SHORT = Boosting(max_rounds=2, depth=5, min_leaf_rows=5)
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +59,8 @@ def rows_of(odd):
         models.landing_to_predictions,
         streams.stream_predict_requests,
         streams.stream_score,
+        streams.stream_score_fresh,
+        models.predict_from_landed_files,
     ]
     return run_all(queries, odd, SHORT)
 
@@ -56,6 +82,23 @@ def side_scores(data, bundle, statement):
     }
 
 
+def side_figures(data, bundle, statement, game):
+    """Like :func:`side_scores` per value of ``game``, with the mean points, rank and form."""
+    seats = frame(data.spark, FeatureLog.SPEC.schema, sql_rows(data, statement))
+    columns = {"points": "league_points", "rank": "rank", "wr": "winrate", "team": "prob"}
+    values = defaultdict(lambda: {name: [] for name in SIDE_FIGURES.names})
+    for row in records(bundle.model.score(seats)):
+        for name, known in values[row[game]].items():
+            side, figure = name.split("_")
+            value = row[columns[figure]]
+            if row["team_id"] == {"blue": 100, "red": 200}[side] and value is not None:
+                known.append(float(value))
+    return {
+        key: {name: mean(known) if known else None for name, known in figures.items()}
+        for key, figures in values.items()
+    }
+
+
 @pytest.fixture(scope="module")
 def games(odd, bundle):
     return side_scores(odd, bundle, serving_sql.SERVING_FEATURES)
@@ -150,6 +193,71 @@ def test_landing_to_predictions_trains_on_the_updated_store(rows_of, odd, answer
     assert_same(list(map(shape, rows)), list(map(shape, answers)))
 
 
+def test_the_model_retrained_after_landing_is_above_the_floor(sample, tmp_path):
+    folders = Store.trial(sample).folder, str(tmp_path / "bundle"), str(tmp_path / "answers")
+    requests, responses = sample.prediction_requests, Responses.of(sample)
+    _, trained = end_to_end.landing_to_predictions(requests, responses, *folders, Boosting(2))
+    updated = features_sql.dataset(features_sql.FEATURES_AFTER_LANDING)
+    held_out = sql_rows(sample, f"FROM ({updated}) WHERE split = 'test'")
+    n_correct, _ = trained.examples.test_result(trained.bundle.model)
+    assert trained.examples.counts.n_test == len(held_out)
+    assert n_correct / len(held_out) >= accuracy_floor(held_out)
+
+
+def test_answers_from_raw_lines_equal_those_from_their_good_documents(
+    spark, rows_of, odd, bundle, tmp_path
+):
+    lines = raw(odd, "landed_lines")
+    tables = {name: parse_feed(lines, feed)[0] for name, feed in zip(Responses._fields, FEEDS)}
+    tables["live_games"] = [poll | {"game_id": poll["gameId"]} for poll in tables["live_games"]]
+    tables["accounts"] += raw(odd, "accounts")
+    tables["prediction_requests"] = raw(odd, "prediction_requests")
+    parsed = Dataset(spark, write_world(tables, tmp_path))
+    figures = side_figures(parsed, bundle, serving_sql.SERVING_FEATURES, "match_id")
+    expected = [
+        row | figures.get(row["match_id"], dict.fromkeys(SIDE_FIGURES.names))
+        for row in sql_rows(parsed, serving_sql.RESOLVE_LIVE_GAME)
+    ]
+    assert_same(rows_of(models.predict_from_landed_files), expected)
+
+
+def test_feeds_without_files_leave_the_defaults(odd, bundle, tmp_path):
+    folders = scans.land(odd, LIVE_FEED), str(tmp_path / "bundle"), str(tmp_path / "answers")
+    save_bundle(bundle, folders[1])
+    answers = end_to_end.predict_from_landed_files(odd.prediction_requests, odd.accounts, *folders)
+    figures = answers.select("blue_points", "blue_rank", "blue_wr").dropna().distinct()
+    assert figures.collect() == [(50.0, 15.0, 0.5)]
+
+
+def test_every_poll_is_scored_with_what_had_been_fetched_by_then(rows_of, odd, bundle):
+    figures = side_figures(odd, bundle, serving_sql.FRESH_FEATURES, "fetch_id")
+    columns = "fetch_id, game_id::VARCHAR AS match_id, fetched_ts"
+    polls = sql_rows(odd, f"SELECT {columns} FROM {serving_sql.POLLS}")
+    expected = [poll | figures[poll["fetch_id"]] for poll in polls if poll["fetch_id"] in figures]
+    assert_same(rows_of(streams.stream_score_fresh), expected)
+
+
+def test_late_news_correct_only_the_polls_after_them(spark, bundle, deliver, schedule, tmp_path):
+    save_bundle(bundle, str(tmp_path / "bundle"))
+    scores = FreshScores(spark, tmp_path / "fresh")
+
+    def arrive(polls=(), ranks=(), matches=()):
+        landed = zip(("live_games", "rank_payloads", "match_payloads"), (polls, ranks, matches))
+        feeds = [deliver(name, list(rows)) for name, rows in landed]
+        scores.follow(*feeds, str(tmp_path / "bundle"), schedule).awaitTermination()
+        return sorted(scores.read().select("fetched_ts", "blue_rank", "blue_wr").collect())
+
+    roster = {"game_id": 1, "participants": [seat("a")]}
+    polls = [roster | {"fetch_id": at, "fetched_ts": at} for at in (10, 30)]
+    win = document(1, 20, "m", [seat("a")])
+    assert arrive(polls, matches=[win]) == [(10, 15.0, 0.5), (30, 15.0, 1.0)]
+    promotion = rank_response(2, 20, "a", (SOLO, "MASTER"))
+    first_fetch = document(3, 5, "m", [seat("somebody else")])
+    with stopped_at("answers"):
+        arrive(ranks=[promotion], matches=[first_fetch])
+    assert arrive() == [(10, 15.0, 0.5), (30, 28.0, 0.5)]
+
+
 def test_saving_again_replaces_a_bundle(spark, bundle, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_bundle(spark, str(tmp_path))
