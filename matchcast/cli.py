@@ -5,10 +5,11 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchcast.models import diagnostics, training
+from matchcast.models import diagnostics, experiments, training
 from matchcast.models.boosting import Boosting
 from matchcast.plans import crawl_cycles, end_to_end, ingest, live, prediction, ranks, refresh
 from matchcast.plans.crawl import BUDGET
@@ -17,9 +18,10 @@ from matchcast.queries import crawl, features, models, reports, scans, serving,
 from matchcast.schemas import PREDICTION_REQUESTS
 from matchcast.session import build_session
 from matchcast.sources.dataset import Dataset, History
-from matchcast.sources.json_lines import LIVE_FEED, MATCH_FEED, good_lines
+from matchcast.sources.json_lines import LIVE_FEED, MATCH_FEED, RANK_FEED, good_lines
 from matchcast.sources.literals import literal_rows
 from matchcast.sources.store import Store
+from matchcast.streaming.fresh_scores import FreshScores
 from matchcast.streaming.runner import Schedule, watch_lines
 from matchcast.streaming.serving import LiveScores
 from matchcast.streaming.store_updates import stream_ingest_lines
@@ -45,6 +47,8 @@ OPTIONS = {
     "--list-length": dict(type=int, default=LIST_LENGTH, help="matches read per player"),
     "--weekly": dict(action="store_true", help="run one cycle per week of fetches"),
     "--max-rounds": dict(type=int, help="limit on boosting rounds"),
+    "--folds": dict(type=int, default=3, help="folds of the cross-validation"),
+    "--by-match": dict(action="store_true", help="validate on whole matches, not on single rows"),
     "--latest-rank": dict(action="store_true", help="use newest ranks, not those at game time"),
     "--player": dict(nargs=2, metavar=("NAME", "TAG"), help="answer for one player only"),
 }
@@ -84,7 +88,7 @@ def run_crawl(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite each stored table as one part, which makes it quicker to read."""
+    """Rewrite each stored table in files of even size."""
     for table in Store(spark, args.store).tables.values():
         table.compact()
 
@@ -102,9 +106,20 @@ def run_train(spark: SparkSession, args: Namespace) -> None:
 
 def run_evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Measure the win model's accuracy on untouched matches."""
-    settings = Boosting(args.max_rounds) if args.max_rounds else diagnostics.EXPERIMENT
     examples, _ = training.prepare_examples(_history(spark, args))
-    return diagnostics.evaluation_report(examples, settings)
+    examples = replace(examples, validate_by_match=args.by_match)
+    return diagnostics.evaluation_report(examples, _experiment(args))
+
+
+def run_tune(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Choose tree depth and learning rate by cross-validation, and save the winner's bundle."""
+    candidates = experiments.depth_and_rate_candidates(_experiment(args))
+    return experiments.tune_model(_history(spark, args), args.bundle, candidates, args.folds)
+
+
+def run_backtest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Judge the model on every patch after training it on the earlier games."""
+    return experiments.walk_forward_backtest(_history(spark, args), _experiment(args))
 
 
 def run_predict(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -117,6 +132,13 @@ def run_predict(spark: SparkSession, args: Namespace) -> DataFrame:
     return prediction.predict_live(requests, prediction.Responses.of(data), args.bundle)
 
 
+def run_predict_files(spark: SparkSession, args: Namespace) -> None:
+    """Answer the prediction requests from raw account, live, rank and match lines."""
+    data = Dataset(spark, args.data)
+    folders = args.landing, args.bundle, args.table
+    end_to_end.predict_from_landed_files(data.prediction_requests, data.accounts, *folders)
+
+
 def run_stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Keep the store current from raw match lines as they land."""
     lines = watch_lines(spark, MATCH_FEED, args.landing)
@@ -131,6 +153,18 @@ def run_stream_score(spark: SparkSession, args: Namespace) -> None:
     LiveScores(spark, args.table).follow(polls, profiles, args.bundle, schedule).awaitTermination()
 
 
+def run_stream_fresh(spark: SparkSession, args: Namespace) -> None:
+    """Score every poll with the ranks and form of its moment, from raw lines of three feeds."""
+    feeds = (LIVE_FEED, RANK_FEED, MATCH_FEED)
+    lines = [good_lines(watch_lines(spark, feed, args.landing)) for feed in feeds]
+    schedule = Schedule(args.progress, args.every)
+    FreshScores(spark, args.table).follow(*lines, args.bundle, schedule).awaitTermination()
+
+
+def _experiment(args: Namespace) -> Boosting:
+    return Boosting(args.max_rounds) if args.max_rounds else diagnostics.EXPERIMENT
+
+
 def _history(spark: SparkSession, args: Namespace) -> History:
     return Store(spark, args.store).history()._replace(latest_rank=args.latest_rank)
 
@@ -145,10 +179,14 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "compact": (run_compact, "--store"),
     "features": (run_features, "--store --table"),
     "train": (run_train, "--store --bundle --max-rounds --latest-rank"),
-    "evaluate": (run_evaluate, "--store --max-rounds --latest-rank --output"),
+    "evaluate": (run_evaluate, "--store --max-rounds --by-match --latest-rank --output"),
+    "tune": (run_tune, "--store --bundle --max-rounds --folds --latest-rank --output"),
+    "backtest": (run_backtest, "--store --max-rounds --latest-rank --output"),
     "predict": (run_predict, "--data --bundle --player --output"),
+    "predict-files": (run_predict_files, "--data --landing --bundle --table"),
     "stream-ingest": (run_stream_ingest, "--landing --store --progress --every"),
     "stream-score": (run_stream_score, "--landing --data --bundle --table --progress --every"),
+    "stream-fresh": (run_stream_fresh, "--landing --bundle --table --progress --every"),
 }
 
 
