@@ -1,7 +1,6 @@
 """Connected components by union-find within tasks and pointer jumping between them."""
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.llm.frames import settle
-from matchcast.llm.tasks import map_partitions
+from matchcast.llm.tasks import large_batches, map_partitions
 from matchcast.operators.joins import lookup
 
-# With Arrow's usual 10,000 rows a batch, a task unites two million links at a time.
-_BATCHES_AT_ONCE = 200
+_LINKS_AT_ONCE = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -48,8 +46,8 @@ def union_find(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _unite(links: DataFrame) -> DataFrame:
     def unite_links(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        while some := list(islice(batches, _BATCHES_AT_ONCE)):
-            nodes, roots = union_find(*(end.to_numpy() for end in pa.Table.from_batches(some)))
+        for some in large_batches(batches, _LINKS_AT_ONCE):
+            nodes, roots = union_find(*(end.to_numpy() for end in some.columns))
             yield [nodes[nodes != roots], roots[nodes != roots]]
 
     return settle(map_partitions(links, unite_links, "node long, root long"), "forest")

@@ -24,14 +24,16 @@ from pyspark.sql import functions as F
 from matchcast.llm import arrays
 from matchcast.llm.frames import ROW_KEY, SPANS, attach, row_key, settle, text
 from matchcast.llm.suffix_sorting import Anchors, compare_bucket, find_anchors, padded_rows
-from matchcast.llm.tasks import map_partitions, small_batches, text_function
+from matchcast.llm.tasks import large_batches, map_partitions, small_batches, text_function
 from matchcast.llm.texts import Texts
 from matchcast.operators.joins import lookup
+from matchcast.session import shuffle_partitions
 
 MIN_BYTES = 200
 BUCKET_SUFFIXES = 60_000
 
 _WINDOWS_AT_ONCE = 1 << 16
+_RANGES_PER_SHUFFLE_PARTITION = 4
 
 # A row is either a stretch whose anchor is at ``at``, or a range ``start .. end`` to be removed.
 _WORK = f"row_key {ROW_KEY}, at long, before binary, suffix binary, start long, end long"
@@ -47,7 +49,7 @@ def remove_repeated_passages(
 
     All occurrences go, also overlapping ones and those within one text, and matches never cross
     documents. A repeated row is a second occurrence. Null texts count as empty, and texts shorter
-    than ``min_bytes`` stay whole. A task sorts about ``bucket_suffixes`` suffixes.
+    than ``min_bytes`` stay whole. About ``bucket_suffixes`` suffixes are sorted at a time.
     """
     lead = math.ceil(min_bytes / 3)
     rows = docs.select(row_key(), text()).withColumn("row_hash", F.xxhash64("row_key"))
@@ -138,33 +140,41 @@ def _sort_and_compare(work: DataFrame, window: int, lead: int, bucket_suffixes:
     A mirrored stretch has its bytes reversed and its position negated, so the same step can be
     applied again to sort by what comes before the anchor.
     """
-
-    def sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        if not (gathered := list(batches)):
-            return
-        keys, at, before, suffix = pa.Table.from_batches(gathered).columns
-        keys, at = keys.combine_chunks(), at.to_numpy()
-        repeated, undecided = compare_bucket(before, suffix, window)
-
-        row, edge = np.nonzero(np.diff(repeated, axis=0, prepend=False, append=False).T)
-        row, nearest, farthest = row[::2], edge[::2], edge[1::2] - 1
-        yield _removals(keys, row, at[row] - farthest, at[row] - nearest + window)
-
-        row = np.flatnonzero(undecided.any(axis=0))
-        nearest = undecided[:, row].argmax(axis=0)
-        farthest = len(undecided) - 1 - undecided[::-1, row].argmax(axis=0)
-        before, suffix = before.take(row), suffix.take(row)
-        joined = pc.binary_join_element_wise(before, suffix, pa.scalar(b"", suffix.type))
-        mirrored = Texts.of(pc.binary_reverse(joined))
-        turn = mirrored.offsets[:-1] + pc.binary_length(suffix).to_numpy()
-        start, end = turn - (window - nearest), turn + farthest
-        yield _to_sort(keys.take(row), -(at[row] + lead), mirrored, start, turn - lead, end)
-
     stretches = work.where("at IS NOT NULL").select("row_key", "at", "before", "suffix")
     n_buckets = max(1, math.ceil(stretches.count() / bucket_suffixes))
+    n_ranges = min(n_buckets, _RANGES_PER_SHUFFLE_PARTITION * shuffle_partitions(work.sparkSession))
     tie_breaker = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("tie")
-    buckets = stretches.select("*", tie_breaker).repartitionByRange(n_buckets, "suffix", "tie")
-    return settle(map_partitions(buckets.drop("tie"), sort_bucket, _WORK), "sorted-suffixes")
+    ranges = stretches.select("*", tie_breaker).repartitionByRange(n_ranges, "suffix", "tie")
+    at_once = math.inf
+    if n_ranges < n_buckets:
+        # A range of several buckets has to arrive in order, so that it can be cut anywhere.
+        ranges, at_once = ranges.sortWithinPartitions("suffix"), bucket_suffixes
+
+    def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for bucket in large_batches(batches, at_once):
+            yield from _sort_bucket(bucket, window, lead)
+
+    return settle(map_partitions(ranges.drop("tie"), sort_buckets, _WORK), "sorted-suffixes")
+
+
+def _sort_bucket(bucket: pa.Table, window: int, lead: int) -> Iterator[list]:
+    keys, at, before, suffix = bucket.columns
+    keys, at = keys.combine_chunks(), at.to_numpy()
+    repeated, undecided = compare_bucket(before, suffix, window)
+
+    row, edge = np.nonzero(np.diff(repeated, axis=0, prepend=False, append=False).T)
+    row, nearest, farthest = row[::2], edge[::2], edge[1::2] - 1
+    yield _removals(keys, row, at[row] - farthest, at[row] - nearest + window)
+
+    row = np.flatnonzero(undecided.any(axis=0))
+    nearest = undecided[:, row].argmax(axis=0)
+    farthest = len(undecided) - 1 - undecided[::-1, row].argmax(axis=0)
+    before, suffix = before.take(row), suffix.take(row)
+    joined = pc.binary_join_element_wise(before, suffix, pa.scalar(b"", suffix.type))
+    mirrored = Texts.of(pc.binary_reverse(joined))
+    turn = mirrored.offsets[:-1] + pc.binary_length(suffix).to_numpy()
+    start, end = turn - (window - nearest), turn + farthest
+    yield _to_sort(keys.take(row), -(at[row] + lead), mirrored, start, turn - lead, end)
 
 
 def _equal_windows(stretches: DataFrame, window: int) -> DataFrame:

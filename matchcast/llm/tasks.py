@@ -73,6 +73,19 @@ def small_batches(
             yield batch[rows]
 
 
+def large_batches(batches: Iterable[pa.RecordBatch], n_rows: float) -> Iterator[pa.Table]:
+    """Regroup batches into tables of ``n_rows`` rows; the last may have fewer."""
+    gathered = []
+    for batch in batches:
+        gathered.append(batch)
+        while sum(map(len, gathered)) >= n_rows:
+            table = pa.Table.from_batches(gathered)
+            yield table[:n_rows]
+            gathered = table[n_rows:].to_batches()
+    if any(map(len, gathered)):
+        yield pa.Table.from_batches(gathered)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this library importable on the executors, including those that join later."""
     _ship_once(spark.sparkContext)

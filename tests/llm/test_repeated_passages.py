@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -42,7 +43,8 @@ def test_repeats_of_200_bytes_go_and_shorter_ones_stay(spark):
     check(spark, [document(n, text) for n, text in enumerate(texts)] + odd_documents(), 200)
 
 
-def test_a_passage_that_fills_many_buckets_is_compared_across_them(spark):
+@pytest.mark.parametrize("bucket_suffixes", [25, 200])
+def test_a_passage_that_fills_many_buckets_is_compared_across_them(spark, bucket_suffixes):
     draw = random.Random(1)
 
     def noise(length):
@@ -51,7 +53,7 @@ def test_a_passage_that_fills_many_buckets_is_compared_across_them(spark):
     passage, phrase = noise(45), noise(17)
     rows = [document(n, noise(12) + (phrase if n % 3 else passage) + noise(12)) for n in range(300)]
     rows += [document(n, noise(draw.randrange(300))) for n in range(300, 330)]
-    check(spark, rows + [document(400, noise(80))] * 60, 24, bucket_suffixes=60)
+    check(spark, rows + [document(400, noise(80))] * 60, 24, bucket_suffixes=bucket_suffixes)
 
 
 def test_an_empty_table_stays_empty(no_documents):
