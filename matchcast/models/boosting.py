@@ -47,8 +47,9 @@ def fit_boosted(
 ) -> Boosted:
     """Boost on the ``fit`` rows until accuracy on the ``held_out`` rows stops improving.
 
-    Spark's learner can neither wait out a plateau nor resume a fit. So one short fit settles the
-    matter if accuracy peaks early, and otherwise a second one goes to the limit.
+    Spark's learner can neither wait out a plateau nor resume a fit. So a short fit settles the
+    matter if accuracy peaks early, and otherwise one of five times the length follows. With the
+    default settings that is the limit, so there are two fits at most.
     """
     if fit.isEmpty():
         raise ValueError("there are no training rows to fit a model on")
@@ -60,12 +61,14 @@ def fit_boosted(
         maxBins=_bins_needed(encoder),
     )
     examples, watched = encoder.examples(fit), encoder.examples(held_out)
-    for size in (min(settings.max_rounds, 2 * settings.patience), settings.max_rounds):
+    size = min(settings.max_rounds, 2 * settings.patience)
+    while True:
         trees = learner.setMaxIter(size).fit(examples)
         correct = correct_by_round(trees, watched)
         best = best_round(correct, settings.patience)
         if size >= min(best + settings.patience, settings.max_rounds):
             break
+        size = min(settings.max_rounds, 5 * size)
     model = WinModel(encoder, first_trees(trees, best))
     return Boosted(model, best, correct[: best + settings.patience])
 
