@@ -4,6 +4,10 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the f
 tables. Its result is written as Parquet and read again as the next stage's ``docs``, so a lost
 executor costs part of one stage at most. All stages but the last return documents.
 
+Every stage accepts an empty table, nulls in any column and texts of any length, and passes further
+columns on whatever their names. A repeated row is kept once by the near-duplicate stage and counts
+each time in the others.
+
     spark-submit corpus_pipeline.py TABLES TOKEN_FOLDER
 """
 

@@ -33,6 +33,7 @@ def remove_boilerplate(
     Lines end at ``\\n`` and are compared by a 64-bit hash, without the white space around them.
     Blank lines always stay. A null site counts as no site, though its documents are cleaned too.
     A null text stays null and, like an empty one, has no lines. Repeated rows add no site.
+    Time is linear in a text's length. Other columns are ignored, and no rows give no rows.
     """
     occurrences = settle(line_occurrences(docs, site), "lines")
     shared = widespread_lines(occurrences, min_sites, precision).select("line_hash")

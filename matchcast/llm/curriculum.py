@@ -42,7 +42,8 @@ def plan_mix(
     misses its target by at most half a document. The plan depends on data and seed alone.
 
     Null is a source like any other. Sources without a schedule and documents without words are
-    never taken. Repeated rows share one row of the plan, which counts them in ``n_rows``.
+    never taken. Repeated rows share one row of the plan, which counts them in ``n_rows``. A very
+    long document is not split either. Other columns are ignored, and no rows give an empty plan.
     """
     sized = docs.select(_mix_key(), F.regexp_count(text(), F.lit(WORD)).cast("long").alias("size"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "mix_key"), 2)

@@ -64,7 +64,8 @@ def group_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> D
     links lead to, and the document with that id is ``kept``.
 
     Null, empty and blank texts are linked with nothing. Null ids rank after all others, and
-    repeated rows get equal results.
+    repeated rows get equal results. Long texts count with all their shingles. Other columns are
+    ignored, and no rows give no rows.
     """
     signed = settle(_signatures(docs, matching), "signatures")
     texts = (

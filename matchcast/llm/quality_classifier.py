@@ -53,7 +53,8 @@ def classify_quality(docs: DataFrame, trusted: DataFrame) -> tuple[DataFrame, Qu
 
     Returns ``doc_id, score`` for every row, and the model. A score depends on the text alone, so
     equal texts tie; a null text scores as an empty one. Repeated rows all count in the fit, and
-    repeated or null trusted ids add nothing. Without a trusted document every score is 0.5.
+    repeated or null trusted ids add nothing. Without a trusted document every score is 0.5. Long
+    texts are measured whole. Other columns are ignored, and no rows give no rows.
     """
     ids = trusted.select(doc_id(), F.lit(True).alias("trusted")).distinct()
     measured = measure_texts(docs).join(ids, "doc_id", "left").fillna({"trusted": False})

@@ -58,7 +58,8 @@ def judge_quality(
 
     A null language or source is a group like any other. Groups of fewer than ``min_group``
     documents borrow the merged sketch of their language, or else of the corpus. Null and empty
-    texts have zero counts, fail the base rules and enter no sketch. Repeated rows all count.
+    texts have zero counts, fail the base rules and enter no sketch. Repeated rows all count. Long
+    texts are counted whole. Other columns are ignored, and no rows give no rows.
     """
     measured = settle(measure(docs), "signals")
     sketches = settle(sketch_signals(measured, rules), "signal-sketches")

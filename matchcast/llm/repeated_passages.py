@@ -49,7 +49,8 @@ def remove_repeated_passages(
 
     All occurrences go, also overlapping ones and those within one text, and matches never cross
     documents. A repeated row is a second occurrence. Null texts count as empty, and texts shorter
-    than ``min_bytes`` stay whole. About ``bucket_suffixes`` suffixes are sorted at a time.
+    than ``min_bytes`` stay whole; long ones are scanned piece by piece. Null ids are allowed, other
+    columns are ignored, and no rows give no rows. ``bucket_suffixes`` are sorted at a time.
     """
     lead = math.ceil(min_bytes / 3)
     rows = docs.select(row_key(), text()).withColumn("row_hash", F.xxhash64("row_key"))

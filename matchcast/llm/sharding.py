@@ -39,7 +39,8 @@ def write_shards(
     rows, the seed and ``bucket_bytes``, but not on partitioning. ``path`` must not exist.
 
     Every row is written once. Equal texts scatter independently, and so do repeated rows and rows
-    with a null or reused id, so that none of them can overfill a bucket.
+    with a null or reused id, so that none of them can overfill a bucket. Null, empty and very long
+    texts and columns of any name are written as they are. No rows give no shard folders.
     """
     spark = docs.sparkSession
     records, n_bytes = _identified(docs)

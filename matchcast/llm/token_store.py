@@ -88,7 +88,8 @@ class TokenStore:
 
         A null or empty text is stored as ``end_id`` alone, and broken UTF-8 as U+FFFD. Nulls sort
         first, ties go by a hash of the text, and a repeated row is stored each time. No document
-        is split between files, however long. An empty table makes an empty store.
+        is split between files, however long. Other columns are not stored, and an empty table
+        makes an empty store.
         """
         if self.folder.has("index"):
             raise FileExistsError(f"{self.folder.path} already holds tokens")

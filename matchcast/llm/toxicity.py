@@ -31,7 +31,9 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Give ``doc_id, score, n_words, n_hits`` for every row, without a shuffle.
 
     The score runs from 0 to 1 and depends on the text alone, so equal texts tie. It is 0 without
-    any hit, and so for null and empty texts. Broken UTF-8 separates words.
+    any hit, and so for null and empty texts. Broken UTF-8 separates words, and long texts are
+    searched to their end. Repeated rows and null ids are scored like any others. Other columns are
+    ignored, and no rows give no rows.
     """
     scored = _scorer(docs.sparkSession, lexicon)(text()).alias("scored")
     return docs.select(doc_id(), scored).select("doc_id", "scored.*")

@@ -1,14 +1,19 @@
 """The corpus queries on the generated tables."""
 
 import hashlib
+import os
+import struct
 import zlib
 from collections import Counter
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from matchcast.llm import queries, queries_sql
+from matchcast.llm.__main__ import main
+from matchcast.llm.token_store import DEFAULT_VOCABULARY
 from tests.llm import test_near_duplicates, test_quality_rules, test_repeated_passages
 from tests.llm.corpora import words_of
 from tests.support import assert_same, pick, records
@@ -64,6 +69,18 @@ def test_the_mix_comes_within_half_a_document_of_each_target(corpus):
         assert abs(taken[source] - target) <= largest / 2
 
 
+def test_token_files_from_the_command_line_equal_the_plain_tokenizer(corpus, tmp_path):
+    main(["token_files", "--data", corpus.folder, "--output", str(tmp_path / "report")])
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_VOCABULARY}")
+    expected, start = [], 0
+    for row in sorted(table(corpus, "documents"), key=lambda row: row["doc_id"]):
+        ids = [*tokenizer.encode(row["text"], add_special_tokens=False).ids, 0]
+        crc = zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+        expected.append(dict(doc_id=row["doc_id"], start=start, n_tokens=len(ids), ids_crc32=crc))
+        start += len(ids)
+    assert_same(pq.read_table(tmp_path / "report").to_pylist(), expected)
+
+
 def test_shards_hold_every_text_unchanged(corpus):
     texts = {row["doc_id"]: row["text"].encode() for row in table(corpus, "documents")}
     expected = [
