@@ -50,9 +50,9 @@ def find_contamination(
     items that occur, as sorted strings.
 
     Null and empty texts have no words, on either side. Items that share an id are listed once, and
-    an item with a null id hits words but is not listed. Repeated documents get equal results. A text
-    longer than a shard is a shard of its own. Other columns are ignored, no documents give no rows,
-    and an empty benchmark hits nothing.
+    an item with a null id hits words but is not listed. Repeated documents get equal results.
+    A text longer than a shard is a shard of its own. Other columns are ignored, no documents give
+    no rows, and an empty benchmark hits nothing.
     """
     searched = _search_all(docs.select(doc_id(), text()), benchmark, search)
     return searched.select("row.doc_id", "found.*")
