@@ -211,7 +211,7 @@ def test_answers_from_raw_lines_equal_those_from_their_good_documents(
     tables = {name: parse_feed(lines, feed)[0] for name, feed in zip(Responses._fields, FEEDS)}
     tables["live_games"] = [poll | {"game_id": poll["gameId"]} for poll in tables["live_games"]]
     tables["accounts"] += raw(odd, "accounts")
-    tables["prediction_requests"] = raw(odd, "prediction_requests")
+    tables |= {name: raw(odd, name) for name in ("prediction_requests", "participants")}
     parsed = Dataset(spark, write_world(tables, tmp_path))
     figures = side_figures(parsed, bundle, serving_sql.SERVING_FEATURES, "match_id")
     expected = [
