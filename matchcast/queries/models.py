@@ -23,11 +23,12 @@ from matchcast.sources.scratch import scratch_path
 from matchcast.sources.store import Store
 from matchcast.sources.table import Table
 
-# Spark gives the first tree a weight of 1. By round 40, the later ones together outweigh it.
-QUICK_FIT = Boosting(max_rounds=40)
+# Spark fits the first tree to the labels with a weight of 1, and the later ones to gradients of
+# twice that size with a weight of 0.03. From round 18 on, they can together outweigh the first.
+QUICK_FIT = Boosting(max_rounds=20)
 
 # For the queries that fit a dozen models or more.
-QUICK_TRIAL = Boosting(max_rounds=10)
+QUICK_TRIAL = Boosting(max_rounds=5)
 QUICK_FOREST_TREES = 20
 
 
