@@ -3,6 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchcast.sources.files import Folder
+
+# A lone file of this size is worth several cores, but is usually one row group and so one task.
+_ONE_ROW_GROUP = range(4 << 20, 128 << 20)
+
 
 class Corpus:
     """A read-only folder with one ``<name>.parquet`` file or folder for each table."""
@@ -13,7 +18,11 @@ class Corpus:
 
     def documents(self) -> DataFrame:
         """The texts: ``doc_id, text, lang, source`` and any further columns."""
-        return self._read("documents")
+        docs = self._read("documents")
+        if len(docs.inputFiles()) == 1:
+            if Folder(self.spark, self._path("documents")).size_in_bytes() in _ONE_ROW_GROUP:
+                return docs.repartition(self.spark.sparkContext.defaultParallelism, "doc_id")
+        return docs
 
     def benchmark(self) -> DataFrame:
         """The test items that must stay out of training: ``item_id, text``."""
@@ -28,7 +37,10 @@ class Corpus:
         return self.labels().where(~is_held_out())
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.parquet(self._path(name))
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
 
 
 def is_held_out() -> Column:

@@ -9,10 +9,12 @@ from collections import Counter
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from matchcast.llm import queries, queries_sql
 from matchcast.llm.__main__ import main
+from matchcast.llm.corpus import Corpus
 from matchcast.llm.token_store import DEFAULT_VOCABULARY
 from tests.llm import test_near_duplicates, test_quality_rules, test_repeated_passages
 from tests.llm.corpora import words_of
@@ -110,3 +112,10 @@ def test_held_out_documents_of_both_classes_are_recognised(corpus, query, label)
     for value in (0, 1):
         guesses = [rows[row["doc_id"]]["predicted"] for row in held_out if row[label] == value]
         assert guesses.count(value) >= 0.9 * len(guesses)
+
+
+def test_a_lone_file_is_spread_over_the_cores(corpus):
+    larger = Corpus(corpus.spark, corpus.folder.replace("sf0.01", "sf0.1"))
+    tasks = larger.documents().groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == corpus.spark.sparkContext.defaultParallelism
+    assert sum(rows for _, rows in tasks) == len(table(larger, "documents"))
