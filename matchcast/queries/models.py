@@ -27,8 +27,9 @@ from matchcast.sources.table import Table
 # twice that size with a weight of 0.03. From round 18 on, they can together outweigh the first.
 QUICK_FIT = Boosting(max_rounds=20)
 
-# For the queries that fit a dozen models or more.
-QUICK_TRIAL = Boosting(max_rounds=5)
+# Tuning fits 13 models, and feature selection about 20 for each of its steps.
+QUICK_FOLD = Boosting(max_rounds=5)
+QUICK_TRIAL = Boosting(max_rounds=2)
 QUICK_FOREST_TREES = 20
 
 
@@ -116,7 +117,7 @@ def select_features_backward(
     return diagnostics.select_features_backward(_examples(spark, data_dir), settings).trials
 
 
-def tune_model(spark: SparkSession, data_dir: str, settings: Boosting = QUICK_TRIAL) -> DataFrame:
+def tune_model(spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FOLD) -> DataFrame:
     """Two depths and two learning rates over three folds, and the saved winner's test accuracy."""
     history, bundle_dir = Dataset(spark, data_dir).history(), scratch_path(spark, "bundle")
     candidates = experiments.depth_and_rate_candidates(settings)
