@@ -37,22 +37,20 @@ def plan_mix(
     ``budget`` is in words, by default those of the whole corpus. No source gives more than
     ``max_epochs`` times its size; what it cannot give is shared among the others by weight.
 
-    Returns ``doc_id, source, size, source_size, target, positions`` for each document, with one
+    Returns ``doc_id, source, size, source_size, target, positions`` for each input row, with one
     position from 0 to 1 for each time that it is taken. Documents are taken whole, so a source
     misses its target by at most half a document. The plan depends on data and seed alone.
 
     Null is a source like any other. Sources without a schedule and documents without words are
-    never taken. Repeated rows share one row of the plan, which counts them in ``n_rows``. A very
-    long document is not split either. Other columns are ignored, and no rows give an empty plan.
+    never taken. Each ``copy`` of a repeated row is drawn and placed by itself. A very long
+    document is not split. Other columns are ignored, and no rows give an empty plan.
     """
     sized = docs.select(_mix_key(), F.regexp_count(text(), F.lit(WORD)).cast("long").alias("size"))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "mix_key"), 2)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "mix_key", "copy"), 2)
     slice_width = 2**62 // shuffle_partitions(docs.sparkSession) + 1
-    supply = sized.groupBy("mix_key", "size").agg(F.count("*").alias("n_rows"))
-    supply = supply.withColumns(
+    supply = _number_copies(sized).withColumns(
         {
             "origin": F.struct("mix_key.source"),
-            "words": F.col("size") * F.col("n_rows"),
             "draw": draw,
             "slice": F.call_function("div", draw, F.lit(slice_width)),
         }
@@ -62,8 +60,8 @@ def plan_mix(
     demand = _demand(slices.select("origin", "source_size").distinct(), schedules)
     targets = _with_targets(settle(demand, "demand"), budget, max_epochs)
 
-    in_slice = Window.partitionBy("origin", "slice").orderBy("draw", "mix_key")
-    supplied = F.col("slice_offset") + F.sum("words").over(in_slice) - F.col("words") / 2
+    in_slice = Window.partitionBy("origin", "slice").orderBy("draw", "mix_key", "copy")
+    supplied = F.col("slice_offset") + F.sum("size").over(in_slice) - F.col("size") / 2
     per_slice = slices.drop("source_size").join(targets, "origin")
     placed = lookup(supply, per_slice, ["origin", "slice"])
     return placed.withColumn("supplied", supplied).select(
@@ -73,19 +71,22 @@ def plan_mix(
         "source_size",
         "target",
         _positions(max_epochs).alias("positions"),
-        "n_rows",
         "mix_key",
+        "copy",
     )
 
 
 def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of ``docs``, once for each of their positions in a plan, range-sorted by position.
 
-    Equal positions are ordered by ``doc_id``. The columns are exactly those of ``docs``.
+    Equal positions are ordered by ``doc_id``. Rows with the same id, source and text may stand in
+    for each other. The columns are exactly those of ``docs``.
     """
     rows = docs.select(_mix_key(), F.struct("*").alias("row"))
-    taken = plan.where(F.size("positions") > 0).select("mix_key", "positions")
-    visits = attach(rows, taken, "mix_key", "inner").select(
+    all_differ = plan.where("copy > 0").isEmpty()
+    rows = rows.withColumn("copy", F.lit(0)) if all_differ else _number_copies(rows)
+    taken = plan.where(F.size("positions") > 0).select("mix_key", "copy", "positions")
+    visits = attach(rows, taken, ["mix_key", "copy"], "inner").select(
         F.explode("positions").alias("position"), "mix_key", "row"
     )
     return visits.orderBy("position", "mix_key").select("row.*")
@@ -110,11 +111,21 @@ def _mix_key() -> Column:
     return F.struct(doc_id(), _source(), F.xxhash64(text()).alias("text_hash")).alias("mix_key")
 
 
+def _number_copies(rows: DataFrame) -> DataFrame:
+    """Number the rows of each ``mix_key`` from 0. No task gets more of them than one has read."""
+    rows = settle(rows.withColumn("part", F.spark_partition_id()), "copies")
+    group = ["mix_key", "part"]
+    through = F.sum("count").over(Window.partitionBy("mix_key").orderBy("part"))
+    ends = rows.groupBy(group).count().select(*group, through.alias("through"))
+    copy = F.col("through") - F.row_number().over(Window.partitionBy(*group).orderBy("part"))
+    return rows.join(ends, group).withColumn("copy", copy).drop("part", "through")
+
+
 def _slice_offsets(supply: DataFrame) -> DataFrame:
     """The words before each slice of a source's order. Slices keep a hot source off one task."""
     source = Window.partitionBy("origin")
     words = F.sum("words")
-    totals = supply.groupBy("origin", "slice").agg(words.alias("words"))
+    totals = supply.groupBy("origin", "slice").agg(F.sum("size").alias("words"))
     return totals.select(
         "origin",
         "slice",

@@ -38,7 +38,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def attach(docs: DataFrame, findings: DataFrame, key: str, how: str = "left") -> DataFrame:
+def attach(
+    docs: DataFrame, findings: DataFrame, key: str | list[str], how: str = "left"
+) -> DataFrame:
     """Join narrow ``findings`` with one row per key to documents, without sorting the texts."""
     return docs.join(findings.hint("shuffle_hash"), key, how)
 

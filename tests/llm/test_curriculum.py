@@ -67,6 +67,19 @@ def test_odd_rows_are_mixed_alike_under_any_partitioning(spark):
     assert_same(in_training_order(docs, plan), with_extras(with_words) * 3)
 
 
+def test_the_copies_of_a_repeated_row_are_taken_and_placed_one_by_one(spark):
+    copies = [document(7, prose("repeated", 10), lang=str(n)) for n in range(60)]
+    docs = as_frame(spark, sources_of(web=40) + copies)
+    plan = plan_mix(docs, schedules(spark, web=(1, 1)), budget=500)
+    rows = records(plan)
+    assert len(rows) == 100 and {row["source_size"] for row in rows} == {1000}
+    positions = sorted(at for row in rows for at in row["positions"])
+    assert positions == pytest.approx([(n + 0.5) / 50 for n in range(50)])
+    mix = records(in_training_order(docs, plan))
+    taken_copies = [row["lang"] for row in mix if row["text"] == copies[0]["text"]]
+    assert len(mix) == 50 and 20 <= len(set(taken_copies)) == len(taken_copies) <= 40
+
+
 def test_a_negative_weight_is_refused(spark):
     with pytest.raises(Exception, match="weights from 0 up"):
         plan_mix(as_frame(spark, sources_of(web=1)), schedules(spark, web=(1, -1)))
