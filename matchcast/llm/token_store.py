@@ -105,9 +105,11 @@ class TokenStore:
                 yield [[part], [number], [name], segment.offsets[-1:], [len(segment.doc_ids)]]
 
         n_parts = shuffle_partitions(self.spark)
-        keys = [f"key_{n}" for n in range(len(order) + 1)]
+        # The last key changes no order, but lets the copies of one row fill several ranges.
+        sort_by = [*order, F.xxhash64(text()), doc_id(), F.spark_partition_id()]
+        keys = [f"key_{n}" for n in range(len(sort_by))]
         ordered = (
-            docs.select(doc_id(), text(), *order, F.xxhash64(text()))
+            docs.select(doc_id(), text(), *sort_by)
             .toDF("doc_id", "text", *keys)
             .repartitionByRange(n_parts, *keys)
             .sortWithinPartitions(*keys)

@@ -88,5 +88,12 @@ def test_the_order_of_sorted_files_can_be_kept(spark, tmp_path):
     assert [row.doc_id for row in store.documents().sort("start").collect()] == [*range(50)][::-1]
 
 
+def test_the_copies_of_one_row_are_encoded_by_several_tasks(spark, tmp_path):
+    docs = as_frame(spark, [document(7, prose("repeated", 5))] * 120, n_parts=4)
+    segments = records(TokenStore(spark, tmp_path / "tokens").write(docs).index())
+    counts = [segment["n_documents"] for segment in segments]
+    assert sum(counts) == 120 and max(counts) <= 40
+
+
 def test_an_empty_table_makes_an_empty_store(spark, no_documents, tmp_path):
     assert records(TokenStore(spark, tmp_path / "tokens").write(no_documents).documents()) == []
