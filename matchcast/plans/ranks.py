@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 from matchcast.functions.encodings import rank_score
 from matchcast.game import DEFAULT_STANDING, SOLO_QUEUE_TYPE, STATUS_OK
 from matchcast.operators.keyed import latest
-from matchcast.schemas import FETCH_ORDER, STANDING
+from matchcast.schemas import FETCH_ORDER, RANK_PAYLOADS, STANDING
 from matchcast.sources.scratch import checkpoint
 from matchcast.sources.store import ORIGIN, Store, first_origin_wins, origin
-from matchcast.sources.table import Table
+from matchcast.sources.table import Table, TableSpec
 
 log = logging.getLogger(__name__)
 
+NEWEST_RESPONSES = TableSpec(
+    RANK_PAYLOADS,
+    ("puuid",),
+    when="(new.fetched_ts, new.fetch_id) > (old.fetched_ts, old.fetch_id)",
+)
+
 
 class Backfill(NamedTuple):
     """The snapshots that a backfill wrote, and what became of the players it processed."""
@@ -56,6 +62,13 @@ def latest_responses(payloads: DataFrame) -> DataFrame:
     return latest(responses(payloads), ["puuid"], FETCH_ORDER)
 
 
+def remember_newest(payloads: DataFrame, folder: str) -> DataFrame:
+    """Keep each player's newest response in a table; return those of this and all earlier calls."""
+    table = Table(payloads.sparkSession, folder, NEWEST_RESPONSES)
+    table.merge(latest(payloads, ["puuid"], FETCH_ORDER))
+    return table.read()
+
+
 def standing_or_default() -> Column:
     """``standing``, or the whole default record for a player who has none."""
     fields = ", ".join(f"{value!r} AS {name}" for name, value in DEFAULT_STANDING.items())

@@ -52,9 +52,14 @@ def land_lines(lines: DataFrame, feed: Feed, landing_dir: str) -> None:
 
 def read_lines(spark: SparkSession, feed: Feed, landing_dir: str) -> DataFrame:
     """Scan the files of a feed, if any have landed; see :func:`parse_lines` for the result."""
-    if not Folder(spark, landing_dir).has(feed.name):
-        return parse_lines(no_rows(spark, record(value=TEXT)), feed)
-    return parse_lines(spark.read.text(f"{landing_dir}/{feed.name}", lineSep="\n"), feed)
+    landing = Folder(spark, landing_dir)
+    return read_files(spark, feed, [landing.child(feed.name)] if landing.has(feed.name) else [])
+
+
+def read_files(spark: SparkSession, feed: Feed, paths: list[str]) -> DataFrame:
+    """Scan some files or folders of a feed, or none."""
+    text = spark.read.text(paths, lineSep="\n") if paths else no_rows(spark, record(value=TEXT))
+    return parse_lines(text, feed)
 
 
 def parse_lines(text: DataFrame, feed: Feed) -> DataFrame:
@@ -111,7 +116,12 @@ def quarantine(parsed: DataFrame, feed: Feed, quarantine_dir: str) -> DataFrame:
 def read_documents(
     spark: SparkSession, feed: Feed, landing_dir: str, quarantine_dir: str
 ) -> DataFrame:
-    """Parse a feed's files once, quarantine the broken lines and return the documents."""
-    parsed = stage(read_lines(spark, feed, landing_dir), f"{feed.name}-lines")
+    """The documents in all of a feed's files; see :func:`sift_documents`."""
+    return sift_documents(read_lines(spark, feed, landing_dir), feed, quarantine_dir)
+
+
+def sift_documents(lines: DataFrame, feed: Feed, quarantine_dir: str) -> DataFrame:
+    """Parse a feed's lines once, quarantine the broken ones and return the documents."""
+    parsed = stage(lines, f"{feed.name}-lines")
     quarantine(parsed, feed, quarantine_dir)
     return good_lines(parsed)
