@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchcast.operators.joins import lookup
 from matchcast.sources.scratch import scratch_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -41,8 +42,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def attach(
     docs: DataFrame, findings: DataFrame, key: str | list[str], how: str = "left"
 ) -> DataFrame:
-    """Join narrow ``findings`` with one row per key to documents, without sorting the texts."""
-    return docs.join(findings.hint("shuffle_hash"), key, how)
+    """Join narrow ``findings`` with one row per key to documents, without sorting the texts.
+
+    The documents of a very common key are spread over many tasks.
+    """
+    return lookup(docs, findings.hint("shuffle_hash"), [key] if isinstance(key, str) else key, how)
 
 
 @contextmanager

@@ -98,8 +98,9 @@ def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> Da
     kept = groups.where("kept").select(identity(F.col("text_key"))).distinct()
     rows = docs.select(identity(_text_key()), F.struct("*").alias("row"))
     copies = Window.partitionBy("identity").orderBy(F.to_json(F.col("row").dropFields("text")))
-    once = rows.withColumn("copy", F.row_number().over(copies))
-    return attach(once.where("copy = 1"), kept, "identity", "left_semi").select("row.*")
+    once = rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    # Each task sheds its own repeats before the window's shuffle, which the join then shares.
+    return once.join(kept.hint("shuffle_hash"), "identity", "left_semi").select("row.*")
 
 
 def _text_key() -> Column:
