@@ -84,7 +84,7 @@ def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """
     rows = docs.select(_mix_key(), F.struct("*").alias("row"))
     all_differ = plan.where("copy > 0").isEmpty()
-    rows = rows.withColumn("copy", F.lit(0)) if all_differ else _number_copies(rows)
+    rows = rows.withColumn("copy", F.lit(0).cast("long")) if all_differ else _number_copies(rows)
     taken = plan.where(F.size("positions") > 0).select("mix_key", "copy", "positions")
     visits = attach(rows, taken, ["mix_key", "copy"], "inner").select(
         F.explode("positions").alias("position"), "mix_key", "row"

@@ -44,9 +44,14 @@ def attach(
 ) -> DataFrame:
     """Join narrow ``findings`` with one row per key to documents, without sorting the texts.
 
-    The documents of a very common key are spread over many tasks.
+    The documents of a very common key are spread over many tasks. That takes a hash of the key,
+    which depends on its type, so keys of different types are refused rather than left unmatched.
     """
-    return lookup(docs, findings.hint("shuffle_hash"), [key] if isinstance(key, str) else key, how)
+    key = [key] if isinstance(key, str) else key
+    ours, theirs = docs.select(key).dtypes, findings.select(key).dtypes
+    if ours != theirs:
+        raise TypeError(f"the keys differ in type: {ours} and {theirs}")
+    return lookup(docs, findings.hint("shuffle_hash"), key, how)
 
 
 @contextmanager

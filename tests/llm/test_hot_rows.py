@@ -3,6 +3,7 @@
 import pytest
 
 from matchcast.llm.boilerplate import remove_boilerplate
+from matchcast.llm.frames import attach
 from matchcast.llm.quality_rules import drop_low_quality, judge_quality
 from matchcast.llm.repeated_passages import remove_repeated_passages
 from tests.llm.corpora import as_frame, document, prose
@@ -40,3 +41,8 @@ def test_the_copies_of_a_bad_row_are_dropped_by_several_tasks(mostly_one_row):
     staying = drop_low_quality(mostly_one_row, judge_quality(mostly_one_row))
     assert {row.doc_id for row in staying.collect()} == set(range(20))
     assert "skew=true" in final_plan(staying)
+
+
+def test_keys_whose_hashes_could_never_match_are_refused(spark):
+    with pytest.raises(TypeError, match="differ in type"):
+        attach(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
