@@ -20,6 +20,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     Adaptive execution splits a skewed join only if both inputs come straight from a shuffle, and
     a lookup table usually comes from an aggregate on the join key instead. Joining on the key's
     hash as well gives each side a shuffle of its own, so the hot key is spread over many tasks.
+    The key must have the same types on both sides, since an int does not hash like a long.
     """
     digest = F.xxhash64(*key)
     joined = rows.withColumn(_DIGEST, digest).join(
