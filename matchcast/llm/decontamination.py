@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from matchcast.llm import arrays
 from matchcast.llm.fm_index import FmIndex
 from matchcast.llm.frames import SPANS, doc_id, settle, text
-from matchcast.llm.tasks import ship_package, text_function
+from matchcast.llm.tasks import text_function
 from matchcast.llm.texts import Texts, Words, word_rule
+from matchcast.sources.shipping import ship_package
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 2 << 20

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from matchcast.llm import arrays, superminhash
 from matchcast.llm.components import connected_components
 from matchcast.llm.frames import attach, doc_id, settle, text
-from matchcast.llm.tasks import ship_package, text_function
+from matchcast.llm.tasks import text_function
 from matchcast.llm.texts import WHITE_SPACE, Texts, Words, as_sets, shingles, word_rule
 from matchcast.operators.joins import lookup
+from matchcast.sources.shipping import ship_package
 
 _WORDS = word_rule(WHITE_SPACE)
 

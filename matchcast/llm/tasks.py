@@ -1,28 +1,19 @@
 """Running NumPy and Arrow code inside Spark tasks, a bounded number of bytes at a time."""
 
-import functools
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from importlib import resources
-from importlib.resources.abc import Traversable
 
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from matchcast.llm.texts import slices_by_size
-from matchcast.sources.files import Folder, unique_name
-from matchcast.sources.scratch import scratch_path
+from matchcast.sources.shipping import ship_package
 
 # Working arrays take some tens of times the bytes of the text that they describe.
 BATCH_BYTES = 1 << 20
 
-_PACKAGE = __name__.partition(".")[0]
-
 
 def text_function(
     spark: SparkSession,
@@ -86,31 +77,6 @@ def large_batches(batches: Iterable[pa.RecordBatch], n_rows: float) -> Iterator[
         yield pa.Table.from_batches(gathered)
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable on the executors, including those that join later."""
-    _ship_once(spark.sparkContext)
-
-
-@functools.cache
-def _ship_once(context: SparkContext) -> None:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, module in _modules(resources.files(_PACKAGE), _PACKAGE):
-            archive.writestr(name, module.read_bytes())
-    spark = SparkSession.active()
-    folder, name = Folder(spark, scratch_path(spark, "code")), f"{unique_name(_PACKAGE)}.zip"
-    folder.create_file(name, content.getvalue())
-    context.addPyFile(f"{folder.qualified()}/{name}")
-
-
-def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, Traversable]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _modules(entry, f"{path}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{path}/{entry.name}", entry
-
-
 def _record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
