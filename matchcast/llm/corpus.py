@@ -28,6 +28,10 @@ class Corpus:
         """The test items that must stay out of training: ``item_id, text``."""
         return self._read("benchmark")
 
+    def embeddings(self) -> DataFrame:
+        """Vectors of floating-point numbers: ``vec_id, embedding, label``."""
+        return self._read("embeddings")
+
     def labels(self) -> DataFrame:
         """Judgements of some documents: ``doc_id, quality, toxic``, each 0 or 1."""
         return self._read("labels")

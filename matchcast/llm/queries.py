@@ -1,4 +1,6 @@
-"""Each corpus operator applied to the whole ``documents`` table, as one report row per document."""
+"""Each corpus operator applied to its whole table, as one report row per document or vector."""
+
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,17 +9,23 @@ from matchcast.llm.boilerplate import remove_boilerplate
 from matchcast.llm.corpus import Corpus, is_held_out
 from matchcast.llm.curriculum import STANDARD_SCHEDULES, plan_mix, schedules_in_turn
 from matchcast.llm.decontamination import find_contamination
+from matchcast.llm.fill_in_middle import fill_in_middle, restored_text
+from matchcast.llm.frames import settle
 from matchcast.llm.near_duplicates import Matching, group_near_duplicates
 from matchcast.llm.quality_classifier import classify_quality
 from matchcast.llm.quality_rules import judge_quality
 from matchcast.llm.repeated_passages import remove_repeated_passages
 from matchcast.llm.sharding import write_shards
+from matchcast.llm.token_counts import TokenCountCache
 from matchcast.llm.token_store import TokenStore
 from matchcast.llm.toxicity import THRESHOLD, learn_lexicon, score_toxicity
+from matchcast.llm.vector_codes import compress_vectors
+from matchcast.operators.joins import lookup
 from matchcast.sources.scratch import scratch_path
 
 N_SHARDS = 8
 GOOD_FROM = 0.7
+CONTEXT_TOKENS = 1024
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +138,41 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's bytes and tokens, counted through a cache that starts out empty."""
+    cache = TokenCountCache(spark, scratch_path(spark, "token-counts"))
+    counted = cache.count(Corpus(spark, data_dir).documents())
+    return counted.rows.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as eight indexes into codebooks of 16, with its own and its label's error."""
+    coded, codebooks = compress_vectors(Corpus(spark, data_dir).embeddings(), carry=["label"])
+    coded = settle(coded, "vector-codes")
+    by_label = coded.groupBy("carried").agg(F.sum("error").alias("label_error"))
+    components = ",".join(map(str, codebooks.ravel().tolist()))
+    return lookup(coded, by_label, ["carried"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each text is cut for fill-in-the-middle training, with digests of the result."""
+    return fill_in_middle(Corpus(spark, data_dir).documents()).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
+
+
 def _with_predictions(scores: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     others = scores.drop("doc_id", "score").columns
