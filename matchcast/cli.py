@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.models import diagnostics, experiments, training
-from matchcast.models.boosting import Boosting
+from matchcast.models.settings import Boosting
 from matchcast.plans import crawl_cycles, end_to_end, ingest, live, prediction, ranks, refresh
 from matchcast.plans.crawl import BUDGET
 from matchcast.plans.form import LIST_LENGTH
@@ -48,7 +48,7 @@ OPTIONS = {
     "--weekly": dict(action="store_true", help="run one cycle per week of fetches"),
     "--max-rounds": dict(type=int, help="limit on boosting rounds"),
     "--folds": dict(type=int, default=3, help="folds of the cross-validation"),
-    "--by-match": dict(action="store_true", help="validate on whole matches, not on single rows"),
+    "--by-row": dict(action="store_true", help="validate on single rows, not on whole matches"),
     "--latest-rank": dict(action="store_true", help="use newest ranks, not those at game time"),
     "--player": dict(nargs=2, metavar=("NAME", "TAG"), help="answer for one player only"),
 }
@@ -107,7 +107,7 @@ def run_train(spark: SparkSession, args: Namespace) -> None:
 def run_evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Measure the win model's accuracy on untouched matches."""
     examples, _ = training.prepare_examples(_history(spark, args))
-    examples = replace(examples, validate_by_match=args.by_match)
+    examples = replace(examples, validate_by_row=args.by_row)
     return diagnostics.evaluation_report(examples, _experiment(args))
 
 
@@ -179,7 +179,7 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "compact": (run_compact, "--store"),
     "features": (run_features, "--store --table"),
     "train": (run_train, "--store --bundle --max-rounds --latest-rank"),
-    "evaluate": (run_evaluate, "--store --max-rounds --by-match --latest-rank --output"),
+    "evaluate": (run_evaluate, "--store --max-rounds --by-row --latest-rank --output"),
     "tune": (run_tune, "--store --bundle --max-rounds --folds --latest-rank --output"),
     "backtest": (run_backtest, "--store --max-rounds --latest-rank --output"),
     "predict": (run_predict, "--data --bundle --player --output"),

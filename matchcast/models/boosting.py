@@ -1,81 +1,148 @@
-"""Gradient-boosted trees that stop on held-out accuracy and keep their best boosting round."""
+"""Gradient boosting that watches held-out accuracy as it goes, stops itself and can be resumed.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import islice
+The rows are binned once (:mod:`~matchcast.models.shards`), and any number of fits on them share
+each pass (:mod:`~matchcast.models.passes`). The application holds only trees and round figures.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark import SparkContext
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+import numpy as np
 from pyspark.sql import DataFrame
 
-from matchcast.functions.splits import SEED
-from matchcast.models.encoding import Encoder, WinModel
-from matchcast.sources.scratch import checkpoint
-
-_LEAST_BINS = 32
-_TREES_PER_PASS = 50
+from matchcast.models.binning import Binning
+from matchcast.models.encoding import Encoder
+from matchcast.models.passes import Findings, Work, make_pass
+from matchcast.models.settings import Boosting
+from matchcast.models.shards import Shard, Shards
+from matchcast.models.trees import Tree
+from matchcast.models.win_model import WinModel, base_log_odds
 
+# A pass applies the trees that have come since the margins were stored: at most about this many.
+STORE_EVERY = 100
 
-@dataclass(frozen=True)
-class Boosting:
-    """The settings of a fit with log loss.
 
-    ``patience`` is the number of rounds without better held-out accuracy after which boosting
-    stops. The seats of a match share most features and mirror one result, so small leaves can
-    memorise matches. ``min_leaf_rows`` prevents that; ``tune_model`` can choose it.
+class Round(NamedTuple):
+    """After one round: the held-out rows predicted rightly, the training rows' mean log loss, and
+    the largest change that the round made to the probability of one of them.
     """
 
-    max_rounds: int = 2000
-    depth: int = 8
-    learning_rate: float = 0.03
-    patience: int = 200
-    seed: int = SEED
-    min_leaf_rows: int = 1
+    n_correct: int
+    train_loss: float
+    max_move: float
 
 
 class Boosted(NamedTuple):
-    """The model of the best round, and how many held-out rows each round got right."""
+    """The model of the best round, and the figures of every round from 0, which has no tree."""
 
     model: WinModel
     best_round: int
-    correct_by_round: list[int]
+    rounds: list[Round]
+
+    @property
+    def correct_by_round(self) -> list[int]:
+        """How many held-out rows the first 1, 2, 3... trees predict rightly."""
+        return [figures.n_correct for figures in self.rounds[1:]]
+
+
+@dataclass
+class Fit:
+    """A fit under way: its trees, the rounds measured so far, and the current block's splits."""
+
+    features: Sequence[str]
+    settings: Boosting
+    trees: list[Tree] = field(default_factory=list)
+    rounds: list[Round] = field(default_factory=list)
+    splits: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+
+    @property
+    def best_round(self) -> int:
+        """The best of the measured rounds."""
+        return best_round([n_correct for n_correct, *_ in self.rounds[1:]], self.settings.patience)
+
+    @property
+    def last_round(self) -> int:
+        """The round with which the fit ends, unless one before it brings an improvement."""
+        return min(self.settings.max_rounds, self.best_round + self.settings.patience)
+
+    @property
+    def is_finished(self) -> bool:
+        """Whether the last round has been fitted and measured."""
+        return len(self.rounds) > max(self.last_round, len(self.trees))
+
+    @property
+    def block_start(self) -> int:
+        """The last round before the current block. Blocks lie the same however a fit is halted."""
+        return len(self.trees) - len(self.trees) % self.settings.rounds_per_pass
+
+    def next_work(self, binning: Binning, slot: int, n_stored: int) -> Work:
+        """What the next pass should do. It fits no round that might lie past the stop."""
+        start, length = self.block_start, self.settings.rounds_per_pass
+        splits = self.splits[: self.last_round - start if self.last_round > len(self.trees) else 0]
+        n_chosen = length if len(splits) == len(self.splits) else 0
+        return Work(
+            slot=slot,
+            features=[binning.features.index(name) for name in self.features],
+            settings=self.settings,
+            base=base_log_odds(binning),
+            n_stored=n_stored,
+            trees=self.trees[n_stored:],
+            measured=range(len(self.rounds), len(self.trees) + 1),
+            block_start=start,
+            splits=splits,
+            chosen=range(start + len(splits), start + len(splits) + n_chosen),
+        )
+
+    def take(self, found: Findings, n_fit: int) -> None:
+        """Move on by what a pass found."""
+        figures = found.n_correct, found.loss / n_fit, found.max_move
+        self.rounds += map(Round, *(values.tolist() for values in figures))
+        self.trees += found.trees[len(self.trees) - self.block_start :]
+        if len(found.next_splits):
+            self.splits = found.next_splits.copy()
+
+    def result(self, binning: Binning) -> Boosted:
+        """The finished fit, cut back to its best round."""
+        trees = tuple(self.trees[: self.best_round])
+        model = WinModel(binning.only(self.features), trees, self.settings)
+        return Boosted(model, len(trees), self.rounds)
 
 
 def fit_boosted(
     fit: DataFrame, held_out: DataFrame, encoder: Encoder, settings: Boosting
 ) -> Boosted:
-    """Boost on the ``fit`` rows until accuracy on the ``held_out`` rows stops improving.
+    """Boost on the ``fit`` rows until accuracy on the ``held_out`` rows stops improving."""
+    (boosted,) = boost(Shards.deal(fit, held_out, encoder), [Fit(encoder.features, settings)])
+    return boosted
+
 
-    Spark's learner can neither wait out a plateau nor resume a fit. So a short fit settles the
-    matter if accuracy peaks early, and otherwise one of five times the length follows. With the
-    default settings that is the limit, so there are two fits at most.
+def boost(
+    shards: Shards, fits: Sequence[Fit], on_progress: Callable[[], None] = lambda: None
+) -> list[Boosted]:
+    """Take new or resumed fits to their ends. Each comes out as it would alone.
+
+    ``on_progress`` is called whenever the margins are stored.
     """
-    if fit.isEmpty():
-        raise ValueError("there are no training rows to fit a model on")
-    learner = GBTClassifier(
-        maxDepth=settings.depth,
-        stepSize=settings.learning_rate,
-        seed=settings.seed,
-        minInstancesPerNode=settings.min_leaf_rows,
-        maxBins=_bins_needed(encoder),
-    )
-    examples, watched = encoder.examples(fit), encoder.examples(held_out)
-    size = min(settings.max_rounds, 2 * settings.patience)
-    while True:
-        trees = learner.setMaxIter(size).fit(examples)
-        correct = correct_by_round(trees, watched)
-        best = best_round(correct, settings.patience)
-        if size >= min(best + settings.patience, settings.max_rounds):
-            break
-        size = min(settings.max_rounds, 5 * size)
-    model = WinModel(encoder, first_trees(trees, best))
-    return Boosted(model, best, correct[: best + settings.patience])
+    stored = {number: (0, 0) for number in range(len(fits))}
+    while running := [number for number in stored if not fits[number].is_finished]:
+        works = {n: fits[n].next_work(shards.binning, *stored[n]) for n in running}
+        for number, found in zip(running, make_pass(shards, list(works.values())), strict=True):
+            fits[number].take(found, shards.n_fit)
+            if fits[number].is_finished:
+                del works[number]
+        if any(work.block_start >= work.n_stored + STORE_EVERY for work in works.values()):
+            on_progress()
+            shards = _with_margins_of(list(works.values()), shards)
+            stored = {n: (slot, works[n].block_start) for slot, n in enumerate(works)}
+    return [fit.result(shards.binning) for fit in fits]
 
 
-def _bins_needed(encoder: Encoder) -> int:
-    """The learner needs a bin for every value of a category, and one for unseen values."""
-    return max([_LEAST_BINS, *(len(values) + 1 for values in encoder.categories.values())])
+def _with_margins_of(works: Sequence[Work], shards: Shards) -> Shards:
+    def margins(shard: Shard) -> np.ndarray:
+        return np.stack([work.margin_at_block_start(shard) for work in works])
+
+    return shards.with_margins(margins)
 
 
 def best_round(correct: Sequence[int], patience: int) -> int:
@@ -87,36 +154,3 @@ def best_round(correct: Sequence[int], patience: int) -> int:
         if count > correct[best - 1]:
             best = number
     return best
-
-
-def correct_by_round(trees: GBTClassificationModel, examples: DataFrame) -> list[int]:
-    """How many examples the first 1, 2, 3... trees predict rightly.
-
-    The running sum of the trees' weighted predictions is the margin after each round, and a
-    positive margin predicts a win. A pass applies some trees and hands the margin to the next.
-    """
-    weighted = list(zip(trees.trees, trees.treeWeights, strict=True))
-    rows, correct = examples.selectExpr("features", "label", "0D AS margin"), []
-    for first in range(0, len(weighted), _TREES_PER_PASS):
-        if first:
-            rows = checkpoint(rows.selectExpr("features", "label", f"{rows.columns[-1]} AS margin"))
-        margin, counts = "margin", []
-        for tree, weight in weighted[first : first + _TREES_PER_PASS]:
-            step, margin = f"{margin} + {weight!r}D * prediction", f"margin_{len(counts)}"
-            rows = tree.transform(rows).selectExpr("* EXCEPT (prediction)", f"{step} AS {margin}")
-            counts.append(f"count_if(({margin} > 0) = (label = 1))")
-        correct += rows.selectExpr(*counts).first()
-    return correct
-
-
-def first_trees(trees: GBTClassificationModel, count: int) -> GBTClassificationModel:
-    """The ensemble as it stood after ``count`` rounds, through a constructor that Python lacks."""
-    if count == len(trees.treeWeights):
-        return trees
-    whole, jvm = trees._java_obj, SparkContext._jvm
-    tree_class = jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
-    kept = trees._new_java_array(list(islice(whole.trees(), count)), tree_class)
-    weights = trees._new_java_array(trees.treeWeights[:count], jvm.double)
-    construct = jvm.org.apache.spark.ml.classification.GBTClassificationModel
-    shortened = construct(whole.uid(), kept, weights, trees.numFeatures, trees.numClasses)
-    return GBTClassificationModel(shortened).copy(trees.extractParamMap())

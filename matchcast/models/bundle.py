@@ -4,62 +4,70 @@ Each save goes to a new subfolder and is then named by a manifest that also hold
 metadata. Saving again replaces the bundle in one step, even while others are loading it.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import SparkSession
 
-from matchcast.models.encoding import Encoder, WinModel
+from matchcast.models import trees
+from matchcast.models.binning import Binning
+from matchcast.models.settings import Boosting
+from matchcast.models.win_model import WinModel
 from matchcast.operators.joins import Bounded
-from matchcast.plans.model_data import rate_lookup
 from matchcast.schemas import DOUBLE, TEXT, record
-from matchcast.session import run_together
-from matchcast.sources.files import Manifests, unique_name
+from matchcast.sources.files import Folder, Manifests, unique_name
 
 _RATES = record(champion_id=TEXT, champ_wr=DOUBLE)
 
 
 @dataclass(frozen=True)
 class Bundle:
-    """A boosted model, the champion rates that it was trained with, and its round limit."""
+    """A boosted model and the champion rates that it was trained with.
+
+    ``trained_on`` gives the version of each table, if the model was trained on a store.
+    """
 
     model: WinModel
     rates: Bounded
-    max_rounds: int
+    trained_on: Mapping[str, int] = field(default_factory=dict)
+
+    @property
+    def max_rounds(self) -> int:
+        """The limit on boosting rounds that the fit had."""
+        return self.model.settings.max_rounds
 
     @property
     def rounds(self) -> int:
         """The number of boosting rounds that were kept."""
-        return len(self.model.trees.treeWeights)
+        return len(self.model.trees)
 
 
 def save_bundle(bundle: Bundle, bundle_dir: str) -> None:
     """Write the model, its ordered feature names, its categories and the champion rates."""
-    spark = bundle.rates.rows.sparkSession
-    files = unique_name("bundle")
-    writes = [
-        partial(bundle.model.trees.write().session(spark).save, f"{bundle_dir}/{files}/model"),
-        partial(bundle.rates.rows.write.parquet, f"{bundle_dir}/{files}/champion_rates"),
-    ]
-    run_together(spark, writes)
-    encoder = bundle.model.encoder
-    details = {"categories": encoder.categories, "max_rounds": bundle.max_rounds, "files": files}
-    save_metadata(spark, bundle_dir, encoder.features, list(encoder.categories), **details)
+    spark, model, name = bundle.rates.rows.sparkSession, bundle.model, unique_name("bundle")
+    files = Folder(spark, f"{bundle_dir}/{name}")
+    files.create_file("trees.parquet", trees.to_parquet(model.trees))
+    bundle.rates.rows.write.parquet(files.child("champion_rates"))
+    details = {
+        "files": name,
+        "binning": asdict(model.binning),
+        "settings": asdict(model.settings),
+        "n_rates": bundle.rates.at_most,
+        "trained_on": dict(bundle.trained_on),
+    }
+    save_metadata(spark, bundle_dir, model.features, list(model.binning.shares), **details)
 
 
 def load_bundle(spark: SparkSession, bundle_dir: str) -> Bundle:
     """Load the newest bundle in a folder. No training data is needed."""
     metadata = load_metadata(spark, bundle_dir)
-    files = f"{bundle_dir}/{metadata['files']}"
-    reads = [
-        partial(GBTClassificationModel.read().session(spark).load, f"{files}/model"),
-        partial(rate_lookup, spark.read.schema(_RATES).parquet(f"{files}/champion_rates")),
-    ]
-    trees, rates = run_together(spark, reads)
-    encoder = Encoder(tuple(metadata["feature_columns"]), metadata["categories"])
-    return Bundle(WinModel(encoder, trees), rates, metadata["max_rounds"])
+    if "binning" not in metadata:
+        raise ValueError(f"{bundle_dir} holds a model of an older format; train it again")
+    files = Folder(spark, f"{bundle_dir}/{metadata['files']}")
+    fitted = tuple(trees.from_parquet(files.read_file("trees.parquet")))
+    model = WinModel(Binning(**metadata["binning"]), fitted, Boosting(**metadata["settings"]))
+    rates = spark.read.schema(_RATES).parquet(files.child("champion_rates"))
+    return Bundle(model, Bounded(rates, metadata["n_rates"]), metadata["trained_on"])
 
 
 def save_metadata(

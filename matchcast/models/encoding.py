@@ -1,4 +1,4 @@
-"""From named feature columns to the vectors that tree learners read, and on to a score."""
+"""The features and their category codes, as lists and as the vectors that a forest reads."""
 
 import json
 import zlib
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matchcast.functions.encodings import WIN, outcome_label
 
-# The learners reject missing values. This stands in for them: it is below every real value, also
+# A forest rejects missing values. This stands in for them: it is below every real value, also
 # of the differences, so that a single split can tell the missing from the known.
 MISSING = -1e12
 
@@ -94,8 +94,8 @@ class Encoder:
 
 
 @dataclass(frozen=True)
-class WinModel:
-    """A fitted tree ensemble together with the encoding that it was fitted on."""
+class ForestModel:
+    """A fitted random forest together with the encoding that it was fitted on."""
 
     encoder: Encoder
     trees: ProbabilisticClassificationModel
@@ -107,11 +107,11 @@ class WinModel:
         return scored.drop("features", "rawPrediction", "probability", "prediction")
 
 
-def prediction() -> Column:
-    """The label that a row's ``prob`` predicts."""
-    return outcome_label(F.col("prob") > 0.5)
+def prediction(prob: str = "prob") -> Column:
+    """The label that a row's probability of a win predicts."""
+    return outcome_label(F.col(prob) > 0.5)
 
 
-def count_correct() -> Column:
+def count_correct(prob: str = "prob") -> Column:
     """The aggregate number of scored rows whose prediction equals their label."""
-    return F.count_if(prediction() == F.col("label"))
+    return F.count_if(prediction(prob) == F.col("label"))

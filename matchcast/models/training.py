@@ -2,18 +2,24 @@
 
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from matchcast.functions.encodings import WIN, category_text
 from matchcast.functions.splits import SEED, TEST, TRAIN, is_test_match, match_split
-from matchcast.models.boosting import Boosted, Boosting, fit_boosted
+from matchcast.models.boosting import Boosted, fit_boosted
 from matchcast.models.bundle import Bundle, save_bundle
-from matchcast.models.encoding import Encoder, WinModel, count_correct
+from matchcast.models.encoding import Encoder, ForestModel, count_correct
+from matchcast.models.progress import boost_resumably
+from matchcast.models.settings import Boosting
+from matchcast.models.shards import Shards
+from matchcast.models.win_model import WinModel
 from matchcast.operators.joins import Bounded
 from matchcast.plans import model_data
 from matchcast.plans.features import Careers
@@ -24,7 +30,7 @@ from matchcast.sources.scratch import checkpoint, stage
 
 log = logging.getLogger(__name__)
 
-# Every task sends its split statistics at every level of every tree, so tasks should not be tiny.
+# Every task of a forest sends its split statistics at every level, so tasks should not be tiny.
 # Their number grows with the square root of the rows, until each has as many as it should hold.
 _ROWS_PER_TASK_SQUARED = 10_000
 _MOST_ROWS_PER_TASK = 2_000_000
@@ -36,7 +42,7 @@ class Examples:
 
     rows: DataFrame
     encoder: Encoder
-    validate_by_match: bool = False
+    validate_by_row: bool = False
 
     @property
     def train(self) -> DataFrame:
@@ -61,13 +67,34 @@ class Examples:
 
     @cached_property
     def is_validation(self) -> Column:
-        """The condition that sets training rows aside for validation."""
-        return model_data.is_validation_row(self.train, self.validate_by_match)
+        """The condition that sets training rows aside for validation.
 
-    def test_result(self, model: WinModel) -> tuple[int, float | None]:
-        """The number and the share of test rows that a model predicts rightly."""
-        n_correct = model.score(self.test).agg(count_correct()).first()[0]
-        return n_correct, n_correct / self.counts.n_test if self.counts.n_test else None
+        They are taken match by match. With ``validate_by_row`` most have team-mates among the
+        fitted rows, and a fit that memorises matches then never seems to stop improving.
+        """
+        if self.validate_by_row:
+            return model_data.is_validation_row(self.train)
+        return model_data.is_validation_row_by_match(self.train)
+
+    @cached_property
+    def validated_shards(self) -> Shards:
+        """The training rows, binned once for all the fits that stop on the validation rows."""
+        sides = self.train.where(~self.is_validation), self.train.where(self.is_validation)
+        return Shards.deal(*sides, self.encoder)
+
+    def test_results(
+        self, models: Sequence[WinModel | ForestModel]
+    ) -> list[tuple[int, float | None]]:
+        """For each model, the number and the share of test rows that it predicts rightly."""
+        scored, names = self.test, [f"prob_{number}" for number in range(len(models))]
+        for model, name in zip(models, names, strict=True):
+            scored = model.score(scored, name)
+        n_test, *counts = scored.agg(F.count("*"), *map(count_correct, names)).first()
+        return [(n_correct, n_correct / n_test if n_test else None) for n_correct in counts]
+
+    def test_result(self, model: WinModel | ForestModel) -> tuple[int, float | None]:
+        """The :meth:`test_results` of one model."""
+        return self.test_results([model])[0]
 
 
 class Trained(NamedTuple):
@@ -84,11 +111,9 @@ def prepare_examples(history: History) -> tuple[Examples, Bounded]:
     jobs = [
         partial(model_data.rate_lookup, model_data.champion_rates(seats)),
         partial(fit_encoder, seats),
-        seats.count,
     ]
-    rates, encoder, n_rows = run_together(seats.sparkSession, jobs)
-    rows = encoder.with_codes(model_data.model_dataset(history, rates))
-    return Examples(_laid_out(rows, n_rows), encoder), rates
+    rates, encoder = run_together(seats.sparkSession, jobs)
+    return Examples(checkpoint(model_data.model_dataset(history, rates)), encoder), rates
 
 
 def split_examples(careers: Careers, seats: DataFrame, split: Column) -> tuple[Examples, Bounded]:
@@ -99,11 +124,10 @@ def split_examples(careers: Careers, seats: DataFrame, split: Column) -> tuple[E
     jobs = [
         partial(model_data.rate_lookup, model_data.champion_records(train)),
         partial(Encoder.fit, train, FEATURES, CATEGORICAL),
-        seats.count,
     ]
-    rates, encoder, n_rows = run_together(seats.sparkSession, jobs)
-    rows = encoder.with_codes(model_data.finish_dataset(careers, seats, rates, split))
-    return Examples(_laid_out(rows, n_rows), encoder), rates
+    rates, encoder = run_together(seats.sparkSession, jobs)
+    rows = model_data.finish_dataset(careers, seats, rates, split)
+    return Examples(checkpoint(rows), encoder), rates
 
 
 def complete_examples(history: History) -> Examples:
@@ -123,26 +147,37 @@ def fit_encoder(participants: DataFrame) -> Encoder:
 def _laid_out(rows: DataFrame, n_rows: int) -> DataFrame:
     """Fix partitions and row order from the rows alone.
 
-    The learners sample split candidates by position, so a fit repeats on any machine only if
+    The forest samples split candidates by position, so a fit repeats on any machine only if
     neither the cores nor any setting of the session has a say in the layout.
     """
     n_tasks = max(1, math.isqrt(n_rows // _ROWS_PER_TASK_SQUARED), n_rows // _MOST_ROWS_PER_TASK)
     return checkpoint(rows.repartition(n_tasks, *ROW_KEY).sortWithinPartitions(*ROW_KEY))
 
 
-def fit_until_test_stalls(examples: Examples, settings: Boosting = Boosting()) -> Boosted:
+def fit_until_test_stalls(
+    examples: Examples, settings: Boosting = Boosting(), progress_dir: str | None = None
+) -> Boosted:
     """Boost on all training rows, and let the test rows choose the round to keep.
 
     That makes test accuracy slightly flattering; ``evaluate_model`` gives an untouched estimate.
+    With a ``progress_dir`` the fit saves its rounds there, and carries on from those that it finds.
     """
-    return fit_boosted(examples.train, examples.test, examples.encoder, settings)
-
-
-def train_model(history: History, bundle_dir: str, settings: Boosting = Boosting()) -> Trained:
+    sides = examples.train, examples.test, examples.encoder
+    if progress_dir is None:
+        return fit_boosted(*sides, settings)
+    return boost_resumably(Shards.deal(*sides), settings, progress_dir)
+
+
+def train_model(
+    history: History,
+    bundle_dir: str,
+    settings: Boosting = Boosting(),
+    progress_dir: str | None = None,
+) -> Trained:
     """Train the boosted win model on the stored tables and save all that scoring needs."""
     examples, rates = prepare_examples(history)
-    boosted = fit_until_test_stalls(examples, settings)
-    bundle = Bundle(boosted.model, rates, settings.max_rounds)
+    boosted = fit_until_test_stalls(examples, settings, progress_dir)
+    bundle = Bundle(boosted.model, rates, history.versions)
     save_bundle(bundle, bundle_dir)
     log.info("saved a model of %d trees in %s", boosted.best_round, bundle_dir)
     return Trained(bundle, examples, boosted)
@@ -151,7 +186,7 @@ def train_model(history: History, bundle_dir: str, settings: Boosting = Boosting
 class Forest(NamedTuple):
     """A fitted random forest, its examples and its accuracy on the test matches."""
 
-    model: WinModel
+    model: ForestModel
     examples: Examples
     accuracy: float | None
 
@@ -161,7 +196,7 @@ def train_random_forest(history: History, n_trees: int, depth: int = 8, seed: in
     rows = _laid_out(model_data.complete_model_dataset(history), history.participants.count())
     examples = Examples(rows, Encoder(FEATURES, categories={}))
     learner = RandomForestClassifier(numTrees=n_trees, maxDepth=depth, seed=seed)
-    model = WinModel(examples.encoder, learner.fit(examples.encoder.examples(examples.train)))
+    model = ForestModel(examples.encoder, learner.fit(examples.encoder.examples(examples.train)))
     _, accuracy = examples.test_result(model)
     log.info("test accuracy of a forest of %d trees: %s", n_trees, accuracy)
     return Forest(model, examples, accuracy)

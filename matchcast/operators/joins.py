@@ -58,6 +58,10 @@ class Bounded(NamedTuple):
         """
         return cls.counted(checkpoint(rows))
 
+    def only(self, *columns: str) -> "Bounded":
+        """The same rows with fewer columns."""
+        return Bounded(self.rows.selectExpr(*columns), self.at_most)
+
     def union(self, other: "Bounded") -> "Bounded":
         """The rows of both."""
         return Bounded(self.rows.unionByName(other.rows), self.at_most + other.at_most)

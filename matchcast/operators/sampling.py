@@ -11,15 +11,21 @@ _SORTABLE_ROWS = 10_000
 
 
 def draw_exactly(
-    rows: DataFrame, key: Sequence[str], size: Callable[[int], int], seed: int
+    rows: DataFrame,
+    key: Sequence[str],
+    size: Callable[[int], int],
+    seed: int,
+    together: Sequence[str] | None = None,
 ) -> Column:
     """A condition that holds for exactly ``size(n)`` of ``n`` rows that are unique by ``key``.
 
     Each row gets a lot from a seeded hash of its key and the smallest lots are drawn, so neither
     the order nor the partitioning of the rows matters. The last drawn lot is found by narrowing:
     each pass counts the remaining candidates into 4,096 ranges and keeps the range that holds it.
+
+    Rows that agree in the key columns ``together`` share a lot, so at most one group is divided.
     """
-    lot = F.xxhash64(F.lit(seed), *key).alias("lot")
+    lot = F.xxhash64(F.lit(seed), *(together or key)).alias("lot")
     candidates, place = rows.select(lot, *key), None
     for shift in range(_LOT_BITS - _BITS_PER_PASS, -1, -_BITS_PER_PASS):
         prefix = F.shiftright("lot", shift)

@@ -2,107 +2,85 @@
 
 A crawl visits a player, reads their latest matches and queues the players of every match that is
 new to the store. Visits are first in, first out, and stop once a budget of new matches is spent.
-Here all visits of one depth run together as a few joins, and the order of a one-by-one walk is
-recovered by sorting: a player's place in the queue is the first match and seat that named them,
-and a match is found by the first player in the queue who lists it.
+Here a whole slice of the queue is visited together as a few joins, and the order of a one-by-one
+walk is recovered by sorting: a player's place in the queue is the first match and seat that named
+them, and a match is found by the first player in the queue who lists it.
 
-Matches and lists are written once in buckets by key, so a level reads only its frontier's buckets.
+A slice looks its players and matches up in the archive, and is sized to what is left of the budget.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.operators.buckets import Bucketed
 from matchcast.operators.joins import Bounded
 from matchcast.operators.keyed import earliest
 from matchcast.operators.numbering import number_rows, running_total
-from matchcast.plans import documents
 from matchcast.plans.accounts import NAME, resolve_names
-from matchcast.plans.form import LIST_LENGTH, latest_games
+from matchcast.plans.archive import MatchArchive
+from matchcast.plans.form import LIST_LENGTH
 from matchcast.session import run_together
 from matchcast.sources.scratch import checkpoint
+from matchcast.sources.table import Table
 
 # No visit begins once a crawl has found this many new matches.
 BUDGET = 5000
 
+# Any slice costs a few Spark jobs, so it takes the seats of at least so many matches.
+LEAST_SLICE_MATCHES = 500
+
 _QUEUE_PLACE = ("queued_by", "seat")
 _FINDING_ORDER = (*_QUEUE_PLACE, "recency")
 _FINDING = ("match_id", "game_creation", "puuid", "depth", *_FINDING_ORDER)
 _LEVELS_PER_FOLD = 8
 
 
-@dataclass(frozen=True)
-class Lists:
-    """Every player's list of at most ``length`` matches."""
-
-    entries: Bucketed
-    length: int
-
-    def leads_of(self, players: Bounded) -> DataFrame:
-        """The entries of some players' lists that lead on, beside those players' own columns."""
-        return self.entries.join(players).where("leads")
-
-
 @dataclass(frozen=True)
 class Graph:
-    """The landed matches with their players, and the players with whom a crawl begins.
+    """The archived matches, those that are ``stored`` already, and where a crawl begins.
 
-    A match ``leads`` on if it is ranked, complete and not stored; any other only takes up a place
-    in its players' lists. ``most_seats`` is the longest list of players in any match.
+    A match leads on if it is ranked, complete and not stored. Any other only takes up a place in
+    its players' lists, which have ``list_length`` places.
     """
 
-    matches: Bucketed
-    n_seats: int
-    most_seats: int
+    archive: MatchArchive
+    stored: Table
     starts: Bounded
+    list_length: int = LIST_LENGTH
 
     @classmethod
     def build(
-        cls, starts: DataFrame, accounts: DataFrame, payloads: DataFrame, stored: DataFrame
+        cls,
+        starts: DataFrame,
+        accounts: DataFrame,
+        payloads: DataFrame,
+        archive: MatchArchive,
+        stored: Table,
+        list_length: int = LIST_LENGTH,
     ) -> "Graph":
-        """Materialise the graph of ``payloads``, given the start names and ``stored`` matches."""
-        jobs = [partial(_match_nodes, payloads, stored), partial(_start_players, starts, accounts)]
-        nodes, players = run_together(payloads.sparkSession, jobs)
-        return cls(*nodes, players)
-
-    def lists(self, length: int = LIST_LENGTH, entries: DataFrame | None = None) -> Lists:
-        """Materialise every player's latest matches, of all or of the given list entries."""
-        entries = list_entries(self.matches.rows) if entries is None else entries
-        latest = latest_games(entries, length)
-        return Lists(Bucketed(latest, "puuid", self.n_seats, "match-lists"), length)
-
-    def seats_of(self, matches: Bounded) -> Bounded:
-        """The ``puuid`` in every ``seat`` of some matches, beside those matches' own columns."""
-        seats = self.matches.join(matches).select(
-            *matches.rows.columns, F.posexplode("puuids").alias("seat", "puuid")
-        )
-        return Bounded(seats, min(self.n_seats, matches.at_most * self.most_seats))
-
-
-def list_entries(nodes: DataFrame) -> DataFrame:
-    """What some of a graph's match rows offer to the lists of their players."""
-    players = "explode(array_distinct(puuids)) AS puuid"
-    return nodes.selectExpr(players, "match_id", "game_creation", "fetch_id", "leads")
-
+        """Add ``payloads`` to the archive, and resolve the start names meanwhile."""
+        jobs = [partial(start_players, starts, accounts), partial(archive.add, payloads)]
+        return cls(archive, stored, run_together(payloads.sparkSession, jobs)[0], list_length)
 
-def close_leads(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Match rows or list entries, in which the ``stored`` matches no longer lead on."""
-    joined = rows.join(stored.selectExpr("match_id", "true AS stored"), "match_id", "left")
-    return joined.withColumn("leads", F.expr("leads AND stored IS NULL")).drop("stored")
+    def lists_of(self, players: Bounded) -> DataFrame:
+        """The entries of some players' lists, beside those players' own columns."""
+        return self.archive.latest(players, self.list_length)
 
+    def unstored(self, matches: DataFrame) -> DataFrame:
+        """The rows whose match the store lacks."""
+        return self.stored.absent(matches, among=matches.select("match_id"))
 
-def _match_nodes(payloads: DataFrame, stored: DataFrame) -> tuple[Bucketed, int, int]:
-    storable = f"{documents.IS_RANKED} AND {documents.IS_COMPLETE} AS leads"
-    firsts = documents.first_readable(payloads, "game_creation", "puuids", storable)
-    nodes = Bucketed(close_leads(firsts, stored), "match_id", payloads.count(), "match-graph")
-    sizes = (f"zeroifnull({total}(size(puuids)))" for total in ("sum", "max"))
-    return nodes, *nodes.rows.selectExpr(*sizes).first()
+    def seats_of(self, matches: Bounded) -> DataFrame:
+        """The ``puuid`` in every ``seat`` of some matches, beside those matches' other columns."""
+        seats = F.posexplode("info.participants.puuid").alias("seat", "puuid")
+        others = matches.rows.drop("match_id").columns
+        return self.archive.documents_of(matches).select(*others, seats)
 
 
-def _start_players(starts: DataFrame, accounts: DataFrame) -> Bounded:
+def start_players(starts: DataFrame, accounts: DataFrame) -> Bounded:
     """The resolved start names as the head of the queue: the seats of a match number 0."""
     names = Bounded.counted(starts)
     asked_for = accounts.join(names.broadcast_if_small(), NAME, "left_semi")
@@ -130,59 +108,66 @@ class Walk:
         return log
 
 
-def walk(graph: Graph, lists: Lists, budget: int = BUDGET) -> Walk:
+def walk(graph: Graph, budget: int = BUDGET) -> Walk:
     """Crawl until ``budget`` new matches are found or the queue is empty; nothing is stored.
 
     The last visit reads its whole list, so a crawl can find up to a list more than its budget.
     """
     if budget < 1:
         raise ValueError("the budget must be at least 1")
-    found, n_new = _find_matches(graph, lists, budget)
+    (found, n_new), queued = _find_matches(graph, budget)
     is_visited = "true"
     if n_new >= budget:
-        is_visited, n_new = _spend_budget(found, budget, lists.length)
-    found = found.where(is_visited)
-    queued = _queued_by(graph, Bounded(found, n_new))
-    queue = earliest(graph.starts.union(queued).rows, ["puuid"], _QUEUE_PLACE).where(is_visited)
+        is_visited, n_new = _spend_budget(found, budget, graph.list_length)
+    queue = earliest(queued.rows.where(is_visited), ["puuid"], _QUEUE_PLACE)
     visits, n_visited = number_rows(queue, _QUEUE_PLACE, n_new, "visit_no")
     visit_numbers = Bounded(visits.select("puuid", "visit_no"), n_visited)
+    found = found.where(is_visited).join(visit_numbers.broadcast_if_small(), "puuid")
     return Walk(
         visits.select("visit_no", "puuid", "depth"),
         n_visited,
-        found.join(visit_numbers.broadcast_if_small(), "puuid").selectExpr(
+        found.selectExpr(
             "match_id", "game_creation", "found_no", "puuid AS found_by", "visit_no", "depth"
         ),
         n_new,
-        Bounded(lists.entries.join(visit_numbers), n_visited * lists.length),
+        Bounded(graph.lists_of(visit_numbers), n_visited * graph.list_length),
     )
 
 
-def _find_matches(graph: Graph, lists: Lists, budget: int) -> Bounded:
-    """Number the new matches level by level, up to the whole level that reaches the budget.
+def _find_matches(graph: Graph, budget: int) -> tuple[Bounded, Bounded]:
+    """The numbered new matches and the queue, up to the end of the slice that reaches the budget.
 
-    Each level is numbered on from the last and written once. A player who is queued again finds
-    nothing: within a level their first place wins, and later all their leads have been found.
+    The queue is the seats of the found matches in order, so a slice is a range of their numbers. It
+    has twice the matches that would fill the budget at the last slice's yield. A player who is
+    queued again finds nothing: within a slice their first place wins, and later no lead is left.
     """
-    queued, levels, n_found = graph.starts, [], 0
+    queued, slices, found = graph.starts, [graph.starts], []
+    n_found, expanded = 0, range(1)
     while True:
-        findings = lists.leads_of(queued).selectExpr(*_FINDING)
-        if levels:
-            known = reduce(Bounded.union, levels).broadcast_if_small()
-            findings = findings.join(known, "match_id", "left_anti")
-        firsts = earliest(findings, ["match_id"], _FINDING_ORDER)
-        numbered, n_fresh = number_rows(firsts, _FINDING_ORDER, budget, "found_no")
-        fresh = Bounded(numbered.withColumn("found_no", F.col("found_no") + n_found), n_fresh)
-        levels, n_found = add_level(levels, fresh), n_found + n_fresh
-        if not n_fresh or n_found >= budget:
-            return reduce(Bounded.union, levels)
-        queued = _queued_by(graph, fresh)
-
-
-def _queued_by(graph: Graph, found: Bounded) -> Bounded:
-    """The queue entries that some found matches add."""
-    matches = found.rows.selectExpr("match_id", "depth + 1 AS depth", "found_no AS queued_by")
-    seats = graph.seats_of(Bounded(matches, found.at_most))
-    return Bounded(seats.rows.drop("match_id"), seats.at_most)
+        fresh = _visit_slice(graph, queued, expanded, found)
+        found, n_found = add_level(found, fresh), n_found + fresh.at_most
+        if n_found >= budget or n_found < expanded.stop:
+            return reduce(Bounded.union, found), reduce(Bounded.union, slices)
+        needed = math.ceil((budget - n_found) * len(expanded) / max(fresh.at_most, 1))
+        expanded = range(expanded.stop, n_found + 1)[: max(LEAST_SLICE_MATCHES, 2 * needed)]
+        is_next = f"found_no BETWEEN {expanded[0]} AND {expanded[-1]}"
+        matches = Bounded(reduce(Bounded.union, found).rows.where(is_next), len(expanded))
+        places = matches.only("match_id", "depth + 1 AS depth", "found_no AS queued_by")
+        queued = Bounded.computed(graph.seats_of(places))
+        slices = add_level(slices, queued)
+
+
+def _visit_slice(graph: Graph, queued: Bounded, expanded: range, found: list[Bounded]) -> Bounded:
+    """The matches that a slice of the queue finds, numbered on from those ``found`` before."""
+    findings, n_before = graph.lists_of(queued).where("storable").selectExpr(*_FINDING), 0
+    if found:
+        known = reduce(Bounded.union, found)
+        findings = findings.join(known.broadcast_if_small(), "match_id", "left_anti")
+        n_before = known.at_most
+    firsts = graph.unstored(earliest(findings, ["match_id"], _FINDING_ORDER))
+    firsts = firsts.withColumn("turn", F.col("queued_by") - expanded.start)
+    numbered, n_fresh = number_rows(firsts, ["turn", *_FINDING_ORDER], len(expanded), "found_no")
+    return Bounded(numbered.withColumn("found_no", F.col("found_no") + n_before), n_fresh)
 
 
 def _spend_budget(found: DataFrame, budget: int, list_length: int) -> tuple[str, int]:
@@ -194,23 +179,24 @@ def _spend_budget(found: DataFrame, budget: int, list_length: int) -> tuple[str,
     return f"queued_by < {queued_by} OR queued_by = {queued_by} AND seat <= {seat}", n_new
 
 
-def reach(graph: Graph, lists: Lists) -> DataFrame:
+def reach(graph: Graph) -> DataFrame:
     """Every player that a crawl without a budget gets to, with the fewest hops it takes.
 
     Without a budget the order of visits is irrelevant, so nothing is numbered.
     """
     frontier = Bounded(graph.starts.rows.select("puuid", "depth").distinct(), graph.starts.at_most)
-    levels = [frontier]
-    while frontier.at_most:
-        opened = lists.leads_of(frontier).selectExpr("match_id", "depth + 1 AS depth").distinct()
-        seats = graph.seats_of(Bounded(opened, frontier.at_most * lists.length))
+    levels, all_leads = [frontier], []
+    while frontier.at_most or not all_leads:
+        listed = graph.lists_of(frontier).where("storable").select("match_id", "puuid", "depth")
+        leads = Bounded(checkpoint(graph.unstored(listed)), frontier.at_most * graph.list_length)
+        opened = leads.rows.selectExpr("match_id", "depth + 1 AS depth").distinct()
+        seats = graph.seats_of(Bounded(opened, leads.at_most)).select("puuid", "depth").distinct()
         reached = reduce(Bounded.union, levels).broadcast_if_small()
-        new = seats.rows.select("puuid", "depth").distinct().join(reached, "puuid", "left_anti")
-        frontier = Bounded.counted(checkpoint(new))
-        levels = add_level(levels, frontier)
-    reached = reduce(Bounded.union, levels)
-    n_leads = lists.leads_of(reached).groupBy("puuid").agg(F.expr("int(count(*)) AS n_leads"))
-    return reached.rows.join(n_leads, "puuid", "left").fillna(0)
+        frontier = Bounded.computed(seats.join(reached, "puuid", "left_anti"))
+        levels, all_leads = add_level(levels, frontier), add_level(all_leads, leads)
+    by_player = reduce(Bounded.union, all_leads).rows.groupBy("puuid")
+    n_leads = by_player.agg(F.expr("int(count(*)) AS n_leads"))
+    return reduce(Bounded.union, levels).rows.join(n_leads, "puuid", "left").fillna(0)
 
 
 def add_level(levels: list[Bounded], level: Bounded) -> list[Bounded]:

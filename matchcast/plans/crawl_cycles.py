@@ -6,21 +6,22 @@ earlier repeats the same walk next time and completes its writes.
 
 import logging
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.functions.times import epoch_week
 from matchcast.operators.joins import Bounded
-from matchcast.plans import ingest
-from matchcast.plans.crawl import BUDGET, Graph, Lists, Walk, close_leads, list_entries, walk
+from matchcast.plans import documents, ingest
+from matchcast.plans.archive import MatchArchive
+from matchcast.plans.crawl import BUDGET, Graph, Walk, start_players, walk
 from matchcast.plans.form import LIST_LENGTH
 from matchcast.schemas import FETCH_ORDER, INT, LONG, RANKED_MATCHES, record
 from matchcast.session import run_together
-from matchcast.sources.scratch import stage
+from matchcast.sources.scratch import in_turn
+from matchcast.sources.spec import TableSpec
 from matchcast.sources.store import Store
-from matchcast.sources.table import Table, TableSpec
+from matchcast.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -41,12 +42,33 @@ def crawl_cycle(
     budget: int = BUDGET,
     list_length: int = LIST_LENGTH,
 ) -> Walk:
-    """Run one crawl, and store every document that it read and every player whom it visited."""
+    """Add ``payloads`` to the store's archive and run one :func:`crawl_archive`.
+
+    The archive remembers them, so a later cycle needs only the documents that have landed since.
+    """
     store = Store(payloads.sparkSession, store_dir)
-    graph = Graph.build(starts, accounts, payloads, store.ranked_matches.read())
-    crawl = walk(graph, graph.lists(list_length), budget)
-    if now := payloads.selectExpr(_NEWEST_FETCH).first()[0]:
-        store.ranked_matches.append(_store_all_but_matches(store, payloads, crawl, now))
+    return crawl_archive(store, *open_graph(starts, accounts, payloads, store, list_length), budget)
+
+
+def open_graph(
+    starts: DataFrame,
+    accounts: DataFrame,
+    payloads: DataFrame,
+    store: Store,
+    list_length: int = LIST_LENGTH,
+) -> tuple[Graph, tuple | None]:
+    """A store's graph once ``payloads`` are in its archive, and the newest fetch as the present."""
+    archive = store_archive(store, list_length)
+    parts = starts, accounts, payloads, archive, store.ranked_matches, list_length
+    jobs = [partial(Graph.build, *parts), partial(_newest_fetch, payloads, archive)]
+    return tuple(run_together(store.spark, jobs))
+
+
+def crawl_archive(store: Store, graph: Graph, now: tuple | None, budget: int = BUDGET) -> Walk:
+    """Run one crawl, and store every document that it read and every player whom it visited."""
+    crawl = walk(graph, budget)
+    if now:
+        store.ranked_matches.append(_store_all_but_matches(store, graph.archive, crawl, now))
     log.info("crawl visited %d players and stored %d new matches", crawl.n_visited, crawl.n_new)
     return crawl
 
@@ -61,47 +83,39 @@ def crawl_weekly(
 ) -> DataFrame:
     """Run one cycle per week of fetches, over all that had landed by then, and return their log.
 
-    Each cycle starts afresh from the start players and knows the matches of the earlier ones. It
-    is stored while the next one walks. A week is finished when its match rows are written, and a
-    later call goes on with the first unfinished week.
+    Each cycle archives its own week, starts afresh from the start players and knows the matches of
+    the earlier ones. A week is finished when its match rows are written, and a later call goes on
+    with the first unfinished week.
     """
     store = Store(payloads.sparkSession, store_dir)
     cycles = Table(store.spark, f"{store.folder}/crawl_cycles", CYCLE_LOG)
-    graph = Graph.build(starts, accounts, payloads, store.ranked_matches.read())
-    weeks = payloads.groupBy(epoch_week("fetched_ts")).agg(F.expr(_NEWEST_FETCH)).collect()
-    last, unstored = None, []
-    for week, now in sorted(weeks):
-        if store.ranked_matches.has_reached({"crawl_week": week}):
-            continue
-        next_walk = partial(_walk_week, graph, week, last, budget, list_length)
-        last = run_together(store.spark, [next_walk, *unstored])[0]
-        unstored = [partial(_store_week, store, cycles, payloads, last.crawl, week, now)]
-    run_together(store.spark, unstored)
+    archive = store_archive(store, list_length)
+    graph = Graph(archive, store.ranked_matches, start_players(starts, accounts), list_length)
+    for week, landed in in_turn(payloads, epoch_week("fetched_ts")):
+        if not store.ranked_matches.has_reached({"crawl_week": week}):
+            jobs = [partial(archive.add, landed), partial(_newest_fetch, landed, archive)]
+            _, now = run_together(store.spark, jobs)
+            crawl = walk(graph, budget)
+            new_matches = _store_all_but_matches(store, archive, crawl, now)
+            _finish_week(store, cycles, week, crawl, new_matches)
     return cycles.read()
 
 
-class _Week(NamedTuple):
-    lists: Lists
-    crawl: Walk
+def store_archive(store: Store, list_length: int = LIST_LENGTH) -> MatchArchive:
+    """The archive in a store's folder that can give lists of this length."""
+    return MatchArchive(store.spark, f"{store.folder}/archive", max(list_length, LIST_LENGTH))
 
 
-def _walk_week(graph: Graph, week: int, last: _Week | None, budget: int, length: int) -> _Week:
-    """Fold the week's matches into the last week's lists, or else list all so far, and walk."""
-    landed = epoch_week("fetched_ts")
-    entries = list_entries(graph.matches.rows.where(landed == week if last else landed <= week))
-    if last:
-        found = Bounded(last.crawl.found, last.crawl.n_new).broadcast_if_small()
-        entries = entries.unionByName(close_leads(last.lists.entries.rows.drop("recency"), found))
-    lists = graph.lists(length, entries)
-    return _Week(lists, walk(graph, lists, budget))
+def _newest_fetch(payloads: DataFrame, archive: MatchArchive) -> tuple | None:
+    given = payloads.selectExpr(_NEWEST_FETCH).first()[0]
+    return given or archive.documents.read().selectExpr(_NEWEST_FETCH).first()[0]
 
 
-def _store_week(
-    store: Store, cycles: Table, payloads: DataFrame, crawl: Walk, week: int, now: tuple
+def _finish_week(
+    store: Store, cycles: Table, week: int, crawl: Walk, new_matches: DataFrame
 ) -> None:
-    new_matches = _store_all_but_matches(store, payloads, crawl, now)
     total_new = store.ranked_matches.marks.get("crawl_total", 0) + crawl.n_new
-    cycles.merge(
+    cycles.offer(
         crawl.visits.selectExpr(
             f"{week} AS week",
             "count(*) AS n_visited",
@@ -114,11 +128,13 @@ def _store_week(
     log.info("crawl of week %d stored %d new matches", week, crawl.n_new)
 
 
-def _store_all_but_matches(store: Store, payloads: DataFrame, crawl: Walk, now: tuple) -> DataFrame:
+def _store_all_but_matches(
+    store: Store, archive: MatchArchive, crawl: Walk, now: tuple
+) -> DataFrame:
     """Store the participants and players of a crawl, and return the match rows still to write."""
-    rows, at_most = crawl.lists_read
-    fetches = Bounded(rows.select("fetch_id", "leads").distinct(), at_most)
-    read = stage(payloads.join(fetches.broadcast_if_small(), "fetch_id"), "documents-read")
+    listed = Bounded.computed(crawl.lists_read.rows.select("match_id").distinct())
+    stored = archive.documents_of(listed)
+    read = stored.drop("match_id")
     visits = crawl.visits.withColumns(dict(zip([*FETCH_ORDER, "region"], map(F.lit, now))))
     seen = ingest.seat_sightings(read).unionByName(ingest.sightings(visits))
     writes = [
@@ -126,4 +142,6 @@ def _store_all_but_matches(store: Store, payloads: DataFrame, crawl: Walk, now:
         partial(ingest.upsert_players, seen, store.players),
     ]
     run_together(store.spark, writes)
-    return ingest.match_rows(read.where("leads")).select(RANKED_MATCHES.names)
+    found = Bounded(crawl.found, crawl.n_new).only("match_id").broadcast_if_small()
+    new = stored.join(found, "match_id", "left_semi").drop("match_id")
+    return documents.flatten(new).select(RANKED_MATCHES.names)

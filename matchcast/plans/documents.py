@@ -36,6 +36,7 @@ HAS_ID = "coalesce(match_id != '', false)"
 IS_RANKED = f"(queue_id <=> {RANKED_QUEUE_ID})"
 HAS_NAMELESS_SEAT = "coalesce(exists(puuids, id -> id IS NULL), false)"
 IS_COMPLETE = "(" + " AND ".join(f"{name} IS NOT NULL" for name in MATCH_NEEDS) + ")"
+IS_STORABLE = f"({IS_RANKED} AND {IS_COMPLETE})"
 IS_ACCEPTED = f"({HAS_ID} AND {IS_RANKED} AND NOT {HAS_NAMELESS_SEAT})"
 
 

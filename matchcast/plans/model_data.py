@@ -12,7 +12,7 @@ from matchcast.plans.features import Careers
 from matchcast.schemas import DOUBLE, INT, LONG, TEXT, record
 from matchcast.sources.dataset import History
 from matchcast.sources.scratch import stage
-from matchcast.sources.table import TableSpec
+from matchcast.sources.spec import TableSpec
 
 ROW_KEY = ("match_id", "puuid")
 
@@ -68,6 +68,11 @@ def is_validation_row(train: DataFrame, by_match: bool = False, seed: int = SEED
     return draw_exactly(units, units.columns, validation_size, seed)
 
 
+def is_validation_row_by_match(train: DataFrame, seed: int = SEED) -> Column:
+    """A condition that picks the exact validation share of the rows, a whole match at a time."""
+    return draw_exactly(train, ROW_KEY, validation_size, seed, together=["match_id"])
+
+
 def split_validation_rows(participants: DataFrame, by_match: bool = False) -> DataFrame:
     """Mark every row as ``test``, ``validation`` or ``fit``."""
     rows = participants.select(*ROW_KEY, is_test_match().alias("is_test"))

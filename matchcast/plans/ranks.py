@@ -11,16 +11,13 @@ from matchcast.game import DEFAULT_STANDING, SOLO_QUEUE_TYPE, STATUS_OK
 from matchcast.operators.keyed import latest
 from matchcast.schemas import FETCH_ORDER, RANK_PAYLOADS, STANDING
 from matchcast.sources.scratch import checkpoint
+from matchcast.sources.spec import LAST_FETCH, TableSpec
 from matchcast.sources.store import ORIGIN, Store, first_origin_wins, origin
-from matchcast.sources.table import Table, TableSpec
+from matchcast.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-NEWEST_RESPONSES = TableSpec(
-    RANK_PAYLOADS,
-    ("puuid",),
-    when="(new.fetched_ts, new.fetch_id) > (old.fetched_ts, old.fetch_id)",
-)
+NEWEST_RESPONSES = TableSpec(RANK_PAYLOADS, ("puuid",), LAST_FETCH)
 
 
 class Backfill(NamedTuple):
@@ -65,7 +62,7 @@ def latest_responses(payloads: DataFrame) -> DataFrame:
 def remember_newest(payloads: DataFrame, folder: str) -> DataFrame:
     """Keep each player's newest response in a table; return those of this and all earlier calls."""
     table = Table(payloads.sparkSession, folder, NEWEST_RESPONSES)
-    table.merge(latest(payloads, ["puuid"], FETCH_ORDER))
+    table.offer(latest(payloads, ["puuid"], FETCH_ORDER))
     return table.read()
 
 

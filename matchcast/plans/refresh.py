@@ -19,8 +19,9 @@ from matchcast.plans.model_data import ROW_KEY
 from matchcast.sources.dataset import History
 from matchcast.sources.literals import no_rows
 from matchcast.sources.scratch import stage
+from matchcast.sources.spec import TableSpec
 from matchcast.sources.store import Store
-from matchcast.sources.table import Table, TableSpec
+from matchcast.sources.table import Table
 
 FEATURE_TABLE = TableSpec(TRAINING_FEATURES, ROW_KEY)
 
@@ -48,7 +49,7 @@ def refresh_features(spark: SparkSession, store_dir: str, feature_dir: str) -> D
     if reflected.keys() != versions.keys():
         return features.replace(training_features(history), versions)
     news = History(*(table.written_since(reflected[table.folder]) for table in sources))
-    return features.merge(_rows_changed_by(news, history, features.read()), versions)
+    return features.offer(_rows_changed_by(news, history, features.read()), versions)
 
 
 def _rows_changed_by(news: History, history: History, stored: DataFrame) -> DataFrame:

@@ -1,31 +1,43 @@
 """Crawls over the landed matches, and what the landed documents yield."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from matchcast.plans import crawl, crawl_cycles, form, ingest_reports
+from matchcast.functions.times import epoch_week
+from matchcast.plans import crawl, crawl_cycles, crawl_starts, form, ingest_reports
+from matchcast.plans.archive import MatchArchive
+from matchcast.session import run_together
 from matchcast.sources.dataset import Dataset
-from matchcast.sources.store import Store
+from matchcast.sources.scratch import in_turn, scratch_path
+from matchcast.sources.store import MATCH_TABLES, Store
 
 
 def _inputs(data: Dataset) -> tuple[DataFrame, DataFrame, DataFrame]:
     return data.crawl_starts, data.accounts, data.match_payloads
 
 
+def _opened(data: Dataset, *tables: str) -> tuple[Store, crawl.Graph, tuple | None]:
+    """A trial store, which is loaded while the landed matches are archived, and its graph."""
+    store = Store(data.spark, scratch_path(data.spark, "store"))
+    opening = partial(crawl_cycles.open_graph, *_inputs(data), store)
+    return store, *run_together(data.spark, [opening, partial(store.load, data, *tables)])[0]
+
+
 def _graph(data: Dataset) -> crawl.Graph:
-    return crawl.Graph.build(*_inputs(data), data.ranked_matches)
+    return _opened(data, "ranked_matches")[1]
 
 
 def crawl_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches that one crawl stores, with the order and the visit in which each was found."""
-    data = Dataset(spark, data_dir)
-    return crawl_cycles.crawl_cycle(*_inputs(data), Store.trial(data).folder).found
+    return crawl_cycles.crawl_archive(*_opened(Dataset(spark, data_dir), *MATCH_TABLES)).found
 
 
 def crawl_cycle_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player table after one crawl, with whom it added and whom it visited."""
     data = Dataset(spark, data_dir)
-    store = Store.trial(data)
-    visits = crawl_cycles.crawl_cycle(*_inputs(data), store.folder).visits
+    store, graph, now = _opened(data, *MATCH_TABLES)
+    visits = crawl_cycles.crawl_archive(store, graph, now).visits
     return (
         store.players.read()
         .join(data.players.selectExpr("puuid", "false AS is_new"), "puuid", "left")
@@ -37,19 +49,31 @@ def crawl_cycle_players(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_repeated_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of one crawl per week of fetches, each on the store that the last one left."""
     data = Dataset(spark, data_dir)
-    return crawl_cycles.crawl_weekly(*_inputs(data), Store.trial(data).folder)
+    return crawl_cycles.crawl_weekly(*_inputs(data), Store.trial(data, *MATCH_TABLES).folder)
 
 
 def crawl_budget_visits(spark: SparkSession, data_dir: str, budget: int = 250) -> DataFrame:
     """A short crawl visit by visit, to show where its budget runs out. Nothing is stored."""
-    graph = _graph(Dataset(spark, data_dir))
-    return crawl.walk(graph, graph.lists(), budget).visit_log()
+    return crawl.walk(_graph(Dataset(spark, data_dir)), budget).visit_log()
 
 
 def snowball_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player whom a crawl without a budget reaches, and after how many hops."""
-    graph = _graph(Dataset(spark, data_dir))
-    return crawl.reach(graph, graph.lists())
+    return crawl.reach(_graph(Dataset(spark, data_dir)))
+
+
+def propose_crawl_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of players that unstored matches link, and a start for each that has none."""
+    data, table_dir = Dataset(spark, data_dir), scratch_path(spark, "proposed-starts")
+    return crawl_starts.propose_crawl_starts(*_inputs(data), data.ranked_matches, table_dir)
+
+
+def lookup_player_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested player's ten latest matches, from an archive that is filled week by week."""
+    data, archive = Dataset(spark, data_dir), MatchArchive(spark, scratch_path(spark, "archive"))
+    for _, payloads in in_turn(data.match_payloads, epoch_week("fetched_ts")):
+        archive.add(payloads)
+    return archive.answer(data.prediction_requests, data.accounts)
 
 
 def recent_matches(spark: SparkSession, data_dir: str) -> DataFrame:

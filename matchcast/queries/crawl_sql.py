@@ -1,15 +1,15 @@
 """The results of the crawl queries that do not depend on a budget, stated in DuckDB SQL."""
 
+from matchcast.queries.serving_sql import RESOLVE_ACCOUNTS
 from matchcast.queries.shared_sql import (
     ACCEPTED,
+    FETCH_DAY,
     FETCHES,
     NEW_MATCH_DOCUMENTS,
     NEWEST_FIRST,
     PLAYER_GAMES,
 )
 
-_FETCH_DAY = "DATE '1970-01-01' + floor(fetched_ts / 86400)::INT"
-
 RECENT_MATCHES = f"""
 SELECT puuid, (row_number() OVER (PARTITION BY puuid {NEWEST_FIRST}))::INT AS recency,
     match_id, queue_id, game_creation
@@ -57,7 +57,7 @@ UNION ALL SELECT fetch_id, 0, 'gameVersion', match_id, 'match'
 NEW_MATCH_COUNT = f"""
 SELECT *, (sum(n_new) OVER (ORDER BY fetch_day))::BIGINT AS total_new
 FROM (
-    SELECT {_FETCH_DAY} AS fetch_day, count(*) AS n_fetched,
+    SELECT {FETCH_DAY} AS fetch_day, count(*) AS n_fetched,
         count(*) FILTER (fetch_id IN (SELECT fetch_id FROM {ACCEPTED})) AS n_accepted,
         count(*) FILTER (fetch_id IN (SELECT fetch_id FROM {NEW_MATCH_DOCUMENTS})) AS n_new
     FROM {FETCHES} GROUP BY 1
@@ -66,7 +66,7 @@ FROM (
 
 EXACT_CRAWL_COVERAGE = f"""
 WITH days AS (
-    SELECT region, {_FETCH_DAY} AS fetch_day, max(fetched_ts) AS last_fetched_ts,
+    SELECT region, {FETCH_DAY} AS fetch_day, max(fetched_ts) AS last_fetched_ts,
         count(DISTINCT match_id) AS n_matches, flatten(list([s.puuid FOR s IN seats])) AS ids
     FROM {ACCEPTED} GROUP BY 1, 2
 )
@@ -74,3 +74,12 @@ SELECT * EXCLUDE (ids), list_unique(ids) AS n_players,
     list_unique(flatten(list(ids) OVER (PARTITION BY region ORDER BY fetch_day))) AS total_players
 FROM days
 """
+
+LOOKUP_PLAYER_HISTORY = f"""
+SELECT request_id, coalesce(recency, 0) AS recency, puuid, match_id, queue_id, game_creation,
+    played_champion_id AS champion_id, won::INT AS win
+FROM ({RESOLVE_ACCOUNTS}) LEFT JOIN (
+    SELECT *, (row_number() OVER (PARTITION BY puuid {NEWEST_FIRST}))::INT AS recency
+    FROM {PLAYER_GAMES} QUALIFY recency <= 10
+) USING (puuid)
+"""

@@ -1,16 +1,19 @@
 """Training, judging and applying the win models. Every query fits its own model.
 
-These runs are for a quick look, so they lower the limit on boosting rounds and report the limit
-where it matters. The jobs that they call default to the full 2,000 and 1,000 rounds.
+A fit goes on until 200 rounds have brought no improvement: for up to 2,000 rounds if the model is
+to be served, and up to 1,000 in an experiment.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.models import diagnostics, experiments, training
-from matchcast.models.boosting import Boosting
-from matchcast.models.bundle import load_bundle, load_metadata
+from matchcast.models import diagnostics, experiments, importance, promotion, training
+from matchcast.models.bundle import load_bundle, load_metadata, save_bundle
+from matchcast.models.diagnostics import EXPERIMENT
 from matchcast.models.encoding import prediction as predicted_label
+from matchcast.models.settings import Boosting
 from matchcast.plans import accounts, end_to_end, ingest, prediction
 from matchcast.plans.model_data import ROW_KEY
 from matchcast.plans.prediction import Responses
@@ -23,17 +26,10 @@ from matchcast.sources.scratch import scratch_path
 from matchcast.sources.store import Store
 from matchcast.sources.table import Table
 
-# Spark fits the first tree to the labels with a weight of 1, and the later ones to gradients of
-# twice that size with a weight of 0.03. From round 18 on, they can together outweigh the first.
-QUICK_FIT = Boosting(max_rounds=20)
-
-# Tuning fits 13 models, and feature selection about 20 for each of its steps.
-QUICK_FOLD = Boosting(max_rounds=5)
-QUICK_TRIAL = Boosting(max_rounds=2)
-QUICK_FOREST_TREES = 20
+FOREST_TREES = 20
 
 
-def train_bundle(data: Dataset, settings: Boosting = QUICK_FIT) -> tuple[str, training.Trained]:
+def train_bundle(data: Dataset, settings: Boosting = Boosting()) -> tuple[str, training.Trained]:
     """Train on a dataset's stored tables; return the new bundle's folder and the training run."""
     bundle_dir = scratch_path(data.spark, "bundle")
     return bundle_dir, training.train_model(data.history(), bundle_dir, settings)
@@ -48,7 +44,7 @@ def _scored_test_rows(spark: SparkSession, data_dir: str, settings: Boosting) ->
     return training.fit_until_test_stalls(examples, settings).model.score(examples.test)
 
 
-def train_model(spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT) -> DataFrame:
+def train_model(spark: SparkSession, data_dir: str, settings: Boosting = Boosting()) -> DataFrame:
     """Train and save the boosted model, then score the test rows with the saved copy."""
     bundle_dir, trained = train_bundle(Dataset(spark, data_dir), settings)
     saved = load_bundle(spark, bundle_dir)
@@ -58,7 +54,7 @@ def train_model(spark: SparkSession, data_dir: str, settings: Boosting = QUICK_F
 
 
 def model_bundle_round_trip(
-    spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
 ) -> DataFrame:
     """What a saved bundle holds once loaded, and how many test scores the trip changed."""
     bundle_dir, trained = train_bundle(Dataset(spark, data_dir), settings)
@@ -77,47 +73,83 @@ def model_bundle_round_trip(
 
 
 def select_best_iteration(
-    spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
 ) -> DataFrame:
     """Test accuracy after each boosting round; the model of the best one is saved."""
     _, trained = train_bundle(Dataset(spark, data_dir), settings)
-    trace = diagnostics.accuracy_trace(trained.examples, trained.boosted)
-    return trace.withColumn("max_rounds", F.lit(settings.max_rounds))
+    trace = diagnostics.round_trace(trained.examples, trained.boosted).where("round_no > 0")
+    limit = f"{settings.max_rounds} AS max_rounds"
+    return trace.selectExpr("round_no", "accuracy", "is_best", "n_test", limit)
+
+
+def resume_training(
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting(), halt_after: int = 100
+) -> DataFrame:
+    """Every round of a full fit that is halted once and taken up again from its saved progress."""
+    history, examples = Dataset(spark, data_dir).history(), _examples(spark, data_dir)
+    n_train, n_test, n_train_wins, n_test_wins = examples.counts
+    if not (0 < n_train_wins < n_train and 0 < n_test_wins < n_test):
+        return literal_rows(spark, [], diagnostics.ROUND_TRACE)
+    progress_dir, bundle_dir = scratch_path(spark, "progress"), scratch_path(spark, "bundle")
+    halted = replace(settings, max_rounds=min(halt_after, settings.max_rounds))
+    training.fit_until_test_stalls(examples, halted, progress_dir)
+    trained = training.train_model(history, bundle_dir, settings, progress_dir)
+    return diagnostics.round_trace(trained.examples, trained.boosted)
+
+
+def promote_model(spark: SparkSession, data_dir: str, settings: Boosting = EXPERIMENT) -> DataFrame:
+    """The newly arrived held-out seats, as scored by the served model and by its challenger."""
+    data = Dataset(spark, data_dir)
+    store, bundle_dir = Store.trial(data), scratch_path(spark, "bundle")
+    save_bundle(promotion.train_candidate(store.history(), settings)[0], bundle_dir)
+    end_to_end.update_store(data.match_payloads, data.rank_payloads, store.folder)
+    scores, promoted = promotion.promote_model(spark, store.folder, bundle_dir, settings)
+    return scores.selectExpr("*", f"{promoted} AS promoted", f"{settings.max_rounds} AS max_rounds")
 
 
-def evaluate_model(spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
+) -> DataFrame:
+    """The held-out accuracy that the saved model loses when each feature is shuffled."""
+    data = Dataset(spark, data_dir)
+    return importance.feature_importance(data.history(), train_bundle(data, settings)[0])
+
+
+def evaluate_model(
+    spark: SparkSession, data_dir: str, settings: Boosting = EXPERIMENT
+) -> DataFrame:
     """Accuracy on matches that influenced neither the fit nor its stopping round."""
     return diagnostics.evaluation_report(_examples(spark, data_dir), settings)
 
 
-def overfit_gap(spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT) -> DataFrame:
+def overfit_gap(spark: SparkSession, data_dir: str, settings: Boosting = EXPERIMENT) -> DataFrame:
     """The boosted model's accuracy on its training matches against that on the test matches."""
     examples = _examples(spark, data_dir)
     return diagnostics.overfit_gap(examples, diagnostics.fit_validated(examples, settings).model)
 
 
 def label_permutation_check(
-    spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT
+    spark: SparkSession, data_dir: str, settings: Boosting = EXPERIMENT
 ) -> DataFrame:
     """Test accuracy with the real training labels and with shuffled ones."""
     return diagnostics.label_permutation_check(_examples(spark, data_dir), settings)
 
 
 def rank_hindsight_accuracy(
-    spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT
+    spark: SparkSession, data_dir: str, settings: Boosting = EXPERIMENT
 ) -> DataFrame:
     """Test accuracy with the ranks at game time and with each player's newest rank."""
     return diagnostics.rank_hindsight(Dataset(spark, data_dir).history(), settings)
 
 
 def select_features_backward(
-    spark: SparkSession, data_dir: str, settings: Boosting = QUICK_TRIAL
+    spark: SparkSession, data_dir: str, settings: Boosting = EXPERIMENT
 ) -> DataFrame:
     """Every trial of dropping features one by one for as long as test accuracy improves."""
     return diagnostics.select_features_backward(_examples(spark, data_dir), settings).trials
 
 
-def tune_model(spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FOLD) -> DataFrame:
+def tune_model(spark: SparkSession, data_dir: str, settings: Boosting = EXPERIMENT) -> DataFrame:
     """Two depths and two learning rates over three folds, and the saved winner's test accuracy."""
     history, bundle_dir = Dataset(spark, data_dir).history(), scratch_path(spark, "bundle")
     candidates = experiments.depth_and_rate_candidates(settings)
@@ -125,14 +157,14 @@ def tune_model(spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FO
 
 
 def walk_forward_backtest(
-    spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT
+    spark: SparkSession, data_dir: str, settings: Boosting = EXPERIMENT
 ) -> DataFrame:
     """For every patch, the accuracy of a model that was trained on earlier games only."""
     return experiments.walk_forward_backtest(Dataset(spark, data_dir).history(), settings)
 
 
 def complete_rows_model(
-    spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT
+    spark: SparkSession, data_dir: str, settings: Boosting = EXPERIMENT
 ) -> DataFrame:
     """Every complete row, scored by boosted trees that take champion and role as categories."""
     examples = training.complete_examples(Dataset(spark, data_dir).history())
@@ -140,21 +172,21 @@ def complete_rows_model(
 
 
 def predict_match_winners(
-    spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
 ) -> DataFrame:
     """The predicted and the real winner of each held-out match."""
     return diagnostics.match_winners(_scored_test_rows(spark, data_dir, settings))
 
 
 def probability_calibration(
-    spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
 ) -> DataFrame:
     """The model's stated win probabilities against how often held-out players really won."""
     return diagnostics.calibration(_scored_test_rows(spark, data_dir, settings))
 
 
 def train_random_forest(
-    spark: SparkSession, data_dir: str, n_trees: int = QUICK_FOREST_TREES
+    spark: SparkSession, data_dir: str, n_trees: int = FOREST_TREES
 ) -> DataFrame:
     """The test rows of the all-numeric dataset, scored by a random forest."""
     forest = training.train_random_forest(Dataset(spark, data_dir).history(), n_trees)
@@ -162,7 +194,7 @@ def train_random_forest(
     return scored.selectExpr(*ROW_KEY, "label", "prob", "prediction", f"{n_trees} AS n_trees")
 
 
-def predict_live(spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT) -> DataFrame:
+def predict_live(spark: SparkSession, data_dir: str, settings: Boosting = Boosting()) -> DataFrame:
     """Each request with the win probabilities of the named player's live game, or an error."""
     data = Dataset(spark, data_dir)
     bundle_dir, _ = train_bundle(data, settings)
@@ -170,7 +202,7 @@ def predict_live(spark: SparkSession, data_dir: str, settings: Boosting = QUICK_
 
 
 def predict_from_landed_files(
-    spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
 ) -> DataFrame:
     """The answers to all requests from raw account, live, rank and match lines, as written."""
     data = Dataset(spark, data_dir)
@@ -185,7 +217,7 @@ def predict_from_landed_files(
 
 
 def backtest_live_predictions(
-    spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
 ) -> DataFrame:
     """The predictions for live games that have ended since, replayed and checked."""
     data = Dataset(spark, data_dir)
@@ -194,7 +226,7 @@ def backtest_live_predictions(
 
 
 def score_new_matches(
-    spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
 ) -> DataFrame:
     """The seats of newly ingested matches, scored by the model trained before they arrived."""
     data = Dataset(spark, data_dir)
@@ -206,7 +238,7 @@ def score_new_matches(
 
 
 def landing_to_predictions(
-    spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
 ) -> DataFrame:
     """The answers to all requests after updating the store and retraining on it."""
     data = Dataset(spark, data_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.functions.splits import TRAIN
-from matchcast.plans import audits, features, match_reports, model_data
+from matchcast.plans import audits, features, match_reports, matchups, model_data
 from matchcast.queries.serving import serving_features
 from matchcast.sources.dataset import Dataset
 
@@ -56,3 +56,8 @@ def win_rate_by_rank_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_side_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the gap between the sides, per patch."""
     return match_reports.side_gap_quantiles(Dataset(spark, data_dir).history())
+
+
+def champion_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each champion's win rate beside, against and in the same role against every other."""
+    return matchups.champion_matchups(Dataset(spark, data_dir).participants)

@@ -135,3 +135,23 @@ SELECT game_version, feature, list_sort(list(abs(gap))) AS gaps
 FROM blue UNPIVOT (gap FOR feature IN (lp_diff, rank_diff, winrate_diff))
 GROUP BY game_version, feature
 """
+
+CHAMPION_MATCHUPS = """
+WITH seats AS (SELECT * FROM participants WHERE team_id IN (100, 200)),
+pairs AS (
+    SELECT a.champion_id, b.champion_id AS other_champion_id, a.win,
+        a.team_id = b.team_id AS allied,
+        a.team_position = b.team_position
+            AND a.team_position IN ('TOP', 'JUNGLE', 'MIDDLE', 'BOTTOM', 'UTILITY') AS same_role
+    FROM seats a JOIN seats b ON a.match_id = b.match_id AND a.puuid <> b.puuid
+), meetings AS (
+    SELECT if(allied, 'ally', 'enemy') AS relation, * FROM pairs
+    UNION ALL SELECT 'lane', * FROM pairs WHERE same_role AND NOT allied
+)
+SELECT relation, champion_id, other_champion_id, count(*) AS n_meetings,
+    count(*) FILTER (win = 1) AS n_wins, n_wins / n_meetings AS winrate,
+    if(abs(winrate - overall) < 1e-12, 0, winrate - overall) AS lift
+FROM meetings
+JOIN (SELECT champion_id, avg((win = 1)::INT) AS overall FROM seats GROUP BY 1) USING (champion_id)
+GROUP BY relation, champion_id, other_champion_id, overall
+"""

@@ -13,6 +13,8 @@ RANK_SCORE = """(
 SPLIT = """CASE WHEN ('0x' || md5('42:' || match_id)[1:8])::BIGINT % 10000 < 1500
     THEN 'test' ELSE 'train' END"""
 
+FETCH_DAY = "DATE '1970-01-01' + floor(fetched_ts / 86400)::INT"
+
 FETCHES = """(
     SELECT DISTINCT fetch_id, fetched_ts, region, game_id, metadata.matchId AS match_id,
         info.queueId AS queue_id, info.gameCreation AS game_creation,
@@ -38,7 +40,8 @@ NEW_MATCH_DOCUMENTS = f"""(
 
 PLAYER_GAMES = f"""(
     SELECT match_id, queue_id, game_creation, game_duration, s.puuid AS puuid,
-        coalesce(s.win, false) AS won, fetched_ts AS first_fetched_ts
+        coalesce(s.win, false) AS won, fetched_ts AS first_fetched_ts,
+        s.championId AS played_champion_id
     FROM (
         SELECT *, unnest(seats) AS s, generate_subscripts(seats, 1) AS seat
         FROM (

@@ -2,6 +2,7 @@
 
 from matchcast.queries.shared_sql import (
     ACCEPTED_SEATS,
+    FETCH_DAY,
     LATEST_RANK_RESPONSES,
     NEW_MATCH_DOCUMENTS,
     RANK_RESPONSES,
@@ -57,6 +58,29 @@ LEFT JOIN ({INSERT_MATCHES}) USING (match_id)
 LEFT JOIN ({UPSERT_PLAYERS}) USING (puuid)
 """
 
+INGEST_CHANGE_LOG = f"""
+WITH sighted AS (
+    SELECT s.puuid AS puuid, {FETCH_DAY} AS fetch_day, max(fetched_ts) AS seen
+    FROM {ACCEPTED_SEATS} GROUP BY ALL
+), days AS (
+    SELECT sighted.*,
+        greatest(last_seen_ts, lag(seen) OVER (PARTITION BY puuid ORDER BY fetch_day)) AS before
+    FROM sighted LEFT JOIN players USING (puuid)
+)
+SELECT fetch_day, 'players' AS table_name, '' AS match_id, puuid,
+    if(before IS NULL, 'insert', 'update') AS change, before AS old_last_seen_ts,
+    seen AS last_seen_ts
+FROM days WHERE before IS NULL OR seen > before
+UNION ALL
+SELECT {FETCH_DAY}, 'ranked_matches', match_id, '', 'insert', NULL, NULL FROM {NEW_MATCH_DOCUMENTS}
+UNION ALL
+SELECT min({FETCH_DAY}), 'participants', match_id, puuid, 'insert', NULL, NULL
+FROM (SELECT *, s.puuid AS puuid FROM {ACCEPTED_SEATS})
+ANTI JOIN participants USING (match_id, puuid)
+WHERE s.teamId IS NOT NULL AND s.championId IS NOT NULL
+GROUP BY match_id, puuid
+"""
+
 _SNAPSHOT = "puuid, solo.tier, solo.rank, solo.leaguePoints, solo.wins, solo.losses, fetched_ts"
 
 APPEND_RANK_SNAPSHOTS = f"""

@@ -1,16 +1,19 @@
 """The streaming jobs, each fed a whole table in several micro-batches and read once it is done."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from matchcast.models.boosting import Boosting
+from matchcast.models.settings import Boosting
 from matchcast.plans import accounts, live, model_data
 from matchcast.plans.prediction import Responses
-from matchcast.queries.models import QUICK_FIT, train_bundle
+from matchcast.queries.models import train_bundle
 from matchcast.queries.store import seats_in_full
+from matchcast.session import run_together
 from matchcast.sources.dataset import Dataset
 from matchcast.sources.json_lines import MATCH_FEED
 from matchcast.sources.scratch import scratch_path
-from matchcast.sources.store import Store
+from matchcast.sources.store import MATCH_TABLES, Store
 from matchcast.streaming import serving, store_updates, views
 from matchcast.streaming.fresh_scores import FreshScores
 from matchcast.streaming.runner import Schedule, replay, replay_lines, small_state_session
@@ -20,10 +23,14 @@ def _once(spark: SparkSession) -> Schedule:
     return Schedule(scratch_path(spark, "stream-progress"))
 
 
+def _store_and_stream(data: Dataset, feed: str, *tables: str) -> list[Store | DataFrame]:
+    jobs = [partial(Store.trial, data, *tables), partial(replay, data, feed)]
+    return run_together(data.spark, jobs)
+
+
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seats of the store after the match documents have streamed into it."""
-    data = Dataset(spark, data_dir)
-    store, payloads = Store.trial(data), replay(data, "match_payloads")
+    store, payloads = _store_and_stream(Dataset(spark, data_dir), "match_payloads", *MATCH_TABLES)
     store_updates.stream_ingest(payloads, store.folder, _once(spark)).awaitTermination()
     return seats_in_full(store)
 
@@ -38,16 +45,14 @@ def stream_ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upsert_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player table after the sightings in the streamed match documents."""
-    data = Dataset(spark, data_dir)
-    store, payloads = Store.trial(data), replay(data, "match_payloads")
+    store, payloads = _store_and_stream(Dataset(spark, data_dir), "match_payloads", "players")
     store_updates.stream_players(payloads, store.folder, _once(spark)).awaitTermination()
     return store.players.read()
 
 
 def stream_rank_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank history after the rank responses have streamed into it."""
-    data = Dataset(spark, data_dir)
-    store, payloads = Store.trial(data), replay(data, "rank_payloads")
+    store, payloads = _store_and_stream(Dataset(spark, data_dir), "rank_payloads", "player_ranks")
     store_updates.stream_ranks(payloads, store.folder, _once(spark)).awaitTermination()
     return store.player_ranks.read()
 
@@ -102,7 +107,7 @@ def stream_serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read()
 
 
-def stream_score(spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT) -> DataFrame:
+def stream_score(spark: SparkSession, data_dir: str, settings: Boosting = Boosting()) -> DataFrame:
     """The prediction for each game's newest streamed roster, by a freshly trained model."""
     data = Dataset(spark, data_dir)
     bundle_dir, _ = train_bundle(data, settings)
@@ -113,7 +118,7 @@ def stream_score(spark: SparkSession, data_dir: str, settings: Boosting = QUICK_
 
 
 def stream_score_fresh(
-    spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
 ) -> DataFrame:
     """The prediction for every streamed poll, from the ranks and matches fetched by then."""
     data = Dataset(spark, data_dir)
@@ -125,7 +130,7 @@ def stream_score_fresh(
 
 
 def stream_predict_requests(
-    spark: SparkSession, data_dir: str, settings: Boosting = QUICK_FIT
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
 ) -> DataFrame:
     """One answer to each streamed prediction request, by a freshly trained model."""
     data = Dataset(spark, data_dir)

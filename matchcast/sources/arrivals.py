@@ -9,7 +9,8 @@ from matchcast.sources.files import Folder
 from matchcast.sources.json_lines import Feed, read_files
 from matchcast.sources.literals import no_rows
 from matchcast.sources.scratch import checkpoint
-from matchcast.sources.table import Table, TableSpec
+from matchcast.sources.spec import TableSpec
+from matchcast.sources.table import Table
 
 _FILE = record(path=TEXT, length=LONG, modified_ms=LONG)
 FINISHED_FILES = TableSpec(_FILE, tuple(_FILE.names))

@@ -1,5 +1,7 @@
 """A read-only folder of input tables, one ``<name>.parquet`` file or folder for each."""
 
+from collections.abc import Mapping
+from types import MappingProxyType
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +16,15 @@ class History(NamedTuple):
     ``latest_rank`` is for stores whose ranks were all collected after the games. It compares
     snapshot seconds with game milliseconds as they stand, which admits every real snapshot and so
     picks each player's newest. That rank can reflect the game's own result.
+
+    ``versions`` says which version of each table was read, if they come from a store.
     """
 
     participants: DataFrame
     matches: DataFrame
     ranks: DataFrame
     latest_rank: bool = False
+    versions: Mapping[str, int] = MappingProxyType({})
 
 
 class _Input:

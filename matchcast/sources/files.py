@@ -42,9 +42,13 @@ class Folder:
 
     def read_json(self, name: str) -> dict:
         """Read one small JSON file."""
+        return json.loads(self.read_file(name))
+
+    def read_file(self, name: str) -> bytes:
+        """Read one small file."""
         stream = self._fs.open(self._to_path(self.child(name)))
         try:
-            return json.loads(stream.readAllBytes())
+            return stream.readAllBytes()
         finally:
             stream.close()
 

@@ -11,7 +11,8 @@ from matchcast.schemas import TEXT, record
 from matchcast.sources.files import Folder
 from matchcast.sources.literals import no_rows
 from matchcast.sources.scratch import stage
-from matchcast.sources.table import Table, TableSpec
+from matchcast.sources.spec import TableSpec
+from matchcast.sources.table import Table
 
 
 @dataclass(frozen=True)

@@ -2,8 +2,10 @@
 
 import functools
 import tempfile
+from collections.abc import Iterator
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from matchcast.sources.files import Folder, unique_name
 
@@ -52,3 +54,16 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def in_turn(rows: DataFrame, period: Column) -> Iterator[tuple[Any, DataFrame]]:
+    """Each value of a never-null ``period``, such as a day, with its rows, in ascending order.
+
+    The rows are partitioned once, so that going through all periods reads each row once.
+    """
+    spark, rows = rows.sparkSession, rows.withColumn("period", period)
+    path = scratch_path(spark, "periods")
+    rows.write.parquet(path, partitionBy="period")
+    staged = spark.read.schema(rows.schema).parquet(path)
+    for (value,) in sorted(staged.select("period").distinct().collect()):
+        yield value, staged.where(staged["period"] == value).drop("period")

@@ -13,13 +13,13 @@ from matchcast.schemas import INT, LONG, record
 from matchcast.session import run_together
 from matchcast.sources.dataset import Dataset, History
 from matchcast.sources.scratch import scratch_path
-from matchcast.sources.table import Table, TableSpec
+from matchcast.sources.spec import TableSpec
+from matchcast.sources.table import Table
 
 # A streamed row remembers the fetch it came from, so that an earlier fetch arriving late can still
 # replace it. Loaded and batch-inserted rows have no origin, so they always stay.
 ORIGIN = "_origin"
 _WITH_ORIGIN = record(**{ORIGIN: record(fetched_ts=LONG, fetch_id=LONG, seat=INT)})
-_IS_EARLIER = f"new.{ORIGIN} < old.{ORIGIN}"
 
 
 def origin(seat: str = "0") -> Column:
@@ -42,25 +42,22 @@ def combine_sightings(rows: DataFrame, key: Sequence[str] = ("puuid",)) -> DataF
     )
 
 
-def _first_origin_stays(schema: StructType, *key: str) -> TableSpec:
-    return TableSpec(record(schema, _WITH_ORIGIN), key, when=_IS_EARLIER)
+def _first_origin_stays(schema: StructType, *key: str, **layout) -> TableSpec:
+    return TableSpec(record(schema, _WITH_ORIGIN), key, f"{ORIGIN} NULLS FIRST", **layout)
 
 
+# Every table is bucketed by its whole key, so that no player or match can overfill a bucket.
 SPECS = {
-    "players": TableSpec(
-        record(schemas.PLAYERS, _WITH_ORIGIN),
-        ("puuid",),
-        when=f"{_IS_EARLIER} OR new.last_seen_ts > old.last_seen_ts",
-        updates={
-            name: f"if({_IS_EARLIER}, new.{name}, old.{name})"
-            for name in ("region", "first_seen_ts", ORIGIN)
-        }
-        | {"last_seen_ts": "greatest(new.last_seen_ts, old.last_seen_ts)"},
+    "players": _first_origin_stays(
+        schemas.PLAYERS, "puuid", totals={"last_seen_ts": "max"}, looked_up_by="puuid"
+    ),
+    "ranked_matches": _first_origin_stays(
+        schemas.RANKED_MATCHES, "match_id", looked_up_by="match_id"
     ),
-    "ranked_matches": _first_origin_stays(schemas.RANKED_MATCHES, "match_id"),
     "participants": _first_origin_stays(schemas.PARTICIPANTS, "match_id", "puuid"),
     "player_ranks": _first_origin_stays(schemas.PLAYER_RANKS, "puuid", "snapshot_ts"),
 }
+MATCH_TABLES = ("players", "ranked_matches", "participants")
 
 REJECTED_DOCUMENTS = TableSpec(schemas.MATCH_LINE, ("fetch_id",))
 
@@ -68,35 +65,34 @@ REJECTED_DOCUMENTS = TableSpec(schemas.MATCH_LINE, ("fetch_id",))
 class Store:
     """The tables in a store folder. Opening creates the missing ones and changes no others."""
 
-    def __init__(self, spark: SparkSession, folder: str, base: Dataset | None = None):
-        """Open the store; new tables start from those of ``base``, which are read in place."""
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
-        self.tables = {
-            name: Table(spark, f"{self.folder}/{name}", spec, base.path(name) if base else None)
-            for name, spec in SPECS.items()
-        }
+        self.tables = {name: Table(spark, f"{folder}/{name}", spec) for name, spec in SPECS.items()}
         self.players = self.tables["players"]
         self.ranked_matches = self.tables["ranked_matches"]
         self.participants = self.tables["participants"]
         self.player_ranks = self.tables["player_ranks"]
 
     @classmethod
-    def trial(cls, data: Dataset) -> "Store":
-        """A scratch store on top of a dataset: writable, at no cost and no risk to the dataset."""
-        return cls(data.spark, scratch_path(data.spark, "store"), base=data)
+    def trial(cls, data: Dataset, *names: str) -> "Store":
+        """A scratch store with a copy of all or of the named tables of a dataset."""
+        store = cls(data.spark, scratch_path(data.spark, "store"))
+        store.load(data, *names)
+        return store
 
     @cached_property
     def rejected_documents(self) -> Table:
         """The ranked documents that the ingest set aside, kept whole for repair."""
         return Table(self.spark, f"{self.folder}/rejected_documents", REJECTED_DOCUMENTS)
 
-    def load(self, data: Dataset) -> None:
-        """Copy in the rows of a dataset's four tables, except those whose key is stored."""
-        loads = [partial(table.insert, getattr(data, name)) for name, table in self.tables.items()]
+    def load(self, data: Dataset, *names: str) -> None:
+        """Copy in all or the named tables of a dataset, except the rows whose key is stored."""
+        loads = [partial(self.tables[name].insert, getattr(data, name)) for name in names or SPECS]
         run_together(self.spark, loads)
 
     def history(self) -> History:
         """The stored games and ranks."""
+        versions = {name: table.version for name, table in self.tables.items()}
         tables = (self.participants, self.ranked_matches, self.player_ranks)
-        return History(*(table.read() for table in tables))
+        return History(*(table.read() for table in tables), versions=versions)

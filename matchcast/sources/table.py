@@ -1,74 +1,54 @@
-"""A keyed Parquet table whose writes are atomic and safe to repeat.
+"""A keyed table whose writes are atomic, safe to repeat, and only ever add their own rows.
 
-Plain Parquet has no keys and no upsert, so a table is the list of immutable files that its newest
-manifest names. They hold each key once, and a read is a plain scan. A write adds files, and copies
-only those old ones in which a row really changes. Each table has one writer at a time.
+The rows lie in a Spark table that is bucketed by key, and a small manifest says which writes count.
+An update is one more row of its key. Spark picks among a key's rows within their bucket, so neither
+a read nor a comparison with new rows shuffles the table. Each table has one writer at a time.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from urllib.parse import unquote
+from collections.abc import Collection, Mapping, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from matchcast.operators.joins import Bounded, only_among
+from matchcast.operators.joins import Bounded
 from matchcast.schemas import LONG, record
-from matchcast.sources.files import Folder, Manifests, unique_name
-from matchcast.sources.literals import cast_to, no_rows
-from matchcast.sources.scratch import checkpoint
+from matchcast.sources.buckets import BucketedFiles, default_buckets
+from matchcast.sources.files import Manifests
+from matchcast.sources.literals import cast_to
+from matchcast.sources.spec import TableSpec
 
 # Once twice this many writes have left files, those of the smaller half are joined.
 COMPACT_AT_PARTS = 32
 
 Marks = dict[str, int]
-Part = list[str]
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """What a table holds, and how a ``new`` row is merged with the ``old`` row of its key.
-
-    As in SQL's MERGE, the row changes ``when`` a condition holds, by default when the two differ,
-    and a column takes its ``updates`` expression or else the new value. Columns that start with
-    ``_`` are seen only by these rules.
-    """
-
-    schema: StructType
-    key: tuple[str, ...]
-    when: str = "new != old"
-    updates: Mapping[str, str] = field(default_factory=dict)
 
 
 class Table:
     """A table in a folder. Opening creates it if it is absent and leaves it alone otherwise.
 
     Writes can carry *marks*: named progress numbers, such as a stream's batch number, that
-    become visible together with the rows. A restarted job reads them to see what is done, and an
-    append or merge whose marks have been reached already is a replay and does nothing.
+    become visible together with the rows. A restarted job reads them to see what is done, and a
+    write whose marks have been reached already is a replay and does nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec, base: str | None = None):
-        """Open the table; a new one starts from the Parquet rows at ``base``, without a copy."""
-        self.spark = spark
-        self.folder = str(folder)
-        self.spec = spec
-        self.key = list(spec.key)
+    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
+        self.spark, self.folder, self.spec, self.key = spark, str(folder), spec, list(spec.key)
         self.columns = [name for name in spec.schema.names if not name.startswith("_")]
         self._schema = record(spec.schema, _version=LONG)
+        layout = spark, self.folder, self._schema, spec.key, spec.looked_up_by
+        self._in_buckets = cache(partial(BucketedFiles, *layout))
         self._manifests = Manifests(spark, self.folder)
         manifest = self._manifests.newest()
-        declared = {"schema": spec.schema.simpleString(), "key": self.key, "format": 2}
+        declared = {"schema": spec.schema.simpleString(), "key": self.key, "format": 3}
         if manifest is None:
-            parts = [self._list(base)] if base else []
-            self._manifests.publish(declared | {"parts": parts, "marks": {}}, after=None)
+            self._manifests.publish(self._emptied(declared) | {"marks": {}}, after=None)
         elif any(manifest.get(name) != value for name, value in declared.items()):
             raise ValueError(f"{self.folder} holds other columns, another key or an older format")
 
     @property
     def version(self) -> int:
-        """A number that rises with every write that changed something."""
+        """A number that rises with every write of rows or marks."""
         return self._manifests.newest()["version"]
 
     @property
@@ -81,31 +61,53 @@ class Table:
         known = self.marks
         return bool(marks) and all(name in known and known[name] >= marks[name] for name in marks)
 
-    def read(self) -> DataFrame:
-        """The rows as they are now, one per key. Later writes do not change the result."""
-        return self._scan(*self._manifests.newest()["parts"]).select(self.columns)
+    def read(self, near: Bounded | DataFrame | None = None) -> DataFrame:
+        """The rows as they are now, one per key. Later writes do not change the result.
+
+        ``near`` has some key columns, and rows that agree with none of its own may be left out.
+        """
+        return self._stored(self._manifests.newest(), near).selectExpr(self.columns)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``rows``."""
-        return only_among(self.read(), rows.select(self.key))
+        keys = rows.select(self.key).distinct()
+        return self.read(keys).join(self._files().alongside(keys), self.key, "left_semi")
 
     def absent(
         self, rows: DataFrame, key: Sequence[str] | None = None, among: DataFrame | None = None
     ) -> DataFrame:
         """The given rows whose key, or whose given part of it, is not stored.
 
-        ``among`` holds some key columns with at least every value that ``rows`` have in them. Only
-        the stored rows that agree with it are then shuffled.
+        ``among`` holds some key columns with at least every value that ``rows`` have in them.
         """
-        stored = self.read().select(self.key)
-        stored = stored if among is None else only_among(stored, among)
-        return rows.join(stored, list(key or self.key), "left_anti")
+        key = list(key or self.key)
+        stored = self.read(among).selectExpr(*key, "true AS _stored")
+        # Spark would move an anti join ahead of the repartitioning, and then shuffle the table.
+        joined = self._files().alongside(rows).join(stored, key, "left")
+        return joined.where("_stored IS NULL").drop("_stored")
+
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """What ``rows`` (one per key) would add or alter, with the earlier values as ``_old``."""
+        manifest = self._manifests.newest()
+        values = [name for name in self.spec.schema.names if name not in self.key]
+        whole = F.struct(*values, "_version")
+        new = self._files().alongside(self._stamped(rows, manifest))
+        old = self._stored(manifest, rows.select(self.key)).select(*self.key, whole.alias("_old"))
+        pairs = new.join(old, self.key, "left")
+        if not manifest["parts"]:
+            return pairs
+        both = pairs.select(*self.key, "_old", F.inline(F.array_compact(F.array(whole, "_old"))))
+        unchanged = " AND ".join(f"{name} <=> _old.{name}" for name in values)
+        return self.spec.resolve(both).where(f"_old IS NULL OR NOT ({unchanged})")
 
     def written_since(self, version: int) -> DataFrame:
         """The rows that were added or changed after ``version``."""
-        known = self._manifests.numbered(version)["parts"]
-        parts = [part for part in self._manifests.newest()["parts"] if part not in known]
-        return self._scan(*parts).where(f"_version > {version}").select(self.columns)
+        manifest, known = self._manifests.newest(), self._manifests.numbered(version)["parts"]
+        is_later = F.col("_version") > version
+        rows = self._files(manifest).scan(_without(manifest["parts"], known)).where(is_later)
+        if not manifest["unique"]:
+            rows = self._stored(manifest, rows.select(self.key)).where(is_later)
+        return rows.selectExpr(self.columns)
 
     def insert(self, rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
         """Add those of ``rows`` (one per key) that are :meth:`absent`; return them as written."""
@@ -113,60 +115,52 @@ class Table:
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Add rows whose keys the caller knows to be new, and return them as written."""
+        return self._add(self._manifests.newest(), rows, marks, new=True)
+
+    def offer(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
+        """Add ``rows`` (one per key) unseen, for reads to choose from; return them as written."""
         manifest = self._manifests.newest()
-        if self.has_reached(marks):
-            return self._scan().select(self.columns)
-        part = self._write(self._stamped(rows, manifest))
-        self._commit(manifest, marks, [*manifest["parts"], part])
-        return self._scan(part).select(self.columns)
+        return self._add(manifest, rows, marks, new=not manifest["parts"])
 
     def merge(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
-        """Add or update ``rows`` (one per key, never null); return the rows that changed."""
-        manifest, names = self._manifests.newest(), self.spec.schema.names
-        if not manifest["parts"] or self.has_reached(marks):
-            return self.append(rows, marks)
-        new, n_new = Bounded.computed(self._stamped(rows, manifest).select(names))
-        stored = self._scan(*manifest["parts"]).select(*names, "_metadata.file_name")
-        old = Bounded(new.select(self.key), n_new).sift(stored)
-        pairs = new.select(*self.key, F.struct(names).alias("new")).join(
-            old.select(*self.key, "file_name", F.struct(names).alias("old")), self.key, "left"
-        )
-        updates = {name: f"new.{name}" for name in names} | dict(self.spec.updates)
-        merged = [f"if(file_name IS NULL, new.{name}, {updates[name]}) AS {name}" for name in names]
-        changed = pairs.where(f"file_name IS NULL OR ({self.spec.when})")
-        changed = checkpoint(changed.selectExpr("file_name", *merged))
-
-        counts = dict(changed.groupBy("file_name").count().collect())
-        stale = {path for part in manifest["parts"] for path in part if _name(path) in counts}
-        keys = Bounded(changed.select(self.key), sum(counts.values())).broadcast_if_small()
-        others = self._scan(sorted(stale)).join(keys, self.key, "left_anti")
-        copy = others.unionByName(self._stamped(changed, manifest)).hint("rebalance")
-        parts = [[path for path in part if path not in stale] for part in manifest["parts"]]
-        self._commit(manifest, marks, [*parts, self._write(copy) if counts else []])
-        return changed.select(self.columns)
+        """Write only the :meth:`changes` that ``rows`` make, and return them."""
+        return self.offer(self.changes(rows), marks)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Make ``rows`` (one per key) and ``marks`` all that the table holds; return the rows."""
         manifest = self._manifests.newest()
-        part = self._write(self._stamped(rows, manifest))
-        self._commit(manifest | {"parts": None, "marks": {}}, marks, [part])
-        return self._scan(part).select(self.columns)
+        return self._rewrite(manifest | {"marks": marks or {}}, self._stamped(rows, manifest))
 
     def compact(self) -> None:
-        """Rewrite the table in files of even size. The old files stay for running readers."""
+        """Rewrite the table with a row per key, for plain scans. Old files stay for readers."""
         manifest = self._manifests.newest()
-        part = self._write(self._scan(*manifest["parts"]).hint("rebalance"))
-        self._commit(manifest, None, [part])
-
-    def _commit(self, manifest: dict, marks: Marks | None, parts: list[Part]) -> None:
-        parts = [part for part in parts if part]
+        self._rewrite(manifest, self._stored(manifest))
+
+    def _add(self, manifest: dict, rows: DataFrame, marks: Marks | None, new: bool) -> DataFrame:
+        files, written = self._files(manifest), {}
+        if not self.has_reached(marks):
+            written = files.write(self._stamped(rows, manifest))
+            parts, reached = manifest["parts"] | written, manifest["marks"] | (marks or {})
+            unique = manifest["unique"] and (new or not written)
+            if written or marks:
+                self._commit(manifest | {"parts": parts, "marks": reached, "unique": unique})
+        return files.scan(written).selectExpr(self.columns)
+
+    def _rewrite(self, manifest: dict, rows: DataFrame) -> DataFrame:
+        manifest = self._emptied(manifest)
+        self._commit(manifest | {"parts": self._files(manifest).write(rows)})
+        return self.read()
+
+    def _commit(self, manifest: dict) -> None:
+        files, parts = self._files(manifest), manifest["parts"]
         if len(parts) >= 2 * COMPACT_AT_PARTS:
-            parts.sort(key=lambda part: sum(self._size(path) for path in part))
-            smallest = self._scan(*parts[:COMPACT_AT_PARTS]).hint("rebalance")
-            parts[:COMPACT_AT_PARTS] = [self._write(smallest)]
-        content = manifest | {"parts": parts, "marks": manifest["marks"] | (marks or {})}
-        if content != manifest:
-            self._manifests.publish(content, after=manifest)
+            smallest = _without(parts, sorted(parts, key=parts.get)[COMPACT_AT_PARTS:])
+            parts = _without(parts, smallest) | files.write(self.spec.resolve(files.scan(smallest)))
+        self._manifests.publish(manifest | {"parts": parts}, after=manifest)
+
+    def _stored(self, manifest: dict, near: Bounded | DataFrame | None = None) -> DataFrame:
+        rows = self._files(manifest).scan(manifest["parts"], near)
+        return rows if manifest["unique"] else self.spec.resolve(rows)
 
     def _stamped(self, rows: DataFrame, manifest: dict) -> DataFrame:
         """Rows in the stored layout, with the version that follows ``manifest``."""
@@ -174,28 +168,12 @@ class Table:
         values["_version"] = manifest["version"] + 1
         return rows.selectExpr([cast_to(c, values.get(c.name, "NULL")) for c in self._schema])
 
-    def _write(self, rows: DataFrame) -> Part:
-        """Write a subfolder and list its files relative to the table, unless it has no rows."""
-        name = unique_name("part")
-        rows.write.parquet(f"{self.folder}/{name}")
-        part = [f"{name}/{_name(path)}" for path in self._list(f"{self.folder}/{name}")]
-        return [] if len(part) == 1 and self._scan(part).isEmpty() else part
-
-    def _list(self, path: str) -> Part:
-        return sorted(map(unquote, self.spark.read.schema(self._schema).parquet(path).inputFiles()))
-
-    def _scan(self, *parts: Part) -> DataFrame:
-        paths = [self._locate(path) for part in parts for path in part]
-        reader = self.spark.read.schema(self._schema)
-        return reader.parquet(*paths) if paths else no_rows(self.spark, self._schema)
-
-    def _size(self, path: str) -> int:
-        return Folder(self.spark, self._locate(path)).size_in_bytes()
+    def _files(self, manifest: dict | None = None) -> BucketedFiles:
+        return self._in_buckets((manifest or self._manifests.newest())["buckets"])
 
-    def _locate(self, path: str) -> str:
-        """Only the files that the table began with have a full address."""
-        return path if ":/" in path else f"{self.folder}/{path}"
+    def _emptied(self, manifest: dict) -> dict:
+        return manifest | {"parts": {}, "unique": True, "buckets": default_buckets(self.spark)}
 
 
-def _name(path: str) -> str:
-    return path.rpartition("/")[2]
+def _without(parts: Mapping[str, int], names: Collection[str]) -> dict[str, int]:
+    return {name: size for name, size in parts.items() if name not in names}

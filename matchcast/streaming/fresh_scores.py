@@ -16,13 +16,13 @@ from matchcast.plans import live, prediction, ranks
 from matchcast.schemas import FETCH, LIVE_SEATS, LONG, STANDING, TEXT, record
 from matchcast.session import run_together
 from matchcast.sources.scratch import checkpoint
-from matchcast.sources.table import Marks, Table, TableSpec
+from matchcast.sources.spec import TableSpec
+from matchcast.sources.table import Marks, Table
 from matchcast.streaming.runner import Schedule
 from matchcast.streaming.views import GameDocuments
 
-# Responses with one fetch id are equal, so a stored one never changes.
-_POLLS = TableSpec(record(FETCH, match_id=TEXT, participants=LIVE_SEATS), ("fetch_id",), "false")
-_ANSWERS = TableSpec(record(FETCH, puuid=TEXT, standing=STANDING), ("fetch_id",), "false")
+_POLLS = TableSpec(record(FETCH, match_id=TEXT, participants=LIVE_SEATS), ("fetch_id",))
+_ANSWERS = TableSpec(record(FETCH, puuid=TEXT, standing=STANDING), ("fetch_id",))
 _SCORES = TableSpec(
     record(record(fetch_id=LONG, match_id=TEXT, fetched_ts=LONG), prediction.SIDE_FIGURES),
     ("fetch_id",),
@@ -76,7 +76,7 @@ class FreshScores:
             games = self.games.after(changes).selectExpr("*", live.AT_FETCH)
             seats = live.seats_as_of(due, self.answers.read().union(answers), games)
             scores = prediction.score_rosters(seats, bundle)
-            self.scores.merge(scores.join(due.select(FETCH.names), "fetch_id"), marks)
+            self.scores.offer(scores.join(due.select(FETCH.names), "fetch_id"), marks)
         writes = [
             partial(self.polls.merge, polls, marks),
             partial(self.answers.merge, answers, marks),

@@ -1,12 +1,14 @@
 """Reading landing folders as streams and applying each micro-batch to tables.
 
 A response can arrive days late and must still count, so no stream here has a watermark. Unbounded
-state belongs in tables, not in executors: a batch is reduced and merged in, under rules for which
-neither order nor repetition matters. Each write is marked with its batch number, which makes a
-batch that is replayed after a stop a no-op.
+state lies in tables or in RocksDB, never on an executor's heap. A batch is reduced and added under
+rules for which neither order nor repetition matters. Each write is marked with its batch number,
+which makes a batch that is replayed after a stop a no-op.
 """
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
 
@@ -23,6 +25,15 @@ from matchcast.sources.table import Marks
 _REPLAY_BATCHES = 3
 _MOST_ROWS_PER_FILE = 100_000
 
+# With a changelog, a batch uploads only the keys that it touched and not a snapshot of the state.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_CHANGING_SETTINGS = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -54,6 +65,22 @@ class Schedule:
         )
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have the streams that start within the block keep their state in RocksDB."""
+    with _CHANGING_SETTINGS:
+        before = {name: spark.conf.get(name, None) for name in _STATE_ON_DISK}
+        try:
+            for name, value in _STATE_ON_DISK.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.unset(name)
+                if value is not None:
+                    spark.conf.set(name, value)
+
+
 def small_state_session(spark: SparkSession, partitions: int = 2) -> SparkSession:
     """A session for streams with only a few hundred keys of state.
 

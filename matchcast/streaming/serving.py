@@ -15,9 +15,9 @@ from matchcast.plans.accounts import NAME
 from matchcast.plans.model_data import FEATURE_SCHEMA
 from matchcast.schemas import DOUBLE, FETCH, INT, LONG, TEXT, record
 from matchcast.sources.scratch import stage
-from matchcast.sources.table import Marks, Table, TableSpec
+from matchcast.sources.spec import LAST_FETCH, TableSpec
+from matchcast.sources.table import Marks, Table
 from matchcast.streaming.runner import Schedule
-from matchcast.streaming.views import IS_LATER_FETCH
 
 
 def _enriched(polls: DataFrame, batch: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ class FeatureLog:
     """The model features of every fetched roster, also of those that were polled again later."""
 
     SEAT = record(fetch_id=LONG, seat=INT, match_id=TEXT, puuid=TEXT, team_id=INT)
-    SPEC = TableSpec(record(SEAT, FEATURE_SCHEMA), ("fetch_id", "seat"))
+    SPEC = TableSpec(record(SEAT, FEATURE_SCHEMA), ("fetch_id", "seat"), looked_up_by="fetch_id")
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = Table(spark, folder, self.SPEC)
@@ -42,8 +42,8 @@ class FeatureLog:
         profiles = stage(profiles, "profiles")
 
         def apply(batch: DataFrame, marks: Marks) -> None:
-            unseen = self.table.absent(batch, ["fetch_id"], among=batch.select("fetch_id"))
-            polls = live.rosters(unseen).dropDuplicates(["fetch_id"])
+            polls = live.rosters(batch).dropDuplicates(["fetch_id"])
+            polls = self.table.absent(polls, ["fetch_id"], among=batch.select("fetch_id"))
             seats = _enriched(polls, batch, profiles)
             self.table.append(live.serving_features(seats, rates), marks)
 
@@ -60,7 +60,7 @@ class LiveScores:
     SPEC = TableSpec(
         record(record(match_id=TEXT), FETCH, n_seats=INT, blue_team=DOUBLE, red_team=DOUBLE),
         ("match_id",),
-        IS_LATER_FETCH,
+        LAST_FETCH,
     )
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -78,7 +78,7 @@ class LiveScores:
             seats = _enriched(polls, batch, profiles)
             scores = prediction.score_rosters(seats, bundle).drop("match_id")
             sizes = polls.selectExpr("*", "array_size(participants) AS n_seats")
-            self.table.merge(sizes.join(scores, "fetch_id", "left"), marks)
+            self.table.offer(sizes.join(scores, "fetch_id", "left"), marks)
 
         return schedule.start(live_games, apply)
 
@@ -109,7 +109,7 @@ class Answers:
         by_name = stage(prediction.with_scores(games, scores), "scores-by-name")
 
         def apply(batch: DataFrame, marks: Marks) -> None:
-            unanswered = self.table.absent(batch, among=batch.select("request_id"))
+            unanswered = self.table.absent(batch.distinct(), among=batch.select("request_id"))
             named = only_among(by_name, batch.select(NAME))
             self.table.append(live.resolve_requests(unanswered, named), marks)
 

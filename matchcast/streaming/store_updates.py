@@ -1,40 +1,43 @@
 """Keeping the store current from streams of responses.
 
-A batch's rows are written with the fetch that they came from. Nearly all have new keys and are
-appended; a stored row is replaced only by an earlier fetch that arrives late. The tables therefore
-end as a batch ingest of the same responses would leave them.
+No batch reads the store. Its rows are appended with the fetch that they came from, and for each key
+a read takes the stored row or else the earliest fetch. The tables therefore end as a batch ingest
+of the same responses would leave them.
+
+A crawl fetches a match once for each of its players. So that those copies are not all written, the
+stream keeps the first fetch of every match and roster in Spark's RocksDB state store.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchcast.plans import ingest, ranks
+from matchcast.plans import documents, ingest, ranks
+from matchcast.schemas import FETCH_ORDER
 from matchcast.session import run_together
 from matchcast.sources.json_lines import MATCH_FEED, good_lines, quarantine
 from matchcast.sources.scratch import checkpoint
 from matchcast.sources.store import Store, combine_sightings
 from matchcast.sources.table import Marks
-from matchcast.streaming.runner import Schedule
+from matchcast.streaming.runner import Schedule, state_on_disk
 
 
 def stream_ingest(payloads: DataFrame, store_dir: str, schedule: Schedule) -> StreamingQuery:
     """Keep matches, participants and players current from a stream of match documents."""
-    store = Store(payloads.sparkSession, store_dir)
-    return schedule.start(payloads, partial(_apply_documents, store))
+    return _follow_documents(payloads, store_dir, schedule, lambda batch: batch)
 
 
 def stream_ingest_lines(parsed: DataFrame, store_dir: str, schedule: Schedule) -> StreamingQuery:
     """Like :func:`stream_ingest` for raw lines; broken ones go to the store's ``quarantine``."""
-    store = Store(parsed.sparkSession, store_dir)
 
-    def apply(batch: DataFrame, marks: Marks) -> None:
-        lines = checkpoint(batch)
+    def sift(lines: DataFrame) -> DataFrame:
         quarantine(lines, MATCH_FEED, f"{store_dir}/quarantine")
-        _apply_documents(store, good_lines(lines), marks)
+        return good_lines(lines)
 
-    return schedule.start(parsed, apply)
+    return _follow_documents(parsed, store_dir, schedule, sift)
 
 
 def stream_players(payloads: DataFrame, store_dir: str, schedule: Schedule) -> StreamingQuery:
@@ -48,20 +51,47 @@ def stream_ranks(payloads: DataFrame, store_dir: str, schedule: Schedule) -> Str
     table = Store(payloads.sparkSession, store_dir).player_ranks
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        table.merge(ranks.snapshot_rows(batch), marks)
+        table.offer(ranks.snapshot_rows(batch), marks)
 
     return schedule.start(payloads, apply)
 
 
-def _apply_documents(store: Store, batch: DataFrame, marks: Marks) -> None:
-    writes = [
-        lambda: store.participants.merge(ingest.participant_rows(batch), marks),
-        lambda: store.ranked_matches.merge(ingest.match_rows(batch), marks),
-        lambda: store.rejected_documents.merge(ingest.rejected_rows(batch), marks),
-        partial(_apply_sightings, store, batch, marks),
-    ]
-    run_together(batch.sparkSession, writes)
+def first_fetches(payloads: DataFrame) -> DataFrame:
+    """The id of the earliest among the accepted documents that could store the very same keys.
+
+    Any other document of such a group loses on every one of its keys, whatever is stored.
+    """
+    needs = (f"seat.{documents.SEAT_FIELDS[name]}" for name in documents.PARTICIPANT_NEEDS)
+    is_storable = " AND ".join(f"{field} IS NOT NULL" for field in needs)
+    roster = F.expr(f"xxhash64(filter(info.participants, seat -> {is_storable}).puuid)")
+    alike = documents.accepted(payloads).groupBy("match_id", F.expr(documents.IS_COMPLETE), roster)
+    firsts = alike.agg(F.min(F.struct(*FETCH_ORDER)).alias("first"))
+    return firsts.selectExpr("first.fetch_id AS first_fetch_id")
+
+
+def _follow_documents(
+    stream: DataFrame, store_dir: str, schedule: Schedule, sift: Callable[[DataFrame], DataFrame]
+) -> StreamingQuery:
+    """Each batch has the arriving rows, and the current first fetch of every group they touch."""
+    store = Store(stream.sparkSession, store_dir)
+
+    def apply(batch: DataFrame, marks: Marks) -> None:
+        batch = checkpoint(batch)
+        payloads = sift(batch.where("first_fetch_id IS NULL").drop("first_fetch_id"))
+        firsts = batch.selectExpr("first_fetch_id AS fetch_id").dropna()
+        fresh = payloads.join(firsts, "fetch_id", "left_semi")
+        writes = [
+            lambda: store.participants.offer(ingest.participant_rows(fresh), marks),
+            lambda: store.ranked_matches.offer(ingest.match_rows(fresh), marks),
+            lambda: store.rejected_documents.offer(ingest.rejected_rows(payloads), marks),
+            partial(_apply_sightings, store, payloads, marks),
+        ]
+        run_together(batch.sparkSession, writes)
+
+    both = stream.unionByName(first_fetches(stream), allowMissingColumns=True)
+    with state_on_disk(stream.sparkSession):
+        return schedule.start(both, apply, mode="update")
 
 
 def _apply_sightings(store: Store, batch: DataFrame, marks: Marks) -> None:
-    store.players.merge(combine_sightings(ingest.seat_sightings(batch)), marks)
+    store.players.offer(combine_sightings(ingest.seat_sightings(batch)), marks)

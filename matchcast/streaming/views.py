@@ -16,13 +16,10 @@ from matchcast.operators.keyed import earliest
 from matchcast.plans import documents, form, model_data, ranks
 from matchcast.schemas import DATE, FETCH, FETCH_ORDER, FLAG, LONG, STANDING, TEXT, record
 from matchcast.sources.scratch import checkpoint
-from matchcast.sources.table import Marks, Table, TableSpec
+from matchcast.sources.spec import FIRST_FETCH, LAST_FETCH, TableSpec
+from matchcast.sources.table import Marks, Table
 from matchcast.streaming.runner import Schedule
 
-_NEW_FETCH, _OLD_FETCH = "(new.fetched_ts, new.fetch_id)", "(old.fetched_ts, old.fetch_id)"
-IS_LATER_FETCH = f"{_NEW_FETCH} > {_OLD_FETCH}"
-IS_EARLIER_FETCH = f"{_NEW_FETCH} < {_OLD_FETCH}"
-
 
 class GameDocuments:
     """The document that stands for each match: its first fetch, even if that arrives last."""
@@ -36,7 +33,8 @@ class GameDocuments:
             results=ArrayType(FLAG),
         ),
         ("match_id",),
-        IS_EARLIER_FETCH,
+        FIRST_FETCH,
+        looked_up_by="match_id",
     )
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -44,18 +42,11 @@ class GameDocuments:
 
     def changes(self, payloads: DataFrame) -> Bounded:
         """The documents that a batch brings in, with ``is_new``, and those that they replace."""
-        stored = self.table.matching(documents.match_ids(payloads))
-        new, old = (
-            rows.select("match_id", F.struct(self.table.columns).alias(name))
-            for name, rows in (("new", form.game_documents(payloads)), ("old", stored))
-        )
-        return Bounded.computed(
-            new.join(old, "match_id", "left")
-            .where(f"old IS NULL OR {IS_EARLIER_FETCH}")
-            .selectExpr("stack(2, true, new, false, old) AS (is_new, document)")
-            .where("document IS NOT NULL")
-            .select("document.*", "is_new")
-        )
+        changed = self.table.changes(form.game_documents(payloads))
+        new = f"struct({', '.join(changed.select('_old.*').columns)})"
+        sides = changed.selectExpr("match_id", f"posexplode(array({new}, _old)) AS (age, document)")
+        both = sides.dropna().selectExpr("match_id", "document.*", "age = 0 AS is_new")
+        return Bounded.computed(both.drop("_version"))
 
     def after(self, changes: Bounded) -> DataFrame:
         """All documents as they will be once the changes are applied."""
@@ -65,14 +56,14 @@ class GameDocuments:
 
     def apply(self, changes: Bounded, marks: Marks) -> None:
         """Store the changes. Do this last: afterwards the replaced documents are out of sight."""
-        self.table.merge(changes.rows.where("is_new"), marks)
+        self.table.offer(changes.rows.where("is_new"), marks)
 
 
 class CurrentRanks:
     """The rank that serving would use for each player."""
 
     SPEC = TableSpec(
-        record(record(puuid=TEXT), FETCH, STANDING, is_default=FLAG), ("puuid",), IS_LATER_FETCH
+        record(record(puuid=TEXT), FETCH, STANDING, is_default=FLAG), ("puuid",), LAST_FETCH
     )
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -92,7 +83,7 @@ class CurrentRanks:
             .withColumn("is_default", F.isnull("standing"))
             .withColumn("standing", ranks.standing_or_default())
         )
-        self.table.merge(newest.select("*", "standing.*"), marks)
+        self.table.offer(newest.select("*", "standing.*"), marks)
 
 
 class RecentForm:
@@ -105,7 +96,9 @@ class RecentForm:
     """
 
     GAME = record(game_creation=LONG, match_id=TEXT, won=FLAG)
-    LISTS = TableSpec(record(puuid=TEXT, latest=ArrayType(GAME), unlisted=GAME), ("puuid",))
+    LISTS = TableSpec(
+        record(puuid=TEXT, latest=ArrayType(GAME), unlisted=GAME), ("puuid",), looked_up_by="puuid"
+    )
 
     def __init__(self, spark: SparkSession, folder: str, reserve: int = FORM_GAMES):
         self.games = GameDocuments(spark, f"{folder}/games")
@@ -136,7 +129,7 @@ class RecentForm:
             theirs = games.join(short.broadcast_if_small(), "puuid", "left_semi")
             found = short.rows.join(self._newest(_listed(theirs)), "puuid", "left")
             lists = lists.where(f"NOT ({is_short})").union(self._cut(found, "NULL"))
-        self.lists.merge(lists, marks)
+        self.lists.offer(lists, marks)
         self.games.apply(changes, marks)
 
     def _folded(self, seats: DataFrame) -> DataFrame:
@@ -187,7 +180,10 @@ class NewMatchCounts:
     """Newly found ranked matches per day of play, and how many were fetched over a day later."""
 
     FOUND = TableSpec(
-        record(record(match_id=TEXT), FETCH, game_creation=LONG), ("match_id",), IS_EARLIER_FETCH
+        record(record(match_id=TEXT), FETCH, game_creation=LONG),
+        ("match_id",),
+        FIRST_FETCH,
+        looked_up_by="match_id",
     )
     DAYS = TableSpec(record(game_day=DATE, n_new=LONG, n_late=LONG), ("game_day",))
 
@@ -214,7 +210,7 @@ class NewMatchCounts:
             counts = self.days.read().union(self._tally(after, 1)).union(self._tally(before, -1))
             if not self.days.has_reached(marks):
                 self.days.replace(counts.groupBy("game_day").sum().toDF(*counts.columns), marks)
-            self.found.merge(arrived, marks)
+            self.found.offer(arrived, marks)
 
         return schedule.start(match_payloads, apply)
 
@@ -242,9 +238,7 @@ class LiveResults:
             result=record(fetched_ts=LONG, fetch_id=LONG, blue_won=FLAG),
         ),
         ("game_id",),
-        when="(old.watched_ts, old.result) != "
-        "(least(old.watched_ts, new.watched_ts), least(old.result, new.result))",
-        updates={name: f"least(old.{name}, new.{name})" for name in ("watched_ts", "result")},
+        totals={"watched_ts": "min", "result": "min"},
     )
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -260,8 +254,8 @@ class LiveResults:
         )
 
         def apply(batch: DataFrame, marks: Marks) -> None:
-            firsts = (F.min(name).alias(name) for name in self.SPEC.updates)
-            self.table.merge(batch.groupBy("game_id").agg(*firsts), marks)
+            firsts = (F.min(name).alias(name) for name in self.SPEC.totals)
+            self.table.offer(batch.groupBy("game_id").agg(*firsts), marks)
 
         return schedule.start(polls.unionByName(results, allowMissingColumns=True), apply)
 

@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from matchcast.models.encoding import Encoder
+from matchcast.models.training import Examples
 from matchcast.session import build_session
 from matchcast.sources.dataset import Dataset
 from matchcast.streaming.runner import Schedule, watch_parquet
@@ -46,6 +48,22 @@ def odd(spark, tmp_path_factory):
     return Dataset(spark, write_world(odd_world(seed=1), tmp_path_factory.mktemp("odd")))
 
 
+@pytest.fixture(scope="session")
+def toy(spark):
+    """``signal`` mostly decides the label; ``trap`` gives it away in training and lies in test."""
+    rows = spark.range(0, 9000, 1, 1).selectExpr(
+        "string(id) AS match_id",
+        "'p' AS puuid",
+        "if(id % 5 = 0, 'test', 'train') AS split",
+        "pmod(hash(id, 1), 100) AS signal",
+        "if(id % 7 = 0, NULL, pmod(hash(id, 2), 100)) AS noise",
+        "1 AS constant",
+        "if(signal + pmod(hash(id, 3), 60) > 80, 'Win', 'Loss') AS label",
+        "int((label = 'Win') = (split = 'train')) AS trap",
+    )
+    return Examples(rows, Encoder(("signal", "trap", "noise", "constant"), {}))
+
+
 @pytest.fixture
 def as_if_huge(spark):
     with planned_as_if_huge(spark):

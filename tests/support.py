@@ -3,6 +3,7 @@
 import math
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from statistics import mean
 
 import duckdb
@@ -98,6 +99,34 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
 
 
+def stored_scans(result):
+    """Run a DataFrame, and tell of each keyed table's scan its rows and if they are shuffled.
+
+    Rows that have been joined to others before a shuffle do not count as shuffled.
+    """
+
+    def scans(node, shuffled):
+        name = node.nodeName()
+        if name.startswith("Scan parquet") and "matchcast_" in name:
+            yield node.metrics().apply("numOutputRows").value(), shuffled
+        elif name == "AdaptiveSparkPlan":
+            yield from scans(node.executedPlan(), shuffled)
+        elif name.endswith("QueryStage"):
+            yield from scans(node.plan(), shuffled)
+        else:
+            shuffled = name == "Exchange" or shuffled and "Join" not in name
+            for place in range(node.children().size()):
+                yield from scans(node.children().apply(place), shuffled)
+
+    result.collect()
+    return list(scans(result._jdf.queryExecution().executedPlan(), False))
+
+
+def rows_on_disk(table):
+    """The number of rows in all the files that a table has ever written."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(table.folder).glob("*/*.parquet"))
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
@@ -120,7 +149,7 @@ def planned_as_if_huge(spark):
     huge = {MIN_SLICE_SETTING: 1, "spark.sql.autoBroadcastJoinThreshold": -1}
     with pytest.MonkeyPatch.context() as patch, settings(spark, huge):
         patch.setattr("matchcast.operators.joins.BROADCAST_ROWS", 0)
-        patch.setattr("matchcast.operators.buckets._ROWS_PER_BUCKET_SQUARED", 100)
+        patch.setattr("matchcast.sources.buckets.SMALL_TABLE_BYTES", 0)
         yield
 
 

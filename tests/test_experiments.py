@@ -6,8 +6,8 @@ from statistics import fmean
 import pytest
 
 from matchcast.models import experiments
-from matchcast.models.boosting import Boosting
 from matchcast.models.bundle import load_bundle
+from matchcast.models.settings import Boosting
 from matchcast.queries import features_sql, models
 from matchcast.queries.shared_sql import SPLIT
 from matchcast.sources.dataset import History
@@ -61,7 +61,7 @@ def test_the_candidate_with_the_best_folds_is_refitted_and_saved(spark, sample,
     held_out = sql_rows(sample, f"FROM ({features_sql.MODEL_DATASET}) WHERE split = 'test'")
     (test_accuracy,) = {row["test_accuracy"] for row in report}
     assert test_accuracy >= accuracy_floor(held_out)
-    assert load_bundle(spark, str(tmp_path)).model.trees.getMaxDepth() == 3
+    assert load_bundle(spark, str(tmp_path)).model.settings.depth == 3
 
 
 def test_nothing_is_tuned_if_a_fold_is_empty(odd, tmp_path):

@@ -6,18 +6,15 @@ from dataclasses import replace
 from statistics import mean
 
 import pytest
-from pyspark.ml.classification import GBTClassifier
-
-from matchcast.models import boosting, diagnostics, training
-from matchcast.models.boosting import Boosting
-from matchcast.models.bundle import Bundle, load_bundle, save_bundle
-from matchcast.models.encoding import Encoder, WinModel
-from matchcast.operators.joins import Bounded
-from matchcast.plans.model_data import FEATURES
+
+from matchcast.models import diagnostics, training
+from matchcast.models.encoding import Encoder
+from matchcast.models.settings import Boosting
+from matchcast.plans.model_data import FEATURES, is_validation_row
 from matchcast.queries import features_sql, models
 from tests.support import accuracy, accuracy_floor, assert_same, pick, records, run_all, sql_rows
 
-SHORT = Boosting(max_rounds=2)
+SHORT = Boosting(max_rounds=20)
 SIDE_IF_BLUE = {True: "blue", False: "red"}
 
 
@@ -53,88 +50,33 @@ def scores(rows_of):
     return rows_of(models.train_model)
 
 
-@pytest.fixture(scope="module")
-def toy(spark):
-    """``signal`` mostly decides the label; ``trap`` gives it away in training and lies in test."""
-    rows = spark.range(0, 3000, 1, 1).selectExpr(
-        "string(id) AS match_id",
-        "'p' AS puuid",
-        "if(id % 5 = 0, 'test', 'train') AS split",
-        "pmod(hash(id, 1), 100) AS signal",
-        "if(id % 7 = 0, NULL, pmod(hash(id, 2), 100)) AS noise",
-        "1 AS constant",
-        "if(signal + pmod(hash(id, 3), 60) > 80, 'Win', 'Loss') AS label",
-        "int((label = 'Win') = (split = 'train')) AS trap",
-    )
-    return training.Examples(rows, Encoder(("signal", "trap", "noise", "constant"), {}))
-
-
-@pytest.mark.parametrize(
-    ("correct", "best"), [([5], 1), ([5, 7, 7], 2), ([5, 4, 6], 3), ([5, 4, 5, 9], 1)]
-)
-def test_only_strict_improvements_within_the_patience_count(correct, best):
-    assert boosting.best_round(correct, patience=2) == best
-
-
-def test_accuracy_by_round_equals_that_of_the_shortened_models(toy, monkeypatch):
-    monkeypatch.setattr(boosting, "_TREES_PER_PASS", 2)
-    encoder = toy.encoder.without("trap")
-    trees = GBTClassifier(maxIter=5, maxDepth=4, stepSize=0.8).fit(encoder.examples(toy.train))
-    shortened = [WinModel(encoder, boosting.first_trees(trees, size)) for size in range(1, 6)]
-    correct = boosting.correct_by_round(trees, encoder.examples(toy.test))
-    assert correct == [toy.test_result(model)[0] for model in shortened]
-    assert len(set(correct)) > 1
-
-
-def test_boosting_ends_when_patience_runs_out_and_keeps_the_best_round(toy):
-    settings = Boosting(max_rounds=2000, depth=3, learning_rate=0.8, patience=2)
-    fit = boosting.fit_boosted(toy.train, toy.test, toy.encoder.without("trap"), settings)
-    assert len(fit.correct_by_round) == fit.best_round + 2
-    assert len(fit.model.trees.treeWeights) == fit.best_round
-    assert toy.test_result(fit.model)[0] == max(fit.correct_by_round)
-
-
-def test_boosting_grows_on_for_as_long_as_accuracy_improves(toy, monkeypatch):
-    rising = [1, 2, 3, 4, 5, 5, 9, 9]
-    monkeypatch.setattr(boosting, "correct_by_round", lambda fit, _: rising[: len(fit.treeWeights)])
-    fit = boosting.fit_boosted(toy.train, toy.test, toy.encoder, Boosting(depth=1, patience=1))
-    assert (fit.best_round, fit.correct_by_round) == (5, rising[:6])
-
-
-def test_a_shortened_model_keeps_its_settings_through_a_save(spark, toy, monkeypatch, tmp_path):
-    monkeypatch.setattr(boosting, "correct_by_round", lambda *_: [1, 2, 1])
-    model = boosting.fit_boosted(toy.train, toy.test, toy.encoder, Boosting(max_rounds=3)).model
-    rates = Bounded(spark.sql("SELECT '1' AS champion_id, 0.5D AS champ_wr"), 1)
-    save_bundle(Bundle(model, rates, max_rounds=3), str(tmp_path))
-    trees = load_bundle(spark, str(tmp_path)).model.trees
-    assert (trees.getMaxDepth(), trees.getStepSize(), trees.getSeed()) == (8, 0.03, 42)
-    assert (trees.numFeatures, trees.treeWeights) == (4, [1.0, 0.03])
-
-
 def test_too_many_category_values_are_refused(spark):
     with pytest.raises(ValueError, match="too many values"):
         Encoder.fit(spark.range(10_001).selectExpr("string(id) AS name"), ["name"], ["name"])
 
 
-def test_validation_can_keep_matches_whole(odd):
+def test_validation_divides_at_most_one_match_unless_it_goes_by_row(odd):
     rows = odd.participants.selectExpr("match_id", "puuid", "'train' AS split")
-    for by_match in (False, True):
-        chosen = training.Examples(rows, Encoder((), {}), by_match).is_validation
+    for by_row in (False, True):
+        chosen = training.Examples(rows, Encoder((), {}), by_row).is_validation
         divided = rows.where(chosen).join(rows.where(~chosen), "match_id", "left_semi")
-        assert divided.isEmpty() == by_match
+        assert (divided.select("match_id").distinct().count() > 1) == by_row
+        assert rows.where(chosen).count() == math.ceil(15 * rows.count() / 100)
+    whole = is_validation_row(rows, by_match=True)
+    assert rows.where(whole).join(rows.where(~whole), "match_id").isEmpty()
 
 
 def test_backward_selection_equals_refitting_every_trial(toy):
-    settings = replace(SHORT, depth=2)
+    settings = Boosting(max_rounds=30, depth=2, patience=10)
     selection = diagnostics.select_features_backward(toy, settings)
 
-    encoder, best = toy.encoder, diagnostics.evaluate_model(toy, settings).accuracy
+    def fitted_alone(encoder):
+        return diagnostics.evaluate_model(replace(toy, encoder=encoder), settings).accuracy
+
+    encoder, best = toy.encoder, fitted_alone(toy.encoder)
     expected = [{"step": 0, "left_out": "", "accuracy": best, "removed": False}]
     for step in (1, 2, 3):
-        tried = {
-            name: diagnostics.evaluate_model(toy, settings, encoder.without(name)).accuracy
-            for name in encoder.features
-        }
+        tried = {name: fitted_alone(encoder.without(name)) for name in encoder.features}
         gain = max(tried, key=tried.get) if max(tried.values()) > best else None
         expected += [
             {"step": step, "left_out": name, "accuracy": share, "removed": name == gain}
@@ -167,7 +109,7 @@ def test_the_saved_model_scores_every_test_row_above_the_floor(scores, held_out)
 def test_the_best_traced_round_is_the_one_kept(rows_of, scores):
     trace = rows_of(models.select_best_iteration)
     (best,) = [row for row in trace if row["is_best"]]
-    assert [row["round_no"] for row in trace] == [1, 2]
+    assert [row["round_no"] for row in trace] == list(range(1, 21))
     assert (best["round_no"], best["n_test"]) == (scores[0]["rounds"], len(scores))
     assert best["accuracy"] == max(row["accuracy"] for row in trace) == accuracy(scores)
 

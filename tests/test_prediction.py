@@ -8,8 +8,8 @@ from statistics import mean
 
 import pytest
 
-from matchcast.models.boosting import Boosting
 from matchcast.models.bundle import load_bundle, save_bundle
+from matchcast.models.settings import Boosting
 from matchcast.plans import end_to_end, live
 from matchcast.plans.model_data import model_dataset
 from matchcast.plans.prediction import SIDE_FIGURES, Responses, score_seats

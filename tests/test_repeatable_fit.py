@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from matchcast.models.boosting import Boosting
+from matchcast.models.settings import Boosting
 from matchcast.models.training import fit_until_test_stalls, prepare_examples
 from matchcast.session import build_session
 from matchcast.sources.dataset import Dataset
@@ -18,7 +18,7 @@ def scores(spark):
     data = Dataset(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1")
     examples, _ = prepare_examples(data.history())
     assert examples.counts.n_train > 50_000
-    model = fit_until_test_stalls(examples, Boosting(max_rounds=3)).model
+    model = fit_until_test_stalls(examples, Boosting(max_rounds=130)).model
     return model.score(examples.test).select("match_id", "puuid", "prob")
 
 

@@ -1,23 +1,18 @@
 """The physical plans have the properties on which the jobs rely at scale."""
 
 import re
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from matchcast.operators.buckets import Bucketed
 from matchcast.operators.joins import BROADCAST_ROWS, Bounded, lookup
 from matchcast.operators.skew import MIN_SLICE_SETTING
 from matchcast.operators.timeline import Timeline
-from matchcast.plans import features, form, ingest
-from matchcast.plans.documents import match_ids
+from matchcast.plans import features, form
 from matchcast.queries import features as feature_queries
 from matchcast.schemas import PLAYER_RANKS, RANKED_MATCHES
 from matchcast.sources.dataset import History
 from matchcast.sources.literals import no_rows
-from matchcast.sources.store import Store
 from tests.support import final_plan, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -94,12 +89,6 @@ def test_match_lists_are_cut_before_the_shuffle_and_read_only_the_ids(spark, sam
     assert "puuid:string" in plan and "championName" not in plan
 
 
-def test_a_small_batch_does_not_shuffle_the_stored_table(sample):
-    payloads, participants = sample.match_payloads, Store.trial(sample).participants
-    new = participants.absent(ingest.participant_rows(payloads), among=match_ids(payloads))
-    assert re.search(r"BroadcastHashJoin .* match_id#\d+\], LeftSemi", final_plan(new))
-
-
 @pytest.mark.parametrize("name", ["training_features", "rolling_winrate", "numeric_features"])
 def test_the_sliced_plan_scans_each_stored_table_once(spark, sample, name):
     with settings(spark, {MIN_SLICE_SETTING: 100, "spark.sql.maxMetadataStringLength": 10_000}):
@@ -107,13 +96,3 @@ def test_the_sliced_plan_scans_each_stored_table_once(spark, sample, name):
     assert "hot-events" in plan
     assert plan.count("participants.parquet") == plan.count("ranked_matches.parquet") == 1
     assert plan.count("player_ranks.parquet") <= 1
-
-
-def test_a_small_frontier_reads_only_its_own_buckets(spark):
-    table = Bucketed(spark.range(1000), "id", about_rows=100_000, label="numbers")
-    (needed,) = table.rows.where("id = 7").select(F.input_file_name()).first()
-    others = set(table.rows.inputFiles()) - {needed}
-    for file in others:
-        Path(urlparse(file).path).write_text("deliberately corrupted for the test")
-    assert len(others) == 4
-    assert table.join(Bounded(spark.range(7, 8), 1)).collect() == [(7,)]

@@ -14,7 +14,7 @@ from matchcast.sources.store import Store
 from matchcast.sources.table import Table
 from matchcast.streaming import serving, store_updates, views
 from matchcast.streaming.runner import Schedule, watch_lines
-from tests.support import assert_same, final_plan, raw, records, sql_rows
+from tests.support import assert_same, final_plan, raw, records, rows_on_disk, sql_rows
 from tests.worlds import document, seat
 
 
@@ -24,10 +24,39 @@ def test_ingest(odd, roughly, schedule):
     roughly("match_payloads", start, "players")
     assert_same(seats_in_full(store), sql_rows(odd, streams_sql.STREAM_INGEST))
     assert not store.rejected_documents.read().isEmpty()
+    for table in store.tables.values():
+        assert "Exchange" not in final_plan(table.read())
+    store.participants.compact()
     plan = final_plan(store.participants.read().select("puuid", "win"))
     assert "Exchange" not in plan and "ReadSchema: struct<puuid:string,win:int>" in plan
 
 
+def test_batches_read_nothing_stored_and_skip_refetched_seats(spark, deliver, schedule, tmp_path):
+    store = Store(spark, tmp_path / "store")
+
+    def follow(*documents):
+        stream = store_updates.stream_ingest(
+            deliver("match_payloads", documents), store.folder, schedule
+        )
+        stream.awaitTermination()
+        return stream.lastProgress["stateOperators"][0]
+
+    state = follow(document(1, 50, "m", [seat("a", kills=1), seat("b")]))
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+    stored = {file: file.read_bytes() for file in (tmp_path / "store").rglob("*.parquet")}
+    for file in stored:
+        file.write_text("deliberately corrupted for the test")
+    follow(document(2, 60, "m", [seat("a", kills=2), seat("b")]), document(3, 60, "n", [seat("a")]))
+    follow(document(4, 40, "m", [seat("a", kills=4), seat("b")]))
+    follow(document(5, 70, "m", [seat("a", kills=5), seat("newcomer", kills=5)]))
+    for file, content in stored.items():
+        file.write_bytes(content)
+
+    assert rows_on_disk(store.participants) == 2 + 1 + 2 + 2
+    seats = store.participants.read().where("match_id = 'm' AND puuid != 'b'")
+    assert dict(seats.select("puuid", "kills").collect()) == {"a": 4, "newcomer": 5}
+
+
 def test_rank_snapshots(odd, roughly, schedule):
     store = Store.trial(odd)
     start = partial(store_updates.stream_ranks, store_dir=store.folder, schedule=schedule)

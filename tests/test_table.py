@@ -1,17 +1,19 @@
-"""Keyed tables: atomic, repeatable writes, and reads that stay plain scans."""
+"""Keyed tables: atomic, repeatable writes, and reads that never shuffle."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 
 from matchcast.schemas import INT, TEXT, record
 from matchcast.sources import table as table_module
+from matchcast.sources.buckets import BUCKETS_SETTING
 from matchcast.sources.files import Manifests
 from matchcast.sources.literals import literal_rows
 from matchcast.sources.scratch import scratch_path, shared_folder
-from matchcast.sources.table import Table, TableSpec
-from tests.support import final_plan, stopped_at
-from tests.worlds import write_rows
+from matchcast.sources.spec import TableSpec
+from matchcast.sources.table import Table
+from tests.support import final_plan, rows_on_disk, settings, stopped_at
 
 SPEC = TableSpec(record(name=TEXT, value=INT), ("name",))
 
@@ -77,28 +79,56 @@ def test_a_write_with_reached_marks_is_skipped(table, rows):
     assert (table.marks, contents(table.read())) == ({"batch": 1}, [("a", 1)])
 
 
-def test_a_merge_copies_only_the_files_in_which_a_row_changes(spark, rows, tmp_path):
-    rising = TableSpec(SPEC.schema, SPEC.key, "new.value > old.value", {"value": "old.value + 1"})
-    table = Table(spark, tmp_path / "rising values", rising)
-    untouched = table.append(rows(a=5, b=5).coalesce(1)).inputFiles()
-    touched = table.append(rows(c=5, d=5).coalesce(1)).inputFiles()
-    assert contents(table.merge(rows(a=0, c=9, e=9))) == [("c", 6), ("e", 9)]
-    assert contents(table.read()) == [("a", 5), ("b", 5), ("c", 6), ("d", 5), ("e", 9)]
-    assert set(table.read().inputFiles()) & {*untouched, *touched} == set(untouched)
+def test_a_merge_writes_only_the_rows_that_change(spark, rows, tmp_path):
+    rising = TableSpec(SPEC.schema, SPEC.key, totals={"value": "max"})
+    table = Table(spark, tmp_path / "it's 100% ${rising}", rising)
+    table.append(rows(a=5, b=5, c=5, d=5))
+    assert contents(table.merge(rows(a=0, c=9, e=9))) == [("c", 9), ("e", 9)]
+    assert contents(table.read()) == [("a", 5), ("b", 5), ("c", 9), ("d", 5), ("e", 9)]
     version = table.version
     assert (contents(table.merge(rows(a=5))), table.version) == ([], version)
+    assert rows_on_disk(table) == 4 + 2
 
 
-def test_reads_stay_plain_scans_after_many_merges(table, rows, as_if_huge, monkeypatch):
+def test_an_offered_row_that_loses_changes_nothing(spark, rows, tmp_path):
+    table = Table(spark, tmp_path, TableSpec(SPEC.schema, SPEC.key, prefer="value"))
+    table.offer(rows(a=5, b=5))
+    version = table.version
+    table.offer(rows(a=9, b=1))
+    assert contents(table.read()) == [("a", 5), ("b", 1)]
+    assert contents(table.written_since(version)) == [("b", 1)]
+
+
+def test_reads_never_shuffle_and_are_plain_scans_once_compacted(
+    spark, table, rows, as_if_huge, monkeypatch
+):
     monkeypatch.setattr(table_module, "COMPACT_AT_PARTS", 2)
     table.insert(rows(a=0, b=0))
     for batch, name in enumerate("cdefg"):
         table.merge(rows(a=batch // 3, **{name: batch}), {"batch": batch})
+    assert "Exchange" not in final_plan(table.read())
+    with settings(spark, {BUCKETS_SETTING: 3}):
+        table.compact()
     assert dict(contents(table.read())) == dict(a=1, b=0, c=0, d=1, e=2, f=3, g=4)
-    assert table.marks == {"batch": 4}
+    assert table.marks == {"batch": 4} and len(table.read().inputFiles()) <= 3
     plan = final_plan(table.read().select("value"))
     assert "ReadSchema: struct<value:int>" in plan
-    assert not any(step in plan for step in ("Exchange", "Aggregate", "Join"))
+    assert not any(step in plan for step in ("Exchange", "Aggregate", "Window", "Join"))
+
+
+def test_another_application_finds_the_rows_without_the_catalog(spark, table, rows):
+    table.append(rows(a=1))
+    table.offer(rows(a=2))
+    (name,) = set(re.findall(r"matchcast_\w+", final_plan(table.read())))
+    spark.sql(f"DROP TABLE {name}")
+    assert contents(Table(spark, table.folder, SPEC).read()) == [("a", 2)]
+
+
+def test_keys_with_quotes_and_backslashes_are_looked_up(spark, rows, tmp_path, as_if_huge):
+    table = Table(spark, tmp_path, TableSpec(SPEC.schema, SPEC.key, looked_up_by="name"))
+    wanted = {"it's": 1, "a\\b\\%": 2, "${spark.app.name}": 3, "": 4, "漢\n😀": 5}
+    table.append(rows(other=0, **wanted))
+    assert dict(contents(table.read(rows(**wanted).select("name")))) == wanted
 
 
 def test_many_small_appends_are_folded(spark, table, rows, monkeypatch):
@@ -109,16 +139,6 @@ def test_many_small_appends_are_folded(spark, table, rows, monkeypatch):
     assert contents(table.read()) == [(name, 1) for name in "abcde"]
 
 
-def test_the_rows_that_a_table_starts_from_are_never_touched(spark, tmp_path, rows):
-    base = tmp_path / "base.parquet"
-    write_rows([{"name": "a", "value": 1}, {"name": "b", "value": 1}], SPEC.schema, base)
-    original = base.read_bytes()
-    Table(spark, tmp_path / "table", SPEC, base=str(base)).merge(rows(a=2))
-    reopened = Table(spark, tmp_path / "table", SPEC)
-    reopened.compact()
-    assert (contents(reopened.read()), base.read_bytes()) == ([("a", 2), ("b", 1)], original)
-
-
 def test_the_second_of_two_concurrent_commits_fails(spark, tmp_path):
     manifests = Manifests(spark, str(tmp_path))
     manifests.publish({"writer": "first"}, after=None)
