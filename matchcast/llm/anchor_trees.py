@@ -205,8 +205,8 @@ def _join_upwards(
     n_balls: int,
 ) -> int:
     """Pair up each group's ``balls`` until its top ball holds them all; count the balls so far."""
-    lengths = _squared(centres)
-    squares = lengths[:, :, None] + lengths[:, None] - 2 * np.einsum("gai,gbi->gab", centres, centres)
+    lengths, products = _squared(centres), np.einsum("gai,gbi->gab", centres, centres)
+    squares = lengths[:, :, None] + lengths[:, None] - 2 * products
     enclosing = _enclosing_radius(np.sqrt(squares.clip(0)), radii[:, :, None], radii[:, None])
     absent = balls < 0
     enclosing[absent[:, :, None] | absent[:, None] | np.eye(balls.shape[1], dtype=bool)] = np.inf

@@ -78,11 +78,11 @@ class MultibyteIndex(NamedTuple):
 
 
 def fill_in_middle(docs: DataFrame, settings: Infilling = Infilling()) -> DataFrame:
-    """Give ``doc_id, n_units, form, prefix_chars, middle_chars, output`` per row, without a shuffle.
+    """Give ``doc_id, n_units, form, prefix_chars, middle_chars, output`` per row, with no shuffle.
 
     The two cuts and the form follow from the SHA-256 of the seed and the id, so reruns and repeated
-    rows agree; a null id is hashed as no digits. ``psm`` puts prefix, suffix and middle behind their
-    markers, and ``spm`` the suffix first. Cuts that tie give an empty middle.
+    rows agree; a null id is hashed as no digits. ``psm`` puts prefix, suffix and middle behind
+    their markers, and ``spm`` the suffix first. Cuts that tie give an empty middle.
 
     Null and empty texts and those that contain a marker stay ``plain``, as does the share that is
     not drawn; their lengths are null. Broken UTF-8 becomes U+FFFD, and a long text can be cut

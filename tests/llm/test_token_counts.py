@@ -76,7 +76,8 @@ def test_broken_bytes_count_as_replacement_characters(spark, tmp_path):
     # The bytes are deliberately invalid, made up for the test.
     broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
     (expected,) = counted_by_library([document(1, "a�b")])
-    assert records(TokenCountCache(spark, tmp_path).count(broken).rows) == [expected | {"n_bytes": 3}]
+    counted = TokenCountCache(spark, tmp_path).count(broken)
+    assert records(counted.rows) == [expected | {"n_bytes": 3}]
 
 
 def test_no_rows_store_nothing(spark, no_documents, tmp_path):

@@ -62,7 +62,8 @@ def test_trees_find_the_nearest_entry_and_the_lower_one_on_ties(seed, n_vectors,
     draw = np.random.default_rng(seed)
     parts = draw.integers(-reach, reach, (3, n_vectors, 2))
     codebooks = draw.integers(-reach, reach, (3, 6, 2))
-    forest, distances = Forest.build(parts, leaf_points=1 + seed % 5), all_distances(parts, codebooks)
+    forest = Forest.build(parts, leaf_points=1 + seed % 5)
+    distances = all_distances(parts, codebooks)
     codes, errors = forest.encode(codebooks)
     assert codes.T.tolist() == distances.argmin(axis=2).tolist()
     assert errors.tolist() == distances.min(axis=2).sum(axis=0).tolist()
