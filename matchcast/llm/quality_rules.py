@@ -2,7 +2,7 @@
 
 What counts as long words or many symbols differs between German and English, or between a forum
 and a code site. So each signal is sketched per language and source, and a document fails a rule
-if it lies far outside its own group's quartiles. Only built-in Spark functions are used.
+if it lies far outside its own group's usual values. Only built-in Spark functions are used.
 """
 
 import math
@@ -24,50 +24,61 @@ SKETCH_ERROR = 0.01
 SKETCH_FLOOR = 1e-6
 _GROWTH = (1 + SKETCH_ERROR) / (1 - SKETCH_ERROR)
 
+# A group's usual values are those between its outer octiles. The share of a sketch up to a bin is
+# a sum of fractions, so it counts as reaching a quantile even if it is a rounding error short.
+TAIL = 1 / 8
+_ROUNDING = 1e-9
+
 
 class Rule(NamedTuple):
-    """A non-negative signal, as SQL over the columns of :func:`measure`, and how it may fail.
+    """A non-negative ``signal``, and the ``step`` by which a single occurrence moves it.
 
-    ``least_spread`` stands in for the distance between the quartiles where that is smaller. In
-    most groups three quarters of the documents have no symbol at all, and one must not be fatal.
+    Both are SQL over the columns of :func:`measure`. Where nearly no document has a symbol, say,
+    the signal has no spread, and the sketch of the step tells how much is more than a few.
     """
 
     name: str
     signal: str
-    least_spread: float
+    step: str
     fails_low: bool = False
 
 
 RULES = (
-    Rule("word_length", "word_chars / n_words", 0.6, fails_low=True),
-    Rule("symbols", "n_symbols / n_words", 0.04),
-    Rule("capitals", "n_capitals / word_chars", 0.08),
-    Rule("duplicate_lines", "n_dup_lines / n_lines", 0.12),
-    Rule("repeated_words", "n_repeat_words / n_words", 0.08),
+    Rule("word_length", "word_chars / n_words", "1 / n_words", fails_low=True),
+    Rule("symbols", "n_symbols / n_words", "1 / n_words"),
+    Rule("capitals", "n_capitals / word_chars", "1 / n_words"),
+    Rule("duplicate_lines", "n_dup_lines / n_lines", "1 / n_lines"),
+    Rule("repeated_words", "n_repeat_words / n_words", f"{2 * REPEAT_WINDOW} / n_words"),
 )
 
 
 def judge_quality(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_group: int = 100
+    docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, borrowed: float = 100
 ) -> DataFrame:
-    """Measure every document and hold it against the thresholds of its language and source.
+    """Measure every document and hold it against the :func:`thresholds` of its language and source.
 
     Returns one row per input row with the columns of :func:`measure`, ``failed_rules`` and
-    ``kept``. A rule fails beyond ``reach`` interquartile ranges outside the quartiles; a value on
-    the threshold passes. Documents that fail the fixed base rules are never kept.
+    ``kept``. A rule fails if the signal is more than the document's own step beyond a threshold, so
+    a tie passes. Documents that fail the fixed base rules are never kept and enter no sketch.
 
-    A null language or source is a group like any other. Groups of fewer than ``min_group``
-    documents borrow the merged sketch of their language, or else of the corpus. Null and empty
-    texts have zero counts, fail the base rules and enter no sketch. Repeated rows all count. Long
-    texts are counted whole. Other columns are ignored, and no rows give no rows.
+    A null language or source is a group like any other. Null and empty texts have zero counts and
+    fail the base rules. Repeated rows all count. Long texts are counted whole. Other columns are
+    ignored, and no rows give no rows.
     """
     measured = settle(measure(docs), "signals")
-    sketches = settle(sketch_signals(measured, rules), "signal-sketches")
-    limits = Bounded.counted(settle(thresholds(sketches, rules, reach, min_group), "thresholds"))
+    sketches = settle(sketch_signals(measured.where("NOT base_failed"), rules), "signal-sketches")
+    limits = Bounded.counted(settle(thresholds(sketches, rules, reach, borrowed), "thresholds"))
+    return apply_thresholds(measured, limits, rules)
+
+
+def apply_thresholds(
+    measured: DataFrame, limits: Bounded, rules: Sequence[Rule] = RULES
+) -> DataFrame:
+    """Join measured documents to their thresholds, and add ``failed_rules`` and ``kept``."""
 
     def verdict(rule: Rule) -> Column:
-        limit = F.col("limits")[rule.name]
-        return F.when(~_signal(rule).between(limit["low"], limit["high"]), rule.name)
+        limit, signal, step = F.col("limits")[rule.name], _value(rule.signal), _value(rule.step)
+        return F.when((signal - step > limit["high"]) | (signal + step < limit["low"]), rule.name)
 
     return (
         lookup(measured, limits.broadcast_if_small(), ["group"])
@@ -120,62 +131,74 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def sketch_signals(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """A quantile sketch per group and rule, as rows of ``group, rule, bin, n``.
+    """Sketch each rule's signal and step per group, as rows of ``group, rule, of, bin, n``.
 
     This is DDSketch (Masson, Rim and Lee, 2019): bins grow geometrically, so there are under two
     thousand at any data size. Sketches merge by adding counts, which makes the result the same
     for any partitioning and lets those of separate crawls be combined with a union.
     """
-    signals = F.create_map(*(part for rule in rules for part in (F.lit(rule.name), _signal(rule))))
-    values = measured.where("n_words > 0").select("group", F.explode(signals).alias("rule", "x"))
-    bin_no = F.ceil(F.ln(F.greatest("x", F.lit(SKETCH_FLOOR))) / math.log(_GROWTH))
-    return values.groupBy("group", "rule", bin_no.alias("bin")).agg(F.count("*").alias("n"))
+    entries = [
+        F.struct(F.lit(rule.name), F.lit(of), _value(getattr(rule, of)))
+        for rule in rules
+        for of in ("signal", "step")
+    ]
+    values = measured.select("group", F.inline(F.array(*entries)).alias("rule", "of", "x"))
+    bin_no = F.ceil(F.ln(F.greatest("x", F.lit(SKETCH_FLOOR))) / math.log(_GROWTH)).alias("bin")
+    return values.dropna().groupBy("group", "rule", "of", bin_no).agg(F.count("*").alias("n"))
+
+
+def merge_sketches(sketches: DataFrame, *scope: str) -> DataFrame:
+    """One sketch of each kind for every value of the ``scope`` columns."""
+    return sketches.groupBy(*scope, "rule", "of", "bin").agg(F.sum("n").alias("n"))
 
 
-def quartiles(sketches: DataFrame, scope: Column) -> DataFrame:
-    """Merge the sketches that have the same ``scope``; give ``scope, rule, n, lower, upper``."""
-    merged = sketches.groupBy(scope.alias("scope"), "rule", "bin").agg(F.sum("n").alias("n"))
-    sketch = Window.partitionBy("scope", "rule")
+def quantiles(sketches: DataFrame, scope: Sequence[str], **wanted: float) -> DataFrame:
+    """The named quantiles of each sketch, where there is one of each kind for every ``scope``."""
+    sketch = Window.partitionBy(*scope, "rule", "of")
     share = F.sum("n").over(sketch.orderBy("bin")) / F.sum("n").over(sketch)
 
-    def quantile(wanted: float) -> Column:
-        bin_no = F.min(F.when(F.col("share") >= wanted, F.col("bin")))
-        return 2 * F.pow(F.lit(_GROWTH), bin_no) / (_GROWTH + 1)
+    def quantile(name: str) -> Column:
+        bin_no = F.min(F.when(F.col("share") >= wanted[name] - _ROUNDING, F.col("bin")))
+        return (2 * F.pow(F.lit(_GROWTH), bin_no) / (_GROWTH + 1)).alias(name)
 
-    return (
-        merged.withColumn("share", share)
-        .groupBy("scope", "rule")
-        .agg(F.sum("n").alias("n"), quantile(0.25).alias("lower"), quantile(0.75).alias("upper"))
-    )
+    by_sketch = sketches.withColumn("share", share).groupBy(*scope, "rule", "of")
+    return by_sketch.agg(*map(quantile, wanted))
 
 
 def thresholds(
-    sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_group: int = 100
+    sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, borrowed: float = 100
 ) -> DataFrame:
-    """One row per ``group`` with ``limits``, a map from rule name to ``low`` and ``high``."""
-    scopes = F.expr(
-        """explode(array(
-            named_struct('detail', 2, 'lang', group.lang, 'source', group.source),
-            named_struct('detail', 1, 'lang', group.lang, 'source', NULL),
-            named_struct('detail', 0, 'lang', NULL, 'source', NULL)))"""
-    )
-    scoped = sketches.withColumn("scope", scopes)
-    trusted = quartiles(scoped, F.col("scope")).where(f"n >= {min_group} OR scope.detail = 0")
-    choices = scoped.select("group", "rule", "scope").distinct()
-    closest = (
-        lookup(choices, trusted, ["scope", "rule"], "inner")
-        .groupBy("group", "rule")
-        .agg(*(F.max_by(name, "scope.detail").alias(name) for name in ("lower", "upper")))
-    )
+    """One row per ``group`` with ``limits``, a map from rule name to ``low`` and ``high``.
 
-    def fences(rule: Rule) -> Column:
-        margin = reach * F.greatest(F.col("upper") - F.col("lower"), F.lit(rule.least_spread))
-        low = F.col("lower") - margin if rule.fails_low else F.lit(0.0)
-        limit = F.struct(low.alias("low"), (F.col("upper") + margin).alias("high"))
-        return F.when(F.col("rule") == rule.name, limit)
+    A limit lies ``reach`` widths beyond an outer octile, where a width is that octile's distance
+    from the median plus the median step. An octile counts only up to ``reach`` interquartile ranges
+    beyond the quartile, so that a group's junk cannot carry the limit away.
 
-    entry = F.struct("rule", F.coalesce(*map(fences, rules)))
-    return closest.groupBy("group").agg(F.map_from_entries(F.collect_list(entry)).alias("limits"))
+    Every group's sketch is first blended with its language's, as if by ``borrowed`` further
+    documents, and that one likewise with the corpus's. A group thus comes into its own gradually.
+    """
+    sketches = sketches.withColumn("lang", F.struct("group.lang"))
+    languages = _blended(merge_sketches(sketches, "lang"), merge_sketches(sketches), borrowed)
+    groups = _blended(sketches, languages, borrowed)
+    found = quantiles(groups, ["group"], lower=TAIL, q1=0.25, median=0.5, q3=0.75, upper=1 - TAIL)
+    step = F.expr("max(if(of = 'step', median, NULL)) OVER (PARTITION BY group, rule)")
+    median, far = F.col("median"), reach * (F.col("q3") - F.col("q1"))
+    lower, upper = F.greatest("lower", F.col("q1") - far), F.least("upper", F.col("q3") + far)
+    fails_low = F.col("rule").isin([rule.name for rule in rules if rule.fails_low])
+    low = F.when(fails_low, lower - reach * (median - lower + step)).otherwise(0.0)
+    limit = F.struct(low.alias("low"), (upper + reach * (upper - median + step)).alias("high"))
+    entries = found.withColumn("entry", F.struct("rule", limit)).where("of = 'signal'")
+    return entries.groupBy("group").agg(F.map_from_entries(F.collect_list("entry")).alias("limits"))
+
+
+def _blended(sketches: DataFrame, parents: DataFrame, borrowed: float) -> DataFrame:
+    """Add to each sketch the bins of its parent, scaled to a total of ``borrowed``."""
+    shared = parents.drop("bin", "n").columns
+    total = F.sum("n").over(Window.partitionBy(shared))
+    lent = parents.withColumn("n", borrowed * F.col("n") / total)
+    loans = lookup(sketches.drop("bin", "n").distinct(), lent, shared, "inner")
+    scope = sketches.drop("rule", "of", "bin", "n").columns
+    return merge_sketches(sketches.unionByName(loans), *scope)
 
 
 def _group() -> Column:
@@ -187,8 +210,8 @@ def _text_hash() -> Column:
     return F.xxhash64(text()).alias("text_hash")
 
 
-def _signal(rule: Rule) -> Column:
-    return F.when(F.col("n_words") > 0, F.expr(rule.signal).cast("double"))
+def _value(expression: str) -> Column:
+    return F.when(F.col("n_words") > 0, F.expr(expression).cast("double"))
 
 
 def _repeat_words(words: Column) -> Column:

@@ -1,5 +1,6 @@
 """Quality rules: the counts against plain Python, and thresholds that follow their group."""
 
+import math
 import random
 from collections import Counter
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchcast.llm import quality_rules
+from matchcast.operators.joins import Bounded
 from tests.llm.corpora import as_frame, document, odd_documents, prose, with_extras, words_of
 from tests.support import assert_same, pick, records
 
@@ -47,7 +49,7 @@ def test_a_document_is_held_against_its_own_group(spark):
     rows += [document(300 + n, marked_up(n), lang=None, source=None) for n in range(12)]
     strays = [document(n, marked_up(n), source=name) for n, name in ((400, "news"), (401, "tiny"))]
     docs = as_frame(spark, rows + strays + odd_documents())
-    verdicts = quality_rules.judge_quality(docs, min_group=10)
+    verdicts = quality_rules.judge_quality(docs)
     judged = [row for row in records(verdicts) if not row["base_failed"]]
     assert {row["doc_id"]: row["failed_rules"] for row in judged if not row["kept"]} == {
         400: ["symbols"],
@@ -62,12 +64,78 @@ def test_merged_sketches_give_quartiles_within_one_percent(spark):
     measured = spark.createDataFrame(list(enumerate(values)), "group int, x double").selectExpr(
         "group % 7 AS group", "x", "1 AS n_words"
     )
-    sketches = quality_rules.sketch_signals(measured, [quality_rules.Rule("x", "x", 0)])
-    (merged,) = records(quality_rules.quartiles(sketches, F.lit("all")))
-    assert merged["n"] == 5001
+    sketches = quality_rules.sketch_signals(measured, [quality_rules.Rule("x", "x", "0")])
+    sketch = quality_rules.merge_sketches(sketches).where("of = 'signal'")
+    (merged,) = records(quality_rules.quantiles(sketch, [], lower=0.25, upper=0.75))
+    assert sketch.agg(F.sum("n")).first()[0] == 5001
     exact = np.quantile(values, [0.25, 0.75])
     assert [merged["lower"], merged["upper"]] == pytest.approx(exact, rel=0.01)
 
 
+def failed_by_hand(measured, rule):
+    """For each measured row, whether it lies beyond the limits of its group's blended sketch."""
+    growth, sound = 1.01 / 0.99, [row for row in measured if not row["base_failed"]]
+
+    def value(expression, row):
+        above, below = (row.get(part, part) for part in expression.split(" / "))
+        return int(above) / below
+
+    def quantile(expression, group, wanted):
+        shares = Counter()
+        for scope in ((), ("lang",), ("lang", "source")):
+            rows = [row for row in sound if all(row["group"][n] == group[n] for n in scope)]
+            values = (max(value(expression, row), 1e-6) for row in rows)
+            bins = Counter(math.ceil(math.log(x, growth)) for x in values)
+            bins.update({number: 100 * share for number, share in shares.items()})
+            shares = {number: bins[number] / bins.total() for number in sorted(bins)}
+        place = np.searchsorted(np.cumsum(list(shares.values())), wanted - 1e-9)
+        return 2 * growth ** list(shares)[place] / (growth + 1)
+
+    limits = {}
+    for group in {tuple(row["group"].items()) for row in sound}:
+        eighths = (quantile(rule.signal, dict(group), n / 8) for n in (1, 2, 4, 6, 7))
+        low, q1, middle, q3, high = eighths
+        low, high = max(low, q1 - 3 * (q3 - q1)), min(high, q3 + 3 * (q3 - q1))
+        step = quantile(rule.step, dict(group), 1 / 2)
+        low -= 3 * (middle - low + step) if rule.fails_low else low
+        limits[group] = low, high + 3 * (high - middle + step)
+    for row in measured:
+        low, high = limits.get(tuple(row["group"].items()), (0, math.inf))
+        signal, step = (value(part, row) if row["n_words"] else low for part in rule[1:3])
+        yield signal - step > high or signal + step < low
+
+
+def test_verdicts_on_the_generated_documents_equal_the_plain_version(corpus):
+    judged = records(quality_rules.judge_quality(corpus.documents()))
+    failures = zip(*(failed_by_hand(judged, rule) for rule in quality_rules.RULES))
+    for row, failed in zip(judged, failures, strict=True):
+        assert row["failed_rules"] == [r.name for r, f in zip(quality_rules.RULES, failed) if f]
+        assert row["kept"] == (not row["base_failed"] and not any(failed))
+
+
+def test_limits_follow_the_tails_and_move_gradually_with_the_size_of_a_group(spark):
+    values = {
+        "short tail": [0.5, 1.0] * 4000 + [1.1] * 2000,
+        "long tail": [0.5, 1.0] * 4000 + [2.0] * 2000,
+    } | {str(n): np.linspace(1, 9, n).tolist() for n in (30, 99, 100, 1000)}
+    rows = [(("en", source), x, 1) for source, xs in values.items() for x in xs]
+    columns = "group struct<lang: string, source: string>, x double, n_words int"
+    rules = [quality_rules.Rule("x", "x", "0")]
+    sketches = quality_rules.sketch_signals(spark.createDataFrame(rows, columns), rules)
+    limits = quality_rules.thresholds(sketches, rules)
+    high = dict(limits.selectExpr("group.source", "limits.x.high").collect())
+    assert [high["short tail"], high["long tail"]] == pytest.approx([1.4, 5], rel=0.05)
+    assert high["30"] < high["99"] == pytest.approx(high["100"], rel=0.03)
+    assert high["100"] != high["1000"]
+
+
+def test_a_signal_that_ties_with_a_threshold_passes(spark):
+    measured = spark.range(7).selectExpr("1 AS group", "id", "1 AS n_words", "false base_failed")
+    limits = spark.sql("SELECT 1 AS group, map('id', struct(2D AS low, 4D AS high)) AS limits")
+    rules = [quality_rules.Rule("id", "id", "1", fails_low=True)]
+    judged = quality_rules.apply_thresholds(measured, Bounded(limits, 1), rules)
+    assert sorted(row["id"] for row in records(judged) if row["kept"]) == [1, 2, 3, 4, 5]
+
+
 def test_an_empty_table_stays_empty(no_documents):
     assert records(quality_rules.judge_quality(no_documents)) == []
