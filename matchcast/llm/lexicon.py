@@ -11,14 +11,16 @@ from typing import NamedTuple
 import ahocorasick
 
 # Cyrillic and Greek letters that pass for Latin ones, and the digits and signs typed for them.
+# A 1 is typed for both i and l, which therefore count as one letter.
 LOOKALIKES = {
     "a": "аα4@",
-    "b": "вβ8",
+    "b": "вβ86",
     "c": "с",
     "d": "ԁ",
     "e": "еε3",
+    "g": "9",
     "h": "һн",
-    "i": "іι1!",
+    "i": "іιl1!",
     "j": "ј",
     "k": "кκ",
     "m": "м",
@@ -40,8 +42,12 @@ EXCEPTIONS = ("clown fish", "idiot proof", "pond scum", "soap scum", "trash bag"
 # Added to every length, so that a single word does not condemn a very short text.
 LENGTH_PADDING = 100
 
+_DOUBLE_S = re.compile(r"\$(?<=[^\W\d]\$)\$(?!\$)")
 _SIGN_AS_PUNCTUATION = re.compile(r"[@$!](?![^\W\d])|!(?<!\w!)")
 
+# The Unicode combining class of the strokes and slashes that are drawn through a letter.
+_OVERLAY = 1
+
 
 class _Folding(dict):
     """A table for ``str.translate`` that works out each character when it first meets it."""
@@ -55,7 +61,7 @@ class _Folding(dict):
 
     def _fold(self, character: str) -> str:
         category = unicodedata.category(character)
-        if category == "Cf":
+        if category == "Cf" or unicodedata.combining(character) == _OVERLAY:
             return ""
         return self._LATIN.get(character, character if category[0] in "LMN" else " ")
 
@@ -66,10 +72,10 @@ _FOLDING = _Folding()
 def folded_words(text: str) -> list[str]:
     """The words of a text, with case, width, look-alikes and invisible characters folded away.
 
-    ``@``, ``$`` and ``!`` stand for letters only where a letter follows. Accents are kept, since
-    in many languages they tell words apart.
+    ``@``, ``$`` and ``!`` stand for letters only where a letter follows, and ``$$`` also after
+    one. Strokes through letters go, but accents stay, since they often tell words apart.
     """
-    composed = unicodedata.normalize("NFC", text)
+    composed = _DOUBLE_S.sub("ss", unicodedata.normalize("NFC", text))
     return _SIGN_AS_PUNCTUATION.sub(" ", composed).translate(_FOLDING).split()
 
 

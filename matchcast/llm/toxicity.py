@@ -16,7 +16,6 @@ from matchcast.llm.tasks import map_partitions, small_batches, text_function
 from matchcast.llm.texts import Texts, Words, word_rule
 
 MAX_EXAMPLES = 16_000
-MAX_TERMS = 20_000
 THRESHOLD = 0.3
 
 # The model behind the weights: one term in so many is toxic, which makes it so many times more
@@ -50,12 +49,11 @@ def learn_lexicon(
     known_terms: Mapping[str, float] | None = None,
     exceptions: Sequence[str] = EXCEPTIONS,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
 ) -> Lexicon:
     """Learn terms, weights, exceptions and the score curve from ``labels`` (``doc_id, toxic``).
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their id, and at most
-    ``max_terms`` terms and as many exceptions are learned. Curated ``known_terms`` are added.
+    At most ``max_examples`` labelled documents are used, chosen by a hash of their id. Their words
+    bound the lexicon, and no term or exception is left out. Curated ``known_terms`` are added.
 
     A word or stem weighs the probability that it is a toxic term, given the number of different
     contexts that it has in toxic and in clean examples. Counting contexts keeps copies of one
@@ -80,7 +78,7 @@ def learn_lexicon(
     is_innocent = evidence < -math.log(_TERMS_PER_TOXIC_TERM)
     candidates = _terms(words.where(~is_innocent).withColumn("evidence", evidence))
     candidates = candidates.where(F.col("log_odds") > math.log(_LEAST_WEIGHT) + if_clean)
-    strongest = dict(candidates.orderBy(F.desc("log_odds"), "term").limit(max_terms).collect())
+    strongest = dict(candidates.orderBy(F.desc("log_odds"), "term").collect())
 
     def weights(without: float = 0.0) -> dict[str, float]:
         learned = {term: _sigmoid(odds - without) for term, odds in strongest.items()}
@@ -90,10 +88,10 @@ def learn_lexicon(
     innocent = (
         words.where(is_innocent)
         .where(F.exists(_stems(), lambda stem: stem.isin(stems)))
-        .where(~F.col("word").isin(*known_terms))
+        .where(~F.col("word").isin([" ".join(folded_words(term)) for term in known_terms]))
         .orderBy(F.desc("clean"), "word")
     )
-    exceptions = (*exceptions, *(row.word for row in innocent.limit(max_terms).collect()))
+    exceptions = (*exceptions, *(row.word for row in innocent.collect()))
     left_out = Lexicon(weights(if_clean), exceptions), Lexicon(weights(if_toxic), exceptions)
     return _calibrated(Lexicon(weights(), exceptions), examples, left_out)
 

@@ -1,10 +1,14 @@
 """The lexicon matcher and its learning. The insults and disguises here are made up for the test."""
 
+import random
+from collections import Counter
+from itertools import product
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from matchcast.llm.lexicon import Lexicon
+from matchcast.llm.lexicon import Lexicon, folded_words
 from matchcast.llm.toxicity import THRESHOLD, drop_toxic, learn_lexicon, score_toxicity
 from tests.llm.corpora import as_frame, document, odd_documents, prose, with_extras
 from tests.support import assert_same, pick, records
@@ -34,6 +38,14 @@ def test_disguises_are_folded_and_exceptions_excuse(text, weight):
     assert LEXICON.find(text).weight == weight
 
 
+@pytest.mark.parametrize(
+    "disguised", ["1oser", "f001", "9arbage", "gar6age", "dumba$$", "\u0336".join("idiot.")]
+)
+def test_ambiguous_digits_doubled_signs_and_strokes_are_folded(disguised):
+    lexicon = Lexicon(dict.fromkeys(["loser", "fool", "garbage", "dumbass", "idiot"], 1.0))
+    assert lexicon.find(f"what a {disguised}").n_hits == 1
+
+
 @given(st.lists(st.sampled_from(["ab", "abc", "abcd", "b", "c"]), max_size=12))
 def test_the_automaton_finds_what_a_word_by_word_search_does(words):
     lexicon = Lexicon({"ab": 1.0, "ab*": 2.0, "abc": 4.0, "b c": 8.0}, exceptions=["c abc"])
@@ -76,6 +88,30 @@ def test_learning_finds_stems_and_exceptions_and_ignores_copies(spark):
     assert lexicon.probability(lexicon.find(mixed("new", "5n3rk", "blorgyx"))) > 0.8
 
 
+def test_every_term_is_learned_with_the_weight_that_its_contexts_give(spark):
+    terms = ["".join(letters) for letters in product("abcdefghjkmnp", repeat=4)][:21_000]
+    orders = (random.Random(n).sample(terms, len(terms)) for n in range(8))
+    texts = [(" ".join(order), 1) for order in orders] + [(" ".join(terms[:9]), 0)]
+    texts += [(prose(n, 200_000).translate(str.maketrans("aeiou", "qrxyz")), 0) for n in range(5)]
+    labels = [(n, toxic) for n, (_, toxic) in enumerate(texts)]
+    docs = as_frame(spark, [document(n, text) for n, (text, _) in enumerate(texts)])
+    learned = learn_lexicon(docs, spark.createDataFrame(labels, "doc_id long, toxic int")).weights
+
+    contexts = set()
+    for text, toxic in texts:
+        words = [".", *folded_words(text), "."]
+        contexts |= {(toxic, *three) for three in zip(words[1:], words, words[2:])}
+    counts, totals = Counter(found[:2] for found in contexts), Counter(c[0] for c in contexts)
+    if_harmless = totals[1] / totals.total()
+    if_toxic = 100 * totals[1] / (100 * totals[1] + totals[0])
+    expected = {}
+    for term in terms:
+        for_it = (if_toxic / if_harmless) ** counts[1, term]
+        odds = for_it * ((1 - if_toxic) / (1 - if_harmless)) ** counts[0, term] / 10_000
+        expected[term] = odds / (1 + odds)
+    assert learned == pytest.approx(expected, abs=1e-4)
+
+
 def test_without_documents_nothing_is_learned_or_scored(spark, no_documents):
     lexicon = learn_lexicon(no_documents, spark.sql("SELECT 1L AS doc_id, 1 AS toxic"))
     assert lexicon.probability(lexicon.find("idiot")) == 0
