@@ -10,15 +10,17 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, NumericType, StringType
 
-from matchcast.llm.frames import doc_id, let, releasing_shuffles, settle, text
+from matchcast.llm.frames import doc_id, let, releasing_shuffles, settle
+from matchcast.operators.joins import Bounded
 from matchcast.operators.numbering import running_total
 from matchcast.session import shuffle_partitions
 
 BUCKET_BYTES = 4 << 20
 
-# What a record takes in memory besides its text, and the most buckets that one task loads.
-_RECORD_BYTES = 256
+# What a record and a field take besides their contents, and the most buckets that one task loads.
+_RECORD_BYTES, _FIELD_BYTES = 192, 16
 _BUCKETS_PER_TASK = 32
 
 # Equal rows are found by their JSON text, and numbered in runs that different tasks expand.
@@ -139,19 +141,37 @@ def _shuffled_bucket(seed: int) -> Column:
 
 def _identified(docs: DataFrame) -> tuple[DataFrame, int]:
     """Give each ``record`` an ``identity`` that no other has, and measure them all in bytes."""
-    size = F.octet_length(text()).cast("long") + _RECORD_BYTES
-    per_id = docs.groupBy(doc_id()).agg(F.count("*").alias("n"), F.sum(size).alias("size"))
-    most_per_id, n_bytes = per_id.agg(F.max("n"), F.sum("size")).first()
-    record = F.struct("*").alias("record")
-    if (most_per_id or 0) <= 1:
-        return docs.select(doc_id().alias("identity"), record), n_bytes or 0
-    numbered = (
-        docs.select(record)
-        .groupBy(F.sha2(F.to_json("record", _EXACT_TIMES), 256).alias("content"))
+    rows = docs.select(F.struct(doc_id()).alias("id"), F.struct("*").alias("record"))
+    sized = docs.select(F.struct(doc_id()).alias("id"), record_bytes(docs).alias("size"))
+    per_id = sized.groupBy("id").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    n_reused, n_bytes = per_id.agg(F.count_if(F.col("n") > 1), F.sum("size")).first()
+    if n_reused:
+        reused = Bounded(per_id.where("n > 1").select("id"), n_reused).broadcast_if_small()
+        copies = settle(_numbered(rows.join(reused, "id", "left_semi")), "numbered-copies")
+        rows = rows.join(reused, "id", "left_anti").unionByName(copies, allowMissingColumns=True)
+    identity = F.struct(rows.drop("record").columns).alias("identity")
+    return rows.select(identity, "record"), n_bytes or 0
+
+
+def record_bytes(docs: DataFrame) -> Column:
+    """About what a whole row takes in memory. Nested values count as long as their JSON text."""
+    size = F.lit(_RECORD_BYTES + _FIELD_BYTES * len(docs.columns)).cast("long")
+    for field in docs.schema:
+        value = F.col(f"`{field.name.replace('`', '``')}`")
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(value))
+        elif not isinstance(field.dataType, NumericType):
+            size += F.octet_length(F.to_json(F.array(value)))
+    return size
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Tell rows with one id apart by their ``content``, and equal ones by a ``copy`` number."""
+    return (
+        rows.groupBy(F.sha2(F.to_json("record", _EXACT_TIMES), 256).alias("content"))
         .agg(F.first("record").alias("record"), F.count("*").alias("n"))
         .selectExpr("*", f"explode(sequence(0, n - 1, {_COPIES_PER_RUN})) AS run")
         .repartition("content", "run")
         .selectExpr("*", f"explode(sequence(run, least(run + {_COPIES_PER_RUN}, n) - 1)) AS copy")
-        .selectExpr("struct(content, copy) AS identity", "record")
+        .select("content", "copy", "record")
     )
-    return settle(numbered, "numbered-copies"), n_bytes

@@ -1,12 +1,14 @@
 """The external shuffle: a whole, even and repeatable permutation."""
 
+import math
 import random
 from collections import Counter
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
-from matchcast.llm.sharding import fisher_yates, write_shards
+from matchcast.llm.sharding import fisher_yates, record_bytes, write_shards
 from tests.llm.corpora import as_frame, document, odd_documents, prose, with_extras
 from tests.support import assert_same, records, settings
 
@@ -54,5 +56,25 @@ def test_the_order_depends_on_the_seed_but_not_on_partitioning(spark, tmp_path):
     assert 170 < sum(a < b for a, b in zip(first, first[1:])) < 230
 
 
+def test_wide_records_are_scattered_by_their_whole_size_and_shuffled_plainly(spark, tmp_path):
+    wide = "repeat('<p>', 2000) AS html", "array_repeat(repeat('x', 100), 30) AS `links.all`"
+    docs = spark.range(300).selectExpr("id AS doc_id", "'short' AS text", *wide)
+    n_bytes = docs.agg(F.sum(record_bytes(docs))).first()[0]
+    assert n_bytes == pytest.approx(300 * 9000, rel=0.05)
+    n_buckets = math.ceil(n_bytes / 300_000)
+
+    draws = spark.range(300).selectExpr("xxhash64(7, id) AS draw", "xxhash64(draw)", "id").collect()
+    steps = spark.range(n_buckets * 300).selectExpr("id", "xxhash64(7, id div 300, int(id % 300))")
+    swaps, order = dict(steps.collect()), []
+    for number in range(n_buckets):
+        bucket = [doc_id for _, lot, doc_id in sorted(draws) if lot % n_buckets == number]
+        assert len(bucket) * 9000 < 1.5 * 300_000
+        places = played([swaps[300 * number + step] % (step + 1) for step in range(len(bucket))])
+        order += [bucket[place] for place in places]
+    shards = write_shards(docs, tmp_path / "out", 3, seed=7, bucket_bytes=300_000)
+    expected = [(*divmod(place, 100), doc_id) for place, doc_id in enumerate(order)]
+    assert sorted(shards.select("shard", "slot", "record.doc_id").collect()) == expected
+
+
 def test_an_empty_table_stays_empty(no_documents, tmp_path):
     assert records(write_shards(no_documents, tmp_path / "out", 8)) == []
