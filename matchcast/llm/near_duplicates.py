@@ -173,7 +173,8 @@ def _in_divided_stars(members: DataFrame) -> DataFrame:
 def _able_to_link_further(members: DataFrame, fetched: DataFrame, matching: Matching) -> DataFrame:
     """Keep the texts of which other components have at least the required share of shingles.
 
-    This is what dissolves the huge stars of pages that have only a long common passage in common.
+    A pair's union also holds the partner's own shingles, of which it has at least the fewest in the
+    star. This dissolves the huge stars of pages that have only a template in common.
     """
 
     def list_shingles(column: pa.Array) -> list:
@@ -188,12 +189,15 @@ def _able_to_link_further(members: DataFrame, fetched: DataFrame, matching: Matc
     )
     held = settle(held, "held-shingles")
     spread = held.groupBy("shingle").agg(F.expr("min(root) < max(root) AS shared"))
-    able = (
-        lookup(held, spread, ["shingle"], "inner")
-        .groupBy("node")
-        .agg(matching.reached_by(F.count_if("shared"), F.count("*")).alias("able"))
-    )
-    return settle(members.join(able.where("able"), "node", "left_semi"), "linkable-members")
+    sizes = F.count_if("shared").alias("n_shared"), F.count_if(~F.col("shared")).alias("n_own")
+    counted = lookup(held, spread, ["shingle"], "inner").groupBy("node").agg(*sizes)
+    counted = settle(members.join(counted, "node"), "counted-members")
+    shared, own = F.col("n_shared"), F.col("n_own")
+    possible = counted.where(matching.reached_by(shared, shared + own))
+    partners = possible.groupBy("leader").agg(F.min("n_own").alias("least_own"))
+    is_able = matching.reached_by(shared, shared + own + F.col("least_own"))
+    able = lookup(possible, partners, ["leader"], "inner").where(is_able)
+    return settle(able.select(members.columns), "linkable-members")
 
 
 def _tiles(members: DataFrame) -> DataFrame:

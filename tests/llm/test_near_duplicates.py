@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 
+from matchcast.llm import near_duplicates
 from matchcast.llm.arrays import GOLDEN, offsets_of, scramble
 from matchcast.llm.components import connected_components
 from matchcast.llm.near_duplicates import Matching, drop_near_duplicates, group_near_duplicates
@@ -75,6 +76,19 @@ def test_no_link_is_lost_in_groups_too_large_for_a_task(spark):
     assert 62 < len({row["component_id"] for row in expected}) < 150
 
 
+def test_templated_pages_just_under_the_threshold_meet_in_no_tile(spark, monkeypatch):
+    shipped, verify = [], near_duplicates._verify
+
+    def counting(tiles, *others):
+        shipped.append(tiles.count())
+        return verify(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    pages = [f"{numbered_words(0, 37)} a{n} b{n} c{n}" for n in range(2000)]
+    expected = check(spark, [document(*page) for page in enumerate(pages)], Matching(0.85))
+    assert all(row["kept"] for row in expected) and shipped[0] >= 2000 and shipped[1:] == [0]
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     odd = odd_documents()
     rows = [document(5, prose(1, 200) + " tail"), document(4, prose(1, 200), source="first")]
