@@ -5,8 +5,8 @@ The corpus is a mixture of good text, like the trusted documents, and of the res
 the trusted documents. Training minimises this unbiased risk, with the bad part kept from going
 negative (Kiryo et al., 2017). The prior is estimated from the scores (Garg et al., 2021).
 
-The texts are read once. Each step of the fit is a sum over the small feature rows of *all*
-documents, and only those sums and a fixed-size histogram are collected.
+The texts are read twice: to count the corpus's trigrams, and to measure each text. Each step of the
+fit is a sum over the small feature rows of *all* documents. Only fixed-size sums are collected.
 """
 
 import math
@@ -19,8 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.llm.frames import doc_id, settle, text
-from matchcast.llm.tasks import map_partitions, text_function
-from matchcast.llm.text_features import FEATURES, text_features
+from matchcast.llm.tasks import map_partitions, small_batches, text_function
+from matchcast.llm.text_features import (
+    FEATURES,
+    TRIGRAM_CELLS,
+    rare_cells,
+    text_features,
+    trigram_cells,
+)
 from matchcast.llm.texts import Texts
 
 # The log-odds are a sum of broken lines, one per feature, that bend at these shares.
@@ -30,12 +36,17 @@ _N_WEIGHTS = 1 + len(FEATURES) * (len(KNOTS) - 1)
 _SCORE_BINS = 1000
 _FIRST_PRIOR = 0.5
 
+# The penalty draws weights towards these. They are 0 but for the last two stretches of the share of
+# rare trigrams: unless trusted documents show otherwise, text spelt unlike the corpus is noise.
+PRESUMED = np.append(np.zeros(_N_WEIGHTS - 2), [-4.0, -4.0])
+
 
 class QualityModel(NamedTuple):
-    """The fitted weights, and the estimated share of good documents in the training corpus."""
+    """The fitted weights, and the training corpus's share of good text and rare trigrams."""
 
     weights: tuple[float, ...]
     prior: float
+    is_rare: np.ndarray
 
     def score(self) -> Column:
         """The probability of being good, from the columns that :func:`measure_texts` gives."""
@@ -57,25 +68,41 @@ def classify_quality(docs: DataFrame, trusted: DataFrame) -> tuple[DataFrame, Qu
     texts are measured whole. Other columns are ignored, and no rows give no rows.
     """
     ids = trusted.select(doc_id(), F.lit(True).alias("trusted")).distinct()
-    measured = measure_texts(docs).join(ids, "doc_id", "left").fillna({"trusted": False})
+    is_rare = rare_trigrams(docs)
+    measured = measure_texts(docs, is_rare).join(ids, "doc_id", "left").fillna({"trusted": False})
     measured = settle(measured.hint("rebalance"), "text-features")
-    model = fit_quality(measured)
+    model = fit_quality(measured, is_rare)
     return measured.select("doc_id", model.score().alias("score")), model
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Give ``doc_id, score`` for every row of any corpus, without a shuffle."""
-    return measure_texts(docs).select("doc_id", model.score().alias("score"))
+    return measure_texts(docs, model.is_rare).select("doc_id", model.score().alias("score"))
+
+
+def rare_trigrams(docs: DataFrame) -> np.ndarray:
+    """Whether each cell of trigrams is rare among all the texts."""
+
+    def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        counts = np.zeros(TRIGRAM_CELLS, np.int64)
+        for batch in small_batches(batches):
+            counts += np.bincount(trigram_cells(Texts.of(batch["text"]))[0], None, TRIGRAM_CELLS)
+        yield [np.flatnonzero(counts), counts[counts > 0]]
+
+    counted = map_partitions(docs.select(text()), count_trigrams, "cell int, n long")
+    found, totals = counted.groupBy("cell").sum("n").toArrow(), np.zeros(TRIGRAM_CELLS, np.int64)
+    totals[found[0].to_numpy()] = found[1].to_numpy()
+    return rare_cells(totals)
 
 
-def measure_texts(docs: DataFrame) -> DataFrame:
+def measure_texts(docs: DataFrame, is_rare: np.ndarray) -> DataFrame:
     """The ``doc_id`` and one column per feature."""
     spark, fields = docs.sparkSession, ", ".join(f"{name} float" for name in FEATURES)
-    measure = text_function(spark, lambda texts: text_features(Texts.of(texts)).T, fields)
+    measure = text_function(spark, lambda texts: text_features(Texts.of(texts), is_rare).T, fields)
     return docs.select(doc_id(), measure(text()).alias("features")).select("doc_id", "features.*")
 
 
-def fit_quality(measured: DataFrame, shrinkage: float = 2.0) -> QualityModel:
+def fit_quality(measured: DataFrame, is_rare: np.ndarray, shrinkage: float = 2.0) -> QualityModel:
     """Fit to features with a ``trusted`` flag. ``shrinkage`` scales the L2 penalty.
 
     A first fit only has to rank, so any prior will do. It is shown half of the trusted documents,
@@ -84,7 +111,7 @@ def fit_quality(measured: DataFrame, shrinkage: float = 2.0) -> QualityModel:
     trusted, is_shown = F.col("trusted"), F.xxhash64("doc_id") >= 0
     counts = F.count_if(trusted), F.count_if(trusted & is_shown), F.count("*")
     n_trusted, n_shown, n_rows = measured.agg(*counts).first()
-    model = QualityModel((0.0,) * _N_WEIGHTS, _FIRST_PRIOR)
+    model = QualityModel((0.0,) * _N_WEIGHTS, _FIRST_PRIOR, is_rare)
     if 0 < n_shown < n_trusted:
         shown, unseen = (measured.withColumn("trusted", trusted & c) for c in (is_shown, ~is_shown))
         model = _Risk(shown, n_shown, n_rows, shrinkage / n_shown).minimise(model)
@@ -150,7 +177,7 @@ class _Risk(NamedTuple):
     def value(self, point: _Point, prior: float) -> float:
         """The risk at a measured point."""
         bad = point.all_as_bad.value - prior * point.trusted_as_bad.value
-        size = point.weights @ point.weights
+        size = np.square(point.weights - PRESUMED).sum()
         return prior * point.trusted_as_good.value + max(0.0, bad) + self.penalty * size / 2
 
     def minimise(self, start: QualityModel, tolerance: float = 2e-3) -> QualityModel:
@@ -164,7 +191,7 @@ class _Risk(NamedTuple):
                 point, step = tried, self._newton_step(tried, prior)
             else:
                 step = step / 2
-        return QualityModel(tuple(point.weights.round(8).tolist()), prior)
+        return start._replace(weights=tuple(point.weights.round(8).tolist()))
 
     def _newton_step(self, point: _Point, prior: float) -> np.ndarray:
         """Step towards the minimum of a risk that has a kink where its bad part reaches zero.
@@ -175,7 +202,7 @@ class _Risk(NamedTuple):
         weights, good, trusted, everything = point
         both = zip(everything, trusted, strict=True)
         bad = _Loss(*(whole - prior * part for whole, part in both))
-        gradient = prior * good.gradient + self.penalty * weights
+        gradient = prior * good.gradient + self.penalty * (weights - PRESUMED)
         hessian = prior * good.hessian + self.penalty * np.eye(_N_WEIGHTS)
         low, high = 0.0, 1.0
         for _ in range(20):

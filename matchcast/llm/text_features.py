@@ -1,10 +1,10 @@
-"""Language-neutral measurements of a text's shape, the input of the quality classifier."""
+"""Language-neutral measurements of a text's shape and spelling, for the quality classifier."""
 
 import string
 
 import numpy as np
 
-from matchcast.llm.arrays import list_sums, owners
+from matchcast.llm.arrays import list_sums, offsets_of, owners
 from matchcast.llm.texts import WHITE_SPACE, Texts, Words, as_sets, shingles, word_rule
 
 # Kinds of bytes whose shares are measured. Bytes beyond ASCII are left out, as mostly letters.
@@ -27,8 +27,17 @@ FEATURES = (
     "repeated_pairs",
     "repeated_phrases",
     "repeated_lines",
+    "rare_trigrams",
 )
 
+# Runs of three bytes are counted in this many hash cells. The least used cells that together hold
+# this share of a corpus's trigrams are rare.
+TRIGRAM_CELLS = 1 << 18
+_RARE_SHARE = 0.01
+
+# Two to the 32nd over the golden ratio, the multiplier of Fibonacci hashing.
+_FIBONACCI = np.uint32(0x9E3779B9)
+
 _KIND_OF_BYTE = bytes(
     next((n for n, kind in enumerate(_BYTE_KINDS.values(), 1) if chr(byte) in kind), 0)
     for byte in range(256)
@@ -37,8 +46,27 @@ _WORDS = word_rule(WHITE_SPACE, lower=False)
 _LINES = bytes.maketrans(b" \n", b"\n ")
 
 
-def text_features(texts: Texts) -> np.ndarray:
+def trigram_cells(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The hash cell of every run of three bytes within a text, and their offsets."""
+    data = np.append(texts.data, np.zeros(2, np.uint32))
+    trigrams = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
+    is_whole = np.ones(len(trigrams), bool)
+    for overhang in (1, 2):
+        is_whole[texts.offsets[texts.offsets >= overhang] - overhang] = False
+    cells = trigrams[is_whole] * _FIBONACCI // np.uint32(2**32 // TRIGRAM_CELLS)
+    return cells, offsets_of(np.maximum(texts.lengths - 2, 0))
+
+
+def rare_cells(counts: np.ndarray) -> np.ndarray:
+    """Whether each cell is rare, given a corpus's trigram counts. Equal counts agree."""
+    ascending = np.sort(counts)
+    at_most_as_common = offsets_of(ascending)[np.searchsorted(ascending, counts, "right")]
+    return at_most_as_common <= _RARE_SHARE * counts.sum()
+
+
+def text_features(texts: Texts, is_rare: np.ndarray) -> np.ndarray:
     """One row per text and one column per name in ``FEATURES``, each a share from 0 to 1."""
+    trigrams, by_text = trigram_cells(texts)
     n_texts, n_kinds = len(texts.lengths), len(_BYTE_KINDS) + 1
     kinds = np.frombuffer(texts.data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
     counted = np.flatnonzero(kinds != 0)
@@ -58,6 +86,7 @@ def text_features(texts: Texts) -> np.ndarray:
             _repeated_share(*shingles(hashes, words.offsets, 2)),
             _repeated_share(*shingles(hashes, words.offsets, 6)),
             _repeated_share(lines.hashes(), lines.offsets),
+            list_sums(is_rare.take(trigrams), by_text) / np.maximum(np.diff(by_text), 1),
         ]
     ).astype(np.float32)
 

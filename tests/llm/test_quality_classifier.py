@@ -1,10 +1,16 @@
 """Learning quality from trusted positives alone. The junk texts are made up for the test."""
 
+import random
+import re
+import string
+
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from matchcast.llm.quality_classifier import classify_quality, score_quality
-from matchcast.llm.text_features import FEATURES, text_features
+from matchcast.llm import quality_classifier
+from matchcast.llm.quality_classifier import KNOTS, PRESUMED, classify_quality, score_quality
+from matchcast.llm.text_features import FEATURES, TRIGRAM_CELLS, text_features, trigram_cells
 from matchcast.llm.texts import Texts
 from tests.llm.corpora import as_frame, document, odd_documents, prose
 from tests.support import assert_same, pick, records
@@ -54,7 +60,11 @@ def test_every_odd_row_gets_a_score_that_depends_on_its_text_alone(fitted):
 
 def test_features_of_a_hand_worked_text():
     texts = Texts.of(pa.array(["Go", "Go Go on!\nGo Go on!", None]))
-    _, features, empty = (dict(zip(FEATURES, row)) for row in text_features(texts).tolist())
+    is_rare = np.zeros(TRIGRAM_CELLS, bool)
+    is_rare[trigram_cells(Texts.of(pa.array(["on!", "oGo"])))[0]] = True
+    measured = text_features(texts, is_rare).tolist()
+    _, features, empty = (dict(zip(FEATURES, row)) for row in measured)
+    assert features["rare_trigrams"] == pytest.approx(2 / 17)
     assert features["capitals"] == pytest.approx(4 / 19)
     assert features["stutters"] == pytest.approx(2 / 6)
     assert features["repeated_pairs"] == pytest.approx(2 / 5)
@@ -62,6 +72,46 @@ def test_features_of_a_hand_worked_text():
     assert {name for name, share in empty.items() if share} == {"brevity"}
 
 
+def test_good_texts_are_rejected_once_their_letters_are_scrambled(spark, corpus):
+    docs, good = corpus.documents(), corpus.labels().where("quality = 1")
+    _, model = classify_quality(docs, corpus.training_labels().where("quality = 1"))
+    draw = random.Random(0)
+    scrambled = [
+        document(0, re.sub("[a-z]", lambda _: draw.choice(string.ascii_lowercase), row["text"]))
+        for row in records(docs.join(good, "doc_id"))
+    ]
+    scores = [row["score"] for row in records(score_quality(as_frame(spark, scrambled), model))]
+    assert len(scores) > 300 and max(scores) < 0.7
+
+
+def test_the_fit_reaches_the_least_risk_where_the_clamp_is_active(spark):
+    draw = np.random.default_rng(0)
+    trusted, prior, penalty = np.arange(400) < 100, 0.9, 0.01
+    shares = (draw.random((400, len(FEATURES))) ** np.where(trusted, 6, 2)[:, None]).astype("f")
+    measured = spark.createDataFrame(pa.table([*shares.T, trusted], [*FEATURES, "trusted"]))
+    ramps = [np.interp(x, ends, (0, 1)) for x in shares.T for ends in zip(KNOTS, KNOTS[1:])]
+    inputs = np.column_stack([np.ones(400), *ramps])
+
+    def plain_risk(weights):
+        as_good, as_bad = (np.log1p(np.exp(sign * inputs @ weights)) for sign in (-1, 1))
+        good, bad = prior * as_good[trusted].mean(), as_bad.mean() - prior * as_bad[trusted].mean()
+        return good + max(bad, 0) + penalty / 2 * ((weights - PRESUMED) ** 2).sum(), good, bad
+
+    risk = quality_classifier._Risk(measured, 100, 400, penalty)
+    start = quality_classifier.QualityModel((0.0,) * len(PRESUMED), prior, np.zeros(0))
+    best = np.array(risk.minimise(start, tolerance=1e-7).weights)
+    nudges = 0.02 * draw.normal(size=(200, len(best)))
+    assert plain_risk(best)[0] < min(plain_risk(best + nudge)[0] for nudge in nudges) + 1e-5
+
+    point, steps = risk.measure(2 * best), 1e-6 * np.eye(len(best))
+    value, *parts = plain_risk(point.weights)
+    assert parts[1] < 0 and risk.value(point, prior) == pytest.approx(value)
+    slopes = np.array([plain_risk(point.weights + step)[1:] for step in steps]) - parts
+    as_bad = point.all_as_bad.gradient - prior * point.trusted_as_bad.gradient
+    gradients = np.column_stack([prior * point.trusted_as_good.gradient, as_bad])
+    assert gradients == pytest.approx(slopes / 1e-6, abs=1e-5)
+
+
 def test_without_trusted_documents_the_odds_are_even(spark, no_documents):
     scores, _ = classify_quality(as_frame(spark, web_text(range(3))), no_documents)
     assert [row["score"] for row in records(scores)] == [0.5] * 3
