@@ -33,13 +33,16 @@ from matchcast.sources.scratch import scratch_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a lexicon learned from the labelled documents rejects. Null texts stay."""
+    """Drop what a lexicon learned from the labelled documents rejects.
+
+    A score that ties with the threshold is rejected. Null texts stay.
+    """
     corpus = Corpus(spark, sf_dir)
     return drop_toxic(docs, learn_lexicon(corpus.documents(), corpus.training_labels()))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group with a similarity of 0.8. Texts without words all stay."""
+    """Keep the least id of each group with a similarity of 0.8 or more; wordless texts all stay."""
     return drop_near_duplicates(docs)
 
 
@@ -52,7 +55,10 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, in curriculum order. Texts without words go."""
+    """Take each document up to three times, in curriculum order.
+
+    Ties in position go by the id. Texts without words go.
+    """
     return in_training_order(docs, plan_mix(docs, schedules_in_turn(docs, STANDARD_SCHEDULES)))
 
 
