@@ -1,16 +1,16 @@
 """A folder of Parquet files as a bucketed Spark table, with one partition for each write."""
 
 import hashlib
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from matchcast.operators.joins import Bounded
 from matchcast.session import shuffle_partitions
 from matchcast.sources.files import Folder, unique_name
 from matchcast.sources.literals import no_rows
+from matchcast.sources.spec import TableSpec
 
 BUCKETS_SETTING = "spark.matchcast.buckets"
 
@@ -34,21 +34,11 @@ def default_buckets(spark: SparkSession) -> int:
 class BucketedFiles:
     """An external table of the session's catalog, which is told about the folder on first use."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType,
-        key: Sequence[str],
-        looked_up_by: str | None,
-        n_buckets: int,
-    ):
-        """Rows are sorted by ``key``, and bucketed by it unless they are looked up by a column."""
-        self.spark, self.schema, self.n_buckets = spark, schema, n_buckets
-        self._folder, self._looked_up_by = Folder(spark, folder), looked_up_by
-        self._by = [looked_up_by] if looked_up_by else key
+    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec, n_buckets: int):
+        self.spark, self.spec, self.n_buckets = spark, spec, n_buckets
+        self.schema, self._folder = spec.stored_schema, Folder(spark, folder)
         options = {"path": self._folder.qualified()}
-        if looked_up_by:
+        if looked_up_by := spec.looked_up_by:
             options |= {
                 "parquet.block.row.count.limit": LOOKUP_GROUP_ROWS,
                 f"parquet.bloom.filter.enabled#{looked_up_by}": "true",
@@ -56,16 +46,16 @@ class BucketedFiles:
                 f"parquet.bloom.filter.fpp#{looked_up_by}": _FALSE_POSITIVES,
             }
         listed = ", ".join(f"{_text(name)} {_text(value)}" for name, value in options.items())
-        self._definition = f"""({schema.toDDL()}, {_PART} string) USING parquet OPTIONS ({listed})
-            PARTITIONED BY ({_PART})
-            CLUSTERED BY ({", ".join(self._by)}) SORTED BY ({", ".join(key)})
+        self._definition = f"""({self.schema.toDDL()}, {_PART} string) USING parquet
+            OPTIONS ({listed}) PARTITIONED BY ({_PART})
+            CLUSTERED BY ({", ".join(spec.bucketed_by)}) SORTED BY ({", ".join(spec.key)})
             INTO {n_buckets} BUCKETS"""
         self._name = f"matchcast_{hashlib.sha256(self._definition.encode()).hexdigest()[:20]}"
         self._registered: set[str] | None = None
 
     def alongside(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows to where the stored rows of their keys are, so that those need not move."""
-        return rows.repartition(self.n_buckets, *self._by)
+        return rows.repartition(self.n_buckets, *self.spec.bucketed_by)
 
     def write(self, rows: DataFrame) -> dict[str, int]:
         """Write a file per bucket to a new partition; give its name and bytes, if it has rows."""
@@ -87,7 +77,7 @@ class BucketedFiles:
             return no_rows(self.spark, self.schema)
         self._register(parts)
         rows = self.spark.table(self._name).where(is_among(_PART, parts)).drop(_PART)
-        is_large, column = sum(parts.values()) > SMALL_TABLE_BYTES, self._looked_up_by
+        is_large, column = sum(parts.values()) > SMALL_TABLE_BYTES, self.spec.looked_up_by
         if isinstance(near, DataFrame):
             near = Bounded.computed(near.distinct()) if is_large else None
         if near is None:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchcast.schemas import LONG, record
+
 FIRST_FETCH, LAST_FETCH = "fetched_ts, fetch_id", "fetched_ts DESC, fetch_id DESC"
 
 
@@ -17,6 +19,7 @@ class TableSpec:
     That is the first row in the SQL order ``prefer``, by default the one written last, except that
     the columns in ``totals`` take their ``min`` or ``max``. Columns that start with ``_`` are not
     read back. A table that is ``looked_up_by`` a key column is laid out for reading few of them.
+    If one value of that column can have any number of rows, ``spread`` them over all buckets.
     """
 
     schema: StructType
@@ -24,6 +27,17 @@ class TableSpec:
     prefer: str = "_version DESC"
     totals: Mapping[str, str] = field(default_factory=dict)
     looked_up_by: str | None = None
+    spread: bool = False
+
+    @property
+    def stored_schema(self) -> StructType:
+        """The columns on disk, which end with the version of the table that wrote the row."""
+        return record(self.schema, _version=LONG)
+
+    @property
+    def bucketed_by(self) -> tuple[str, ...]:
+        """The columns that decide a row's bucket."""
+        return (self.looked_up_by,) if self.looked_up_by and not self.spread else self.key
 
     def resolve(self, rows: DataFrame) -> DataFrame:
         """One row per key."""

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast.operators.joins import Bounded
-from matchcast.schemas import LONG, record
 from matchcast.sources.buckets import BucketedFiles, default_buckets
 from matchcast.sources.files import Manifests
 from matchcast.sources.literals import cast_to
@@ -35,9 +34,8 @@ class Table:
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
         self.spark, self.folder, self.spec, self.key = spark, str(folder), spec, list(spec.key)
         self.columns = [name for name in spec.schema.names if not name.startswith("_")]
-        self._schema = record(spec.schema, _version=LONG)
-        layout = spark, self.folder, self._schema, spec.key, spec.looked_up_by
-        self._in_buckets = cache(partial(BucketedFiles, *layout))
+        self._schema = spec.stored_schema
+        self._in_buckets = cache(partial(BucketedFiles, spark, self.folder, spec))
         self._manifests = Manifests(spark, self.folder)
         manifest = self._manifests.newest()
         declared = {"schema": spec.schema.simpleString(), "key": self.key, "format": 3}

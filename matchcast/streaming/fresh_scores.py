@@ -2,18 +2,21 @@
 
 Rosters, ranks and matches all stream in, in any order. A batch scores its own polls, and again
 those earlier ones that list a player for whom it brings something fetched no later than the poll.
+Ranks and results are kept by player, so that only those of the polls' own players are read.
 """
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from matchcast.game import FORM_GAMES
 from matchcast.models.bundle import Bundle, load_bundle
 from matchcast.operators.joins import Bounded, lookup, only_among
-from matchcast.plans import live, prediction, ranks
-from matchcast.schemas import FETCH, LIVE_SEATS, LONG, STANDING, TEXT, record
+from matchcast.operators.keyed import latest, top_per_key
+from matchcast.plans import form, live, prediction, ranks
+from matchcast.schemas import FETCH, FETCH_ORDER, FLAG, LIVE_SEATS, LONG, STANDING, TEXT, record
 from matchcast.session import run_together
 from matchcast.sources.scratch import checkpoint
 from matchcast.sources.spec import TableSpec
@@ -22,7 +25,13 @@ from matchcast.streaming.runner import Schedule
 from matchcast.streaming.views import GameDocuments
 
 _POLLS = TableSpec(record(FETCH, match_id=TEXT, participants=LIVE_SEATS), ("fetch_id",))
-_ANSWERS = TableSpec(record(FETCH, puuid=TEXT, standing=STANDING), ("fetch_id",))
+_ANSWERS, _PLAYED = (
+    TableSpec(record(FETCH, event, puuid=TEXT), ("puuid", by), looked_up_by="puuid", spread=True)
+    for event, by in [
+        (record(standing=STANDING), "fetch_id"),
+        (record(match_id=TEXT, game_creation=LONG, won=FLAG, counts=FLAG), "match_id"),
+    ]
+)
 _SCORES = TableSpec(
     record(record(fetch_id=LONG, match_id=TEXT, fetched_ts=LONG), prediction.SIDE_FIGURES),
     ("fetch_id",),
@@ -36,6 +45,7 @@ class FreshScores:
         self.scores = Table(spark, f"{folder}/scores", _SCORES)
         self.polls = Table(spark, f"{folder}/polls", _POLLS)
         self.answers = Table(spark, f"{folder}/answers", _ANSWERS)
+        self.played = Table(spark, f"{folder}/played", _PLAYED)
         self.games = GameDocuments(spark, f"{folder}/games")
 
     def follow(
@@ -58,7 +68,7 @@ class FreshScores:
         return self.scores.read()
 
     def _apply(self, bundle: Bundle, batch: DataFrame, marks: Marks) -> None:
-        """Write the scores first, so that a replayed batch finds either them or the old state."""
+        """Write the documents last, so that a replay finds the scores or the same changes."""
 
         def feed(name: str) -> DataFrame:
             return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
@@ -68,21 +78,41 @@ class FreshScores:
         answers = ranks.responses(feed("rank")).select(self.answers.columns)
         answers = answers.dropDuplicates(["fetch_id"])
         changes = self.games.changes(feed("match"))
+        played = form.player_games(changes.rows).withColumnRenamed("is_new", "counts")
+        news = played.select("puuid", "fetched_ts").union(answers.select("puuid", "fetched_ts"))
+
+        def due_polls() -> DataFrame:
+            return checkpoint(polls.union(self._outdated_by(news)).dropDuplicates(["fetch_id"]))
 
-        news = changes.rows.selectExpr("explode(puuids) AS puuid", "fetched_ts")
-        outdated = self._outdated_by(news.union(answers.select(news.columns)))
-        due = checkpoint(polls.union(outdated).dropDuplicates(["fetch_id"]))
+        jobs = [
+            due_polls,
+            partial(self.answers.offer, answers, marks),
+            partial(self.played.offer, latest(played, self.played.key, ["counts"]), marks),
+        ]
+        due, *_ = run_together(batch.sparkSession, jobs)
         if not due.isEmpty():
-            games = self.games.after(changes).selectExpr("*", live.AT_FETCH)
-            seats = live.seats_as_of(due, self.answers.read().union(answers), games)
-            scores = prediction.score_rosters(seats, bundle)
+            scores = prediction.score_rosters(self._seats_as_known(due), bundle)
             self.scores.offer(scores.join(due.select(FETCH.names), "fetch_id"), marks)
-        writes = [
-            partial(self.polls.merge, polls, marks),
-            partial(self.answers.merge, answers, marks),
-            partial(self.games.apply, changes, marks),
-        ]
-        run_together(batch.sparkSession, writes)
+        jobs = [partial(self.polls.offer, polls, marks), partial(self.games.apply, changes, marks)]
+        run_together(batch.sparkSession, jobs)
+
+    def _seats_as_known(self, polls: DataFrame) -> DataFrame:
+        """Enrich polls from their players' events since the first poll, and the few before it."""
+        seats = polls.selectExpr("explode(participants.puuid) AS puuid", "fetched_ts")
+        since = Bounded.computed(seats.groupBy("puuid").agg(F.min("fetched_ts").alias("since")))
+
+        def needed(events: DataFrame, order: list[Column], n_before: int) -> DataFrame:
+            theirs = lookup(events, since.broadcast_if_small(), ["puuid"], "inner")
+            before = theirs.where("fetched_ts <= since")
+            before = top_per_key(before, ["puuid"], order, n_before, "place").drop("place")
+            return theirs.where("fetched_ts > since").union(before)
+
+        players, last_first = since.only("puuid"), [F.desc(name) for name in FETCH_ORDER]
+        answers = needed(self.answers.read(players), last_first, 1)
+        played = needed(self.played.read(players).where("counts"), form.newest_first(), FORM_GAMES)
+        alone = "array(puuid) AS puuids", "array(won) AS results"
+        games = played.selectExpr("match_id", "fetch_id", "game_creation", live.AT_FETCH, *alone)
+        return live.seats_as_of(polls, answers, games)
 
     def _outdated_by(self, news: DataFrame) -> DataFrame:
         """The stored polls that should have seen some news. Older files are not even read."""
