@@ -9,10 +9,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchcast.models import diagnostics, experiments, training
+from matchcast.models import diagnostics, experiments, importance, promotion, training
 from matchcast.models.settings import Boosting
 from matchcast.plans import crawl_cycles, end_to_end, ingest, live, prediction, ranks, refresh
+from matchcast.plans.change_log import ingest_daily
 from matchcast.plans.crawl import BUDGET
+from matchcast.plans.crawl_starts import propose_crawl_starts
 from matchcast.plans.form import LIST_LENGTH
 from matchcast.queries import crawl, features, models, reports, scans, serving, store, streams
 from matchcast.schemas import PREDICTION_REQUESTS
@@ -47,6 +49,7 @@ OPTIONS = {
     "--list-length": dict(type=int, default=LIST_LENGTH, help="matches read per player"),
     "--weekly": dict(action="store_true", help="run one cycle per week of fetches"),
     "--max-rounds": dict(type=int, help="limit on boosting rounds"),
+    "--resume": dict(help="folder in which the fit saves its rounds, and finds them after a stop"),
     "--folds": dict(type=int, default=3, help="folds of the cross-validation"),
     "--by-row": dict(action="store_true", help="validate on single rows, not on whole matches"),
     "--latest-rank": dict(action="store_true", help="use newest ranks, not those at game time"),
@@ -69,6 +72,11 @@ def run_ingest(spark: SparkSession, args: Namespace) -> None:
     ingest.ingest_matches(Dataset(spark, args.data).match_payloads, args.store)
 
 
+def run_ingest_days(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge landed match documents into the store day by day, logging every insert and update."""
+    return ingest_daily(Dataset(spark, args.data).match_payloads, args.store)
+
+
 def run_ingest_files(spark: SparkSession, args: Namespace) -> None:
     """Update the store from raw match and rank lines."""
     end_to_end.ingest_landed_files(spark, args.landing, args.store)
@@ -87,8 +95,26 @@ def run_crawl(spark: SparkSession, args: Namespace) -> None:
     job(*inputs, args.store, args.budget, args.list_length)
 
 
+def run_archive(spark: SparkSession, args: Namespace) -> None:
+    """Add landed match documents to the store's archive without crawling them."""
+    archive = crawl_cycles.store_archive(Store(spark, args.store))
+    archive.add(Dataset(spark, args.data).match_payloads)
+
+
+def run_history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Look up the latest matches of the requested players, or of one, in the store's archive."""
+    archive = crawl_cycles.store_archive(Store(spark, args.store))
+    return archive.answer(_requests(spark, args), Dataset(spark, args.data).accounts)
+
+
+def run_propose_starts(spark: SparkSession, args: Namespace) -> None:
+    """Write a start player for each group of unstored matches that no crawl gets to."""
+    data, stored = Dataset(spark, args.data), Store(spark, args.store).ranked_matches.read()
+    propose_crawl_starts(data.crawl_starts, data.accounts, data.match_payloads, stored, args.table)
+
+
 def run_compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite each stored table in files of even size."""
+    """Rewrite each stored table with one row per key and one file per bucket."""
     for table in Store(spark, args.store).tables.values():
         table.compact()
 
@@ -101,7 +127,18 @@ def run_features(spark: SparkSession, args: Namespace) -> None:
 def run_train(spark: SparkSession, args: Namespace) -> None:
     """Train the win model on the store and save its bundle."""
     settings = Boosting(args.max_rounds) if args.max_rounds else Boosting()
-    training.train_model(_history(spark, args), args.bundle, settings)
+    training.train_model(_history(spark, args), args.bundle, settings, args.resume)
+
+
+def run_promote(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Retrain, and replace the saved model if the new one does better on newly stored matches."""
+    promotion.promote_model(spark, args.store, args.bundle, _experiment(args))
+    return promotion.decisions(spark, args.bundle).read().orderBy("decision_no", ascending=False)
+
+
+def run_importance(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rank a saved model's features by the accuracy that it loses when they are shuffled."""
+    return importance.feature_importance(_history(spark, args), args.bundle)
 
 
 def run_evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -124,12 +161,8 @@ def run_backtest(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_predict(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer the prediction requests, or one player's, with a saved bundle."""
-    data = Dataset(spark, args.data)
-    if args.player:
-        requests = literal_rows(spark, [(1, *args.player)], PREDICTION_REQUESTS)
-    else:
-        requests = data.prediction_requests
-    return prediction.predict_live(requests, prediction.Responses.of(data), args.bundle)
+    responses = prediction.Responses.of(Dataset(spark, args.data))
+    return prediction.predict_live(_requests(spark, args), responses, args.bundle)
 
 
 def run_predict_files(spark: SparkSession, args: Namespace) -> None:
@@ -161,6 +194,12 @@ def run_stream_fresh(spark: SparkSession, args: Namespace) -> None:
     FreshScores(spark, args.table).follow(*lines, args.bundle, schedule).awaitTermination()
 
 
+def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.player:
+        return literal_rows(spark, [(1, *args.player)], PREDICTION_REQUESTS)
+    return Dataset(spark, args.data).prediction_requests
+
+
 def _experiment(args: Namespace) -> Boosting:
     return Boosting(args.max_rounds) if args.max_rounds else diagnostics.EXPERIMENT
 
@@ -173,12 +212,18 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "query": (run_query, "name --data --output"),
     "load": (run_load, "--data --store"),
     "ingest": (run_ingest, "--data --store"),
+    "ingest-days": (run_ingest_days, "--data --store --output"),
     "ingest-files": (run_ingest_files, "--landing --store"),
     "backfill-ranks": (run_backfill, "--data --store"),
     "crawl": (run_crawl, "--data --store --budget --list-length --weekly"),
+    "archive": (run_archive, "--data --store"),
+    "history": (run_history, "--data --store --player --output"),
+    "propose-starts": (run_propose_starts, "--data --store --table"),
     "compact": (run_compact, "--store"),
     "features": (run_features, "--store --table"),
-    "train": (run_train, "--store --bundle --max-rounds --latest-rank"),
+    "train": (run_train, "--store --bundle --max-rounds --resume --latest-rank"),
+    "promote": (run_promote, "--store --bundle --max-rounds --output"),
+    "importance": (run_importance, "--store --bundle --latest-rank --output"),
     "evaluate": (run_evaluate, "--store --max-rounds --by-row --latest-rank --output"),
     "tune": (run_tune, "--store --bundle --max-rounds --folds --latest-rank --output"),
     "backtest": (run_backtest, "--store --max-rounds --latest-rank --output"),

@@ -65,7 +65,8 @@ def load_bundle(spark: SparkSession, bundle_dir: str) -> Bundle:
         raise ValueError(f"{bundle_dir} holds a model of an older format; train it again")
     files = Folder(spark, f"{bundle_dir}/{metadata['files']}")
     fitted = tuple(trees.from_parquet(files.read_file("trees.parquet")))
-    model = WinModel(Binning(**metadata["binning"]), fitted, Boosting(**metadata["settings"]))
+    binning = Binning(**metadata["binning"]).only(metadata["feature_columns"])
+    model = WinModel(binning, fitted, Boosting(**metadata["settings"]))
     rates = spark.read.schema(_RATES).parquet(files.child("champion_rates"))
     return Bundle(model, Bounded(rates, metadata["n_rates"]), metadata["trained_on"])
 

@@ -9,6 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchcast.functions.splits import is_test_match
 from matchcast.models import diagnostics, experiments, importance, promotion, training
 from matchcast.models.bundle import load_bundle, load_metadata, save_bundle
 from matchcast.models.diagnostics import EXPERIMENT
@@ -112,6 +113,8 @@ def feature_importance(
 ) -> DataFrame:
     """The held-out accuracy that the saved model loses when each feature is shuffled."""
     data = Dataset(spark, data_dir)
+    if data.participants.where(is_test_match()).isEmpty():
+        return literal_rows(spark, [], importance.IMPORTANCE)
     return importance.feature_importance(data.history(), train_bundle(data, settings)[0])
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from matchcast import cli
 from matchcast.plans.refresh import feature_table
-from matchcast.queries import features_sql, scans, serving_sql, store_sql
+from matchcast.queries import crawl_sql, features_sql, scans, serving_sql, store_sql
 from matchcast.sources.json_lines import LIVE_FEED, MATCH_FEED, RANK_FEED
 from matchcast.sources.store import Store
 from matchcast.streaming.serving import LiveScores
@@ -29,7 +29,9 @@ def test_from_loading_to_predicting(spark, odd, landing, tmp_path, capsys):
     expected = sql_rows(odd, features_sql.LANDING_TO_FEATURES)
     assert_same(feature_table(spark, f"{tmp_path}/features").read().select(*expected[0]), expected)
 
-    run(f"train {store} {bundle} --max-rounds 1 --latest-rank")
+    run(f"train {store} {bundle} --max-rounds 1 --latest-rank --resume {tmp_path}/fit")
+    run(f"promote {store} {bundle} --max-rounds 1 --output {tmp_path}/decisions")
+    assert spark.read.parquet(f"{tmp_path}/decisions").select("promoted").collect() == [(False,)]
     run(f"predict {data} {bundle} --player nobody x")
     assert "Account not found" in capsys.readouterr().out
     run(f"predict {data} {bundle} --output {tmp_path}/answers")
@@ -48,6 +50,14 @@ def test_files_give_the_same_seats_in_batch_and_streamed(spark, landing, tmp_pat
     assert_same(*(Store(spark, tmp_path / way).participants.read() for way in ("batch", "stream")))
 
 
+def test_histories_outlive_the_run_that_archived_them(spark, odd, tmp_path):
+    places = f"--data {odd.folder} --store {tmp_path}/store"
+    run(f"archive {places}")
+    run(f"history {places} --output {tmp_path}/answers")
+    expected = sql_rows(odd, crawl_sql.LOOKUP_PLAYER_HISTORY)
+    assert_same(spark.read.parquet(f"{tmp_path}/answers"), expected)
+
+
 def test_a_query_by_name(spark, odd, tmp_path):
     run(f"query current_rank --data {odd.folder} --output {tmp_path}/ranks")
     assert_same(spark.read.parquet(f"{tmp_path}/ranks"), sql_rows(odd, store_sql.CURRENT_RANK))

@@ -262,6 +262,7 @@ def test_saving_again_replaces_a_bundle(spark, bundle, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_bundle(spark, str(tmp_path))
     for limit in (7, 9):
-        save_bundle(replace(bundle, max_rounds=limit), str(tmp_path))
+        model = replace(bundle.model, settings=replace(SHORT, max_rounds=limit))
+        save_bundle(replace(bundle, model=model), str(tmp_path))
     loaded = load_bundle(spark, str(tmp_path))
-    assert (loaded.max_rounds, loaded.model.encoder) == (9, bundle.model.encoder)
+    assert (loaded.max_rounds, loaded.model.binning) == (9, bundle.model.binning)
