@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 
 N_BINS = 32
 
+_POWERS_OF_TWO = 1 << np.arange(32)[:, None]
 _STORED = pa.schema({"splits": pa.list_(pa.int64()), "leaves": pa.list_(pa.float64())})
 
 
@@ -30,11 +31,10 @@ class Tree(NamedTuple):
 
 def leaf_of(splits: np.ndarray, bins: np.ndarray) -> np.ndarray:
     """The leaf that each row falls into."""
-    leaf = np.zeros(bins.shape[1], np.min_scalar_type(2 ** len(splits) - 1))
-    for feature, cut in splits.tolist():
-        leaf += leaf
-        leaf += (bins[feature] > cut).view(np.uint8)
-    return leaf.astype(np.intp)
+    kind = np.uint8 if len(splits) <= 8 else np.uint32
+    answers = bins.take(splits[:, 0], axis=0) > splits[:, 1:].astype(np.uint8)
+    digits = answers.view(np.uint8) * _POWERS_OF_TWO[: len(splits)].astype(kind)
+    return np.add.reduce(digits, axis=0, dtype=kind).astype(np.intp)
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:
@@ -51,16 +51,16 @@ def choose_splits(
     node's row count. Only the rarer answer's rows are counted again; the rest follow by difference.
     """
     n_features, n_rows = bins.shape
-    width = n_features * N_BINS
-    cells = np.add(bins.T, np.arange(0, width, N_BINS), order="C")
     # A residual is under 1, so adding this to each lets one sum carry both the count and the total.
     unit = float(1 << (4 * n_rows).bit_length())
 
     def cumulated(rows: np.ndarray, nodes: np.ndarray, n_nodes: int) -> np.ndarray:
-        places = (cells[rows] + nodes[:, None] * width).ravel()
-        sums = np.bincount(places, np.repeat(residuals[rows] + unit, n_features), n_nodes * width)
-        sums = sums.reshape(n_nodes, n_features, N_BINS).cumsum(axis=2)
-        counts = np.rint(sums / unit)
+        sums, amounts = np.empty((n_features, n_nodes * N_BINS)), residuals[rows] + unit
+        first_cells = nodes * N_BINS
+        for into, values in zip(sums, bins.take(rows, axis=1), strict=True):
+            into[:] = np.bincount(first_cells + values, amounts, len(into))
+        sums = sums.reshape(n_features, n_nodes, N_BINS).cumsum(axis=2)
+        counts = np.rint(sums * (1 / unit))
         return np.stack([sums - counts * unit, counts], dtype=np.float32)
 
     splits, node = np.zeros((len(offered), 2), np.int64), np.zeros(n_rows, np.intp)
@@ -69,12 +69,12 @@ def choose_splits(
         if level:
             answers = bins[splits[level - 1, 0]] > splits[level - 1, 1]
             rarer = np.flatnonzero(answers ^ (2 * answers.sum() > n_rows))
-            parted = cumulated(rarer, node[rarer], below.shape[1])
-            node[rarer] += below.shape[1]
-            below = np.concatenate([below - parted, parted], axis=1)
-        no = below[:, :, features]
+            parted = cumulated(rarer, node[rarer], below.shape[2])
+            node[rarer] += below.shape[2]
+            below = np.concatenate([below - parted, parted], axis=2)
+        no = below.take(features, axis=1)
         sides = (no, no[..., -1:] - no)
-        explained = sum((total * total / (count + penalty)).sum(axis=0) for total, count in sides)
+        explained = sum((total * total / (count + penalty)).sum(axis=1) for total, count in sides)
         place, cut = divmod(int(explained.argmax()), N_BINS)
         splits[level] = features[place], cut
     return splits
