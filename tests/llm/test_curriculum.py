@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from matchcast.llm.curriculum import (
@@ -37,6 +38,33 @@ def test_what_a_capped_source_cannot_give_is_shared_by_weight(spark):
     assert taken == {"A": 60, "B": 450, "a": 490, None: 0}
 
 
+def test_the_mix_of_the_generated_documents_equals_a_plain_version(corpus):
+    docs = corpus.documents()
+    plan = plan_mix(docs, schedules_in_turn(docs, STANDARD_SCHEDULES))
+    planned = {row["doc_id"]: row for row in records(plan)}
+    draw = "shiftrightunsigned(xxhash64(42, doc_id, source, xxhash64(text), 0L), 2) AS draw"
+    rows = sorted(records(docs.selectExpr("*", draw)), key=lambda row: row["draw"])
+    sizes, moments = Counter(), np.linspace(0, 1, 20_001)
+    for row in rows:
+        sizes[row["source"]] += len(words_of(row["text"]))
+    turns = {source: place % 3 for place, source in enumerate(sorted(sizes))}
+
+    low, high = 0, sizes.total()
+    for _ in range(100):
+        level = (low + high) / 2
+        targets = {name: min(level * (5, 2, 1)[turns[name]], 3 * sizes[name]) for name in sizes}
+        low, high = (level, high) if sum(targets.values()) < sizes.total() else (low, level)
+    supplied = Counter()
+    for row in rows:
+        source, size = row["source"], len(words_of(row["text"]))
+        demand = np.interp(moments, [0, 0.5, 1], STANDARD_SCHEDULES[turns[source]]).cumsum()
+        due = (np.arange(3) * sizes[source] + supplied[source] + size / 2) / targets[source]
+        supplied[source] += size
+        positions = np.interp(due[(due < 1) & (size > 0)], demand / demand[-1], moments).tolist()
+        assert planned[row["doc_id"]]["target"] == pytest.approx(targets[source])
+        assert planned[row["doc_id"]]["positions"] == pytest.approx(positions, abs=1e-3)
+
+
 def test_positions_invert_the_integral_of_each_schedule(spark):
     docs = as_frame(spark, sources_of(fading=50, rising=25, late=50, unplanned=5))
     weights = schedules(spark, fading=(2, 0), rising=(0, 2), late=(0, 0, 4))
