@@ -58,6 +58,11 @@ class Bounded(NamedTuple):
         """
         return cls.counted(checkpoint(rows))
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the bound allows sending the rows to every executor."""
+        return self.at_most <= BROADCAST_ROWS
+
     def only(self, *columns: str) -> "Bounded":
         """The same rows with fewer columns."""
         return Bounded(self.rows.selectExpr(*columns), self.at_most)
@@ -68,10 +73,10 @@ class Bounded(NamedTuple):
 
     def broadcast_if_small(self) -> DataFrame:
         """The rows, marked for broadcast if the bound allows; otherwise a join shuffles them."""
-        return F.broadcast(self.rows) if self.at_most <= BROADCAST_ROWS else self.rows
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
     def sift(self, others: DataFrame) -> DataFrame:
         """Shed those of ``others`` that agree with none of the rows, if that takes no shuffle."""
-        if self.at_most > BROADCAST_ROWS:
+        if not self.is_small:
             return others
         return others.join(F.broadcast(self.rows), self.rows.columns, "left_semi")

@@ -42,31 +42,14 @@ def crawl_cycle(
     budget: int = BUDGET,
     list_length: int = LIST_LENGTH,
 ) -> Walk:
-    """Add ``payloads`` to the store's archive and run one :func:`crawl_archive`.
+    """Run one crawl, and store every document that it read and every player whom it visited.
 
-    The archive remembers them, so a later cycle needs only the documents that have landed since.
+    The store's archive remembers ``payloads``, so a later cycle needs only those landed since.
     """
     store = Store(payloads.sparkSession, store_dir)
-    return crawl_archive(store, *open_graph(starts, accounts, payloads, store, list_length), budget)
-
-
-def open_graph(
-    starts: DataFrame,
-    accounts: DataFrame,
-    payloads: DataFrame,
-    store: Store,
-    list_length: int = LIST_LENGTH,
-) -> tuple[Graph, tuple | None]:
-    """A store's graph once ``payloads`` are in its archive, and the newest fetch as the present."""
-    archive = store_archive(store, list_length)
-    parts = starts, accounts, payloads, archive, store.ranked_matches, list_length
-    jobs = [partial(Graph.build, *parts), partial(_newest_fetch, payloads, archive)]
-    return tuple(run_together(store.spark, jobs))
-
-
-def crawl_archive(store: Store, graph: Graph, now: tuple | None, budget: int = BUDGET) -> Walk:
-    """Run one crawl, and store every document that it read and every player whom it visited."""
-    crawl = walk(graph, budget)
+    graph = open_graph(starts, accounts, payloads, store, list_length)
+    jobs = [partial(walk, graph, budget), partial(_newest_fetch, payloads, graph.archive)]
+    crawl, now, _ = run_together(store.spark, [*jobs, store.players.bucket_adopted_rows])
     if now:
         store.ranked_matches.append(_store_all_but_matches(store, graph.archive, crawl, now))
     log.info("crawl visited %d players and stored %d new matches", crawl.n_visited, crawl.n_new)
@@ -101,6 +84,19 @@ def crawl_weekly(
     return cycles.read()
 
 
+def open_graph(
+    starts: DataFrame,
+    accounts: DataFrame,
+    payloads: DataFrame,
+    store: Store,
+    list_length: int = LIST_LENGTH,
+) -> Graph:
+    """Add ``payloads`` to a store's archive, and resolve the start names meanwhile."""
+    archive = store_archive(store, list_length)
+    jobs = [partial(start_players, starts, accounts), partial(archive.add, payloads)]
+    return Graph(archive, store.ranked_matches, run_together(store.spark, jobs)[0], list_length)
+
+
 def store_archive(store: Store, list_length: int = LIST_LENGTH) -> MatchArchive:
     """The archive in a store's folder that can give lists of this length."""
     return MatchArchive(store.spark, f"{store.folder}/archive", max(list_length, LIST_LENGTH))

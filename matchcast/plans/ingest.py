@@ -14,7 +14,14 @@ from matchcast.functions.encodings import win_flag
 from matchcast.plans import documents
 from matchcast.schemas import MATCH_LINE, PARTICIPANTS, RANKED_MATCHES
 from matchcast.session import run_together
-from matchcast.sources.store import ORIGIN, Store, combine_sightings, first_origin_wins, origin
+from matchcast.sources.store import (
+    ORIGIN,
+    Store,
+    combine_sightings,
+    first_origin_wins,
+    last_origin,
+    origin,
+)
 from matchcast.sources.table import Table
 
 
@@ -82,7 +89,13 @@ def upsert_players(seen: DataFrame, players: Table) -> DataFrame:
 
     Only rows that change something are written, and they are returned.
     """
-    return players.merge(combine_sightings(seen).drop(ORIGIN))
+    return players.offer(player_changes(seen, players))
+
+
+def player_changes(seen: DataFrame, players: Table) -> DataFrame:
+    """The rows that sightings add or advance. Whoever is stored, even by a stream, came first."""
+    changed = players.changes(combine_sightings(seen).withColumn(ORIGIN, last_origin()))
+    return changed.withColumn(ORIGIN, F.col("_old")[ORIGIN])
 
 
 def ingest_matches(payloads: DataFrame, store_dir: str) -> Ingested:

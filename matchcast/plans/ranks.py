@@ -1,6 +1,7 @@
 """Solo-queue ranks: reading rank responses, growing the history and filling its gaps."""
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from matchcast.functions.encodings import rank_score
 from matchcast.game import DEFAULT_STANDING, SOLO_QUEUE_TYPE, STATUS_OK
 from matchcast.operators.keyed import latest
 from matchcast.schemas import FETCH_ORDER, RANK_PAYLOADS, STANDING
+from matchcast.session import run_together
 from matchcast.sources.scratch import checkpoint
 from matchcast.sources.spec import LAST_FETCH, TableSpec
 from matchcast.sources.store import ORIGIN, Store, first_origin_wins, origin
@@ -131,9 +133,8 @@ def backfill_ranks(payloads: DataFrame, store_dir: str) -> Backfill:
         backfill_attempts(store.players.read(), store.player_ranks.read(), payloads)
     )
     found = attempts.where("standing IS NOT NULL")
-    snapshots = store.player_ranks.append(
-        found.selectExpr("puuid", "standing.*", "fetched_ts AS snapshot_ts")
-    )
-    counts = count_attempts(attempts).first().asDict()
-    log.info("rank backfill: %s", counts)
-    return Backfill(snapshots, **counts)
+    rows = found.selectExpr("puuid", "standing.*", "fetched_ts AS snapshot_ts")
+    jobs = [partial(store.player_ranks.append, rows), count_attempts(attempts).first]
+    snapshots, counts = run_together(store.spark, jobs)
+    log.info("rank backfill: %s", counts.asDict())
+    return Backfill(snapshots, *counts)

@@ -1,43 +1,34 @@
 """Crawls over the landed matches, and what the landed documents yield."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.functions.times import epoch_week
 from matchcast.plans import crawl, crawl_cycles, crawl_starts, form, ingest_reports
 from matchcast.plans.archive import MatchArchive
-from matchcast.session import run_together
 from matchcast.sources.dataset import Dataset
 from matchcast.sources.scratch import in_turn, scratch_path
-from matchcast.sources.store import MATCH_TABLES, Store
+from matchcast.sources.store import Store
 
 
 def _inputs(data: Dataset) -> tuple[DataFrame, DataFrame, DataFrame]:
     return data.crawl_starts, data.accounts, data.match_payloads
 
 
-def _opened(data: Dataset, *tables: str) -> tuple[Store, crawl.Graph, tuple | None]:
-    """A trial store, which is loaded while the landed matches are archived, and its graph."""
-    store = Store(data.spark, scratch_path(data.spark, "store"))
-    opening = partial(crawl_cycles.open_graph, *_inputs(data), store)
-    return store, *run_together(data.spark, [opening, partial(store.load, data, *tables)])[0]
-
-
 def _graph(data: Dataset) -> crawl.Graph:
-    return _opened(data, "ranked_matches")[1]
+    return crawl_cycles.open_graph(*_inputs(data), Store.trial(data))
 
 
 def crawl_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches that one crawl stores, with the order and the visit in which each was found."""
-    return crawl_cycles.crawl_archive(*_opened(Dataset(spark, data_dir), *MATCH_TABLES)).found
+    data = Dataset(spark, data_dir)
+    return crawl_cycles.crawl_cycle(*_inputs(data), Store.trial(data).folder).found
 
 
 def crawl_cycle_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player table after one crawl, with whom it added and whom it visited."""
     data = Dataset(spark, data_dir)
-    store, graph, now = _opened(data, *MATCH_TABLES)
-    visits = crawl_cycles.crawl_archive(store, graph, now).visits
+    store = Store.trial(data)
+    visits = crawl_cycles.crawl_cycle(*_inputs(data), store.folder).visits
     return (
         store.players.read()
         .join(data.players.selectExpr("puuid", "false AS is_new"), "puuid", "left")
@@ -49,7 +40,7 @@ def crawl_cycle_players(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_repeated_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of one crawl per week of fetches, each on the store that the last one left."""
     data = Dataset(spark, data_dir)
-    return crawl_cycles.crawl_weekly(*_inputs(data), Store.trial(data, *MATCH_TABLES).folder)
+    return crawl_cycles.crawl_weekly(*_inputs(data), Store.trial(data).folder)
 
 
 def crawl_budget_visits(spark: SparkSession, data_dir: str, budget: int = 250) -> DataFrame:

@@ -12,7 +12,7 @@ from matchcast.schemas import PARTICIPANTS, PLAYERS, RANKED_MATCHES, STANDING
 from matchcast.sources.dataset import Dataset
 from matchcast.sources.json_lines import MATCH_FEED, RANK_FEED
 from matchcast.sources.scratch import scratch_path
-from matchcast.sources.store import MATCH_TABLES, Store
+from matchcast.sources.store import Store
 
 
 def seats_in_full(store: Store) -> DataFrame:
@@ -47,7 +47,7 @@ def create_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seats of the store after the landed match documents have been merged into it."""
     data = Dataset(spark, data_dir)
-    store = Store.trial(data, *MATCH_TABLES)
+    store = Store.trial(data)
     ingest.ingest_matches(data.match_payloads, store.folder)
     return seats_in_full(store)
 
@@ -55,7 +55,7 @@ def ingest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every insert and update that ingesting the landed matches day by day makes."""
     data = Dataset(spark, data_dir)
-    return change_log.ingest_daily(data.match_payloads, Store.trial(data, *MATCH_TABLES).folder)
+    return change_log.ingest_daily(data.match_payloads, Store.trial(data).folder)
 
 
 def ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,21 +83,20 @@ def ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match table after adding the new ranked matches, which are flagged."""
     data = Dataset(spark, data_dir)
-    matches = Store.trial(data, "ranked_matches").ranked_matches
+    matches = Store.trial(data).ranked_matches
     return _old_and_new(matches.read(), ingest.insert_matches(data.match_payloads, matches))
 
 
 def insert_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seats that the landed match documents add to the participant table."""
     data = Dataset(spark, data_dir)
-    participants = Store.trial(data, "participants").participants
-    return ingest.insert_participants(data.match_payloads, participants)
+    return ingest.insert_participants(data.match_payloads, Store.trial(data).participants)
 
 
 def upsert_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player table after the sightings in the landed documents; new players are flagged."""
     data = Dataset(spark, data_dir)
-    players = Store.trial(data, "players").players
+    players = Store.trial(data).players
     known = players.read().selectExpr("puuid", "false AS is_new")
     ingest.upsert_players(ingest.seat_sightings(data.match_payloads), players)
     return players.read().join(known, "puuid", "left").fillna({"is_new": True})
@@ -106,14 +105,14 @@ def upsert_players(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_rank_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank history after adding every landed solo-queue entry; new snapshots are flagged."""
     data = Dataset(spark, data_dir)
-    table = Store.trial(data, "player_ranks").player_ranks
+    table = Store.trial(data).player_ranks
     return _old_and_new(table.read(), ranks.append_snapshots(data.rank_payloads, table))
 
 
 def backfill_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank history after giving a snapshot to the players without; new ones are flagged."""
     data = Dataset(spark, data_dir)
-    store = Store.trial(data, "players", "player_ranks")
+    store = Store.trial(data)
     before = store.player_ranks.read()
     return _old_and_new(before, ranks.backfill_ranks(data.rank_payloads, store.folder).snapshots)
 

@@ -23,9 +23,11 @@ def _once(spark: SparkSession) -> Schedule:
     return Schedule(scratch_path(spark, "stream-progress"))
 
 
-def _store_and_stream(data: Dataset, feed: str, *tables: str) -> list[Store | DataFrame]:
-    jobs = [partial(Store.trial, data, *tables), partial(replay, data, feed)]
-    return run_together(data.spark, jobs)
+def _store_and_stream(data: Dataset, feed: str, *tables: str) -> tuple[Store, DataFrame]:
+    """A trial store, whose ``tables`` are bucketed while the feed is landed as a stream."""
+    store = Store.trial(data)
+    copies = [store.tables[name].bucket_adopted_rows for name in tables]
+    return store, run_together(data.spark, [partial(replay, data, feed), *copies])[0]
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Collection, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,21 +69,22 @@ class BucketedFiles:
         return {part: Folder(self.spark, self._folder.child(f"{_PART}={part}")).size_in_bytes()}
 
     def scan(self, parts: Mapping[str, int], near: Bounded | DataFrame | None = None) -> DataFrame:
-        """The rows of some partitions, or at least those that agree with a row of ``near``.
+        """The rows of some parts, or at least those that agree with a row of ``near``.
 
         Few keys become a filter by which Spark skips buckets and row groups. More are broadcast,
         and beyond that nothing is left out. The stored rows are never shuffled.
         """
-        if not parts:
-            return no_rows(self.spark, self.schema)
-        self._register(parts)
-        rows = self.spark.table(self._name).where(is_among(_PART, parts)).drop(_PART)
-        is_large, column = sum(parts.values()) > SMALL_TABLE_BYTES, self.spec.looked_up_by
+        own, column = [part for part in parts if not is_adopted(part)], self.spec.looked_up_by
+        scans = [self.spark.read.schema(self.schema).parquet(p) for p in parts if is_adopted(p)]
+        if own:
+            self._register(own)
+            scans.append(self.spark.table(self._name).where(is_among(_PART, own)).drop(_PART))
+        rows = reduce(DataFrame.unionByName, scans or [no_rows(self.spark, self.schema)])
         if isinstance(near, DataFrame):
-            near = Bounded.computed(near.distinct()) if is_large else None
+            near = Bounded.computed(near.distinct()) if is_large(parts) else None
         if near is None:
             return rows
-        if is_large and near.at_most <= MOST_PUSHED_KEYS and column in near.rows.columns:
+        if is_large(parts) and near.at_most <= MOST_PUSHED_KEYS and column in near.rows.columns:
             wanted = {value for (value,) in near.rows.select(column).dropna().collect()}
             return rows.where(is_among(column, sorted(wanted)))
         return near.sift(rows).selectExpr(self.schema.names)
@@ -97,6 +99,22 @@ class BucketedFiles:
             self._registered |= unknown
 
 
+def adopted(spark: SparkSession, path: str) -> dict[str, int]:
+    """Someone else's Parquet file or folder as a part, which is read in place and never changed."""
+    rows = Folder(spark, path)
+    return {rows.qualified(): rows.size_in_bytes()}
+
+
+def is_adopted(part: str) -> bool:
+    """Whether a part is a path outside the buckets, and not the name of a partition."""
+    return "/" in part
+
+
+def is_large(parts: Mapping[str, int]) -> bool:
+    """Whether some parts have enough bytes to be worth narrowing down."""
+    return sum(parts.values()) > SMALL_TABLE_BYTES
+
+
 def is_among(column: str, values: Collection[str | int]) -> Column:
     """A filter that Spark hands to the Parquet reader. As SQL, it takes one call to the JVM."""
     listed = ", ".join(_text(value) if isinstance(value, str) else str(value) for value in values)

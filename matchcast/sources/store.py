@@ -27,6 +27,11 @@ def origin(seat: str = "0") -> Column:
     return F.expr(f"struct(fetched_ts, fetch_id, {seat} AS seat) AS {ORIGIN}")
 
 
+def last_origin() -> Column:
+    """An origin that comes after that of every fetch."""
+    return F.expr(f"struct({2**63 - 1}L AS fetched_ts, {2**63 - 1}L AS fetch_id, 0 AS seat)")
+
+
 def first_origin_wins(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep each key's row from the earliest fetch."""
     return earliest(rows, key, [ORIGIN])
@@ -65,30 +70,32 @@ REJECTED_DOCUMENTS = TableSpec(schemas.MATCH_LINE, ("fetch_id",))
 class Store:
     """The tables in a store folder. Opening creates the missing ones and changes no others."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, base: Dataset | None = None):
+        """Open the store; new tables adopt those of ``base``, which are read in place."""
         self.spark = spark
         self.folder = str(folder)
-        self.tables = {name: Table(spark, f"{folder}/{name}", spec) for name, spec in SPECS.items()}
+        self.tables = {
+            name: Table(spark, f"{self.folder}/{name}", spec, base.path(name) if base else None)
+            for name, spec in SPECS.items()
+        }
         self.players = self.tables["players"]
         self.ranked_matches = self.tables["ranked_matches"]
         self.participants = self.tables["participants"]
         self.player_ranks = self.tables["player_ranks"]
 
     @classmethod
-    def trial(cls, data: Dataset, *names: str) -> "Store":
-        """A scratch store with a copy of all or of the named tables of a dataset."""
-        store = cls(data.spark, scratch_path(data.spark, "store"))
-        store.load(data, *names)
-        return store
+    def trial(cls, data: Dataset) -> "Store":
+        """A scratch store on top of a dataset: writable, at no risk to the dataset."""
+        return cls(data.spark, scratch_path(data.spark, "store"), base=data)
 
     @cached_property
     def rejected_documents(self) -> Table:
         """The ranked documents that the ingest set aside, kept whole for repair."""
         return Table(self.spark, f"{self.folder}/rejected_documents", REJECTED_DOCUMENTS)
 
-    def load(self, data: Dataset, *names: str) -> None:
-        """Copy in all or the named tables of a dataset, except the rows whose key is stored."""
-        loads = [partial(self.tables[name].insert, getattr(data, name)) for name in names or SPECS]
+    def load(self, data: Dataset) -> None:
+        """Copy in the rows of a dataset's four tables, except those whose key is stored."""
+        loads = [partial(table.insert, getattr(data, name)) for name, table in self.tables.items()]
         run_together(self.spark, loads)
 
     def history(self) -> History:

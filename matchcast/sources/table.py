@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast.operators.joins import Bounded
-from matchcast.sources.buckets import BucketedFiles, default_buckets
+from matchcast.sources.buckets import BucketedFiles, adopted, default_buckets, is_adopted, is_large
 from matchcast.sources.files import Manifests
 from matchcast.sources.literals import cast_to
 from matchcast.sources.spec import TableSpec
@@ -31,7 +31,8 @@ class Table:
     write whose marks have been reached already is a replay and does nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec, base: str | None = None):
+        """A new table adopts the Parquet rows at ``base``, and buckets them once it has to."""
         self.spark, self.folder, self.spec, self.key = spark, str(folder), spec, list(spec.key)
         self.columns = [name for name in spec.schema.names if not name.startswith("_")]
         self._schema = spec.stored_schema
@@ -40,7 +41,8 @@ class Table:
         manifest = self._manifests.newest()
         declared = {"schema": spec.schema.simpleString(), "key": self.key, "format": 3}
         if manifest is None:
-            self._manifests.publish(self._emptied(declared) | {"marks": {}}, after=None)
+            start = {"parts": adopted(spark, base) if base else {}, "marks": {}}
+            self._manifests.publish(self._emptied(declared) | start, after=None)
         elif any(manifest.get(name) != value for name, value in declared.items()):
             raise ValueError(f"{self.folder} holds other columns, another key or an older format")
 
@@ -79,6 +81,10 @@ class Table:
         ``among`` holds some key columns with at least every value that ``rows`` have in them.
         """
         key = list(key or self.key)
+        if is_large(self._manifests.newest()["parts"]):
+            among = None if among is None else Bounded.computed(among.distinct())
+            if among is None or not among.is_small:
+                self.bucket_adopted_rows()
         stored = self.read(among).selectExpr(*key, "true AS _stored")
         # Spark would move an anti join ahead of the repartitioning, and then shuffle the table.
         joined = self._files().alongside(rows).join(stored, key, "left")
@@ -86,6 +92,7 @@ class Table:
 
     def changes(self, rows: DataFrame) -> DataFrame:
         """What ``rows`` (one per key) would add or alter, with the earlier values as ``_old``."""
+        self.bucket_adopted_rows()
         manifest = self._manifests.newest()
         values = [name for name in self.spec.schema.names if name not in self.key]
         whole = F.struct(*values, "_version")
@@ -117,6 +124,7 @@ class Table:
 
     def offer(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Add ``rows`` (one per key) unseen, for reads to choose from; return them as written."""
+        self.bucket_adopted_rows()
         manifest = self._manifests.newest()
         return self._add(manifest, rows, marks, new=not manifest["parts"])
 
@@ -134,6 +142,11 @@ class Table:
         manifest = self._manifests.newest()
         self._rewrite(manifest, self._stored(manifest))
 
+    def bucket_adopted_rows(self) -> None:
+        """Copy adopted rows into buckets, as the first update or large batch does by itself."""
+        if any(map(is_adopted, self._manifests.newest()["parts"])):
+            self.compact()
+
     def _add(self, manifest: dict, rows: DataFrame, marks: Marks | None, new: bool) -> DataFrame:
         files, written = self._files(manifest), {}
         if not self.has_reached(marks):

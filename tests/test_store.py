@@ -1,6 +1,7 @@
 """The store takes its tables in any layout, and a batch costs what it changes."""
 
-from pathlib import Path
+import re
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from matchcast.queries import store as queries
 from matchcast.queries import store_sql
 from matchcast.schemas import MATCH_PAYLOADS
 from matchcast.sources.dataset import Dataset
-from matchcast.sources.store import Store, combine_sightings
+from matchcast.sources.store import Store
 from tests.support import (
     assert_same,
     final_plan,
@@ -38,9 +39,8 @@ def with_odd_names(players, folder):
 
 
 def laid_out(data, write, folder):
-    folder.mkdir()
+    shutil.copytree(data.folder, folder, ignore=shutil.ignore_patterns("players.parquet"))
     write(pq.read_table(data.path("players")), folder / "players.parquet")
-    (folder / "match_payloads.parquet").write_bytes(Path(data.path("match_payloads")).read_bytes())
     return Dataset(data.spark, folder)
 
 
@@ -54,8 +54,8 @@ def test_the_layout_of_an_input_changes_nothing_and_it_is_left_alone(odd, tmp_pa
 
 
 def test_partitions_of_inputs_and_of_stored_tables_are_pruned(spark, odd, tmp_path):
-    players = laid_out(odd, by_region, tmp_path / "tables").players
-    seats = Store.trial(odd, "participants").participants
+    players = Store.trial(laid_out(odd, by_region, tmp_path / "tables")).players.read()
+    seats = Store.trial(odd).participants
     version = seats.version
     added = ingest.insert_participants(odd.match_payloads, seats)
     with settings(spark, FULL_PLANS):
@@ -67,19 +67,29 @@ def test_partitions_of_inputs_and_of_stored_tables_are_pruned(spark, odd, tmp_pa
 @pytest.mark.parametrize("most_broadcast", [BROADCAST_ROWS, 0], ids=["small", "too large"])
 def test_no_batch_shuffles_a_stored_table(spark, odd, as_if_huge, monkeypatch, most_broadcast):
     store, payloads = Store.trial(odd), odd.match_payloads
+    for table in store.tables.values() if most_broadcast else ():
+        table.bucket_adopted_rows()
     monkeypatch.setattr("matchcast.operators.joins.BROADCAST_ROWS", most_broadcast)
     monkeypatch.setattr("matchcast.sources.buckets.MOST_PUSHED_KEYS", 0)
     with settings(spark, {"spark.sql.shuffle.partitions": 13}):
         comparisons = [
             store.participants.absent(ingest.participant_rows(payloads), among=match_ids(payloads)),
             store.ranked_matches.absent(ingest.match_rows(payloads), among=match_ids(payloads)),
-            store.players.changes(combine_sightings(ingest.seat_sightings(payloads))),
+            ingest.player_changes(ingest.seat_sightings(payloads), store.players),
         ]
         for compared in comparisons:
             assert [shuffled for _, shuffled in stored_scans(compared)] == [False]
             assert ("BroadcastHashJoin" in final_plan(compared)) == bool(most_broadcast)
 
 
+def test_a_small_batch_neither_copies_nor_shuffles_adopted_rows(spark, sample, monkeypatch):
+    monkeypatch.setattr("matchcast.sources.buckets.SMALL_TABLE_BYTES", 0)
+    payloads, participants = sample.match_payloads, Store.trial(sample).participants
+    new = participants.absent(ingest.participant_rows(payloads), among=match_ids(payloads))
+    assert re.search(r"BroadcastHashJoin .*match_id#\d+\], LeftSemi", final_plan(new))
+    assert rows_on_disk(participants) == 0
+
+
 def test_a_small_batch_reads_and_writes_little_of_a_large_player_table(spark, tmp_path):
     players = Store(spark, tmp_path).players
     known = "md5(string(id)) AS puuid", "'west' AS region", "1 first_seen_ts", "1 last_seen_ts"
@@ -87,7 +97,7 @@ def test_a_small_batch_reads_and_writes_little_of_a_large_player_table(spark, tm
     some = [seat(puuid) for (puuid,) in spark.range(9).selectExpr(known[0]).collect()]
     batch = frame(spark, MATCH_PAYLOADS, [document(1, 5, "m", [*some, seat("new")])])
     seen = ingest.seat_sightings(batch)
-    ((n_read, _),) = stored_scans(players.changes(combine_sightings(seen)))
+    ((n_read, _),) = stored_scans(ingest.player_changes(seen, players))
     assert n_read < 20_000
     assert ingest.upsert_players(seen, players).count() == 10
     assert rows_on_disk(players) == 1_000_010

@@ -6,15 +6,16 @@ from unittest.mock import Mock
 
 import pytest
 
-from matchcast.plans import live, model_data
+from matchcast.plans import ingest, live, model_data
 from matchcast.queries import streams_sql
 from matchcast.queries.store import seats_in_full
+from matchcast.schemas import MATCH_PAYLOADS
 from matchcast.sources.json_lines import MATCH_FEED, QUARANTINE
 from matchcast.sources.store import Store
 from matchcast.sources.table import Table
 from matchcast.streaming import serving, store_updates, views
 from matchcast.streaming.runner import Schedule, watch_lines
-from tests.support import assert_same, final_plan, raw, records, rows_on_disk, sql_rows
+from tests.support import assert_same, final_plan, frame, raw, records, rows_on_disk, sql_rows
 from tests.worlds import document, seat
 
 
@@ -57,6 +58,19 @@ def test_batches_read_nothing_stored_and_skip_refetched_seats(spark, deliver, sc
     assert dict(seats.select("puuid", "kills").collect()) == {"a": 4, "newcomer": 5}
 
 
+def test_streams_and_batches_keep_each_others_players(spark, deliver, schedule, tmp_path):
+    store = Store(spark, tmp_path / "store")
+    first = document(1, 50, "m", [seat("streamed")], region="first")
+    both = [seat("streamed"), seat("batched")]
+    older, newer = (document(ts, ts, "n", both, region="batch") for ts in (20, 90))
+    for streamed in (first, document(2, 10, "o", both[1:], region="late")):
+        payloads = deliver("match_payloads", [streamed])
+        store_updates.stream_players(payloads, store.folder, schedule).awaitTermination()
+        ingest.ingest_matches(frame(spark, MATCH_PAYLOADS, [older, newer]), store.folder)
+    players = sorted(store.players.read().collect())
+    assert players == [("batched", "batch", 20, 90), ("streamed", "first", 50, 90)]
+
+
 def test_rank_snapshots(odd, roughly, schedule):
     store = Store.trial(odd)
     start = partial(store_updates.stream_ranks, store_dir=store.folder, schedule=schedule)
