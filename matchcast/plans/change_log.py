@@ -12,7 +12,7 @@ from matchcast.schemas import DATE, LONG, TEXT, record
 from matchcast.session import run_together
 from matchcast.sources.scratch import checkpoint, in_turn
 from matchcast.sources.spec import TableSpec
-from matchcast.sources.store import ORIGIN, Store
+from matchcast.sources.store import ORIGIN, Store, combine_sightings
 from matchcast.sources.table import Table
 
 # If more of a day's documents come later, a player's entry spans from the first value to the last.
@@ -55,7 +55,7 @@ def ingest_day(payloads: DataFrame, store_dir: str) -> None:
 
 def _apply_day(payloads: DataFrame, day: datetime.date, store: Store, log: Table) -> None:
     """The log is written first, since a change can no longer be told once its table has it."""
-    ids, seen = documents.match_ids(payloads), ingest.seat_sightings(payloads)
+    ids, seen = documents.match_ids(payloads), combine_sightings(ingest.seat_sightings(payloads))
 
     def unstored(table: Table, rows: DataFrame) -> DataFrame:
         return checkpoint(table.absent(rows.drop(ORIGIN), among=ids))

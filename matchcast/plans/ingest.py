@@ -14,6 +14,7 @@ from matchcast.functions.encodings import win_flag
 from matchcast.plans import documents
 from matchcast.schemas import MATCH_LINE, PARTICIPANTS, RANKED_MATCHES
 from matchcast.session import run_together
+from matchcast.sources.scratch import checkpoint
 from matchcast.sources.store import (
     ORIGIN,
     Store,
@@ -89,12 +90,13 @@ def upsert_players(seen: DataFrame, players: Table) -> DataFrame:
 
     Only rows that change something are written, and they are returned.
     """
-    return players.offer(player_changes(seen, players))
+    jobs = [lambda: checkpoint(combine_sightings(seen)), players.bucket_adopted_rows]
+    return players.offer(player_changes(run_together(players.spark, jobs)[0], players))
 
 
-def player_changes(seen: DataFrame, players: Table) -> DataFrame:
-    """The rows that sightings add or advance. Whoever is stored, even by a stream, came first."""
-    changed = players.changes(combine_sightings(seen).withColumn(ORIGIN, last_origin()))
+def player_changes(combined: DataFrame, players: Table) -> DataFrame:
+    """What combined sightings add or advance. Whoever is stored, even by a stream, came first."""
+    changed = players.changes(combined.withColumn(ORIGIN, last_origin()))
     return changed.withColumn(ORIGIN, F.col("_old")[ORIGIN])
 
 

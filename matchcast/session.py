@@ -11,6 +11,10 @@ T = TypeVar("T")
 
 CONCURRENT_JOBS = 8
 
+# One micro-batch or crawl slice generates more classes than Spark keeps by default, so that every
+# following one would compile them all again.
+_GENERATED_CLASSES = 2000
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Return a session for the jobs. Sizing is left to ``spark-submit`` or to ``settings``."""
@@ -20,6 +24,7 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.codegen.cache.maxEntries", _GENERATED_CLASSES)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=settings or {})
     )

@@ -13,7 +13,7 @@ from matchcast.queries import store as queries
 from matchcast.queries import store_sql
 from matchcast.schemas import MATCH_PAYLOADS
 from matchcast.sources.dataset import Dataset
-from matchcast.sources.store import Store
+from matchcast.sources.store import Store, combine_sightings
 from tests.support import (
     assert_same,
     final_plan,
@@ -71,11 +71,12 @@ def test_no_batch_shuffles_a_stored_table(spark, odd, as_if_huge, monkeypatch, m
         table.bucket_adopted_rows()
     monkeypatch.setattr("matchcast.operators.joins.BROADCAST_ROWS", most_broadcast)
     monkeypatch.setattr("matchcast.sources.buckets.MOST_PUSHED_KEYS", 0)
+    seen = combine_sightings(ingest.seat_sightings(payloads))
     with settings(spark, {"spark.sql.shuffle.partitions": 13}):
         comparisons = [
             store.participants.absent(ingest.participant_rows(payloads), among=match_ids(payloads)),
             store.ranked_matches.absent(ingest.match_rows(payloads), among=match_ids(payloads)),
-            ingest.player_changes(ingest.seat_sightings(payloads), store.players),
+            ingest.player_changes(seen, store.players),
         ]
         for compared in comparisons:
             assert [shuffled for _, shuffled in stored_scans(compared)] == [False]
@@ -97,7 +98,7 @@ def test_a_small_batch_reads_and_writes_little_of_a_large_player_table(spark, tm
     some = [seat(puuid) for (puuid,) in spark.range(9).selectExpr(known[0]).collect()]
     batch = frame(spark, MATCH_PAYLOADS, [document(1, 5, "m", [*some, seat("new")])])
     seen = ingest.seat_sightings(batch)
-    ((n_read, _),) = stored_scans(ingest.player_changes(seen, players))
+    ((n_read, _),) = stored_scans(ingest.player_changes(combine_sightings(seen), players))
     assert n_read < 20_000
     assert ingest.upsert_players(seen, players).count() == 10
     assert rows_on_disk(players) == 1_000_010
