@@ -62,7 +62,8 @@ class BucketedFiles:
         """Write a file per bucket to a new partition; give its name and bytes, if it has rows."""
         self._register([])
         part = unique_name("write")
-        self.alongside(rows).withColumn(_PART, F.lit(part)).write.insertInto(self._name)
+        in_order = self.alongside(rows).selectExpr(*self.schema.names, f"{_text(part)} AS {_PART}")
+        in_order.write.insertInto(self._name)
         if not self._folder.has(f"{_PART}={part}"):
             return {}
         self._registered.add(part)
