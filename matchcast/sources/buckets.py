@@ -18,6 +18,7 @@ BUCKETS_SETTING = "spark.matchcast.buckets"
 # Files that serve look-ups have row groups this small, each with a Bloom filter that stays
 # selective when it is asked for thousands of keys at once.
 LOOKUP_GROUP_ROWS = 2048
+SCANNED_GROUP_ROWS = 32_768
 _FALSE_POSITIVES = 1e-5
 
 # A smaller table is read whole, since finding out what to skip would take longer.
@@ -40,10 +41,11 @@ class BucketedFiles:
         self.schema, self._folder = spec.stored_schema, Folder(spark, folder)
         options = {"path": self._folder.qualified()}
         if looked_up_by := spec.looked_up_by:
+            group_rows = SCANNED_GROUP_ROWS if spec.often_scanned else LOOKUP_GROUP_ROWS
             options |= {
-                "parquet.block.row.count.limit": LOOKUP_GROUP_ROWS,
+                "parquet.block.row.count.limit": group_rows,
                 f"parquet.bloom.filter.enabled#{looked_up_by}": "true",
-                f"parquet.bloom.filter.expected.ndv#{looked_up_by}": LOOKUP_GROUP_ROWS,
+                f"parquet.bloom.filter.expected.ndv#{looked_up_by}": group_rows,
                 f"parquet.bloom.filter.fpp#{looked_up_by}": _FALSE_POSITIVES,
             }
         listed = ", ".join(f"{_text(name)} {_text(value)}" for name, value in options.items())
@@ -81,11 +83,11 @@ class BucketedFiles:
             self._register(own)
             scans.append(self.spark.table(self._name).where(is_among(_PART, own)).drop(_PART))
         rows = reduce(DataFrame.unionByName, scans or [no_rows(self.spark, self.schema)])
-        if isinstance(near, DataFrame):
-            near = Bounded.computed(near.distinct()) if is_large(parts) else None
-        if near is None:
+        if near is None or not is_large(parts):
             return rows
-        if is_large(parts) and near.at_most <= MOST_PUSHED_KEYS and column in near.rows.columns:
+        if isinstance(near, DataFrame):
+            near = Bounded.computed(near.distinct())
+        if near.at_most <= MOST_PUSHED_KEYS and column in near.rows.columns:
             wanted = {value for (value,) in near.rows.select(column).dropna().collect()}
             return rows.where(is_among(column, sorted(wanted)))
         return near.sift(rows).selectExpr(self.schema.names)

@@ -20,6 +20,7 @@ class TableSpec:
     the columns in ``totals`` take their ``min`` or ``max``. Columns that start with ``_`` are not
     read back. A table that is ``looked_up_by`` a key column is laid out for reading few of them.
     If one value of that column can have any number of rows, ``spread`` them over all buckets.
+    A table that is ``often_scanned`` as a whole too gets larger row groups than the others.
     """
 
     schema: StructType
@@ -28,6 +29,7 @@ class TableSpec:
     totals: Mapping[str, str] = field(default_factory=dict)
     looked_up_by: str | None = None
     spread: bool = False
+    often_scanned: bool = False
 
     @property
     def stored_schema(self) -> StructType:

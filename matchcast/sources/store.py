@@ -51,6 +51,11 @@ def _first_origin_stays(schema: StructType, *key: str, **layout) -> TableSpec:
     return TableSpec(record(schema, _WITH_ORIGIN), key, f"{ORIGIN} NULLS FIRST", **layout)
 
 
+def _history(schema: StructType, *key: str) -> TableSpec:
+    """A table that training reads whole, and that a batch probes by its first key column."""
+    return _first_origin_stays(schema, *key, looked_up_by=key[0], spread=True, often_scanned=True)
+
+
 # Every table is bucketed by its whole key, so that no player or match can overfill a bucket.
 SPECS = {
     "players": _first_origin_stays(
@@ -59,8 +64,8 @@ SPECS = {
     "ranked_matches": _first_origin_stays(
         schemas.RANKED_MATCHES, "match_id", looked_up_by="match_id"
     ),
-    "participants": _first_origin_stays(schemas.PARTICIPANTS, "match_id", "puuid"),
-    "player_ranks": _first_origin_stays(schemas.PLAYER_RANKS, "puuid", "snapshot_ts"),
+    "participants": _history(schemas.PARTICIPANTS, "match_id", "puuid"),
+    "player_ranks": _history(schemas.PLAYER_RANKS, "puuid", "snapshot_ts"),
 }
 MATCH_TABLES = ("players", "ranked_matches", "participants")
 

@@ -2,6 +2,7 @@
 
 import re
 import shutil
+from hashlib import md5
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from matchcast.plans.documents import match_ids
 from matchcast.queries import store as queries
 from matchcast.queries import store_sql
 from matchcast.schemas import MATCH_PAYLOADS
+from matchcast.sources.buckets import MOST_PUSHED_KEYS, SCANNED_GROUP_ROWS
 from matchcast.sources.dataset import Dataset
 from matchcast.sources.store import Store, combine_sightings
 from tests.support import (
@@ -83,11 +85,22 @@ def test_no_batch_shuffles_a_stored_table(spark, odd, as_if_huge, monkeypatch, m
             assert ("BroadcastHashJoin" in final_plan(compared)) == bool(most_broadcast)
 
 
-def test_a_small_batch_neither_copies_nor_shuffles_adopted_rows(spark, sample, monkeypatch):
+@pytest.mark.parametrize(
+    ("most_pushed", "narrowing"),
+    [
+        (0, r"BroadcastHashJoin .*match_id#\d+\], LeftSemi"),
+        (MOST_PUSHED_KEYS, r"PushedFilters: \[In\(match_id"),
+    ],
+    ids=["broadcast", "pushed"],
+)
+def test_a_small_batch_neither_copies_nor_shuffles_adopted_rows(
+    spark, sample, monkeypatch, most_pushed, narrowing
+):
     monkeypatch.setattr("matchcast.sources.buckets.SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr("matchcast.sources.buckets.MOST_PUSHED_KEYS", most_pushed)
     payloads, participants = sample.match_payloads, Store.trial(sample).participants
     new = participants.absent(ingest.participant_rows(payloads), among=match_ids(payloads))
-    assert re.search(r"BroadcastHashJoin .*match_id#\d+\], LeftSemi", final_plan(new))
+    assert re.search(narrowing, final_plan(new))
     assert rows_on_disk(participants) == 0
 
 
@@ -103,3 +116,24 @@ def test_a_small_batch_reads_and_writes_little_of_a_large_player_table(spark, tm
     assert ingest.upsert_players(seen, players).count() == 10
     assert rows_on_disk(players) == 1_000_010
     assert "Exchange" not in final_plan(players.read().where("last_seen_ts = 5"))
+
+
+def test_a_small_batch_reads_only_the_row_groups_of_its_stored_seats(spark, tmp_path):
+    seats = Store(spark, tmp_path).participants
+    given = {"match_id": "concat('m', id div 2)", "puuid": "md5(string(id))"}
+    values = [f"{given.get(name, 1)} AS {name}" for name in seats.columns]
+    seats.append(spark.range(2_000_000).selectExpr(*values))
+
+    def rows_read(documents):
+        batch = frame(spark, MATCH_PAYLOADS, documents)
+        new = seats.absent(ingest.participant_rows(batch), among=match_ids(batch))
+        ((n_read, shuffled),) = stored_scans(new)
+        assert not shuffled
+        return n_read
+
+    unseen = [document(n, 5, f"m{n * 997}+", [seat("new")]) for n in range(1, 101)]
+    known = document(0, 5, "m0", [seat(md5(b"0").hexdigest()), seat("latecomer")])
+    assert rows_read(unseen) == 0
+    assert 0 < rows_read([known, *unseen]) <= 2 * SCANNED_GROUP_ROWS
+    ingest.insert_participants(frame(spark, MATCH_PAYLOADS, [known, *unseen]), seats)
+    assert rows_on_disk(seats) == 2_000_000 + 101
