@@ -1,6 +1,6 @@
 """Reading landing folders as streams and applying each micro-batch to tables.
 
-A response can arrive days late and must still count, so no stream here has a watermark. Unbounded
+A response can arrive days late and must still count, so no watermark is on fetch times. Unbounded
 state lies in tables or in RocksDB, never on an executor's heap. A batch is reduced and added under
 rules for which neither order nor repetition matters. Each write is marked with its batch number,
 which makes a batch that is replayed after a stop a no-op.
@@ -26,11 +26,13 @@ _REPLAY_BATCHES = 3
 _MOST_ROWS_PER_FILE = 100_000
 
 # With a changelog, a batch uploads only the keys that it touched and not a snapshot of the state.
+# Expired state is dropped by the next batch that has rows, not by an empty one of its own.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _CHANGING_SETTINGS = threading.Lock()
 

@@ -5,16 +5,19 @@ a read takes the stored row or else the earliest fetch. The tables therefore end
 of the same responses would leave them.
 
 A crawl fetches a match once for each of its players. So that those copies are not all written, the
-stream keeps the first fetch of every match and roster in Spark's RocksDB state store.
+stream keeps the first fetch of every match and roster in Spark's RocksDB state store. The state only
+saves writes, so it can expire: a copy that comes after its match was forgotten is written once
+more, and loses when the table is read or compacted.
 """
 
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from matchcast.operators.joins import Bounded
 from matchcast.plans import documents, ingest, ranks
 from matchcast.schemas import FETCH_ORDER
 from matchcast.session import run_together
@@ -24,20 +27,31 @@ from matchcast.sources.store import Store, combine_sightings
 from matchcast.sources.table import Marks
 from matchcast.streaming.runner import Schedule, state_on_disk
 
+# Most fetches of a match come while it is still on its players' lists of recent matches.
+MEMORY = "28 days"
 
-def stream_ingest(payloads: DataFrame, store_dir: str, schedule: Schedule) -> StreamingQuery:
-    """Keep matches, participants and players current from a stream of match documents."""
-    return _follow_documents(payloads, store_dir, schedule, lambda batch: batch)
 
+def stream_ingest(
+    payloads: DataFrame, store_dir: str, schedule: Schedule, memory: str = MEMORY
+) -> StreamingQuery:
+    """Keep matches, participants and players current from a stream of match documents.
+
+    The clock is cut into periods as long as ``memory``. Copies are recognised within the period of
+    their arrival, and its state is dropped afterwards. The tables do not depend on that length.
+    """
+    return _follow_documents(payloads, store_dir, schedule, memory, lambda batch: batch)
 
-def stream_ingest_lines(parsed: DataFrame, store_dir: str, schedule: Schedule) -> StreamingQuery:
+
+def stream_ingest_lines(
+    parsed: DataFrame, store_dir: str, schedule: Schedule, memory: str = MEMORY
+) -> StreamingQuery:
     """Like :func:`stream_ingest` for raw lines; broken ones go to the store's ``quarantine``."""
 
     def sift(lines: DataFrame) -> DataFrame:
         quarantine(lines, MATCH_FEED, f"{store_dir}/quarantine")
         return good_lines(lines)
 
-    return _follow_documents(parsed, store_dir, schedule, sift)
+    return _follow_documents(parsed, store_dir, schedule, memory, sift)
 
 
 def stream_players(payloads: DataFrame, store_dir: str, schedule: Schedule) -> StreamingQuery:
@@ -56,21 +70,41 @@ def stream_ranks(payloads: DataFrame, store_dir: str, schedule: Schedule) -> Str
     return schedule.start(payloads, apply)
 
 
-def first_fetches(payloads: DataFrame) -> DataFrame:
+def first_fetches(payloads: DataFrame, memory: str = MEMORY) -> DataFrame:
     """The id of the earliest among the accepted documents that could store the very same keys.
 
-    Any other document of such a group loses on every one of its keys, whatever is stored.
+    Any other document of such a group loses on every one of its keys, whatever is stored. The
+    watermark is on the time of arrival, so no fetch is too old to count.
     """
     needs = (f"seat.{documents.SEAT_FIELDS[name]}" for name in documents.PARTICIPANT_NEEDS)
     is_storable = " AND ".join(f"{field} IS NOT NULL" for field in needs)
     roster = F.expr(f"xxhash64(filter(info.participants, seat -> {is_storable}).puuid)")
-    alike = documents.accepted(payloads).groupBy("match_id", F.expr(documents.IS_COMPLETE), roster)
+    arrivals = documents.accepted(payloads).withColumn("arrived", _arrival_time())
+    alike = arrivals.withWatermark("arrived", "0 seconds").groupBy(
+        F.window("arrived", memory), "match_id", F.expr(documents.IS_COMPLETE), roster
+    )
     firsts = alike.agg(F.min(F.struct(*FETCH_ORDER)).alias("first"))
     return firsts.selectExpr("first.fetch_id AS first_fetch_id")
 
 
+def _arrival_time() -> Column:
+    """The time of the micro-batch, which is the same for all its rows and in every replay."""
+    return F.current_timestamp()
+
+
+def _only_firsts(payloads: DataFrame, firsts: Bounded) -> DataFrame:
+    """If the clock was set back past the watermark, a batch has no firsts and is written whole."""
+    if not firsts.at_most:
+        return payloads
+    return payloads.join(firsts.broadcast_if_small(), "fetch_id", "left_semi")
+
+
 def _follow_documents(
-    stream: DataFrame, store_dir: str, schedule: Schedule, sift: Callable[[DataFrame], DataFrame]
+    stream: DataFrame,
+    store_dir: str,
+    schedule: Schedule,
+    memory: str,
+    sift: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
     """Each batch has the arriving rows, and the current first fetch of every group they touch."""
     store = Store(stream.sparkSession, store_dir)
@@ -79,19 +113,25 @@ def _follow_documents(
         batch = checkpoint(batch)
         payloads = sift(batch.where("first_fetch_id IS NULL").drop("first_fetch_id"))
         firsts = batch.selectExpr("first_fetch_id AS fetch_id").dropna()
-        fresh = payloads.join(firsts, "fetch_id", "left_semi")
         writes = [
-            lambda: store.participants.offer(ingest.participant_rows(fresh), marks),
-            lambda: store.ranked_matches.offer(ingest.match_rows(fresh), marks),
+            lambda: _apply_matches(store, _only_firsts(payloads, Bounded.counted(firsts)), marks),
             lambda: store.rejected_documents.offer(ingest.rejected_rows(payloads), marks),
             partial(_apply_sightings, store, payloads, marks),
         ]
         run_together(batch.sparkSession, writes)
 
-    both = stream.unionByName(first_fetches(stream), allowMissingColumns=True)
+    both = stream.unionByName(first_fetches(stream, memory), allowMissingColumns=True)
     with state_on_disk(stream.sparkSession):
         return schedule.start(both, apply, mode="update")
 
 
+def _apply_matches(store: Store, batch: DataFrame, marks: Marks) -> None:
+    writes = [
+        lambda: store.participants.offer(ingest.participant_rows(batch), marks),
+        lambda: store.ranked_matches.offer(ingest.match_rows(batch), marks),
+    ]
+    run_together(batch.sparkSession, writes)
+
+
 def _apply_sightings(store: Store, batch: DataFrame, marks: Marks) -> None:
     store.players.offer(combine_sightings(ingest.seat_sightings(batch)), marks)

@@ -5,6 +5,7 @@ from functools import partial
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchcast.plans import ingest, live, model_data
 from matchcast.queries import streams_sql
@@ -14,8 +15,18 @@ from matchcast.sources.json_lines import MATCH_FEED, QUARANTINE
 from matchcast.sources.store import Store
 from matchcast.sources.table import Table
 from matchcast.streaming import serving, store_updates, views
+from matchcast.streaming.fresh_scores import FreshScores
 from matchcast.streaming.runner import Schedule, watch_lines
-from tests.support import assert_same, final_plan, frame, raw, records, rows_on_disk, sql_rows
+from tests.support import (
+    assert_same,
+    final_plan,
+    frame,
+    raw,
+    records,
+    rows_on_disk,
+    sql_rows,
+    stored_scans,
+)
 from tests.worlds import document, seat
 
 
@@ -58,6 +69,51 @@ def test_batches_read_nothing_stored_and_skip_refetched_seats(spark, deliver, sc
     assert dict(seats.select("puuid", "kills").collect()) == {"a": 4, "newcomer": 5}
 
 
+def test_state_expires_and_a_clock_set_back_loses_nothing(
+    spark, deliver, schedule, tmp_path, monkeypatch
+):
+    # The duration of a game stands in for the day on which its batch runs.
+    clock = F.timestamp_seconds(F.col("game_duration") * 86_400)
+    monkeypatch.setattr(store_updates, "_arrival_time", lambda: clock)
+    store = Store(spark, tmp_path / "store")
+
+    def state_after(day, *fetches):
+        documents = [
+            document(ts, ts, match_id, [seat("a", kills=ts)], gameDuration=day)
+            for match_id, ts in fetches
+        ]
+        stream = store_updates.stream_ingest(
+            deliver("match_payloads", documents), store.folder, schedule, memory="10 days"
+        )
+        stream.awaitTermination()
+        return stream.lastProgress["stateOperators"][0]["numRowsTotal"]
+
+    assert state_after(1, ("m", 50), ("n", 51), ("o", 52)) == 3
+    state_after(25, ("m", 60))
+    assert state_after(26, ("m", 70)) == 1
+    assert state_after(2, ("n", 40), ("p", 80)) == 1
+    assert rows_on_disk(store.participants) == 3 + 1 + 0 + 2
+    kills = dict(store.participants.read().select("match_id", "kills").collect())
+    assert kills == {"m": 50, "n": 40, "o": 52, "p": 80}
+
+
+def test_fresh_scores_read_few_of_many_stored_events(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("matchcast.sources.buckets.SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(live, "seats_as_of", lambda polls, answers, games: (answers, games))
+    scores = FreshScores(spark, tmp_path)
+    fetch = "id AS fetch_id", "id % 40 AS fetched_ts", "concat('p', id div 40) AS puuid"
+    game = "string(id) AS match_id", "id AS game_creation", "true AS won", "true AS counts"
+    scores.answers.append(spark.range(400_000).selectExpr(*fetch, "NULL AS standing"))
+    scores.played.append(spark.range(400_000).selectExpr(*fetch, *game))
+    poll = {"fetch_id": 1, "fetched_ts": 34, "match_id": "1", "participants": [seat("p7")]}
+    answers, games = scores._seats_as_known(frame(spark, scores.polls.spec.schema, [poll]))
+    for events, n_earlier in [(answers, 1), (games, 10)]:
+        scans = stored_scans(events)
+        assert scans and all(0 < n_read < 0.05 * 400_000 for n_read, _ in scans)
+        assert not any(shuffled for _, shuffled in scans)
+        assert len(events.collect()) == n_earlier + 5
+
+
 def test_streams_and_batches_keep_each_others_players(spark, deliver, schedule, tmp_path):
     store = Store(spark, tmp_path / "store")
     first = document(1, 50, "m", [seat("streamed")], region="first")
