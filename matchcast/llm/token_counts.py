@@ -2,7 +2,8 @@
 
 A corpus is counted again after every change to its filters, and most of its texts are the same each
 time. The cache is a Parquet table of ``digest, n_tokens``, partitioned by a digest of the
-tokenizer. Documents meet it as digests; only the distinct texts that it lacks are encoded.
+tokenizer. Documents meet it as digests; only the distinct texts that it lacks are encoded. A call
+scans the cache once, and shuffles only the entries that a Bloom filter of its own digests lets by.
 """
 
 import functools
@@ -19,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.llm.frames import attach, doc_id, releasing_shuffles, settle, text
+from matchcast.llm.frames import attach, doc_id, settle, text
 from matchcast.llm.tasks import map_partitions, small_batches
 from matchcast.llm.texts import Texts
 from matchcast.llm.token_store import DEFAULT_VOCABULARY
@@ -33,7 +34,7 @@ _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 # Part of every tokenizer digest. Change it whenever a change here could change a count.
 _COUNTING_RULES = "valid UTF-8, whole texts, no added special tokens"
 
-# The Bloom filter of the misses has this many 64-bit words, whatever the size of the corpus.
+# A Bloom filter of digests has this many 64-bit words, whatever the size of the corpus.
 _FILTER_WORDS = 1 << 16
 
 
@@ -64,11 +65,15 @@ class TokenCountCache:
         self.version = hashlib.sha256(header.encode() + self._definition).hexdigest()
         self._folder, self._partition = Folder(spark, folder), f"tokenizer={self.version}"
 
-    def entries(self) -> DataFrame:
-        """The stored ``digest, n_tokens``. Runs that overlap in time may store an entry twice."""
+    def entries(self, near: DataFrame | None = None) -> DataFrame:
+        """The stored ``digest, n_tokens``. Runs that overlap in time may store an entry twice.
+
+        Entries whose ``digest`` is not among those of ``near`` may be left out.
+        """
         if not self._folder.has(self._partition):
             return self.spark.range(0).selectExpr("binary(NULL) AS digest", "id AS n_tokens")
-        return self.spark.read.schema(_ENTRY).parquet(self._folder.child(self._partition))
+        stored = self.spark.read.schema(_ENTRY).parquet(self._folder.child(self._partition))
+        return stored if near is None else _possibly_among(stored, near)
 
     def count(self, docs: DataFrame) -> Counted:
         """Count the tokens of every row, and add the texts that were not known to the cache.
@@ -86,13 +91,15 @@ class TokenCountCache:
         ).select("*", digest)
         digests = settle(contents.drop("text"), "text-digests")
         distinct = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-        misses = settle(distinct.join(self.entries(), "digest", "left_anti"), "cache-misses")
+        known = self.entries(digests).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
+        looked_up = settle(distinct.join(known, "digest", "left"), "cache-lookups")
+        counts = looked_up.select("digest", "n_tokens").dropna()
+        misses = looked_up.where("n_tokens IS NULL")
         if n_misses := misses.count():
-            with releasing_shuffles(self.spark):
-                fresh = self._encode(_texts_of(misses, contents))
-                fresh.write.parquet(self._folder.child(self._partition), mode="append")
-        known = self.entries().groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
-        counted = lookup(digests, known.hint("merge"), ["digest"])
+            fresh = settle(self._encode(_texts_of(misses, contents)), "fresh-counts")
+            fresh.write.parquet(self._folder.child(self._partition), mode="append")
+            counts = counts.union(fresh.distinct())
+        counted = lookup(digests, counts.hint("merge"), ["digest"])
         return Counted(counted.select("doc_id", "n_bytes", "n_tokens"), n_misses)
 
     def _encode(self, texts: DataFrame) -> DataFrame:
@@ -115,15 +122,23 @@ def _texts_of(misses: DataFrame, contents: DataFrame) -> DataFrame:
     Texts that the misses' Bloom filter rules out stay where they are, so a run that mostly hits
     shuffles next to none. The join takes the id too, which spreads the copies of a common text.
     """
-    word = F.pmod(F.xxhash64("digest"), F.lit(_FILTER_WORDS)).alias("word")
-    bits = F.expr(" | ".join(f"shiftleft(1L, hash(digest, {n}) & 63)" for n in range(3)))
-    bloom = misses.groupBy(word).agg(F.bit_or(bits).alias("set_bits"))
-    possible = contents.select("*", word, bits.alias("bits")).join(F.broadcast(bloom), "word")
     key = F.struct("digest", "doc_id").alias("key")
-    keyed = possible.where("set_bits & bits = bits").select(key, "text")
+    keyed = _possibly_among(contents, misses).select(key, "text")
     return attach(keyed, misses.select(key), "key", "left_semi").select("key.digest", "text")
 
 
+def _possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Shed, without a shuffle, the rows whose digest a Bloom filter of ``wanted`` rules out.
+
+    The filter has a fixed size. From some millions of digests on, it lets nearly every row by.
+    """
+    word = F.pmod(F.xxhash64("digest"), F.lit(_FILTER_WORDS)).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash(digest, {n}) & 63)" for n in range(3)))
+    bloom = wanted.groupBy(word).agg(F.bit_or(bits).alias("set_bits"))
+    probed = rows.select("*", word, bits.alias("bits")).join(F.broadcast(bloom), "word")
+    return probed.where("set_bits & bits = bits").select(rows.columns)
+
+
 @functools.lru_cache(maxsize=1)
 def _worker_counter(library: str, definition: bytes) -> Callable[[pa.Array], np.ndarray]:
     if library == "tokenizers":

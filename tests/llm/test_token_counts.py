@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from matchcast.llm import queries
 from matchcast.llm.token_counts import TokenCountCache
 from tests.llm.corpora import as_frame, document, odd_documents, prose
-from tests.support import assert_same, records
+from tests.support import assert_same, final_plan, records
 
 ROWS = [
     *odd_documents(),
@@ -72,6 +72,18 @@ def test_hits_come_from_the_cache_and_an_entry_stored_twice_doubles_no_row(spark
     assert dict(counted.rows.select("doc_id", "n_tokens").collect()) == {1: 77, 2: 1}
 
 
+def test_a_small_batch_moves_little_of_a_large_cache(spark, tmp_path):
+    cache = TokenCountCache(spark, tmp_path)
+    entries = spark.range(300_000).selectExpr("unhex(sha2(string(id), 256)) digest", "id n_tokens")
+    entries.write.parquet(f"{tmp_path}/tokenizer={cache.version}")
+    near = cache.entries(entries.where("n_tokens < 1000"))
+    assert "SortMergeJoin" not in final_plan(near) and 1000 <= len(near.collect()) < 1050
+    counted = cache.count(spark.range(-1, 1000).selectExpr("id AS doc_id", "string(id) AS text"))
+    assert counted.n_encoded == 1
+    counts = dict(counted.rows.select("doc_id", "n_tokens").collect())
+    assert counts == {-1: 2} | {number: number for number in range(1000)}
+
+
 def test_broken_bytes_count_as_replacement_characters(spark, tmp_path):
     # The bytes are deliberately invalid, made up for the test.
     broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
