@@ -76,12 +76,15 @@ def plan_mix(
     )
 
 
-def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def in_training_order(docs: DataFrame, plan: DataFrame, position: str | None = None) -> DataFrame:
     """The rows of ``docs``, once for each of their positions in a plan, range-sorted by position.
 
     Equal positions are ordered by ``doc_id``. Rows with the same id, source and text may stand in
-    for each other. The columns are exactly those of ``docs``.
+    for each other. The columns are exactly those of ``docs``, unless ``position`` names one more
+    for the position itself. With that, the order survives any later repartitioning or rewrite.
     """
+    if position and position.lower() in map(str.lower, docs.columns):
+        raise ValueError(f"the documents have a column named {position} already")
     rows = docs.select(_mix_key(), F.struct("*").alias("row"))
     all_differ = plan.where("copy > 0").isEmpty()
     rows = rows.withColumn("copy", F.lit(0).cast("long")) if all_differ else _number_copies(rows)
@@ -89,7 +92,8 @@ def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     visits = attach(rows, taken, ["mix_key", "copy"], "inner").select(
         F.explode("positions").alias("position"), "mix_key", "row"
     )
-    return visits.orderBy("position", "mix_key").select("row.*")
+    carried = [F.col("position").alias(position)] if position else []
+    return visits.orderBy("position", "mix_key").select("row.*", *carried)
 
 
 def schedules_in_turn(docs: DataFrame, shapes: Sequence[Sequence[float]]) -> DataFrame:

@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from matchcast.llm import curriculum
 from matchcast.llm.direct_codes import DirectCodes
 from matchcast.llm.texts import Texts
 from matchcast.llm.token_store import DEFAULT_VOCABULARY, TokenStore, stored_order
@@ -88,6 +89,21 @@ def test_the_order_of_sorted_files_can_be_kept(spark, tmp_path):
     assert [row.doc_id for row in store.documents().sort("start").collect()] == [*range(50)][::-1]
 
 
+def test_a_mix_that_carries_its_positions_keeps_its_order_through_a_rewrite(spark, tmp_path):
+    docs = as_frame(spark, [document(n, prose(n, 10), source="abc"[n % 3]) for n in range(60)])
+    schedules = curriculum.schedules_in_turn(docs, curriculum.STANDARD_SCHEDULES)
+    plan = curriculum.plan_mix(docs, schedules)
+    mix = curriculum.in_training_order(docs, plan, position="moment")
+    mix.repartition(5, "text").write.parquet(str(tmp_path / "mix"))
+    store = TokenStore(spark, tmp_path / "tokens")
+    store.write(spark.read.parquet(str(tmp_path / "mix")), order=["moment", "doc_id"])
+    visits = sorted((at, row["doc_id"]) for row in records(plan) for at in row["positions"])
+    stream = store.documents().sort("start").collect()
+    assert [row.doc_id for row in stream] == [doc_id for _, doc_id in visits]
+    with pytest.raises(ValueError, match="already"):
+        curriculum.in_training_order(docs, plan, position="Text")
+
+
 def test_the_copies_of_one_row_are_encoded_by_several_tasks(spark, tmp_path):
     docs = as_frame(spark, [document(7, prose("repeated", 5))] * 120, n_parts=4)
     segments = records(TokenStore(spark, tmp_path / "tokens").write(docs).index())
