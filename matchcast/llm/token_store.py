@@ -2,7 +2,8 @@
 
 A store is a folder. ``segments/`` holds the ``.dac`` files, each with the directly addressable
 codes of some consecutive documents, and ``index/`` is a Parquet table that puts them in order.
-A segment is an uncompressed Arrow file of one row, so a trainer can memory-map its arrays.
+A segment is an uncompressed Arrow file of one row, so a trainer can memory-map its arrays. On a
+store that is not mounted, single tokens are read by fetching just the pages that they lie in.
 
 Every task attempt writes files of its own, and only those named in the committed index count, so
 a lost executor leaves no damage. Executors reach the folder through ``pyarrow.fs``.
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from matchcast.llm.arrays import list_column, offsets_of, starts_run
 from matchcast.llm.direct_codes import DirectCodes
 from matchcast.llm.frames import doc_id, settle, text
+from matchcast.llm.paged_files import PagedArray, PagedFile
 from matchcast.llm.tasks import map_partitions, small_batches
 from matchcast.llm.texts import Texts
 from matchcast.llm.tokenizing import worker_encoder
@@ -64,6 +66,18 @@ class Segment(NamedTuple):
         arrays = {name: row[name].values.to_numpy() for name in row.schema.names[1:]}
         return cls(row["doc_ids"].values, arrays["offsets"], DirectCodes.from_arrays(arrays))
 
+    @classmethod
+    def read_at(cls, uri: str, positions: np.ndarray) -> np.ndarray:
+        """The ids at some positions of a segment, without fetching the rest of it."""
+        files, path = _locate(uri)
+        if isinstance(files, fs.LocalFileSystem):
+            return cls.open(uri).codes.at(positions)
+        with files.open_input_file(path) as source:
+            file = PagedFile(source)
+            _, *parts = file.lists().items()
+            arrays = {name: PagedArray(file, values) for name, values in parts}
+            return DirectCodes.from_arrays(arrays).at(positions)
+
 
 class TokenStore:
     """The token files under ``path``."""
@@ -93,6 +107,8 @@ class TokenStore:
         """
         if self.folder.has("index"):
             raise FileExistsError(f"{self.folder.path} already holds tokens")
+        if vocabulary is None and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError("pass a vocabulary file, or name its folder in TOKENIZER_DIR")
         vocabulary = vocabulary or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_VOCABULARY
         definition = self.spark.sparkContext.broadcast(Path(vocabulary).read_text("utf-8"))
         segments = self._segments
@@ -153,8 +169,8 @@ class TokenStore:
                 wanted, starts = batch["position"].to_numpy(), batch["start"].to_numpy()
                 firsts = np.flatnonzero(starts_run(starts))
                 for first, run in zip(firsts, np.split(wanted, firsts[1:]), strict=True):
-                    codes = Segment.open(f"{segments}/{batch['file'][first]}").codes
-                    yield [run, codes.at(run - starts[first]).astype(np.int64)]
+                    ids = Segment.read_at(f"{segments}/{batch['file'][first]}", run - starts[first])
+                    yield [run, ids.astype(np.int64)]
 
         first, last = f"start div {SEGMENT_TOKENS}", f"(start + n_tokens) div {SEGMENT_TOKENS}"
         cells = self.index().selectExpr("*", f"explode(sequence({first}, {last})) AS cell")

@@ -1,7 +1,9 @@
 """Token files: exact round trips against the tokenizer, and random access."""
 
 import os
+from contextlib import nullcontext
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from tokenizers import Tokenizer
 from matchcast.llm import curriculum
 from matchcast.llm.direct_codes import DirectCodes
 from matchcast.llm.texts import Texts
-from matchcast.llm.token_store import DEFAULT_VOCABULARY, TokenStore, stored_order
+from matchcast.llm.token_store import DEFAULT_VOCABULARY, Segment, TokenStore, stored_order
 from matchcast.llm.tokenizing import Encoder
 from tests.llm.corpora import as_frame, document, odd_documents, prose
 from tests.support import assert_same, records
@@ -53,6 +55,28 @@ def test_skewed_ids_take_less_than_two_bytes():
     assert sum(part.nbytes for part in DirectCodes.encode(ids).arrays().values()) < 1.4 * len(ids)
 
 
+@pytest.mark.parametrize(("n_tokens", "n_symbols"), [(1, 1), (9000, 300), (3_000_000, 70_000)])
+def test_a_store_that_is_not_mounted_is_read_in_ranges(tmp_path, monkeypatch, n_tokens, n_symbols):
+    random = np.random.default_rng(n_tokens)
+    ids, path = random.integers(n_symbols, size=n_tokens), str(tmp_path / "segment.dac")
+    doc_ids, offsets = pa.array([None], pa.int64()), np.array([0, n_tokens])
+    Segment(doc_ids, offsets, DirectCodes.encode(ids)).write(f"file:{path}")
+    with pa.OSFile(path) as file:
+        source = Mock(wraps=file)
+        files = Mock(open_input_file=lambda _: nullcontext(source))
+        monkeypatch.setattr("matchcast.llm.token_store._locate", lambda uri: (files, uri))
+        assert Segment.read_at(path, np.array([n_tokens // 2])).tolist() == [ids[n_tokens // 2]]
+        assert sum(call.args[0] for call in source.read_at.call_args_list) <= 300_000
+        positions = random.permutation(n_tokens)[:100_000]
+        assert (Segment.read_at(path, positions) == ids[positions]).all()
+
+
+def test_a_missing_vocabulary_is_explained(spark, no_documents, tmp_path, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        TokenStore(spark, tmp_path / "tokens").write(no_documents)
+
+
 def test_documents_come_back_whole_and_in_id_order(spark, tmp_path):
     rows = [document(n, prose(n, n)) for n in range(60)] + odd_documents()
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_VOCABULARY}")
