@@ -18,7 +18,7 @@ from matchcast.plans.crawl import BUDGET, Graph, Walk, start_players, walk
 from matchcast.plans.form import LIST_LENGTH
 from matchcast.schemas import FETCH_ORDER, INT, LONG, RANKED_MATCHES, record
 from matchcast.session import run_together
-from matchcast.sources.scratch import in_turn
+from matchcast.sources.scratch import checkpoint, in_turn
 from matchcast.sources.spec import TableSpec
 from matchcast.sources.store import Store
 from matchcast.sources.table import Table
@@ -133,11 +133,15 @@ def _store_all_but_matches(
     read = stored.drop("match_id")
     visits = crawl.visits.withColumns(dict(zip([*FETCH_ORDER, "region"], map(F.lit, now))))
     seen = ingest.seat_sightings(read).unionByName(ingest.sightings(visits))
-    writes = [
-        partial(ingest.insert_participants, read, store.participants),
+
+    def match_rows() -> DataFrame:
+        found = Bounded(crawl.found, crawl.n_new).only("match_id").broadcast_if_small()
+        new = stored.join(found, "match_id", "left_semi").drop("match_id")
+        return checkpoint(documents.flatten(new).select(RANKED_MATCHES.names))
+
+    jobs = [
         partial(ingest.upsert_players, seen, store.players),
+        partial(ingest.insert_participants, read, store.participants),
+        match_rows,
     ]
-    run_together(store.spark, writes)
-    found = Bounded(crawl.found, crawl.n_new).only("match_id").broadcast_if_small()
-    new = stored.join(found, "match_id", "left_semi").drop("match_id")
-    return documents.flatten(new).select(RANKED_MATCHES.names)
+    return run_together(store.spark, jobs)[-1]

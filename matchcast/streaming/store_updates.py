@@ -5,8 +5,8 @@ a read takes the stored row or else the earliest fetch. The tables therefore end
 of the same responses would leave them.
 
 A crawl fetches a match once for each of its players. So that those copies are not all written, the
-stream keeps the first fetch of every match and roster in Spark's RocksDB state store. The state only
-saves writes, so it can expire: a copy that comes after its match was forgotten is written once
+stream keeps the first fetch of every match and roster in Spark's RocksDB state store. The state
+only saves writes, so it can expire: a copy that comes after its match was forgotten is written once
 more, and loses when the table is read or compacted.
 """
 
