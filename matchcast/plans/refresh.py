@@ -3,10 +3,13 @@
 A new or late game changes its players' form in their following games, and through the side means
 everyone else's row in those games. So a refresh recomputes each touched player's career from the
 earliest change on, keeps the seats that came out differently, and compares the sides again in just
-their matches.
+their matches. A batch so large that this would reach nearly every match has all of them recomputed
+in one go instead. Either way only the rows that differ are written.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchcast.functions.times import MILLIS_PER_SECOND
@@ -18,12 +21,18 @@ from matchcast.plans.features import GAME_TIME, SEAT, TRAINING_FEATURES, Careers
 from matchcast.plans.model_data import ROW_KEY
 from matchcast.sources.dataset import History
 from matchcast.sources.literals import no_rows
-from matchcast.sources.scratch import stage
+from matchcast.sources.scratch import release_unused, stage
 from matchcast.sources.spec import TableSpec
 from matchcast.sources.store import Store
 from matchcast.sources.table import Table
 
-FEATURE_TABLE = TableSpec(TRAINING_FEATURES, ROW_KEY)
+# Comparing the sides leaves the rows grouped by match, so they reach their buckets as they are.
+FEATURE_TABLE = TableSpec(TRAINING_FEATURES, ROW_KEY, grouped_by="match_id")
+
+# One new seat can move ten later games of ten seats each. So news of this share of the table
+# reaches most of it, and tracing careers, which moves their rows several times, saves nothing.
+SWEEPING_SHARE = 0.02
+LEAST_SWEEPING_ROWS = 10_000
 
 _TAKEN_AT = f"snapshot_ts * {MILLIS_PER_SECOND}"
 
@@ -53,6 +62,9 @@ def refresh_features(spark: SparkSession, store_dir: str, feature_dir: str) -> D
 
 
 def _rows_changed_by(news: History, history: History, stored: DataFrame) -> DataFrame:
+    if _is_sweeping(news, stored):
+        release_unused(stored.sparkSession)
+        return _differing(training_features(history), stored)
     tails, since = career_tails(news, history, stored)
     careers = Careers(tails)
     rated = _from_change_on(careers.rated_seats(), since)
@@ -63,6 +75,11 @@ def _rows_changed_by(news: History, history: History, stored: DataFrame) -> Data
     return _differing(careers.compare_sides(moved.union(unmoved), PLAYER_STRENGTHS), before)
 
 
+def _is_sweeping(news: History, stored: DataFrame) -> bool:
+    n_new = sum(rows.count() for rows in (news.participants, news.matches, news.ranks))
+    return n_new >= LEAST_SWEEPING_ROWS and n_new >= SWEEPING_SHARE * stored.count()
+
+
 def career_tails(news: History, history: History, stored: DataFrame) -> tuple[History, Bounded]:
     """The part of the history that the ``news`` can affect, and ``since`` when for each player.
 
@@ -104,10 +121,27 @@ def _from_change_on(seats: DataFrame, since: Bounded) -> DataFrame:
 
 def _differing(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``rows`` that ``stored`` lacks, or holds with other values in the same columns."""
-    values = f"struct({', '.join(name for name in rows.columns if name not in ROW_KEY)})"
-    new = rows.selectExpr(*ROW_KEY, f"{values} AS new")
-    old = stored.selectExpr(*ROW_KEY, f"{values} AS old")
-    return lookup(new, old, ROW_KEY).where("NOT new <=> old").selectExpr(*ROW_KEY, "new.*")
+    pairs = _new_and_old(rows, stored, [name for name in rows.columns if name not in ROW_KEY])
+    return pairs.where("NOT new <=> old").selectExpr(*ROW_KEY, "new.*")
+
+
+def _new_and_old(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each row's key, its ``columns`` as ``new``, and those of the stored row, if any, as ``old``.
+
+    A join on the whole key would shuffle both sides even if they are grouped by match already.
+    A window over both leaves them where they are. The key is renamed for it, because a union
+    forgets a grouping by columns that still carry their table's name.
+    """
+
+    def side(table: DataFrame, is_new: bool) -> DataFrame:
+        values = f"struct({', '.join(columns)}) AS new"
+        return table.selectExpr("match_id AS game", "puuid AS seat", values, f"{is_new} AS is_new")
+
+    stored_first = Window.partitionBy("game", "seat").orderBy("is_new")
+    so_far = stored_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    old = F.when(~F.first("is_new").over(so_far), F.first("new").over(so_far))
+    both = side(stored, False).union(side(rows, True)).withColumn("old", old)
+    return both.where("is_new").selectExpr("game AS match_id", "seat AS puuid", "new", "old")
 
 
 def describe_changes(before: DataFrame, written: DataFrame, tolerance: float = 1e-9) -> DataFrame:
@@ -117,9 +151,9 @@ def describe_changes(before: DataFrame, written: DataFrame, tolerance: float = 1
         f"coalesce(abs({name} - old.{name}) > {tolerance}D, NOT {name} <=> old.{name})"
         for name in watched
     )
-    old = before.select(*ROW_KEY, F.struct(*watched).alias("old"))
     return (
-        lookup(written, old, ROW_KEY)
+        _new_and_old(written, before, watched)
+        .select(*ROW_KEY, "new.*", "old")
         .where(f"old IS NULL OR {differs}")
         .selectExpr(*ROW_KEY, "if(old IS NULL, 'added', 'updated') AS change", *watched)
     )
