@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from matchcast.models import importance
 from matchcast.models.boosting import fit_boosted
 from matchcast.models.importance import permutation_importance, with_permuted
 from matchcast.models.settings import Boosting
@@ -48,3 +49,22 @@ def test_the_generated_tables_are_shuffled_among_all_held_out_rows(spark, sample
         expected = len(rows) - sum(count**2 for count in counts) / len(rows)
         assert line["n_changed"] == pytest.approx(expected, abs=3 * math.sqrt(len(rows)))
         assert line["n_lost"] + line["n_gained"] <= line["n_changed"]
+
+
+def test_a_shuffled_value_is_no_wider_for_the_number_of_features(spark, monkeypatch):
+    numbered, number_rows = [], importance.number_rows
+
+    def watched(rows, *arguments):
+        numbered.append(rows)
+        return number_rows(rows, *arguments)
+
+    monkeypatch.setattr(importance, "number_rows", watched)
+    values = {f"x{n}": f"id + {n}D" for n in range(18)}
+    values |= {"text": "string(nullif(id % 5, 0))", "whole": "int(id)"}
+    columns = [f"{value} AS {name}" for name, value in values.items()]
+    table = spark.range(200).selectExpr("string(id) AS match_id", "'p' AS puuid", *columns)
+    rows = records(with_permuted(table, list(values), seed=1)[0])
+    assert max(len(moved.columns) for moved in numbered) == 4
+    for name in values:
+        before, after = [row[name] for row in rows], [row["permuted"][name] for row in rows]
+        assert before != after and Counter(map(repr, before)) == Counter(map(repr, after))
