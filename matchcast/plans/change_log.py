@@ -3,14 +3,14 @@
 import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchcast.functions.times import utc_date
 from matchcast.plans import documents, ingest
 from matchcast.schemas import DATE, LONG, TEXT, record
 from matchcast.session import run_together
-from matchcast.sources.scratch import checkpoint, in_turn
+from matchcast.sources.scratch import in_turn, stage
 from matchcast.sources.spec import TableSpec
 from matchcast.sources.store import ORIGIN, Store, combine_sightings
 from matchcast.sources.table import Table
@@ -35,11 +35,8 @@ def change_log(spark: SparkSession, store_dir: str) -> Table:
 def ingest_daily(payloads: DataFrame, store_dir: str) -> DataFrame:
     """Apply match documents in the order of the UTC days of their fetches, and return the log."""
     store = Store(payloads.sparkSession, store_dir)
-    log = change_log(store.spark, store_dir)
-    for day, of_day in in_turn(payloads, utc_date("fetched_ts")):
-        _apply_day(of_day, day, store, log)
-    store.rejected_documents.insert(ingest.rejected_rows(payloads))
-    return log.read()
+    _apply_days(payloads, store)
+    return change_log(store.spark, store_dir).read()
 
 
 def ingest_day(payloads: DataFrame, store_dir: str) -> None:
@@ -48,41 +45,60 @@ def ingest_day(payloads: DataFrame, store_dir: str) -> None:
     if len(days) > 1:
         raise ValueError("the documents were fetched on more than one day")
     store = Store(payloads.sparkSession, store_dir)
-    for (day,) in days:
-        _apply_day(payloads, day, store, change_log(store.spark, store_dir))
-        store.rejected_documents.insert(ingest.rejected_rows(payloads))
-
-
-def _apply_day(payloads: DataFrame, day: datetime.date, store: Store, log: Table) -> None:
-    """The log is written first, since a change can no longer be told once its table has it."""
-    ids, seen = documents.match_ids(payloads), combine_sightings(ingest.seat_sightings(payloads))
-
-    def unstored(table: Table, rows: DataFrame) -> DataFrame:
-        return checkpoint(table.absent(rows.drop(ORIGIN), among=ids))
-
-    comparisons = [
-        partial(unstored, store.ranked_matches, ingest.match_rows(payloads)),
-        partial(unstored, store.participants, ingest.participant_rows(payloads)),
-        lambda: checkpoint(ingest.player_changes(seen, store.players)),
-    ]
-    matches, seats, players = run_together(store.spark, comparisons)
-    entries = [
-        matches.selectExpr("'ranked_matches' AS table_name", "match_id", "'' AS puuid"),
-        seats.selectExpr("'participants' AS table_name", "match_id", "puuid"),
-        players.selectExpr(
-            "'players' AS table_name",
-            "'' AS match_id",
-            "puuid",
-            "_old.last_seen_ts AS old_last_seen_ts",
-            "last_seen_ts",
-        ),
-    ]
-    logged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
-    change = F.expr("if(old_last_seen_ts IS NULL, 'insert', 'update')")
-    log.offer(logged.withColumns({"fetch_day": F.lit(day), "change": change}))
-    writes = [
-        partial(store.ranked_matches.append, matches),
-        partial(store.participants.append, seats),
-        partial(store.players.offer, players),
-    ]
-    run_together(store.spark, writes)
+    if days:
+        _apply_days(payloads, store)
+
+
+def _apply_days(payloads: DataFrame, store: Store) -> None:
+    """Compare the documents with the store once, and then write what changes day after day.
+
+    A day's log is written first, since a change can no longer be told once its table has it.
+    """
+    ids, log = documents.match_ids(payloads), change_log(store.spark, store.folder)
+
+    def unstored(table: Table, rows: DataFrame) -> dict[datetime.date, DataFrame]:
+        dated = rows.withColumn("fetch_day", utc_date(f"{ORIGIN}.fetched_ts")).drop(ORIGIN)
+        return _by_day(table.absent(dated, among=ids))
+
+    comparisons = {
+        "ranked_matches": partial(unstored, store.ranked_matches, ingest.match_rows(payloads)),
+        "participants": partial(unstored, store.participants, ingest.participant_rows(payloads)),
+        "players": lambda: _by_day(_daily_player_changes(payloads, store.players)),
+    }
+    changes = dict(zip(comparisons, run_together(store.spark, comparisons.values()), strict=True))
+    for day in sorted(set().union(*changes.values())):
+        of_day = {name: by_day[day] for name, by_day in changes.items() if day in by_day}
+        log.offer(reduce(DataFrame.unionByName, map(_entries, of_day, of_day.values())))
+        run_together(store.spark, [partial(_write, store, *change) for change in of_day.items()])
+    store.rejected_documents.insert(ingest.rejected_rows(payloads))
+
+
+def _by_day(changes: DataFrame) -> dict[datetime.date, DataFrame]:
+    return dict(in_turn(changes.hint("rebalance", "fetch_day"), F.col("fetch_day")))
+
+
+def _daily_player_changes(payloads: DataFrame, players: Table) -> DataFrame:
+    """A player's row after each day that adds or advances it, and ``old_last_seen_ts`` before."""
+    seen = ingest.seat_sightings(payloads).withColumn("fetch_day", utc_date("last_seen_ts"))
+    daily = stage(combine_sightings(seen, ("puuid", "fetch_day")), "daily-sightings")
+    changed = ingest.player_changes(combine_sightings(daily), players).drop("last_seen_ts")
+    day_before = F.lag("last_seen_ts").over(Window.partitionBy("puuid").orderBy("fetch_day"))
+    return (
+        changed.join(daily.select("puuid", "fetch_day", "last_seen_ts"), "puuid")
+        .withColumn("old_last_seen_ts", F.greatest("_old.last_seen_ts", day_before))
+        .where("old_last_seen_ts IS NULL OR last_seen_ts > old_last_seen_ts")
+        .drop("_old")
+    )
+
+
+def _entries(table_name: str, changes: DataFrame) -> DataFrame:
+    lacking = {"match_id": "''", "puuid": "''"}
+    lacking |= dict.fromkeys(["old_last_seen_ts", "last_seen_ts"], "bigint(NULL)")
+    values = [name if name in changes.columns else f"{lacking[name]} AS {name}" for name in lacking]
+    entries = changes.selectExpr("fetch_day", f"'{table_name}' AS table_name", *values)
+    return entries.withColumn("change", F.expr("if(old_last_seen_ts IS NULL, 'insert', 'update')"))
+
+
+def _write(store: Store, table_name: str, changes: DataFrame) -> None:
+    table = store.tables[table_name]
+    (table.offer if table is store.players else table.append)(changes)

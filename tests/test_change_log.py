@@ -11,6 +11,7 @@ from matchcast.queries.store import seats_in_full
 from matchcast.schemas import MATCH_PAYLOADS
 from matchcast.sources.dataset import Dataset
 from matchcast.sources.store import MATCH_TABLES, Store
+from matchcast.sources.table import Table
 from tests.support import assert_same, frame, rows_on_disk, sql_rows, stopped_at
 from tests.worlds import document, seat, write_world
 
@@ -44,3 +45,26 @@ def test_a_day_that_comes_in_two_deliveries_has_one_entry_per_row(spark, tmp_pat
     assert entries == [(datetime.date(1970, 1, 2), "players", "", "a", "insert", None, DAY + 5)]
     with pytest.raises(ValueError, match="more than one day"):
         ingest_day(frame(spark, MATCH_PAYLOADS, DOCUMENTS), tmp_path)
+
+
+def test_each_table_is_compared_once_and_written_every_day(spark, tmp_path, monkeypatch):
+    compared = []
+
+    def watched(compare):
+        def run(table, *arguments, **options):
+            compared.append(table.folder.rpartition("/")[2])
+            return compare(table, *arguments, **options)
+
+        return run
+
+    monkeypatch.setattr(Table, "absent", watched(Table.absent))
+    monkeypatch.setattr(Table, "changes", watched(Table.changes))
+    days = [document(n, n * DAY, f"m{n}", [seat("a"), seat(f"p{n}")]) for n in (1, 2, 3)]
+    store = Store(spark, tmp_path)
+    before = {name: store.tables[name].version for name in MATCH_TABLES}
+    log = ingest_daily(frame(spark, MATCH_PAYLOADS, days), store.folder)
+    assert [compared.count(name) for name in MATCH_TABLES] == [1, 1, 1]
+    assert [store.tables[name].version - before[name] for name in MATCH_TABLES] == [3, 3, 3]
+    seen = log.where("puuid = 'a' AND match_id = ''").orderBy("fetch_day").collect()
+    spans = [(entry.old_last_seen_ts, entry.last_seen_ts) for entry in seen]
+    assert spans == [(None, DAY), (DAY, 2 * DAY), (2 * DAY, 3 * DAY)]
