@@ -137,3 +137,14 @@ def test_a_small_batch_reads_only_the_row_groups_of_its_stored_seats(spark, tmp_
     assert 0 < rows_read([known, *unseen]) <= 2 * SCANNED_GROUP_ROWS
     ingest.insert_participants(frame(spark, MATCH_PAYLOADS, [known, *unseen]), seats)
     assert rows_on_disk(seats) == 2_000_000 + 101
+
+
+def test_a_large_batch_of_mostly_new_matches_copies_no_adopted_rows(spark, sample, monkeypatch):
+    payloads, participants = sample.match_payloads, Store.trial(sample).participants
+    n_ids = match_ids(payloads).distinct().count()
+    monkeypatch.setattr("matchcast.sources.buckets.SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr("matchcast.operators.joins.BROADCAST_ROWS", n_ids // 2)
+    added = ingest.insert_participants(payloads, participants)
+    new = ingest.participant_rows(payloads).join(sample.participants, participants.key, "left_anti")
+    assert_same(added, new.select(added.columns))
+    assert rows_on_disk(participants) == added.count()
