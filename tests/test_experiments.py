@@ -1,6 +1,7 @@
 """Backtests, cross-validation and the complete-rows model divide the matches as they should."""
 
 import math
+import weakref
 from statistics import fmean
 
 import pytest
@@ -76,3 +77,22 @@ def test_the_complete_rows_model_scores_every_complete_row(spark, sample):
     assert all(0 <= row["prob"] <= 1 and 1 <= row["rounds"] <= row["max_rounds"] for row in scored)
     held_out = [row for row in scored if row["split"] == "test"]
     assert accuracy(held_out) >= accuracy_floor(held_out)
+
+
+def test_a_large_backtest_holds_the_examples_of_one_patch_at_a_time(sample, monkeypatch):
+    made, n_held, split_examples = [], [], experiments.split_examples
+
+    def watched(*arguments):
+        examples, rates = split_examples(*arguments)
+        made.append(weakref.ref(examples))
+        n_held.append(sum(held() is not None for held in made))
+        return examples, rates
+
+    patches = "string(ntile(3) OVER (ORDER BY game_creation, match_id)) AS game_version"
+    matches = sample.ranked_matches.selectExpr("match_id", "game_creation", patches)
+    history = sample.history()._replace(matches=matches)
+    together = records(experiments.walk_forward_backtest(history, SHORT))
+    monkeypatch.setattr(experiments, "split_examples", watched)
+    monkeypatch.setattr(experiments, "SEATS_AT_ONCE", 1)
+    assert records(experiments.walk_forward_backtest(history, SHORT)) == together
+    assert n_held == [1, 1]
