@@ -149,6 +149,15 @@ def test_fits_that_share_their_passes_equal_separate_ones(dealt, monkeypatch):
     assert list(map(outcome, boost(dealt, fits))) == expected
 
 
+def test_teams_of_fits_come_back_in_order_and_equal_one_team(dealt, monkeypatch):
+    def fits():
+        return [Fit([name], replace(SMALL, max_rounds=6)) for name in dealt.binning.features]
+
+    monkeypatch.setattr(boosting, "TEAM_FITS", 2)
+    expected = list(map(outcome, boost(dealt, fits())))
+    assert list(map(outcome, boosting.boost_in_teams(dealt, fits()))) == expected
+
+
 def test_categories_have_no_order_and_nulls_are_a_value_of_their_own(spark):
     rows = spark.range(900).selectExpr(
         "string(id) AS match_id",

@@ -34,3 +34,29 @@ def test_the_length_of_a_strip_changes_no_finding(monkeypatch, strip_rows, min_l
     curvature = np.bincount(leaf, chances[28] * (1 - chances[28]), 8)
     steps = 0.03 * residual / (curvature + 3) * (np.bincount(leaf, minlength=8) >= min_leaf_rows)
     assert found.trees[0].leaves == pytest.approx(steps, abs=1e-8)
+
+
+def test_trials_gather_the_rows_of_a_round_once_and_choose_as_they_would_alone(monkeypatch):
+    draw, gathered = np.random.default_rng(2), []
+    won, bins = draw.random(1000) < 0.5, draw.integers(0, 32, (6, 1000), np.uint8)
+    shard = Shard(0, 900, won, bins, np.zeros((0, 1000)))
+    dealt = SimpleNamespace(n_shards=1, tally=lambda visit: visit(shard))
+    first = Work(0, [], Boosting(), 0.0, 0, [], range(1), 0, np.zeros(0, np.int64), range(3))
+    works = [first._replace(features=[f for f in range(6) if f != out]) for out in range(6)]
+    alone = [make_pass(dealt, [work])[0].next_splits.tolist() for work in works]
+
+    def watched(values, places):
+        gathered.append(np.shares_memory(values, bins))
+        return values[places]
+
+    monkeypatch.setattr("matchcast.models.passes.picked", watched)
+    assert [found.next_splits.tolist() for found in make_pass(dealt, works)] == alone
+    assert sum(gathered) == 3 * len(bins)
+
+
+def test_a_feature_is_not_counted_below_its_last_offer(monkeypatch):
+    draw, counted, bincount = np.random.default_rng(3), [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *given: counted.append(1) or bincount(*given))
+    bins, offered = draw.integers(0, 32, (4, 500), np.uint8), np.eye(3, 4, dtype=bool)
+    splits = trees.choose_splits(bins, draw.uniform(-1, 1, 500), offered, penalty=2)
+    assert splits[:, 0].tolist() == [0, 1, 2] and len(counted) == 1 + 2 + 3
