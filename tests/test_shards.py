@@ -1,8 +1,12 @@
 """Examples reach their shards in parcels, in an order that follows from the rows alone."""
 
+import gc
+import weakref
+
 import numpy as np
 
-from matchcast.models.shards import Shards
+from matchcast.models.shards import Shards, Tally
+from matchcast.sources.scratch import checkpoint_rdd
 from tests.support import settings
 
 
@@ -20,3 +24,25 @@ def test_the_tasks_of_a_pass_follow_the_cores_and_not_the_shuffle_setting(spark,
         dealt = Shards.deal(toy.train, toy.test, toy.encoder)
     expected = min(dealt.n_shards, spark.sparkContext.defaultParallelism)
     assert dealt.table.rdd.getNumPartitions() == expected
+
+
+def test_margins_are_computed_once_and_read_back_by_every_pass(spark, toy):
+    dealt, calls = Shards.deal(toy.train, toy.test, toy.encoder), spark.sparkContext.accumulator(0)
+
+    def margins(shard):
+        calls.add(1)
+        return np.full((1, len(shard.won)), float(shard.number))
+
+    moved_on = dealt.with_margins(margins)
+    for _ in range(2):
+        found = moved_on.tally(lambda one: Tally(np.array([one.n_fit]), one.margins.max(axis=1)))
+        assert (found.sums.tolist(), found.peaks.tolist()) == ([7200], [dealt.n_shards - 1])
+    assert calls.value == dealt.n_shards and moved_on.stored.isCheckpointed()
+
+
+def test_a_checkpoint_does_not_hold_on_to_the_one_before(spark):
+    first = checkpoint_rdd(spark, spark.sparkContext.parallelize([-1, -2, -3], 2))
+    second, earlier = checkpoint_rdd(spark, first.map(abs)), weakref.ref(first)
+    del first
+    gc.collect()
+    assert earlier() is None and second.collect() == [1, 2, 3]
