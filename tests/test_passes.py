@@ -60,3 +60,33 @@ def test_a_feature_is_not_counted_below_its_last_offer(monkeypatch):
     bins, offered = draw.integers(0, 32, (4, 500), np.uint8), np.eye(3, 4, dtype=bool)
     splits = trees.choose_splits(bins, draw.uniform(-1, 1, 500), offered, penalty=2)
     assert splits[:, 0].tolist() == [0, 1, 2] and len(counted) == 1 + 2 + 3
+
+
+def block_of_twenty(settings):
+    draw = np.random.default_rng(4)
+    won, bins = draw.random(2000) < 0.5, draw.integers(0, 8, (4, 2000), np.uint8)
+    splits = np.stack([draw.integers(0, 4, (20, 3)), draw.integers(0, 7, (20, 3))], axis=2)
+    work = Work(0, [0, 1, 2, 3], settings, 0.1, 0, [], range(1, 1), 0, splits, range(0))
+    shard = Shard(0, 2000, won, bins, np.zeros((0, 2000)))
+    (found,) = make_pass(SimpleNamespace(n_shards=1, tally=lambda visit: visit(shard)), [work])
+    return shard, found.trees
+
+
+def test_a_block_has_the_plain_leaves_without_an_exponential_per_row_and_tree(monkeypatch):
+    sizes, exp = [], np.exp
+    monkeypatch.setattr(np, "exp", lambda x, **given: sizes.append(x.size) or exp(x, **given))
+    shard, grown = block_of_twenty(Boosting(depth=3))
+    assert sum(sizes) < 3 * shard.n_fit
+    margin = np.full(shard.n_fit, 0.1)
+    for tree in grown:
+        leaf, chance = trees.leaf_of(tree.splits, shard.bins), 1 / (1 + exp(-margin))
+        curvature = np.bincount(leaf, chance * (1 - chance), 8)
+        steps = 0.03 * np.bincount(leaf, shard.won - chance, 8) / (curvature + 3)
+        assert tree.leaves == pytest.approx(steps, abs=1e-8)
+        margin += steps[leaf]
+
+
+@pytest.mark.filterwarnings("error::RuntimeWarning")
+def test_steps_that_overshoot_wildly_leave_every_leaf_a_number():
+    _, grown = block_of_twenty(Boosting(depth=3, learning_rate=500, leaf_penalty=1e-3))
+    assert np.isfinite([tree.leaves for tree in grown]).all()
