@@ -1,5 +1,6 @@
 """A feature table is refreshed after a large batch without moving its stored rows."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from matchcast.plans import refresh
@@ -28,3 +29,10 @@ def test_a_feature_table_that_is_not_grouped_by_match_is_refused(spark, tmp_path
     Table(spark, tmp_path, TableSpec(TRAINING_FEATURES, ROW_KEY))
     with pytest.raises(ValueError, match="older format"):
         refresh.feature_table(spark, tmp_path)
+
+
+def test_the_feature_table_is_compressed_with_zstandard(spark, tmp_path):
+    rows = spark.range(50).selectExpr("string(id div 10) AS match_id", "md5(string(id)) AS puuid")
+    assert refresh.feature_table(spark, tmp_path).replace(rows.to(TRAINING_FEATURES)).count() == 50
+    groups = [pq.read_metadata(file).row_group(0) for file in tmp_path.rglob("*.parquet")]
+    assert {group.column(0).compression for group in groups} == {"ZSTD"}

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchcast.operators.joins import BROADCAST_ROWS, Bounded, lookup
+from matchcast.operators.sides import POINTS, compare_sides
 from matchcast.operators.skew import MIN_SLICE_SETTING
 from matchcast.operators.timeline import Timeline
 from matchcast.plans import features, form
@@ -82,6 +83,16 @@ def test_training_features_shuffle_once_by_player_and_once_by_match(sample):
     assert "kills" not in plan and "Python" not in plan
 
 
+def test_the_inputs_of_the_side_means_are_made_after_the_shuffle_by_match(spark):
+    seats = spark.range(0, 100, 1, 2).selectExpr(
+        "id div 10 AS game", "id AS seat", "100 + id % 2 * 100 AS team_id", "id AS league_points"
+    )
+    compared = compare_sides(seats, "game", "seat", [POINTS])
+    after, before = final_plan(compared).split("Exchange hashpartitioning")
+    assert "= 100)" in after and "= 100)" not in before
+    assert set(compared.select("team_id", "lp_diff").collect()) == {(100, -1), (200, 1)}
+
+
 def test_match_lists_are_cut_before_the_shuffle_and_read_only_the_ids(spark, sample):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
         plan = final_plan(form.recent_matches(sample.match_payloads))
