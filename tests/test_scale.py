@@ -93,6 +93,21 @@ def test_the_inputs_of_the_side_means_are_made_after_the_shuffle_by_match(spark)
     assert set(compared.select("team_id", "lp_diff").collect()) == {(100, -1), (200, 1)}
 
 
+def test_games_whose_ids_begin_alike_are_sorted_by_a_number_first(spark):
+    seats = spark.range(0, 100, 1, 2).selectExpr(
+        "concat('NW1_50000000', nullif(id div 10, 0)) AS game",
+        "id AS seat",
+        "100 + id % 2 * 100 AS team_id",
+        "id AS league_points",
+    )
+    compared = compare_sides(seats, "game", "seat", [POINTS])
+    plan = final_plan(compared)
+    assert re.search(r"Sort \[\w+#\d+L ASC NULLS FIRST, game#", plan)
+    assert shuffle_keys(plan) == ["game"]
+    means = dict(compared.select("seat", "team_avg_points").collect())
+    assert means == {seat: seat // 10 * 10 + 4 + seat % 2 for seat in range(100)}
+
+
 def test_match_lists_are_cut_before_the_shuffle_and_read_only_the_ids(spark, sample):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
         plan = final_plan(form.recent_matches(sample.match_payloads))
