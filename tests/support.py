@@ -99,6 +99,18 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
 
 
+def counting_reads(rows):
+    """The same rows, and an accumulator that grows by their number whenever they are scanned."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def passed_on(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(passed_on, rows.schema), n_read
+
+
 def stored_scans(result):
     """Run a DataFrame, and tell of each keyed table's scan its rows and if they are shuffled.
 

@@ -2,12 +2,13 @@
 
 import gc
 import weakref
+from dataclasses import replace
 
 import numpy as np
 
 from matchcast.models.shards import Shards, Tally
 from matchcast.sources.scratch import checkpoint_rdd
-from tests.support import settings
+from tests.support import counting_reads, settings
 
 
 def test_repeated_keys_are_dealt_alike_from_any_partitions(toy):
@@ -19,6 +20,23 @@ def test_repeated_keys_are_dealt_alike_from_any_partitions(toy):
     assert sizes.sum(axis=0).tolist() == [14_400, 16_200]
 
 
+def test_fitted_and_validation_rows_are_binned_in_one_scan(toy):
+    rows, n_read = counting_reads(toy.rows)
+    examples = replace(toy, rows=rows)
+    aside, n_before = examples.is_validation, n_read.value
+    dealt = examples.validated_shards
+    # Two of the scans learn the binning.
+    assert n_read.value - n_before == 3 * toy.rows.count()
+    apart = Shards.deal(toy.train.where(~aside), toy.train.where(aside), toy.encoder)
+    assert (dealt.fingerprint(), dealt.binning) == (apart.fingerprint(), apart.binning)
+
+
+def test_rows_on_neither_side_are_not_dealt(toy):
+    aside = toy.rows["noise"] > 80
+    apart = Shards.deal(toy.rows.where(~aside), toy.rows.where(aside), toy.encoder)
+    assert Shards.deal_divided(toy.rows, aside, toy.encoder).fingerprint() == apart.fingerprint()
+
+
 def test_the_tasks_of_a_pass_follow_the_cores_and_not_the_shuffle_setting(spark, toy):
     with settings(spark, {"spark.sql.shuffle.partitions": 1}):
         dealt = Shards.deal(toy.train, toy.test, toy.encoder)
