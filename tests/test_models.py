@@ -12,7 +12,16 @@ from matchcast.models.encoding import Encoder
 from matchcast.models.settings import Boosting
 from matchcast.plans.model_data import FEATURES, is_validation_row
 from matchcast.queries import features_sql, models
-from tests.support import accuracy, accuracy_floor, assert_same, pick, records, run_all, sql_rows
+from tests.support import (
+    accuracy,
+    accuracy_floor,
+    assert_same,
+    counting_reads,
+    pick,
+    records,
+    run_all,
+    sql_rows,
+)
 
 SHORT = Boosting(max_rounds=20)
 SIDE_IF_BLUE = {True: "blue", False: "red"}
@@ -184,6 +193,17 @@ def test_shuffled_labels_fall_to_chance(rows_of, held_out):
     assert shuffled["accuracy"] == pytest.approx(0.5, abs=0.08)
 
 
+def test_shuffled_labels_keep_the_validation_rows_without_drawing_them_again(toy):
+    rows, n_read = counting_reads(toy.rows)
+    examples = replace(toy, rows=rows)
+    shuffled = diagnostics.shuffle_labels(examples, seed=1)
+    original, n_before = examples.is_validation, n_read.value
+    aside = shuffled.is_validation
+    assert n_read.value == n_before
+    assert shuffled.train.where(aside != original).count() == 0
+    assert shuffled.train.where(aside).count() == 1080
+
+
 def test_hindsight_is_measured_against_the_ordinary_evaluation(rows_of, held_out):
     honest, newest = rows_of(models.rank_hindsight_accuracy)
     assert honest["accuracy"] == rows_of(models.evaluate_model)[0]["accuracy"] != newest["accuracy"]
