@@ -201,3 +201,19 @@ def test_a_full_fit_on_the_generated_tables_is_resumed_and_stops_itself(spark, s
 def test_without_both_labels_there_is_no_fit_to_resume(spark, tmp_path):
     empty = Dataset(spark, write_world({}, tmp_path))
     assert records(models.resume_training(spark, empty.folder)) == []
+
+
+def test_training_loss_is_measured_once_it_is_read_and_is_the_same(toy, dealt, monkeypatch):
+    expected, traced, make_pass = outcome(alone(dealt, SMALL)), [], boosting.make_pass
+
+    def watched(dealt, works):
+        found = make_pass(dealt, works)
+        traced.append(found[0].loss.any())
+        return found
+
+    monkeypatch.setattr(boosting, "STORE_EVERY", 8)
+    monkeypatch.setattr(boosting, "make_pass", watched)
+    fit = fit_boosted(toy.train, toy.test, toy.encoder.without("trap"), SMALL)
+    assert traced and not any(traced)
+    assert [outcome(fit), outcome(fit)] == [expected, expected]
+    assert sum(traced) == 1
