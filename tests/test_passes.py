@@ -90,3 +90,17 @@ def test_a_block_has_the_plain_leaves_without_an_exponential_per_row_and_tree(mo
 def test_steps_that_overshoot_wildly_leave_every_leaf_a_number():
     _, grown = block_of_twenty(Boosting(depth=3, learning_rate=500, leaf_penalty=1e-3))
     assert np.isfinite([tree.leaves for tree in grown]).all()
+
+
+def test_margins_stored_ahead_spare_the_fitted_rows_the_measured_trees(monkeypatch):
+    shard, grown = block_of_twenty(Boosting(depth=3))
+    shard, splits = shard._replace(n_fit=1500), np.array([tree.splits for tree in grown])
+    work = Work(0, [0, 1, 2, 3], Boosting(depth=3), 0.1, 0, grown, range(11, 21), 20, splits, [])
+    (plain,) = make_pass(SimpleNamespace(n_shards=1, tally=lambda visit: visit(shard)), [work])
+
+    ahead = shard._replace(margins=work._replace(traced=False).first_margin(shard)[None])
+    work, added = work._replace(traced=False, n_stored=10, trees=grown[10:], n_ahead=10), []
+    monkeypatch.setattr(trees, "add_leaves", lambda *given: added.append(given))
+    (found,) = make_pass(SimpleNamespace(n_shards=1, tally=lambda visit: visit(ahead)), [work])
+    assert not added and found.n_correct.tolist() == plain.n_correct.tolist()
+    assert np.array_equal(*([tree.leaves for tree in one.trees] for one in (found, plain)))
