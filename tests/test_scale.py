@@ -9,12 +9,12 @@ from matchcast.operators.joins import BROADCAST_ROWS, Bounded, lookup
 from matchcast.operators.sides import POINTS, compare_sides
 from matchcast.operators.skew import MIN_SLICE_SETTING
 from matchcast.operators.timeline import Timeline
-from matchcast.plans import features, form
+from matchcast.plans import features, form, model_data, prediction
 from matchcast.queries import features as feature_queries
 from matchcast.schemas import PLAYER_RANKS, RANKED_MATCHES
 from matchcast.sources.dataset import History
 from matchcast.sources.literals import no_rows
-from tests.support import final_plan, settings
+from tests.support import counting_reads, final_plan, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -122,3 +122,18 @@ def test_the_sliced_plan_scans_each_stored_table_once(spark, sample, name):
     assert "hot-events" in plan
     assert plan.count("participants.parquet") == plan.count("ranked_matches.parquet") == 1
     assert plan.count("player_ranks.parquet") <= 1
+
+
+def test_the_players_of_too_many_matches_are_not_looked_for(sample, monkeypatch):
+    seats, n_read = counting_reads(sample.participants)
+    history = sample.history()._replace(participants=seats)
+    rates = model_data.rate_lookup(model_data.champion_rates(sample.participants))
+    is_wanted = "pmod(hash(match_id), 9) = 0"
+    wanted = sample.participants.where(is_wanted).select("match_id")
+    expected = set(model_data.model_dataset(history, rates).where(is_wanted).collect())
+    n_plain = n_read.value
+    with monkeypatch.context() as patch:
+        patch.setattr("matchcast.operators.joins.BROADCAST_ROWS", 10)
+        assert set(prediction.dataset_of_matches(wanted, history, rates).collect()) == expected
+    assert n_read.value == 2 * n_plain
+    assert set(prediction.dataset_of_matches(wanted, history, rates).collect()) == expected
