@@ -6,7 +6,10 @@ from dataclasses import replace
 
 import numpy as np
 
+from matchcast.models.boosting import fit_boosted
+from matchcast.models.settings import Boosting
 from matchcast.models.shards import Shards, Tally
+from matchcast.models.training import fit_until_test_stalls
 from matchcast.sources.scratch import checkpoint_rdd
 from tests.support import counting_reads, settings
 
@@ -31,6 +34,15 @@ def test_fitted_and_validation_rows_are_binned_in_one_scan(toy):
     assert (dealt.fingerprint(), dealt.binning) == (apart.fingerprint(), apart.binning)
 
 
+def test_training_and_test_rows_are_binned_in_one_scan(toy):
+    (rows, n_read), short = counting_reads(toy.rows), Boosting(max_rounds=3, depth=2)
+    together = fit_until_test_stalls(replace(toy, rows=rows), short)
+    # Two of the scans learn the binning.
+    assert n_read.value == 3 * toy.rows.count()
+    apart = fit_boosted(toy.train, toy.test, toy.encoder, short)
+    assert (together.rounds, together.model.binning) == (apart.rounds, apart.model.binning)
+
+
 def test_rows_on_neither_side_are_not_dealt(toy):
     aside = toy.rows["noise"] > 80
     apart = Shards.deal(toy.rows.where(~aside), toy.rows.where(aside), toy.encoder)
