@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from matchcast.operators.joins import BROADCAST_ROWS, Bounded, lookup
 from matchcast.operators.sides import POINTS, compare_sides
 from matchcast.operators.skew import MIN_SLICE_SETTING
-from matchcast.operators.timeline import Timeline
-from matchcast.plans import features, form, model_data, prediction
+from matchcast.operators.timeline import Timeline, greatest_before
+from matchcast.plans import features, form, live, model_data, prediction
 from matchcast.queries import features as feature_queries
 from matchcast.schemas import PLAYER_RANKS, RANKED_MATCHES
 from matchcast.sources.dataset import History
@@ -137,3 +137,25 @@ def test_the_players_of_too_many_matches_are_not_looked_for(sample, monkeypatch)
         assert set(prediction.dataset_of_matches(wanted, history, rates).collect()) == expected
     assert n_read.value == 2 * n_plain
     assert set(prediction.dataset_of_matches(wanted, history, rates).collect()) == expected
+
+
+def test_the_form_of_replayed_seats_takes_no_window_for_each_game(sample):
+    polls = live.latest_rosters(sample.live_games)
+    plan = final_plan(live.replay_seats(polls, sample.rank_payloads, sample.match_payloads))
+    assert plan.count("Window [") == 1
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7, 10_000])
+def test_the_greatest_values_are_those_of_the_windows_in_batches_of_any_size(spark, batch_rows):
+    events = spark.range(400).selectExpr(
+        "nullif(pmod(hash(id, 1), 12), 0) AS key",
+        "id AS at",
+        "if(id % 3 = 0, NULL, named_struct('time', nullif(hash(id, 2) % 4, 0), "
+        "'name', get(array('a', 'B', 'é', ''), hash(id, 3) % 4), 'won', id % 2 = 0)) AS value",
+    )
+    timeline, wanted = Timeline("key", ["at"], None), F.expr("at % 5 < 2")
+    events = timeline.assign(events)
+    expected = greatest_before(events, "value", 4, timeline.window, "best").where(wanted)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found = timeline.greatest_at(events, wanted, "value", 4, "best").collect()
+    assert sorted(found, key=lambda row: row.at) == expected.drop("value").orderBy("at").collect()
