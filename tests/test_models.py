@@ -10,6 +10,7 @@ import pytest
 from matchcast.models import diagnostics, training
 from matchcast.models.encoding import Encoder
 from matchcast.models.settings import Boosting
+from matchcast.plans import model_data
 from matchcast.plans.model_data import FEATURES, is_validation_row
 from matchcast.queries import features_sql, models
 from tests.support import (
@@ -218,3 +219,15 @@ def test_the_forest_scores_every_complete_test_row_above_the_floor(spark, sample
     assert_same(pick(scored, *identity), pick(rows, *identity))
     assert all((row["prediction"] == "Win") == (row["prob"] > 0.5) for row in scored)
     assert accuracy(scored) >= accuracy_floor(rows)
+
+
+def test_both_kinds_of_ranks_share_one_draw_of_validation_rows(sample, monkeypatch):
+    draws, draw, short = [], model_data.is_validation_row_by_match, Boosting(max_rounds=3, depth=2)
+    monkeypatch.setattr(
+        model_data, "is_validation_row_by_match", lambda rows: draws.append(rows) or draw(rows)
+    )
+    _, newest = diagnostics.rank_hindsight(sample.history(), short).orderBy("ranks").collect()
+    assert len(draws) == 1
+    examples, _ = training.prepare_examples(sample.history()._replace(latest_rank=True))
+    alone = diagnostics.evaluate_model(examples, short)
+    assert newest == ("newest", examples.counts.n_test, alone.n_correct, alone.accuracy)
